@@ -20,8 +20,10 @@ _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # Possessive repeats keep the matcher from recursing, however long the numeral is.
 _HEX_NUMERAL = r"(?i)\A[+-]?(?:0x_?)?([0-9a-f]++(?:_[0-9a-f]++)*+)\z"
 # Twelve hex digits and a 15-bit remainder fit a signed 64-bit integer together.
-_HEX_LIMB = ".{1,12}"
+_LIMB_DIGITS = 12
 _MAX_MODULUS = 2**15
+# Nearly all postal codes are digests of this many plain digits, which need no general parsing.
+_DIGEST_DIGITS = 64
 
 
 def empty_to_null(text: Column) -> Column:
@@ -64,14 +66,29 @@ def hex_bucket(text: Column, modulus: int = 10) -> Column:
     """
     if not 0 < modulus <= _MAX_MODULUS:
         raise ValueError(f"modulus must lie in 1..{_MAX_MODULUS}, not {modulus}")
+    is_digest = text.rlike(rf"\A\p{{XDigit}}{{{_DIGEST_DIGITS}}}\z")
+    remainder = F.when(is_digest, _digest_remainder(text, modulus))
+    return remainder.otherwise(_numeral_remainder(text, modulus)).cast("smallint")
 
+
+def _hex_value(limb: Column) -> Column:
+    return F.conv(limb, 16, 10).cast("bigint")
+
+
+def _digest_remainder(digest: Column, modulus: int) -> Column:
+    remainder = F.lit(0).cast("bigint")
+    for start in range(0, _DIGEST_DIGITS, _LIMB_DIGITS):
+        width = min(_LIMB_DIGITS, _DIGEST_DIGITS - start)
+        remainder = (remainder * 16**width + _hex_value(digest.substr(start + 1, width))) % modulus
+    return remainder
+
+
+def _numeral_remainder(text: Column, modulus: int) -> Column:
     def fold(remainder: Column, limb: Column) -> Column:
-        shifted = F.call_function("shiftleft", remainder, F.length(limb) * 4)
-        return (shifted + F.conv(limb, 16, 10).cast("bigint")) % modulus
-
-    numeral = F.regexp_extract(normalize_token(text), _HEX_NUMERAL, 1)
-    digits = F.replace(empty_to_null(numeral), F.lit("_"))
-    limbs = F.regexp_extract_all(digits, F.lit(_HEX_LIMB), 0)
-    sign = F.when(text.contains("-"), -1).otherwise(1)
-    magnitude = F.aggregate(limbs, F.lit(0).cast("bigint"), fold)
-    return F.pmod(sign * magnitude, modulus).cast("smallint")
+        shifted = F.call_function("shiftleft", F.zeroifnull(remainder), F.length(limb) * 4)
+        return (shifted + _hex_value(limb)) % modulus
+
+    digits = F.replace(F.regexp_extract(normalize_token(text), _HEX_NUMERAL, 1), F.lit("_"))
+    limbs = F.regexp_extract_all(digits, F.lit(f".{{1,{_LIMB_DIGITS}}}"), 0)
+    magnitude = F.aggregate(limbs, F.lit(None).cast("bigint"), fold)
+    return F.pmod(F.when(text.contains("-"), -1).otherwise(1) * magnitude, modulus)

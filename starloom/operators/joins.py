@@ -35,17 +35,19 @@ def lookup(
     ``rows`` that is cheaper to scan for hot ones.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = estimated_bytes(table)
-    if estimate <= threshold:
-        return rows.join(table, keys, how)
-    limit = threshold * MEASURED_HEADROOM
-    if estimate <= limit and measured_bytes(table) <= limit:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     shards = hot_key_shards(rows if key_source is None else key_source, keys)
     return salted_join(rows, table, keys, how, shards)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table passes Spark's own size check, or else a measurement of its real size."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate, limit = estimated_bytes(table), threshold * MEASURED_HEADROOM
+    return estimate <= threshold or (estimate <= limit and measured_bytes(table) <= limit)
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The planner's estimate of a frame's size, which costs no job."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -10,10 +10,8 @@ from starloom.schemas import Table
 
 def nulls_last_struct(columns: Sequence[str]) -> Column:
     """A struct of the columns that compares them in turn, with a null after every value."""
-    fields = []
-    for name in columns:
-        fields += [F.isnull(name).alias(f"{name}_is_null"), F.col(name)]
-    return F.struct(*fields)
+    fields = (f"isnull(`{name}`), `{name}`" for name in columns)
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def smallest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,9 +1,11 @@
 """From staged feeds to the four dimensions, and the feed rows that are set aside on the way.
 
-``scope`` names columns, such as a bundle id, that divide a feed into independent loads.
+``scope`` names columns, such as a bundle id, that divide a feed into independent loads. Nearly
+every job plans these dimensions, so their longer column expressions are built once and cached.
 """
 
 import datetime
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,7 @@ from starloom.operators.keyed import smallest_per_key
 from starloom.schemas import DIM_ARTICLE, DIM_CUSTOMER, DIM_DATE, REGIONS
 
 
+@functools.cache
 def region_rows() -> Column:
     """A generator of the ten regions."""
     regions = [
@@ -55,30 +58,37 @@ def set_aside_articles(articles: DataFrame) -> DataFrame:
     return articles.where(F.isnull("article_id")).withColumn("reason", F.lit("id_missing"))
 
 
+@functools.cache
 def has_customer_id() -> Column:
     return F.isnotnull("customer_id") & (F.col("customer_id") != "")
 
 
-def _cleaned_customer_values() -> list[Column]:
-    return [
+@functools.cache
+def _cleaned_customer_values() -> tuple[Column, ...]:
+    return (
         lenient_int(F.col("fn"), "smallint").alias("fn"),
         lenient_int(F.col("active"), "smallint").alias("active"),
         empty_to_null(F.col("club_member_status")).alias("club_member_status"),
         empty_to_null(F.col("fashion_news_frequency")).alias("fashion_news_frequency"),
         plausible_age(F.col("age")).alias("age"),
         empty_to_null(F.col("postal_code")).alias("postal_code"),
-    ]
+    )
 
 
-def build_dim_customer(customers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One cleaned row per customer, with age range and region. The smallest cleaned row wins."""
-    keys = [*scope, "customer_id"]
-    cleaned = customers.where(has_customer_id()).select(*keys, *_cleaned_customer_values())
+@functools.cache
+def _dim_customer_columns() -> tuple[Column, ...]:
     derived = {
         "age_range": age_range(F.col("age")),
         "region_id": hex_bucket(F.col("postal_code"), len(REGIONS)),
     }
-    return smallest_per_key(cleaned, keys).withColumns(derived).select(*scope, *DIM_CUSTOMER.columns)
+    return tuple(derived.get(name, F.col(name)).alias(name) for name in DIM_CUSTOMER.columns)
+
+
+def build_dim_customer(customers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One cleaned row per customer, with age range and region. The smallest cleaned row wins."""
+    keys = [*scope, "customer_id"]
+    cleaned = customers.where(has_customer_id()).select(*keys, *_cleaned_customer_values())
+    return smallest_per_key(cleaned, keys).select(*scope, *_dim_customer_columns())
 
 
 def set_aside_customers(customers: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """From staged transactions to the sales fact: which rows are sales, and how they are stored."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,7 @@ ORPHAN_REASONS = (
 )
 
 
+@functools.cache
 def is_well_formed(year: int) -> Column:
     """The conditions on a sale that need no dimension. They can all be pushed into the scan."""
     return (
