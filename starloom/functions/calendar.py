@@ -24,6 +24,12 @@ def days_in_year(year: int) -> int:
     return (year_start(year + 1) - year_start(year)).days
 
 
+def iso_weeks_of(year: int) -> list[int]:
+    """The ISO week numbers that the days of a calendar year have."""
+    days = (year_start(year) + datetime.timedelta(days=n) for n in range(days_in_year(year)))
+    return sorted({day.isocalendar().week for day in days})
+
+
 def in_range(day: Column, start: datetime.date, stop: datetime.date) -> Column:
     """From ``start`` up to but without ``stop``, in a form that Parquet scans can prune by."""
     return (day >= start) & (day < stop)

@@ -16,10 +16,15 @@ _WORD_BITS = 64
 DAY_SET_COLUMNS = [f"days_{word}" for word in range(6)]
 
 
+def single_bit(position: Column) -> Column:
+    """The 64-bit word that has only the bit at ``position``, 0..63, set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+
+
 def collect_days(day: Column, year: int) -> list[Column]:
     """Aggregates: the set of the given days, which must lie in ``year``."""
     position = F.datediff(day, F.lit(year_start(year)))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position % _WORD_BITS)
+    bit = single_bit(position % _WORD_BITS)
     word = F.call_function("div", position, F.lit(_WORD_BITS))
     return [
         F.bit_or(F.when(word == number, bit).otherwise(0)).alias(name)

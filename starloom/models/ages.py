@@ -2,10 +2,11 @@
 
 from functools import partial
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.concurrency import run_together
 from starloom.functions.cleaning import MAX_AGE, age_range
@@ -25,16 +26,29 @@ FOLDS = 4
 FALLBACK_AGE = 35.0
 
 
+def _sparse_vector(indices: Column, values: Column) -> Column:
+    """An MLlib sparse vector. Its JSON form is the one way to make it without leaving the JVM."""
+    parts = {"type": F.lit(0), "size": F.lit(TASTE_FEATURES), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _tastes(star: Star, placement: DataFrame) -> DataFrame:
-    """Per buyer: their ``age``, their ``units`` and a map from label feature to units."""
-    sales = lookup(star.sales("customer_id", "age", "article_id"), placement, "article_id")
-    labels = [F.pmod(F.xxhash64(F.lit(name), name), TASTE_FEATURES) for name in TASTE_ATTRIBUTES]
-    labelled = sales.select("customer_id", "age", F.explode(F.array(*labels)).alias("feature"))
+    """Per buyer: their ``age``, and as ``features`` the share of their units under each label."""
+    labels = [F.pmod(F.hash(F.lit(name), name), TASTE_FEATURES) for name in TASTE_ATTRIBUTES]
+    hashed = placement.withColumns(dict(zip(TASTE_ATTRIBUTES, labels, strict=True)))
+    sales = star.sales("customer_id", "age", "article_id")
+    labelled = lookup(sales, hashed, "article_id", key_source=star.lines).withColumn(
+        "feature", F.explode(F.array(*TASTE_ATTRIBUTES))
+    )
     counts = labelled.groupBy("customer_id", "age", "feature").count()
-    return counts.groupBy("customer_id", "age").agg(
-        F.map_from_entries(F.collect_list(F.struct("feature", "count"))).alias("taste"),
-        (F.sum("count") / len(labels)).alias("units"),
+    buyers = counts.groupBy("customer_id", "age").agg(
+        F.sort_array(F.collect_list(F.struct("feature", "count"))).alias("taste"),
+        (F.sum("count") / len(labels) + SHRINKAGE_UNITS).alias("units"),
     )
+    shares = F.transform("taste.count", lambda count: count / F.col("units"))
+    features = _sparse_vector(F.col("taste.feature"), shares)
+    return buyers.select("customer_id", "age", features.alias("features"))
 
 
 def _predict_fold(buyers: DataFrame, fold: int) -> DataFrame:
@@ -54,14 +68,8 @@ def age_imputation(spark: SparkSession, feeds_folder: str) -> DataFrame:
     """
     feeds = Feeds.in_folder(spark, feeds_folder)
     tastes = _tastes(Star.from_feeds(feeds), article_attributes(feeds.articles, TASTE_ATTRIBUTES))
-    shares = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), F.lit(TASTE_FEATURES - 1)),
-        lambda n: F.zeroifnull(F.try_element_at("taste", n)) / (F.col("units") + SHRINKAGE_UNITS),
-    )
-    fold = F.pmod(F.xxhash64("customer_id"), FOLDS)
-    buyers = tastes.select("customer_id", "age", shares.alias("shares"), fold.alias("fold"))
-    buyers = materialize(buyers, "tastes").withColumn("features", array_to_vector("shares"))
-
+    buyers = tastes.withColumn("fold", F.pmod(F.xxhash64("customer_id"), FOLDS))
+    buyers = materialize(buyers, "tastes")
     folds = run_together(spark, [partial(_predict_fold, buyers, fold) for fold in range(FOLDS)])
     estimate = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(float(MAX_AGE)))
     return union_all(folds).select(

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import year_start
-from starloom.functions.money import money
+from starloom.functions.day_sets import single_bit
+from starloom.functions.money import MONEY, money, money_sum, rounded_quotient
+from starloom.operators.ranking import ascending
 from starloom.scratch import materialize
 from starloom.star import Source, open_star, revenue
 
@@ -67,7 +69,7 @@ def customer_lifetime_value(
     star = open_star(spark, source)
     as_of = min(as_of or datetime.date.max, year_start(star.year + 1))
     weeks_ago = F.floor((F.datediff(F.lit(as_of), "date") - 1) / 7).cast("int")
-    shopping_weeks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), weeks_ago))
+    shopping_weeks = F.bit_or(single_bit(weeks_ago))
     buyers = star.before(as_of).aggregate(
         ["customer_id", "age_range", "region_id"],
         revenue(),
@@ -96,3 +98,15 @@ def customer_lifetime_value(
         "expected_shopping_weeks",
         money(spend * F.col("expected_shopping_weeks")).alias("lifetime_value"),
     )
+
+
+def segment_future_worth(spark: SparkSession, source: Source) -> DataFrame:
+    """Region and age segments, from the highest total lifetime value of their buyers downward."""
+    segments = customer_lifetime_value(spark, source).groupBy("region_id", "age_range")
+    worth = segments.agg(
+        F.count("*").alias("buyers"),
+        money_sum("revenue").alias("revenue"),
+        money_sum("lifetime_value").alias("future_worth"),
+        rounded_quotient(money_sum("lifetime_value"), F.count("*"), MONEY).alias("worth_per_buyer"),
+    )
+    return worth.orderBy(F.desc("future_worth"), *ascending("region_id", "age_range"))

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.day_sets import single_bit
 from starloom.operators.joins import union_all
 from starloom.schemas import Table
 
@@ -45,12 +46,31 @@ def check_unique(rows: DataFrame, table_name: str, keys: Sequence[str], rule: st
     return count_breaches(occurrences, table_name, {rule: F.col("count") > 1})
 
 
+def check_primary_key(rows: DataFrame, table: Table, scope: Sequence[str] = ()) -> DataFrame:
+    """Count the rows that repeat the key of another.
+
+    Whole-number keys are compared 64 at a time, as the bits of one word. That shrinks the shuffle
+    of a fact's consecutive ids as many times.
+    """
+    block, distinct = F.col(table.key), F.lit(1)
+    if table.types[table.key] == "bigint":
+        position = block.bitwiseAND(63).cast("int")
+        block, distinct = F.shiftright(block, 6), F.bit_count(F.bit_or(single_bit(position)))
+    blocks = rows.where(F.isnotnull(table.key)).groupBy(*scope, block)
+    repeats = blocks.agg((F.count("*") - distinct).alias("count"))
+    return _summed(repeats, table.name, f"{table.key}_repeated")
+
+
 def check_reference(
     rows: DataFrame, table_name: str, parent: DataFrame, keys: Sequence[str], rule: str
 ) -> DataFrame:
     """Count the rows whose non-null key the parent lacks. A hot key is one row in the join."""
     used = rows.select(*keys).dropna().groupBy(*keys).count()
-    return used.join(parent.select(*keys), list(keys), "left_anti").select(
+    return _summed(used.join(parent.select(*keys), list(keys), "left_anti"), table_name, rule)
+
+
+def _summed(offenders: DataFrame, table_name: str, rule: str) -> DataFrame:
+    return offenders.select(
         F.lit(table_name).alias("table_name"),
         F.lit(rule).alias("rule"),
         F.zeroifnull(F.sum("count")).alias("violations"),
@@ -65,8 +85,7 @@ def check_tables(
     checks = []
     for table in tables:
         rows = contents[table.name]
-        checks.append(check_values(rows, table))
-        checks.append(check_unique(rows, table.name, [*scope, table.key], f"{table.key}_repeated"))
+        checks += [check_values(rows, table), check_primary_key(rows, table, scope)]
         checks += [
             check_reference(rows, table.name, contents[parent], [*scope, key], f"{key}_unknown")
             for key, parent in table.references.items()

@@ -57,14 +57,14 @@ def conform(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFram
 def with_serial_key(
     stored: DataFrame, name: str, after: int = 0, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows of whole Parquet files without gaps from ``after + 1``, anew in each scope.
+    """Number all rows of one Parquet folder without gaps from ``after + 1``, anew in each scope.
 
     A row's number is its position in its file plus the rows of all earlier files. No task sees more
     than one file's rows, and a retried task gives every row the same number again.
     """
     placed = stored.select(
         "*",
-        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_name").alias("_file"),
         (F.col("_metadata.row_index") + 1).alias("_position"),
     )
     part = [*scope, "_file"]

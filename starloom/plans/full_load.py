@@ -24,6 +24,8 @@ from starloom.sources.csv_exports import read_csv_export
 from starloom.sources.feeds import Feeds
 from starloom.star import Star
 
+LOAD_CHECKS = "load_checks"
+
 # The counts that are reported after a load, with their labels.
 LOAD_METRICS = {
     "dim_article_rows": "dim_article rows",
@@ -64,7 +66,8 @@ def load_warehouse(
         run_together(warehouse.spark, [warehouse.set_up, partial(warehouse.replace_all, tables)])
         star = warehouse.star()
         write_fact(warehouse, feeds.transactions, star.customers, star.articles, year)
-        enforce(check_tables(STAR_TABLES, warehouse.read))
+        warehouse.replace(LOAD_CHECKS, check_tables(STAR_TABLES, warehouse.read))
+        enforce(warehouse.read(LOAD_CHECKS))
 
 
 def _staged(feeds: Feeds, warehouse: Warehouse) -> Feeds:
@@ -122,6 +125,15 @@ def warehouse_full_load(
     return load_report(warehouse.star())
 
 
+def warehouse_constraint_report(
+    spark: SparkSession, feeds_folder: str, namespace: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Publish the star, and list every key, rule and reference it was checked for, for auditors."""
+    warehouse = Warehouse(spark, namespace)
+    load_warehouse(Feeds.in_folder(spark, feeds_folder), warehouse, year=year)
+    return warehouse.read(LOAD_CHECKS)
+
+
 def warehouse_publish_gate(
     spark: SparkSession, feeds_folder: str, namespace: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:

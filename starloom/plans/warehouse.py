@@ -38,13 +38,9 @@ class Warehouse(TableStore):
         self._views: dict[str, str] = {}
         super().__init__(spark, location)
 
-    @property
-    def year(self) -> int:
-        return self.notes["year"]
-
     def star(self) -> Star:
         if FACT_SALES.name not in self.tables:
-            raise LookupError(f"no warehouse has been published as {self.namespace}")
+            raise FileNotFoundError(f"no warehouse has been published as {self.namespace}")
         return Star.from_store(self)
 
     def set_up(self, year: int = DEFAULT_YEAR) -> None:

@@ -53,12 +53,14 @@ WIDE_COLUMNS = (
 )
 
 
-def store_report_pack(spark: SparkSession, namespace: str, target: str | None = None) -> DataFrame:
+def store_report_pack(
+    spark: SparkSession, namespace: str, target: str | None = None, location: str | None = None
+) -> DataFrame:
     """Run the standard reports on one release of the named warehouse, and store each as a table.
 
     Returns each stored report's row count and a control total to reconcile the reports by.
     """
-    star, store = Warehouse(spark, namespace).star(), TableStore(spark, target)
+    star, store = Warehouse(spark, namespace, location).star(), TableStore(spark, target)
 
     def run(report) -> None:
         store.replace(report.__name__, report(spark, star))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import MONTHS, SEASONS, year_start
+from starloom.functions.calendar import MONTHS, SEASONS, iso_weeks_of, year_start
 from starloom.operators.olap import pivot_sum
 from starloom.operators.ranking import ascending, best_first, top_n_per_group
 from starloom.star import Source, open_star, units
@@ -35,6 +35,13 @@ def month_pivot(spark: SparkSession, source: Source) -> DataFrame:
     return region_type_pivot(spark, source, "month", headings)
 
 
+def week_pivot(spark: SparkSession, source: Source) -> DataFrame:
+    """Revenue by region and product type, with the ISO weeks of the year as columns."""
+    star = open_star(spark, source)
+    headings = {week: f"sales_w{week:02d}" for week in iso_weeks_of(star.year)}
+    return region_type_pivot(spark, star, "week_of_year", headings)
+
+
 def purchasing_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The exact number of customers with at least one purchase."""
     buyers = open_star(spark, source).aggregate(["customer_id"], units())

@@ -2,6 +2,7 @@
 
 import contextlib
 import datetime
+import io
 import math
 import os
 import re
@@ -52,23 +53,30 @@ def sample_folder(size: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
-def write_inputs(folder: Path, **rows_by_table) -> str:
-    """Write every input table; those not given are empty.
+def _arrow_table(table: schemas.Table, rows: list) -> pa.Table:
+    """A row is a tuple of leading columns or a dict. Dates, times and prices may be text."""
+    records = [r if isinstance(r, dict) else dict(zip(table.columns, r, strict=False)) for r in rows]
+    columns = {
+        name: pa.array([_value(record.get(name), kind) for record in records], _ARROW_TYPES[kind])
+        for name, kind in table.types.items()
+    }
+    return pa.table(columns)
+
+
+def frame_of(spark, table: schemas.Table, rows: list):
+    return spark.createDataFrame(_arrow_table(table, rows), table.ddl)
+
+
+def write_table(path: Path, table: schemas.Table, rows: list) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(table, rows), path)
 
-    A row is a tuple of leading columns or a dict. Dates, times and prices may be given as text.
-    """
+
+def write_inputs(folder: Path, **rows_by_table) -> str:
+    """Write every input table to a folder; those not given are empty."""
     assert rows_by_table.keys() <= INPUT_TABLES.keys()
-    folder.mkdir(parents=True, exist_ok=True)
     for name, table in INPUT_TABLES.items():
-        rows = [
-            row if isinstance(row, dict) else dict(zip(table.columns, row, strict=False))
-            for row in rows_by_table.get(name, [])
-        ]
-        columns = {
-            column: pa.array([_value(row.get(column), kind) for row in rows], _ARROW_TYPES[kind])
-            for column, kind in table.types.items()
-        }
-        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+        write_table(folder / f"{name}.parquet", table, rows_by_table.get(name, []))
     return str(folder)
 
 
@@ -84,6 +92,12 @@ def rows_of(frame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def plan_of(frame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a statement, run in process by DuckDB over a folder's tables."""
     with duckdb.connect() as engine:
