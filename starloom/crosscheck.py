@@ -9,11 +9,13 @@ from importlib import resources
 from pathlib import Path
 
 
+def over_star(statement: str) -> str:
+    """Make a statement self-contained by putting the relations of ``star.sql`` before it."""
+    star = (Path(__file__).parent / "star.sql").read_text(encoding="utf-8")
+    return star + re.sub(r"\AWITH\b", ",", statement)
+
+
 def crosscheck_sql(package: str = __package__) -> dict[str, str]:
     """The self-contained statement of each job that has one in a package."""
-    shared = (Path(__file__).parent / "star.sql").read_text(encoding="utf-8").rstrip()
-    statements = {}
-    for file in sorted(Path(resources.files(package)).glob("*/sql/*.sql")):
-        own, has_relations = re.subn(r"\AWITH\b", ",", file.read_text(encoding="utf-8"))
-        statements[file.stem] = shared + ("" if has_relations else "\n") + own
-    return statements
+    files = sorted(Path(resources.files(package)).glob("*/sql/*.sql"))
+    return {file.stem: over_star(file.read_text(encoding="utf-8")) for file in files}

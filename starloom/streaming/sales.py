@@ -83,6 +83,12 @@ def update_customer_totals(masters: Star, store: TableStore, batch: DataFrame) -
     store.upsert(CUSTOMER_TOTALS, merged, "customer_id")
 
 
+def read_customer_totals(store: TableStore) -> DataFrame:
+    totals = store.read(CUSTOMER_TOTALS)
+    days = day_count().alias("shopping_days")
+    return totals.select("customer_id", "units", "revenue", days, "first_date", "last_date")
+
+
 def _backfill(spark: SparkSession, folder: str, target: str | None, job: Callable) -> TableStore:
     store = new_store(spark, target)
     replay(folder, STG_TRANSACTIONS, partial(job, open_star(spark, folder)), store)
@@ -108,6 +114,4 @@ def stream_top_groups_by_region(
 
 def stream_customer_totals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Every buyer's running units, spend, shopping days, and first and last purchase."""
-    totals = _backfill(spark, folder, target, update_customer_totals).read(CUSTOMER_TOTALS)
-    days = day_count().alias("shopping_days")
-    return totals.select("customer_id", "units", "revenue", days, "first_date", "last_date")
+    return read_customer_totals(_backfill(spark, folder, target, update_customer_totals))

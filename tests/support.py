@@ -2,6 +2,7 @@
 
 import contextlib
 import datetime
+import functools
 import io
 import math
 import os
@@ -10,10 +11,12 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from starloom import schemas
+from starloom.crosscheck import over_star
 from starloom.sources.archives import FEED_BUNDLES
 from starloom.sources.landed_files import FEED_FILES
 
@@ -107,6 +110,18 @@ def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def query_star(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
+    return run_sql(folder, over_star(statement))
+
+
+@functools.cache
+def sales_frame(folder: str) -> pd.DataFrame:
+    """A folder's sales as DuckDB finds them, for brute-force checks."""
+    wanted = "date, month, customer_id, region_name, article_id, product_group_name, sales_channel_id"
+    columns, rows = query_star(folder, f"SELECT {wanted}, cents FROM sales")
+    return pd.DataFrame(rows, columns=columns).astype({"date": "datetime64[ns]"})
+
+
 def _same_value(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         both_nan = math.isnan(actual) and math.isnan(expected)
