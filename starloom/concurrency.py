@@ -1,7 +1,8 @@
-"""Submitting independent Spark jobs side by side, so that small ones fill the gaps of large ones."""
+"""Submitting independent Spark jobs side by side, so that small ones fill the gaps of others."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,5 +16,7 @@ T = TypeVar("T")
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run the jobs in threads that inherit the caller's job group, and return their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
         return [job.result() for job in running]

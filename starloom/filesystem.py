@@ -10,7 +10,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -33,13 +33,6 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_child(self, prefix: str) -> "SharedPath":
-        """Create a uniquely named subfolder, which is removed when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        child.make_folder()
-        self._fs.deleteOnExit(child._path)
-        return child
-
     def move_to(self, target: "SharedPath") -> None:
         """Rename to a path that is not taken yet."""
         if target.exists():
@@ -63,3 +56,19 @@ class SharedPath:
         finally:
             stream.close()
         pending.move_to(self)
+
+
+class TemporaryFolder(SharedPath):
+    """A uniquely named folder that this object creates, and the only kind that is ever removed.
+
+    It goes with the application at the latest.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

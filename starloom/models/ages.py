@@ -30,7 +30,8 @@ def _sparse_vector(indices: Column, values: Column) -> Column:
     """An MLlib sparse vector. Its JSON form is the one way to make it without leaving the JVM."""
     parts = {"type": F.lit(0), "size": F.lit(TASTE_FEATURES), "indices": indices, "values": values}
     vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]
 
 
 def _tastes(star: Star, placement: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def _tastes(star: Star, placement: DataFrame) -> DataFrame:
     labels = [F.pmod(F.hash(F.lit(name), name), TASTE_FEATURES) for name in TASTE_ATTRIBUTES]
     hashed = placement.withColumns(dict(zip(TASTE_ATTRIBUTES, labels, strict=True)))
     sales = star.sales("customer_id", "age", "article_id")
-    labelled = lookup(sales, hashed, "article_id", key_source=star.lines).withColumn(
+    labelled = lookup(sales, hashed, "article_id", hot_keys=star.hot_keys).withColumn(
         "feature", F.explode(F.array(*TASTE_ATTRIBUTES))
     )
     counts = labelled.groupBy("customer_id", "age", "feature").count()

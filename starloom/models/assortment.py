@@ -25,7 +25,7 @@ def _buyer_sets(star: Star) -> DataFrame:
 def similar_articles(
     spark: SparkSession, source: Source, threshold: float = 0.3, min_buyers: int = 10
 ) -> DataFrame:
-    """Pairs of articles bought by largely the same customers: candidates for sets and cross-selling.
+    """Pairs of articles with largely the same buyers: candidates for sets and cross-selling.
 
     Similarity is buyers of both over buyers of either. It is exact, and no pair is missed.
     """
@@ -89,7 +89,7 @@ def article_families(spark: SparkSession, source: Source) -> DataFrame:
         product_key().alias("node"),
         F.when(is_described, text).alias("text"),
     )
-    sold = star.aggregate(["article_id"], revenue())
+    sold = star.with_orphans("article_id").aggregate(["article_id"], revenue())
     articles = materialize(articles.join(sold, "article_id", "left"), "articles")
 
     # Each product is linked to the first one with its text, which connects all that share it.

@@ -7,7 +7,7 @@ article is thus judged by all other products, and a misfiled product cannot vouc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import HotKeys, lookup
 from starloom.plans.dimensions import build_dim_article, product_key
 from starloom.scratch import materialize
 from starloom.sources.feeds import Feeds
@@ -35,20 +35,22 @@ def _scores(texts: DataFrame) -> DataFrame:
     votes = uses.withColumn("group", F.explode("groups"))
     tally = [F.count("*").alias("texts"), F.sum("length").alias("words")]
     model = materialize(votes.groupBy("word", "group").agg(*tally), "word-counts")
-    vocabulary = model.select("word").distinct().count()
+    vocabulary = uses.select("word").distinct().count()
 
     own = votes.groupBy("product", "word", "group").agg(F.struct(*tally).alias("tally"))
     own = own.groupBy("product", "word").agg(
         F.map_from_entries(F.collect_list(F.struct("group", "tally"))).alias("own")
     )
-    evidence = lookup(uses.join(own, ["product", "word"], "left"), model, "word", key_source=uses)
+    with_own = lookup(uses, materialize(own, "own-counts"), ["product", "word"], "left")
+    evidence = lookup(with_own, model, "word", hot_keys=HotKeys(uses, "word"))
     own_tally = F.try_element_at("own", F.col("group"))
     other_texts = F.col("texts") - F.zeroifnull(own_tally["texts"])
     other_words = F.col("words") - F.zeroifnull(own_tally["words"])
     is_prior = F.col("word") == _ANY_TEXT
     prior = F.ln(other_texts) - F.col("length") * F.ln(other_words + SMOOTHING * vocabulary)
     support = F.when(is_prior, 0.0).otherwise(F.log1p(other_texts / SMOOTHING))
-    score = F.max(F.when(is_prior & (other_texts > 0), prior)) + F.sum(support)
+    # Rounding keeps the order of addition from deciding a tie.
+    score = F.round(F.max(F.when(is_prior & (other_texts > 0), prior)) + F.sum(support), 9)
     return evidence.groupBy(*_TEXT, "group").agg(score.alias("score")).where(F.isnotnull("score"))
 
 
@@ -63,7 +65,7 @@ def suggest_groups(articles: DataFrame) -> DataFrame:
         F.min("words").alias("words"), F.collect_set("product_group_name").alias("groups")
     )
     contest = F.sort_array(F.collect_list(F.struct("score", "group")), asc=False)
-    contests = _scores(texts).groupBy(*_TEXT).agg(contest.alias("contest"))
+    contests = _scores(materialize(texts, "texts")).groupBy(*_TEXT).agg(contest.alias("contest"))
     winner = F.get("contest", 0)
     odds = F.aggregate("contest.score", F.lit(0.0), lambda s, x: s + F.exp(x - winner["score"]))
     suggestions = contests.select(

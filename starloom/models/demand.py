@@ -25,8 +25,8 @@ MIN_PRICE_VARIANCE = 1e-12
 def calendar_weather_baseline(spark: SparkSession, source: Source) -> DataFrame:
     """Each product type's daily units beside those expected from month, weekday and weather.
 
-    The expectation is a multiplicative model, found by iterative proportional fitting. Spark reduces
-    the sales to one row per type and day, and each type's year is then fitted in a task.
+    The expectation is a multiplicative model, found by iterative proportional fitting. Spark
+    reduces the sales to one row per type and day, and each type's year is then fitted in a task.
     """
     star = open_star(spark, source)
     calendar = star.dates.select("date", *BASELINE_EFFECTS).toPandas().sort_values("date")

@@ -87,7 +87,8 @@ def customer_lifetime_value(
     spent = F.col("revenue").cast("double")
     # The mean over buyers, not over weeks, so that one giant account does not set it.
     typical_spend = buyers.agg(F.avg(spent / F.col("shopping_weeks"))).scalar()
-    spend = (spent + typical_spend * SPEND_PRIOR_WEEKS) / (F.col("shopping_weeks") + SPEND_PRIOR_WEEKS)
+    evidence = F.col("shopping_weeks") + SPEND_PRIOR_WEEKS
+    spend = (spent + typical_spend * SPEND_PRIOR_WEEKS) / evidence
     return buyers.join(F.broadcast(outlook), _HISTORY).select(
         "customer_id",
         "age_range",

@@ -52,7 +52,7 @@ def _shelves(owned: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def _visits(owned: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
-    """Per customer and preferred shelf: its ``weight``, and the ``depth`` that has n new articles."""
+    """Per customer and preferred shelf: its ``weight``, and a ``depth`` that has n new articles."""
     held = lookup(owned, shelves.drop("share"), "article_id").groupBy("customer_id", "shelf")
     counts = held.agg(
         F.count("*").alias("bought"), F.count_if(F.col("rank") < _SHELF_FRONT).alias("in_front")
@@ -74,12 +74,14 @@ def recommend(star: Star, ranges: DataFrame, as_of: datetime.date, n: int) -> Da
     owned = star.before(as_of).aggregate(["customer_id", "article_id"], days_ago)
     owned = materialize(owned, "owned")
     shelves = materialize(_shelves(owned, ranges), "shelves")
-    visits = materialize(_visits(owned, shelves, n), "visits")
 
-    # An account that has bought nearly everything needs the whole shelf, so ranks come in runs.
+    # An account that has bought nearly everything needs a whole shelf. So shelves are cut into runs
+    # of ranks, which are spread over tasks.
     firsts = F.sequence(F.lit(0), F.col("depth") - 1, F.lit(_RANKS_PER_ROW))
+    runs = _visits(owned, shelves, n).withColumn("first", F.explode(firsts))
+    runs = materialize(runs.repartition("customer_id", "first"), "runs")
     ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW, "depth") - 1)
-    looks = visits.withColumn("first", F.explode(firsts)).withColumn("rank", F.explode(ranks))
+    looks = runs.withColumn("rank", F.explode(ranks))
     pair = ["customer_id", "article_id"]
     seen = lookup(looks, shelves, ["shelf", "rank"]).groupBy(*pair)
     scored = seen.agg(F.max(F.col("weight") * F.col("share")).alias("score"))
@@ -91,7 +93,7 @@ def recommend(star: Star, ranges: DataFrame, as_of: datetime.date, n: int) -> Da
 def article_recommendations(
     spark: SparkSession, feeds_folder: str, as_of: datetime.date | None = None, n: int = 12
 ) -> DataFrame:
-    """Twelve new articles for each buyer as of 1 December, which leaves a month to judge them by."""
+    """New articles for each buyer, by default as of 1 December, so December can judge them."""
     feeds = Feeds.in_folder(spark, feeds_folder)
     star = Star.from_feeds(feeds)
     ranges = article_attributes(feeds.articles, ["index_name"])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import HotKeys, lookup
 from starloom.scratch import materialize
 
 
@@ -18,13 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simplified(edges)
     while not edges.isEmpty():
         ends = [_ranked(end, step=len(merges)) for end in ("a", "b")]
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("to"))
+        offers = edges.withColumns({"to": F.least(*ends), "node": F.explode(F.array("a", "b"))})
         merge = offers.groupBy("node").agg(F.min("to")["node"].alias("component"))
         merge = materialize(merge, "merges")
         merges.append(merge)
-        merged = edges
+        merged, hot_nodes = edges, HotKeys(edges, "a", "b")
         for end in ("a", "b"):
-            renamed = lookup(merged, merge.withColumnRenamed("node", end), end, key_source=edges)
+            renamed = lookup(merged, merge.withColumnRenamed("node", end), end, hot_keys=hot_nodes)
             merged = renamed.drop(end).withColumnRenamed("component", end)
         edges = _simplified(merged)
 

@@ -15,8 +15,8 @@ from starloom.scratch import materialize
 def frequent_itemsets(baskets: DataFrame, min_weight: int, max_size: int) -> DataFrame:
     """The sorted sets of ``items`` that baskets with a total ``weight`` of ``min_weight`` hold.
 
-    ``baskets`` has ``items``, a sorted array of distinct integers, and a ``weight``. It is read once
-    per level, so it should be a stored table.
+    ``baskets`` has ``items``, a sorted array of distinct integers, and a ``weight``. It is read
+    once per level, so it should be a stored table.
     """
     # A row stands for a basket that holds ``prefix``, with the later items that may extend it.
     projected = baskets.select(F.lit("").alias("prefix"), F.col("items").alias("tail"), "weight")

@@ -1,8 +1,9 @@
 """Many-to-one joins that hold up when the one side is huge and the many side has hot keys."""
 
+import threading
 from collections.abc import Sequence
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,34 +16,65 @@ from starloom.scratch import materialize
 MEASURED_HEADROOM = 12
 # A key is hot above this many rows, and is then split into shards of about this many.
 ROWS_PER_SHARD = 250_000
-# Bounds the broadcast list of hot keys. Any key beyond it holds under 1/100,000 of the rows.
+# Bounds the broadcast list of hot keys. A key beyond it has under 1/100,000 of the rows, and is
+# joined unsplit.
 MAX_HOT_KEYS = 100_000
 HOT_KEY_PROBE_RATE = 0.002
 
 
+class HotKeys:
+    """Finds the hot keys among some columns, with one scan for all the joins that ask.
+
+    Counts are estimated from a probe. They only steer rows to tasks and never change a result.
+    """
+
+    def __init__(self, rows: DataFrame, *columns: str):
+        self._rows, self._columns = rows, columns
+        self._probe: DataFrame | None = None
+        self._lock = threading.Lock()
+
+    def shards(self, keys: Sequence[str]) -> DataFrame:
+        """The hot values of ``keys``, each with the number of ``_shards`` to spread it over.
+
+        The list is stored, so that both sides of a join and every retried task see the same one.
+        """
+        with self._lock:
+            if self._probe is None:
+                probe = self._rows.select(*self._columns).sample(HOT_KEY_PROBE_RATE, seed=1)
+                self._probe = materialize(probe.groupBy(*self._columns).count(), "key-probe")
+        shards = F.ceil(F.sum("count") / (HOT_KEY_PROBE_RATE * ROWS_PER_SHARD)).cast("int")
+        sized = self._probe.groupBy(*keys).agg(shards.alias("_shards")).dropna()
+        hot = sized.where(F.col("_shards") > 1).orderBy(F.desc("_shards"))
+        return materialize(hot.limit(MAX_HOT_KEYS), "hot-keys")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: str | Sequence[str],
     how: str = "inner",
-    key_source: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row, or a few, per key.
+    """Join ``rows`` to a ``table``, by broadcast if it ``fits_broadcast``, else by salted shuffle.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is broadcast only if
-    its size has been checked against ``spark.sql.autoBroadcastJoinThreshold``; beyond that both
-    sides are shuffled, with hot keys salted. ``key_source`` may name a frame with the same keys as
-    ``rows`` that is cheaper to scan for hot ones.
+    ``how`` is ``inner`` or ``left``, for a table with one row or a few per key, or ``left_semi`` or
+    ``left_anti`` for any table. ``hot_keys`` may come from a frame that has the same keys as
+    ``rows`` and is cheaper to scan.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    shards = hot_key_shards(rows if key_source is None else key_source, keys)
+    if how in ("left_semi", "left_anti"):
+        table = table.select(*keys).distinct()
+    shards = (hot_keys or HotKeys(rows, *keys)).shards(keys)
     return salted_join(rows, table, keys, how, shards)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table passes Spark's own size check, or else a measurement of its real size."""
+    """Check a table's size against ``spark.sql.autoBroadcastJoinThreshold``.
+
+    It fits if it passes Spark's own estimate, or else a measurement with ``MEASURED_HEADROOM``.
+    """
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     estimate, limit = estimated_bytes(table), threshold * MEASURED_HEADROOM
     return estimate <= threshold or (estimate <= limit and measured_bytes(table) <= limit)
@@ -63,18 +95,6 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(reduce(add, sizes))).first()[0] or 0
 
 
-def hot_key_shards(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The hot keys of ``rows``, each with the number of ``_shards`` to spread it over.
-
-    Counts are estimated from a probe. They only steer rows to tasks and never change a result. The
-    list is stored, so that both sides of a join and every retried task see the same one.
-    """
-    probe = rows.select(*keys).dropna().sample(HOT_KEY_PROBE_RATE, seed=1)
-    shards = F.ceil(F.count("*") / (HOT_KEY_PROBE_RATE * ROWS_PER_SHARD)).cast("int")
-    hot = probe.groupBy(*keys).agg(shards.alias("_shards")).where(F.col("_shards") > 1)
-    return materialize(hot.orderBy(F.desc("_shards")).limit(MAX_HOT_KEYS), "hot-keys")
-
-
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, shards: DataFrame
 ) -> DataFrame:
@@ -84,7 +104,7 @@ def salted_join(
     are spread. Rows with a null key match nothing and are spread as well.
     """
     hot = F.broadcast(shards)
-    keyless = reduce(lambda a, b: a | b, (F.col(key).isNull() for key in keys))
+    keyless = reduce(or_, map(F.isnull, keys))
     shard_count = F.coalesce("_shards", F.lit(1))
     origin = F.spark_partition_id()
     salted = rows.join(hot, keys, "left").withColumn(
@@ -96,17 +116,19 @@ def salted_join(
     return salted.drop("_shards").join(copied.drop("_shards"), [*keys, "_salt"], how).drop("_salt")
 
 
-def with_match_flag(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    flag: str,
-    key_source: DataFrame | None = None,
-) -> DataFrame:
-    """Add a boolean column that says whether ``table``, unique by ``keys``, has the row's key."""
-    marks = table.select(*keys, F.lit(True).alias(flag))
-    marked = lookup(rows, marks, keys, "left", key_source)
-    return marked.withColumn(flag, F.col(flag).isNotNull())
+def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least the stored rows whose key is in a batch, for a join or merge that follows.
+
+    A small batch filters the table in its scan, so the table is not shuffled for a few rows' sake.
+    """
+    wanted = batch.select(key)
+    return stored.join(F.broadcast(wanted), key, "left_semi") if fits_broadcast(wanted) else stored
+
+
+def not_yet_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a batch, unique by ``key``, whose key a stored table lacks."""
+    known = narrowed_to(stored.select(key), batch, key).distinct()
+    return batch.join(known, key, "left_anti").select(*batch.columns)
 
 
 def union_all(frames: Sequence[DataFrame], allow_missing_columns: bool = False) -> DataFrame:

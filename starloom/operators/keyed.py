@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import not_yet_in
 from starloom.schemas import Table
 
 
@@ -37,9 +38,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "_latest.*")
 
 
-def absent_rows(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+def absent_rows(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """What an insert-if-absent adds: one incoming row for each key that the target lacks."""
-    return smallest_per_key(incoming, keys).join(target.select(*keys), list(keys), "left_anti")
+    return not_yet_in(target, smallest_per_key(incoming.where(F.isnotnull(key)), [key]), key)
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,7 +70,8 @@ def with_serial_key(
     )
     part = [*scope, "_file"]
     so_far = F.sum("count").over(Window.partitionBy(*scope).orderBy("_file"))
-    offsets = placed.groupBy(*part).count().select(*part, (so_far - F.col("count")).alias("_offset"))
+    offset = (so_far - F.col("count")).alias("_offset")
+    offsets = placed.groupBy(*part).count().select(*part, offset)
     if scope:
         position = F.row_number().over(Window.partitionBy(*part).orderBy("_position"))
         numbered = placed.withColumn("_position", position).join(offsets, part)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_together
 from starloom.functions.calendar import dates_of_year, in_year
 from starloom.operators.constraints import check_tables, enforce
-from starloom.operators.joins import lookup, union_all
+from starloom.operators.joins import HotKeys, lookup, union_all
 from starloom.plans import dimensions
 from starloom.plans.fact import (
     SALE_MONTH,
@@ -33,7 +33,7 @@ from starloom.schemas import (
     FEEDS,
     STAR_TABLES,
 )
-from starloom.scratch import materialize
+from starloom.scratch import materialize, scratch_scope
 from starloom.sources.archives import FEED_BUNDLES, read_members
 from starloom.sources.feeds import Feeds, read_staged
 from starloom.sources.landed_files import parse_records
@@ -83,16 +83,16 @@ def _statuses(members: DataFrame, feeds: Feeds, rejected: DataFrame, year: int)
     return union_all(findings).groupBy(*BUNDLE).agg(first_status)
 
 
+@scratch_scope()
 def load_bundles(bundles: DataFrame, store: TableStore, year: int = DEFAULT_YEAR) -> DataFrame:
     """Extract, stage, transform, check and publish every bundle; report its status and counts.
 
-    The store gets the five star tables with a leading ``bundle_id``, and ``bundle_status``. A faulty
-    bundle is refused whole: it has no star rows and null counts.
+    The store gets the five star tables with a leading ``bundle_id``, and ``bundle_status``. A
+    faulty bundle is refused whole: it has no star rows and null counts.
     """
-    members = materialize(read_members(bundles).hint("rebalance", "feed"), "members", ("feed",))
+    members = materialize(read_members(bundles), "members", partition_by=("feed",))
     feeds = _stage(members)
-    customers = dimensions.build_dim_customer(feeds.customers, BUNDLE)
-    articles = dimensions.build_dim_article(feeds.articles, BUNDLE)
+    customers, articles = feeds.customers, feeds.articles
     screened = screen_transactions(feeds.transactions, customers, articles, year, BUNDLE)
     sales, rejected = split_screened(screened)
 
@@ -107,11 +107,11 @@ def load_bundles(bundles: DataFrame, store: TableStore, year: int = DEFAULT_YEAR
             {
                 DIM_REGION.name: loaded.select(*BUNDLE, dimensions.region_rows()),
                 DIM_DATE.name: dimensions.describe_days(days, weather, BUNDLE),
-                DIM_CUSTOMER.name: of_loaded(customers),
-                DIM_ARTICLE.name: of_loaded(articles),
+                DIM_CUSTOMER.name: of_loaded(dimensions.build_dim_customer(customers, BUNDLE)),
+                DIM_ARTICLE.name: of_loaded(dimensions.build_dim_article(articles, BUNDLE)),
             }
         )
-        fact = of_loaded(build_fact_sales(sales, scope=BUNDLE), key_source=sales)
+        fact = of_loaded(build_fact_sales(sales, scope=BUNDLE), hot_keys=HotKeys(sales, *BUNDLE))
         store.replace(FACT_SALES.name, by_month(fact), SALE_MONTH)
         enforce(check_tables(STAR_TABLES, store.read, BUNDLE))
 

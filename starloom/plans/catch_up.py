@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import year_start
 from starloom.functions.money import money_sum
 from starloom.operators.joins import lookup
-from starloom.plans.fact import as_sales, is_well_formed
+from starloom.plans.fact import as_sales, hot_sale_keys, is_well_formed
 from starloom.plans.maintenance import append_late_sales, insert_absent_articles, upsert_customers
 from starloom.plans.summary import (
     read_monthly_summary,
@@ -77,7 +77,6 @@ def fact_append_late_sales(
     """Per day, the fact's original units and those appended from late-posted lines."""
     feeds, store = Feeds.in_folder(spark, folder), new_store(spark, target)
     with store.change():
-        store.notes["year"] = year
         store.replace_all(customer_tables(feeds) | article_tables(feeds))
         customers, articles = store.read(DIM_CUSTOMER.name), store.read(DIM_ARTICLE.name)
         write_fact(store, feeds.transactions, customers, articles, year)
@@ -133,8 +132,9 @@ def recover_orphan_sales(
     articles = _arrivals(feeds.articles, new_articles, "article_id", "late_article")
 
     candidates = feeds.transactions.where(is_well_formed(year))
-    matched = lookup(candidates, customers, "customer_id")
-    matched = lookup(matched, articles, "article_id", key_source=candidates)
+    hot_keys = hot_sale_keys(candidates)
+    matched = lookup(candidates, customers, "customer_id", hot_keys=hot_keys)
+    matched = lookup(matched, articles, "article_id", hot_keys=hot_keys)
     waited_for = (
         F.when(~F.col("late_article"), "customer")
         .when(~F.col("late_customer"), "article")

@@ -27,8 +27,8 @@ from starloom.schemas import DIM_ARTICLE, DIM_CUSTOMER, DIM_DATE, REGIONS
 def region_rows() -> Column:
     """A generator of the ten regions."""
     regions = [
-        F.struct(F.lit(number).cast("smallint").alias("region_id"), F.lit(name).alias("region_name"))
-        for number, name in REGIONS.items()
+        F.struct(F.lit(key).cast("smallint").alias("region_id"), F.lit(name).alias("region_name"))
+        for key, name in REGIONS.items()
     ]
     return F.inline(F.array(*regions))
 

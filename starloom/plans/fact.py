@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import in_year, month_number
-from starloom.operators.joins import with_match_flag
+from starloom.operators.joins import HotKeys, lookup
 from starloom.operators.keyed import conform, with_serial_key
 from starloom.plans.dimensions import has_customer_id
 from starloom.schemas import FACT_SALES
@@ -44,6 +44,10 @@ def is_orphan() -> Column:
     return F.col("reason").isin(*ORPHAN_REASONS)
 
 
+def hot_sale_keys(lines: DataFrame, scope: Sequence[str] = ()) -> HotKeys:
+    return HotKeys(lines, *scope, "customer_id", "article_id")
+
+
 def screen_transactions(
     transactions: DataFrame,
     customers: DataFrame,
@@ -51,16 +55,22 @@ def screen_transactions(
     year: int,
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the first ``reason`` that keeps a transaction out of the fact; null for a sale."""
-    known = with_match_flag(transactions, customers, [*scope, "customer_id"], "customer_known")
-    known = with_match_flag(known, articles, [*scope, "article_id"], "article_known", transactions)
+    """Add the first ``reason`` that keeps a transaction out of the fact; null for a sale.
+
+    Only the ids of ``customers`` and ``articles`` matter, so they may be dimensions or feeds.
+    """
+    known, hot_keys = transactions, hot_sale_keys(transactions, scope)
+    for subject, master in (("customer", customers), ("article", articles)):
+        keys = [*scope, f"{subject}_id"]
+        marks = master.select(*keys).distinct().withColumn(f"{subject}_known", F.lit(True))
+        known = lookup(known, marks, keys, "left", hot_keys)
     reason = (
         F.when(F.isnull("t_dat"), "date_missing")
         .when(~in_year(F.col("t_dat"), year), "date_outside")
         .when(~has_customer_id(), "customer_missing")
-        .when(~F.col("customer_known"), "customer_unknown")
+        .when(F.isnull("customer_known"), "customer_unknown")
         .when(F.isnull("article_id"), "article_missing")
-        .when(~F.col("article_known"), "article_unknown")
+        .when(F.isnull("article_known"), "article_unknown")
         .when(F.isnull("price"), "price_missing")
         .when(F.col("price") < 0, "price_negative")
         .when(F.isnull("sales_channel_id"), "channel_missing")
@@ -69,7 +79,7 @@ def screen_transactions(
 
 
 def split_screened(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Run the screening joins once, and return the sales and the rejected rows in separate files."""
+    """Run the screening joins once, and return the sales and the rejected rows, stored apart."""
     verdicts = screened.withColumn("verdict", F.nvl2("reason", F.lit("rejected"), F.lit("sale")))
     stored = materialize(verdicts, "screened", partition_by=("verdict",))
     is_sale = F.col("verdict") == "sale"
@@ -89,7 +99,7 @@ def build_fact_sales(sales: DataFrame, last_id: int = 0, scope: Sequence[str] =
 
 
 def by_month(sales: DataFrame) -> DataFrame:
-    """Lay rows out for storage: partitioned by ``SALE_MONTH``, in even files that are sorted by date.
+    """Lay rows out for storage: partitioned by ``SALE_MONTH``, in even files sorted by date.
 
     A reader of a date range then skips other months by folder, and other days by Parquet's
     statistics. Adaptive execution splits a large month over as many tasks as its size needs.

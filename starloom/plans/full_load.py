@@ -18,7 +18,7 @@ from starloom.plans.gate import feed_breaches
 from starloom.plans.table_loads import article_tables, customer_tables, date_tables, write_fact
 from starloom.plans.warehouse import Warehouse
 from starloom.schemas import DEFAULT_YEAR, DIM_REGION, FEEDS, STAR_TABLES
-from starloom.scratch import materialize, scratch_folder
+from starloom.scratch import materialize, scratch_folder, scratch_scope
 from starloom.sources.archives import unpack_archive
 from starloom.sources.csv_exports import read_csv_export
 from starloom.sources.feeds import Feeds
@@ -83,6 +83,7 @@ def load_csv_export(folder: str, warehouse: Warehouse, **options) -> None:
     load_warehouse(read_csv_export(warehouse.spark, folder), warehouse, stage=True, **options)
 
 
+@scratch_scope()
 def load_archive(path: str, warehouse: Warehouse, **options) -> None:
     """``load_csv_export`` from a ZIP archive of the four feeds."""
     landing = scratch_folder(warehouse.spark, "archive")

@@ -7,7 +7,7 @@ from starloom.functions.calendar import in_year
 from starloom.functions.cleaning import lenient_int, plausible_age
 from starloom.operators.constraints import check_unique, count_breaches
 from starloom.operators.joins import union_all
-from starloom.plans.dimensions import build_dim_article, build_dim_customer, has_customer_id
+from starloom.plans.dimensions import has_customer_id
 from starloom.plans.fact import is_orphan, screen_transactions
 from starloom.schemas import DIM_ARTICLE, DIM_CUSTOMER, DIM_DATE, FACT_SALES
 from starloom.sources.feeds import Feeds
@@ -38,9 +38,7 @@ def feed_breaches(feeds: Feeds, year: int) -> DataFrame:
     }
     keyed_customers = customers.where(has_customer_id())
     days = feeds.weather.where(in_year(F.col("day"), year))
-    screened = screen_transactions(
-        feeds.transactions, build_dim_customer(customers), build_dim_article(articles), year
-    )
+    screened = screen_transactions(feeds.transactions, customers, articles, year)
     return union_all(
         [
             count_breaches(articles, DIM_ARTICLE.name, {"id_null": F.isnull("article_id")}),

@@ -9,22 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
-from starloom.operators.keyed import latest_per_key
-from starloom.plans.dimensions import (
-    build_dim_article,
-    build_dim_customer,
-    has_customer_id,
-    without_customer_id,
-)
-from starloom.plans.fact import (
-    build_fact_sales,
-    by_month,
-    screen_transactions,
-    split_screened,
-)
+from starloom.operators.joins import narrowed_to, not_yet_in
+from starloom.operators.keyed import absent_rows, latest_per_key
+from starloom.plans.dimensions import build_dim_customer, has_customer_id, without_customer_id
+from starloom.plans.fact import build_fact_sales, by_month, screen_transactions, split_screened
 from starloom.plans.table_loads import REJECTED_TRANSACTIONS
 from starloom.schemas import CUSTOMER_UPDATES, DIM_ARTICLE, DIM_CUSTOMER, FACT_SALES
-from starloom.scratch import materialize
+from starloom.scratch import materialize, scratch_scope
 from starloom.sources.store import TableStore
 
 CUSTOMER_VERSIONS = "customer_versions"
@@ -35,15 +26,17 @@ APPENDED_LINES = "appended_lines"
 _VERSION = ("sent_at", "update_id")
 
 
+@scratch_scope()
 def insert_absent_articles(store: TableStore, export: DataFrame) -> None:
     """Add the articles of a later export that the dimension lacks. Existing rows always win."""
     with store.change():
-        known = store.read(DIM_ARTICLE.name).select("article_id")
-        new = materialize(build_dim_article(export).join(known, "article_id", "left_anti"), "new")
+        incoming = export.select(*DIM_ARTICLE.columns)
+        new = materialize(absent_rows(store.read(DIM_ARTICLE.name), incoming, "article_id"), "new")
         if not new.isEmpty():
             store.append(DIM_ARTICLE.name, new)
 
 
+@scratch_scope()
 def upsert_customers(store: TableStore, updates: DataFrame) -> None:
     """Let each customer's latest update replace their whole row, or insert it.
 
@@ -53,7 +46,7 @@ def upsert_customers(store: TableStore, updates: DataFrame) -> None:
 
     def apply_newer() -> None:
         latest = latest_per_key(updates.where(has_customer_id()), ["customer_id"], _VERSION)
-        applied = store.read(CUSTOMER_VERSIONS).join(latest, "customer_id", "left_semi")
+        applied = narrowed_to(store.read(CUSTOMER_VERSIONS), updates, "customer_id")
         applied = applied.select("customer_id", F.struct(*_VERSION).alias("applied"))
         is_newer = F.isnull("applied") | (F.struct(*_VERSION) > F.col("applied"))
         newer = latest.join(applied, "customer_id", "left").where(is_newer).drop("applied")
@@ -68,7 +61,7 @@ def upsert_customers(store: TableStore, updates: DataFrame) -> None:
 
     def set_aside_keyless() -> None:
         keyless = without_customer_id(updates).dropDuplicates(["update_id"])
-        unseen = keyless.join(store.read(REJECTED_UPDATES), "update_id", "left_anti")
+        unseen = not_yet_in(store.read(REJECTED_UPDATES), keyless, "update_id")
         if not unseen.isEmpty():
             store.append(REJECTED_UPDATES, unseen)
 
@@ -95,6 +88,7 @@ def _screen(store: TableStore, transactions: DataFrame) -> tuple[DataFrame, Data
     return split_screened(screened)
 
 
+@scratch_scope()
 def append_late_sales(store: TableStore, lines: DataFrame) -> None:
     """Append each posted line that is a sale to the fact, once per ``line_id``.
 
@@ -102,14 +96,15 @@ def append_late_sales(store: TableStore, lines: DataFrame) -> None:
     """
     with store.change():
         store.create_if_missing(APPENDED_LINES, "line_id bigint")
-        distinct = lines.dropDuplicates(["line_id"])
-        sales, _ = _screen(store, distinct.join(store.read(APPENDED_LINES), "line_id", "left_anti"))
+        new = not_yet_in(store.read(APPENDED_LINES), lines.dropDuplicates(["line_id"]), "line_id")
+        sales, _ = _screen(store, new)
         if _append_sales(store, sales):
             store.append(APPENDED_LINES, sales.select("line_id"))
 
 
+@scratch_scope()
 def readmit_orphans(store: TableStore) -> None:
-    """Move the quarantined transactions whose customer and article have since arrived to the fact."""
+    """Move quarantined transactions to the fact once their customer and article have arrived."""
     with store.change():
         sales, still_rejected = _screen(store, store.read(REJECTED_TRANSACTIONS).drop("reason"))
         if _append_sales(store, sales):

@@ -14,6 +14,7 @@ from starloom.plans.fact import (
 )
 from starloom.plans.warehouse import Warehouse
 from starloom.schemas import DEFAULT_YEAR, DIM_ARTICLE, DIM_CUSTOMER, DIM_DATE, FACT_SALES
+from starloom.scratch import scratch_scope
 from starloom.sources.feeds import Feeds
 from starloom.sources.store import TableStore
 
@@ -41,6 +42,7 @@ def date_tables(feeds: Feeds, year: int) -> dict[str, DataFrame]:
     }
 
 
+@scratch_scope()
 def write_fact(
     store: TableStore, transactions: DataFrame, customers: DataFrame, articles: DataFrame, year: int
 ) -> None:
@@ -49,7 +51,7 @@ def write_fact(
     steps = [
         lambda: store.replace(FACT_SALES.name, by_month(build_fact_sales(sales)), SALE_MONTH),
         lambda: store.replace(REJECTED_TRANSACTIONS, rejected),
-        lambda: store.notes.update(last_fact_id=sales.count()),
+        lambda: store.notes.update(year=year, last_fact_id=sales.count()),
     ]
     with store.change():
         run_together(store.spark, steps)
@@ -72,7 +74,9 @@ def load_dim_region(
     return regions.select("region_id", "region_name", F.zeroifnull("count").alias("customers"))
 
 
-def load_dim_article(spark: SparkSession, feeds_folder: str, target: str | None = None) -> DataFrame:
+def load_dim_article(
+    spark: SparkSession, feeds_folder: str, target: str | None = None
+) -> DataFrame:
     """Store the article dimension: one row per article, with eleven of the feed's columns."""
     store = TableStore(spark, target)
     store.replace_all(article_tables(Feeds.in_folder(spark, feeds_folder)))
@@ -102,7 +106,5 @@ def load_fact_sales(
 ) -> DataFrame:
     """Store the sales fact: the transactions whose date, customer and article exist."""
     feeds, store = Feeds.in_folder(spark, feeds_folder), TableStore(spark, target)
-    customers = dimensions.build_dim_customer(feeds.customers)
-    articles = dimensions.build_dim_article(feeds.articles)
-    write_fact(store, feeds.transactions, customers, articles, year)
+    write_fact(store, feeds.transactions, feeds.customers, feeds.articles, year)
     return store.read(FACT_SALES.name).select(*FACT_SALES.columns)

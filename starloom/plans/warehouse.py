@@ -1,4 +1,4 @@
-"""A published warehouse: the star's tables on shared storage, and their names in Spark's catalog."""
+"""A published warehouse: the star's tables on shared storage, and their names in the catalog."""
 
 import re
 import uuid
@@ -53,7 +53,7 @@ class Warehouse(TableStore):
                 self.create_if_missing(table.name, table.ddl)
             regions = build_dim_region(self.spark)
             if self.tables[DIM_REGION.name].folders:
-                regions = absent_rows(self.read(DIM_REGION.name), regions, [DIM_REGION.key])
+                regions = absent_rows(self.read(DIM_REGION.name), regions, DIM_REGION.key)
                 if regions.isEmpty():
                     return
             self.append(DIM_REGION.name, regions)

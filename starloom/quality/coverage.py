@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import in_year
 from starloom.functions.money import money_sum
 from starloom.operators.joins import union_all
-from starloom.plans.dimensions import build_dim_article, build_dim_customer
+from starloom.plans.dimensions import has_customer_id
 from starloom.plans.fact import is_orphan, screen_transactions
 from starloom.schemas import DEFAULT_YEAR
 from starloom.sources.feeds import Feeds
@@ -15,8 +15,7 @@ from starloom.star import Source, open_star
 
 
 def _screened(feeds: Feeds, year: int) -> DataFrame:
-    customers, articles = build_dim_customer(feeds.customers), build_dim_article(feeds.articles)
-    return screen_transactions(feeds.transactions, customers, articles, year)
+    return screen_transactions(feeds.transactions, feeds.customers, feeds.articles, year)
 
 
 def rejected_transactions(
@@ -43,7 +42,9 @@ def load_reconciliation(
     )
 
 
-def orphan_key_report(spark: SparkSession, feeds_folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def orphan_key_report(
+    spark: SparkSession, feeds_folder: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """The dates, customers and articles that transactions name but the dimensions lack.
 
     Transactions are summed per key first, so each join sees a key once, however hot it is.
@@ -61,11 +62,13 @@ def orphan_key_report(spark: SparkSession, feeds_folder: str, year: int = DEFAUL
         totals = feeds.transactions.groupBy(key).agg(*measures)
         return totals.withColumn("key_value", F.col(key).cast("string"))
 
-    customers, articles = build_dim_customer(feeds.customers), build_dim_article(feeds.articles)
+    def missing_from(master: DataFrame, key: str) -> DataFrame:
+        return per(key).join(master.select(key).distinct(), key, "left_anti")
+
     orphans = {
         "date": per("t_dat").where(F.isnull("t_dat") | ~in_year(F.col("t_dat"), year)),
-        "customer": per("customer_id").join(customers, "customer_id", "left_anti"),
-        "article": per("article_id").join(articles, "article_id", "left_anti"),
+        "customer": missing_from(feeds.customers.where(has_customer_id()), "customer_id"),
+        "article": missing_from(feeds.articles, "article_id"),
     }
     return union_all(
         [

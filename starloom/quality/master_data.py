@@ -20,7 +20,7 @@ LABEL_CODES = {
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, exact distinct values and, for text, empty values and longest length.
+    """Per column: rows, nulls, exact distinct values and, for text, empties and greatest length.
 
     One pass counts each column's values in their own types; the rest is read off those counts.
     """

@@ -82,10 +82,16 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     """
     cell = ["product_group_name", "season"]
     purchases = open_star(spark, source).totals("customer_id", "region_id", *cell)
-    buyer = ["customer_id", "region_id"]
-    subsets = [[*buyer, *subset] for subset in (cell, cell[:1], cell[1:], [])]
-    per_buyer = purchases.groupingSets(subsets, *buyer, *cell).agg(
-        F.grouping_id().alias("level"), *summed_totals()
+    # Unlike grouping sets, exploding keeps a partitioning by customer that the join has made.
+    levels = purchases.withColumn("level", F.explode(F.lit([0, 1, 2, 3])))
+    kept = {
+        "product_group_name": F.when(F.col("level") < 2, F.col("product_group_name")),
+        "season": F.when(F.col("level").isin(0, 2), F.col("season")),
+    }
+    per_buyer = (
+        levels.withColumns(kept)
+        .groupBy("customer_id", "region_id", "level", *cell)
+        .agg(*summed_totals())
     )
     regional = per_buyer.groupBy("region_id", "level", *cell).agg(
         *summed_totals(), F.count("*").alias("buyers")

@@ -1,12 +1,12 @@
 """Reports that look at single customers: history, scores, concentration, cohorts and baskets."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import MONTHS, year_start
 from starloom.functions.day_sets import collect_days, day_count, longest_gap, merge_days
 from starloom.functions.money import MONEY, money, money_sum, percent, rounded_quotient
-from starloom.operators.joins import lookup
+from starloom.operators.joins import HotKeys, lookup
 from starloom.operators.olap import total_of
 from starloom.operators.ranking import best_first, top_n_per_group, with_totals_before
 from starloom.scratch import materialize
@@ -16,6 +16,18 @@ from starloom.star import Source, Star, open_star, revenue, summed_totals, units
 BASKET = ("customer_id", "date", "sales_channel_id")
 
 
+def history(year: int) -> list[Column]:
+    """Aggregates of sales: units, revenue, first and last date, and the set of shopping days."""
+    bounds = [F.min("date").alias("first_date"), F.max("date").alias("last_date")]
+    return [units(), revenue(), *bounds, *collect_days(F.col("date"), year)]
+
+
+def merged_history() -> list[Column]:
+    """Aggregates that combine several rows of ``history`` into one."""
+    bounds = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+    return [*summed_totals(), *bounds, *merge_days()]
+
+
 def recency_frequency_spend(star: Star) -> DataFrame:
     """Per buyer: days from the last purchase to the new year, shopping days and revenue."""
     recency = F.datediff(F.lit(year_start(star.year + 1)), F.max("date")).alias("recency_days")
@@ -33,27 +45,15 @@ def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
     largest account reaches the last step as a handful of rows.
     """
     star = open_star(spark, source)
-    per_article = star.aggregate(
-        ["customer_id", "product_group_name", "article_id"],
-        units(),
-        revenue(),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        *collect_days(F.col("date"), star.year),
-    )
-    history = [
-        *summed_totals(),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        *merge_days(),
-    ]
+    grain = ["customer_id", "product_group_name", "article_id"]
+    per_article = star.with_orphans("customer_id").aggregate(grain, *history(star.year))
     per_group = per_article.groupBy("customer_id", "product_group_name").agg(
-        *history, F.count("*").alias("articles")
+        *merged_history(), F.count("*").alias("articles")
     )
     preference = F.struct(-F.col("revenue"), "product_group_name")
     favourite = F.min(F.when(F.isnotnull("product_group_name"), preference))["product_group_name"]
     buyers = per_group.groupBy("customer_id").agg(
-        *history, F.sum("articles").alias("articles"), favourite.alias("favourite_group")
+        *merged_history(), F.sum("articles").alias("articles"), favourite.alias("favourite_group")
     )
     return star.customers.join(buyers, "customer_id", "left").select(
         "customer_id",
@@ -83,7 +83,8 @@ def customer_rfm_scores(spark: SparkSession, source: Source, levels: int = 5) ->
         "m_score": money("revenue"),
     }
     measured = buyers.select(*(merit.alias(score) for score, merit in merits.items()))
-    histogram = measured.unpivot([], list(merits), "score", "merit").groupBy("score", "merit").count()
+    stacked = measured.unpivot([], list(merits), "score", "merit")
+    histogram = stacked.groupBy("score", "merit").count()
     buyers_of = {score: F.when(F.col("score") == score, F.col("count")) for score in merits}
     ranked = with_totals_before(histogram, [F.col("score"), F.col("merit")], buyers_of)
 
@@ -91,8 +92,8 @@ def customer_rfm_scores(spark: SparkSession, source: Source, levels: int = 5) ->
     for score, merit in merits.items():
         level = F.expr(f"1 + {levels} * {score}_before div {score}_total").cast("int")
         scale = ranked.where(F.col("score") == score).select("merit", level.alias(score))
-        merits_only = buyers.select(merit.alias("merit"))
-        scored = lookup(scored.withColumn("merit", merit), scale, "merit", key_source=merits_only)
+        hot_keys = HotKeys(buyers.select(merit.alias("merit")), "merit")
+        scored = lookup(scored.withColumn("merit", merit), scale, "merit", hot_keys=hot_keys)
     return scored.select(*buyers.columns, *merits)
 
 

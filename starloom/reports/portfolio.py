@@ -69,10 +69,11 @@ def article_abc_classes(
 def unsold_articles(
     spark: SparkSession, source: Source, since: datetime.date | None = None
 ) -> DataFrame:
-    """Articles that never sold, or not ``since`` a day, by default the start of the last quarter."""
+    """Articles that never sold, or not ``since`` a day: by default, not in the last quarter."""
     star = open_star(spark, source)
     since = since or datetime.date(star.year, 10, 1)
-    sold = star.aggregate(["article_id"], units(), revenue(), F.max("date").alias("last_date"))
+    last_date = F.max("date").alias("last_date")
+    sold = star.with_orphans("article_id").aggregate(["article_id"], units(), revenue(), last_date)
     catalogue = star.articles.join(sold, "article_id", "left")
     never_sold = F.isnull("last_date")
     return catalogue.where(never_sold | (F.col("last_date") < since)).select(

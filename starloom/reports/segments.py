@@ -62,10 +62,12 @@ def age_group_affinity(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def buyer_penetration(spark: SparkSession, source: Source) -> DataFrame:
-    """How many customers of each region and age range buy at all, and how many in several channels."""
+    """How many customers of each region and age range buy, and how many in several channels."""
     star = open_star(spark, source)
     several_channels = F.min("sales_channel_id") != F.max("sales_channel_id")
-    spending = star.aggregate(["customer_id"], revenue(), several_channels.alias("multi_channel"))
+    spending = star.with_orphans("customer_id").aggregate(
+        ["customer_id"], revenue(), several_channels.alias("multi_channel")
+    )
     customers = star.customers.join(spending, "customer_id", "left")
     return customers.groupBy("region_id", "age_range").agg(
         F.count("*").alias("customers"),

@@ -1,22 +1,33 @@
 """Intermediate results on shared storage, where they survive the loss of any executor."""
 
+import contextlib
 import functools
 import tempfile
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.filesystem import SharedPath
+from starloom.filesystem import TemporaryFolder
+
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the end of the enclosing ``scratch_scope``, or else of the application.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = _single_machine_root()
-    return str(SharedPath(spark, root).make_temporary_child(f"starloom-{purpose}"))
+    folder = TemporaryFolder(spark, root, f"starloom-{purpose}")
+    if (made_in_scope := _scope.get()) is not None:
+        made_in_scope.append(folder)
+    return str(folder)
 
 
 @functools.cache
@@ -24,6 +35,19 @@ def _single_machine_root() -> str:
     return tempfile.mkdtemp(prefix="starloom-")
 
 
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that a block makes when it ends. Its results must not need them."""
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table.
 

@@ -39,7 +39,7 @@ FEED_BUNDLES = Table(
     },
 )
 
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2**20
 
 # What the standard library raises for a damaged, encrypted or unsupported archive.
 _DAMAGE = (
@@ -129,6 +129,11 @@ def _whole_records(texts: Iterable[str]) -> Iterator[str]:
     yield rest
 
 
+def _spread(bundles: DataFrame) -> DataFrame:
+    """Archives are far more work than their bytes suggest, and cheap to move while still packed."""
+    return bundles.select("bundle_id", "content").repartition("bundle_id")
+
+
 def land_members(bundles: DataFrame, landing: str) -> DataFrame:
     """Copy each bundle's feeds to ``<landing>/bundle_id=<id>/``, with a row for every feed.
 
@@ -155,8 +160,7 @@ def land_members(bundles: DataFrame, landing: str) -> DataFrame:
         "bundle_id bigint, feed string, status string, member_name string, size_bytes bigint, "
         "content_sha256 string, complete boolean"
     )
-    spread = bundles.select("bundle_id", "content").repartition("bundle_id")
-    return spread.mapInPandas(unpack, schema)
+    return _spread(bundles).mapInPandas(unpack, schema)
 
 
 def read_members(bundles: DataFrame) -> DataFrame:
@@ -189,7 +193,7 @@ def read_members(bundles: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows)
 
     schema = "bundle_id bigint, feed string, status string, piece_no int, text string"
-    return bundles.select("bundle_id", "content").mapInPandas(unpack, schema)
+    return _spread(bundles).mapInPandas(unpack, schema)
 
 
 def unpack_archive(spark: SparkSession, archive_path: str, landing: str) -> None:

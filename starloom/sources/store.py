@@ -11,6 +11,7 @@ see, and a running query keeps its files. A store has one writer at a time.
 """
 
 import contextlib
+import copy
 import json
 import uuid
 from collections.abc import Iterator
@@ -52,17 +53,24 @@ class TableStore:
         self._root = SharedPath(spark, location or scratch_folder(spark, "tables"))
         self.location = str(self._root)
         self._changing = False
+        published = (self._root / "releases").children()
+        self.release = int(published[-1].removesuffix(".json")) if published else 0
         self.refresh()
 
     def refresh(self) -> None:
         """Move to the newest release."""
-        releases = self._root / "releases"
-        names = releases.children()
-        newest = json.loads((releases / names[-1]).read_text()) if names else {}
-        self.release: int = newest.get("release", 0)
+        while self._release_file(self.release + 1).exists():
+            self.release += 1
+        newest = json.loads(self._release_file(self.release).read_text()) if self.release else {}
         self.notes: dict[str, object] = newest.get("notes", {})
         self.tables = {name: StoredTable(**t) for name, t in newest.get("tables", {}).items()}
 
+    def snapshot(self) -> "TableStore":
+        """A handle for reading the tables as they are now, which later changes do not move."""
+        frozen = copy.copy(self)
+        frozen.tables, frozen.notes = copy.deepcopy((self.tables, self.notes))
+        return frozen
+
     @contextlib.contextmanager
     def change(self) -> Iterator[None]:
         """Publish all writes of the block at once when it ends, or none of them if it raises.
@@ -73,12 +81,12 @@ class TableStore:
             yield
             return
         self.refresh()
-        unchanged = self._next_release()
+        unchanged = self._as_json()
         self._changing = True
         try:
             yield
-            if (content := self._next_release()) != unchanged:
-                (self._root / f"releases/{self.release + 1:08d}.json").create_text(content)
+            if (content := self._as_json()) != unchanged:
+                self._release_file(self.release + 1).create_text(content)
         finally:
             self._changing = False
             self.refresh()
@@ -137,12 +145,30 @@ class TableStore:
         columns = [partition_by] if partition_by else []
         self.replace(name, self.read(name).hint("rebalance", *columns), partition_by)
 
+    def unused_folders(self) -> list[str]:
+        """The writes that this release has no use for, to be expired once no job is running."""
+        used = {
+            f"{name}/{folder.partition('/')[0]}"
+            for name, table in self.tables.items()
+            for folder in table.folders + table.upserts
+        }
+        present = {
+            f"{name}/{folder}"
+            for name in self._root.children()
+            for folder in (self._root / name).children()
+            if folder.startswith("write=")
+        }
+        return [f"{self.location}/{folder}" for folder in sorted(present - used)]
+
     def _after_change(self) -> None:
         """Called when a change has ended well."""
 
-    def _next_release(self) -> str:
+    def _release_file(self, release: int) -> SharedPath:
+        return self._root / f"releases/{release:08d}.json"
+
+    def _as_json(self) -> str:
         tables = {name: asdict(table) for name, table in self.tables.items()}
-        return json.dumps({"release": self.release + 1, "tables": tables, "notes": self.notes})
+        return json.dumps({"tables": tables, "notes": self.notes})
 
     def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
         base = f"{self.location}/{name}"
@@ -169,7 +195,7 @@ def _partition_of(folder: str) -> str:
 
 
 def new_store(spark: SparkSession, location: str | None) -> TableStore:
-    """A store for a job that builds from nothing, and would count rows twice on top of old tables."""
+    """A store for a job that builds from nothing, and would count rows twice on old tables."""
     store = TableStore(spark, location)
     if store.tables:
         raise FileExistsError(f"{store.location} already holds tables")

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import CALENDAR_PARTS, MONTHS, in_month, in_range
 from starloom.functions.money import money_sum
-from starloom.operators.joins import lookup
+from starloom.operators.joins import HotKeys, lookup
 from starloom.plans.dimensions import (
     build_dim_article,
     build_dim_customer,
     build_dim_date,
     build_dim_region,
 )
-from starloom.plans.fact import SALE_MONTH, as_sales, is_well_formed
+from starloom.plans.fact import SALE_MONTH, as_sales, hot_sale_keys, is_well_formed
 from starloom.schemas import (
     DEFAULT_YEAR,
     DIM_ARTICLE,
@@ -50,6 +50,35 @@ def summed_totals() -> list[Column]:
     return [F.sum("units").alias("units"), money_sum("revenue").alias("revenue")]
 
 
+class Dimensions:
+    """A star's dimension tables, each planned when it is first needed."""
+
+    def __init__(self, open_table: Callable[[str], DataFrame]):
+        self.table = functools.cache(open_table)
+
+    def keys(self, table: Table) -> DataFrame:
+        """The keys that a well-formed sale may refer to, possibly with repeats."""
+        return self.table(table.name).select(table.key)
+
+
+class StagedDimensions(Dimensions):
+    """Dimensions that are built from feeds on the fly. Their keys alone need no building."""
+
+    def __init__(self, feeds: Feeds, year: int):
+        builders = {
+            DIM_REGION.name: lambda: build_dim_region(feeds.customers.sparkSession),
+            DIM_DATE.name: lambda: build_dim_date(feeds.weather, year),
+            DIM_CUSTOMER.name: lambda: build_dim_customer(feeds.customers),
+            DIM_ARTICLE.name: lambda: build_dim_article(feeds.articles),
+        }
+        super().__init__(lambda name: builders[name]())
+        self._feeds = feeds
+
+    def keys(self, table: Table) -> DataFrame:
+        feed = self._feeds.customers if table is DIM_CUSTOMER else self._feeds.articles
+        return feed.select(table.key)
+
+
 @dataclass(frozen=True)
 class Star:
     """One year of sales and their dimensions. Only the dimensions that a request needs are joined.
@@ -59,41 +88,41 @@ class Star:
     """
 
     lines: DataFrame
-    dimension: Callable[[str], DataFrame]
+    dimensions: Dimensions
     year: int
     unchecked_keys: frozenset[str] = frozenset()
 
     @classmethod
     def from_feeds(cls, feeds: Feeds, year: int = DEFAULT_YEAR) -> "Star":
         """The star that loading these feeds would publish, as a lazy plan over them."""
-        builders = {
-            DIM_REGION.name: lambda: build_dim_region(feeds.transactions.sparkSession),
-            DIM_DATE.name: lambda: build_dim_date(feeds.weather, year),
-            DIM_CUSTOMER.name: lambda: build_dim_customer(feeds.customers),
-            DIM_ARTICLE.name: lambda: build_dim_article(feeds.articles),
-        }
-        dimension = functools.cache(lambda name: builders[name]())
-        return cls(_well_formed(feeds.transactions, year), dimension, year, _GROWING_KEYS)
+        lines = _well_formed(feeds.transactions, year)
+        return cls(lines, StagedDimensions(feeds, year), year, _GROWING_KEYS)
 
     @classmethod
     def from_store(cls, store: TableStore) -> "Star":
-        return cls(store.read(FACT_SALES.name), functools.cache(store.read), store.notes["year"])
+        """The star of a store's present release, whatever is published later."""
+        release = store.snapshot()
+        return cls(release.read(FACT_SALES.name), Dimensions(release.read), release.notes["year"])
+
+    @functools.cached_property
+    def hot_keys(self) -> HotKeys:
+        return hot_sale_keys(self.lines)
 
     @property
     def regions(self) -> DataFrame:
-        return self.dimension(DIM_REGION.name)
+        return self.dimensions.table(DIM_REGION.name)
 
     @property
     def dates(self) -> DataFrame:
-        return self.dimension(DIM_DATE.name)
+        return self.dimensions.table(DIM_DATE.name)
 
     @property
     def customers(self) -> DataFrame:
-        return self.dimension(DIM_CUSTOMER.name)
+        return self.dimensions.table(DIM_CUSTOMER.name)
 
     @property
     def articles(self) -> DataFrame:
-        return self.dimension(DIM_ARTICLE.name)
+        return self.dimensions.table(DIM_ARTICLE.name)
 
     def with_transactions(self, transactions: DataFrame) -> "Star":
         """The same dimensions, with the sales among other staged transactions."""
@@ -128,11 +157,15 @@ class Star:
         region = F.broadcast(self.regions.where(F.col("region_name") == name))
         residents = self.customers.join(region, "region_id", "left_semi")
 
-        def dimension(table: str) -> DataFrame:
-            return residents if table == DIM_CUSTOMER.name else self.dimension(table)
+        def table(wanted: str) -> DataFrame:
+            return residents if wanted == DIM_CUSTOMER.name else self.dimensions.table(wanted)
 
         unchecked_keys = self.unchecked_keys | {"customer_id"}
-        return replace(self, dimension=dimension, unchecked_keys=unchecked_keys)
+        return replace(self, dimensions=Dimensions(table), unchecked_keys=unchecked_keys)
+
+    def with_orphans(self, key: str) -> "Star":
+        """Skip the check of one key, for a caller who joins the result to that dimension anyway."""
+        return replace(self, unchecked_keys=self.unchecked_keys - {key})
 
     def sales(self, *columns: str) -> DataFrame:
         """One row per sale, with any columns of the five tables. No sale is dropped for a null."""
@@ -180,15 +213,17 @@ class Star:
         self, rows: DataFrame, table: Table, columns: Sequence[str], may_be_hot: bool
     ) -> DataFrame:
         wanted = _attributes(table).intersection(columns)
-        if not wanted and table.key not in self.unchecked_keys:
+        if wanted:
+            stored = sorted({"region_id" if name == "region_name" else name for name in wanted})
+            dimension, how = self.dimensions.table(table.name).select(table.key, *stored), "inner"
+        elif table.key in self.unchecked_keys:
+            dimension, how = self.dimensions.keys(table), "left_semi"
+        else:
             return rows
-        stored = sorted({"region_id" if name == "region_name" else name for name in wanted})
-        dimension = self.dimension(table.name).select(table.key, *stored)
-        how = "inner" if wanted else "left_semi"
         if may_be_hot:
-            rows = lookup(rows, dimension, table.key, how, key_source=self.lines)
+            rows = lookup(rows, dimension, table.key, how, self.hot_keys)
         else:
-            rows = rows.join(dimension, table.key, how)
+            rows = rows.join(dimension if wanted else dimension.distinct(), table.key, how)
         if "region_name" in wanted:
             # One row per region id, of which there are ten.
             rows = rows.join(F.broadcast(self.regions), "region_id", "left")
@@ -209,7 +244,7 @@ Source = Star | str
 
 
 def open_star(spark: SparkSession, source: Source) -> Star:
-    """Open a published warehouse, or a folder of staged feeds, by location. A star stays as it is."""
+    """Open a published warehouse or a folder of staged feeds. A star is returned as it is."""
     if isinstance(source, Star):
         return source
     store = TableStore(spark, source)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.functions.money import money, money_sum
+from starloom.operators.joins import not_yet_in
 from starloom.plans.maintenance import CUSTOMER_VERSIONS, upsert_customers
 from starloom.plans.table_loads import customer_tables
 from starloom.schemas import CUSTOMER_UPDATES, DIM_CUSTOMER, LATE_TRANSACTIONS, STG_TRANSACTIONS
@@ -36,7 +37,7 @@ def store_new_lines(store: TableStore, batch: DataFrame) -> None:
     bounds = batch.select(F.min("sent_at").cast("string"), F.max("sent_at").cast("string")).first()
     first, last = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
     stored = store.read(POSTED_LINES).where(F.col("sent_at").between(first, last))
-    new = batch.dropDuplicates(["line_id"]).join(stored, "line_id", "left_anti")
+    new = not_yet_in(stored, batch.dropDuplicates(["line_id"]), "line_id")
     store.append(POSTED_LINES, new.sortWithinPartitions("sent_at"))
 
 
@@ -50,7 +51,9 @@ def timeliness() -> Column:
     )
 
 
-def stream_late_sales_once(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_late_sales_once(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Store each posted line once, and report by day of sending how late the lines came."""
     store = new_store(spark, target)
     replay(folder, LATE_TRANSACTIONS, store_new_lines, store)
@@ -59,7 +62,9 @@ def stream_late_sales_once(spark: SparkSession, folder: str, target: str | None
     return days.agg(F.count("*").alias("line_count"), money_sum("price").alias("amount"))
 
 
-def stream_customer_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_customer_upsert(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """The customer dimension after a stream of updates, with the update each row came from."""
     store = new_store(spark, target)
     store.replace_all(customer_tables(Feeds.in_folder(spark, folder)))
@@ -76,8 +81,8 @@ def stage_new_files(store: TableStore, batch: DataFrame) -> None:
     files = batch.where(is_file_of("transactions")).withColumn(digest, F.sha2("content", 256))
     arrivals = files.select(digest, "file_id", "received_at")
     store.create_if_missing(FILE_ARRIVALS, arrivals.schema.toDDL())
-    seen = store.read(FILE_ARRIVALS).select(digest).distinct()
-    new = files.dropDuplicates([digest]).join(seen, digest, "left_anti")
+    new = not_yet_in(store.read(FILE_ARRIVALS), files.dropDuplicates([digest]), digest)
+    new = materialize(new, "files")
     parsed = materialize(parse_files(new, "transactions", digest), "records")
     malformed = parsed.where("is_bad").select(digest).distinct()
     additions = {

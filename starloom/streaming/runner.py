@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.filesystem import SharedPath
 from starloom.schemas import Table
-from starloom.scratch import scratch_folder
+from starloom.scratch import scratch_folder, scratch_scope
 from starloom.sources.feeds import read_staged
 from starloom.sources.store import TableStore
 
@@ -44,7 +44,7 @@ def start(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         query_id = json.loads((SharedPath(store.spark, checkpoint) / "metadata").read_text())["id"]
         progress = f"last batch of stream {query_id}"
-        with store.change():
+        with scratch_scope(), store.change():
             if batch_id > store.notes.get(progress, -1):
                 job(store, batch)
                 store.notes[progress] = batch_id

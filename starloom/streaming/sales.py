@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
-from starloom.functions.day_sets import collect_days, day_count, merge_days
+from starloom.functions.day_sets import day_count
+from starloom.operators.joins import narrowed_to
 from starloom.operators.ranking import best_first, top_n_per_group
 from starloom.plans.fact import SALE_MONTH, as_sales, by_month, screen_transactions
 from starloom.plans.table_loads import REJECTED_TRANSACTIONS
+from starloom.reports.customers import history, merged_history
 from starloom.schemas import STG_TRANSACTIONS
 from starloom.sources.store import TableStore, new_store
-from starloom.star import Star, open_star, revenue, summed_totals, units
+from starloom.star import Star, open_star, summed_totals
 from starloom.streaming.runner import replay
 
 STREAMED_SALES = "fact_sales_streamed"
@@ -51,7 +53,7 @@ def update_daily_revenue(masters: Star, store: TableStore, batch: DataFrame) ->
 
 
 def update_top_groups(masters: Star, store: TableStore, batch: DataFrame, n: int = 5) -> None:
-    """Rank the product groups of each region and month anew. All totals are kept, so any can rise."""
+    """Rank each region's and month's product groups anew. All totals are kept, so any can rise."""
     totals = masters.with_transactions(batch).regional_totals("month", "product_group_name")
     _add_totals(store, GROUP_TOTALS, totals, ["region_name", "month", "product_group_name"])
     order = best_first("revenue", "product_group_name")
@@ -62,25 +64,12 @@ def update_top_groups(masters: Star, store: TableStore, batch: DataFrame, n: int
 
 def update_customer_totals(masters: Star, store: TableStore, batch: DataFrame) -> None:
     """Merge a batch into the running totals of its buyers, and write only their rows."""
-    arrived = masters.with_transactions(batch).aggregate(
-        ["customer_id"],
-        units(),
-        revenue(),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        *collect_days(F.col("date"), masters.year),
-    )
+    arrived = masters.with_transactions(batch).aggregate(["customer_id"], *history(masters.year))
     store.create_if_missing(CUSTOMER_TOTALS, arrived.schema.toDDL())
-    in_batch = batch.select("customer_id").distinct()
-    earlier = store.read(CUSTOMER_TOTALS).join(in_batch, "customer_id", "left_semi")
-    both = earlier.unionByName(arrived).groupBy("customer_id")
-    merged = both.agg(
-        *summed_totals(),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        *merge_days(),
-    )
-    store.upsert(CUSTOMER_TOTALS, merged, "customer_id")
+    earlier = narrowed_to(store.read(CUSTOMER_TOTALS), batch, "customer_id")
+    both = earlier.unionByName(arrived.withColumn("changed", F.lit(True)), allowMissingColumns=True)
+    merged = both.groupBy("customer_id").agg(*merged_history(), F.max("changed").alias("changed"))
+    store.upsert(CUSTOMER_TOTALS, merged.where("changed").drop("changed"), "customer_id")
 
 
 def read_customer_totals(store: TableStore) -> DataFrame:
@@ -112,6 +101,8 @@ def stream_top_groups_by_region(
     return _backfill(spark, folder, target, update_top_groups).read(TOP_GROUPS)
 
 
-def stream_customer_totals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_customer_totals(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Every buyer's running units, spend, shopping days, and first and last purchase."""
     return read_customer_totals(_backfill(spark, folder, target, update_customer_totals))

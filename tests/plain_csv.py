@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from starloom.schemas import FEED_FILE_NAMES, FEEDS
 
 FEED_OF_FILE = {name: feed for feed, names in FEED_FILE_NAMES.items() for name in names}
-_BITS = {"smallint": 16, "int": 32, "bigint": 64}
+_LIMITS = {"smallint": 2**15, "int": 2**31, "bigint": 2**63}
 
 
 def decode(content: bytes) -> tuple[str, str]:
@@ -49,9 +49,9 @@ def _convert(text: str | None, kind: str):
         return datetime.date.fromisoformat(text)
     if kind == "double" and (numeral or text in ("NaN", "Infinity", "+Infinity", "-Infinity")):
         return float(text)
-    if kind in _BITS and numeral and -(2 ** (_BITS[kind] - 1)) <= int(text) < 2 ** (_BITS[kind] - 1):
+    if kind in _LIMITS and numeral and -_LIMITS[kind] <= int(text) < _LIMITS[kind]:
         return int(text)
-    if kind.startswith("decimal") and numeral and Decimal(text).copy_abs() < Decimal("99999999.995"):
+    if kind == "decimal(10,2)" and numeral and Decimal(text).copy_abs() < Decimal("99999999.995"):
         return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
     raise ValueError(text)
 

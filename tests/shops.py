@@ -67,7 +67,7 @@ def tiny_with(**more_rows) -> dict[str, list]:
 
 
 def messy(seed: int = 7) -> dict[str, list]:
-    """A shop full of nulls, repeats, ties and odd values, where one account has a third of sales."""
+    """A shop full of nulls, repeats, ties and odd values. One account has a third of its sales."""
     rng = random.Random(seed)
     pick = rng.choice
     labels = [None, "", "Tops", "tops", "Tops ", "NULL", "Åland", "Ａ", "\U0001f9e5"]
@@ -124,7 +124,9 @@ def messy(seed: int = 7) -> dict[str, list]:
         "stg_articles": with_replays([some_article([*article_ids, 50, 51]) for _ in range(90)]),
         "stg_weather": [(pick([None, *days]), pick([None, 0, 3, 61])) for _ in range(700)],
         "stg_transactions": with_replays([some_transaction() for _ in range(1200)]),
-        "late_transactions": with_replays([(n, some_time(), *some_transaction()) for n in range(30)]),
+        "late_transactions": with_replays(
+            [(n, some_time(), *some_transaction()) for n in range(30)]
+        ),
         "customer_updates": with_replays(
             [(n, some_time(), *some_customer([*customer_ids[30:], "new1"])) for n in range(40)]
         ),

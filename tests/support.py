@@ -58,7 +58,9 @@ def sample_folder(size: str) -> str:
 
 def _arrow_table(table: schemas.Table, rows: list) -> pa.Table:
     """A row is a tuple of leading columns or a dict. Dates, times and prices may be text."""
-    records = [r if isinstance(r, dict) else dict(zip(table.columns, r, strict=False)) for r in rows]
+    records = [
+        row if isinstance(row, dict) else dict(zip(table.types, row, strict=False)) for row in rows
+    ]
     columns = {
         name: pa.array([_value(record.get(name), kind) for record in records], _ARROW_TYPES[kind])
         for name, kind in table.types.items()
@@ -117,8 +119,9 @@ def query_star(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
 @functools.cache
 def sales_frame(folder: str) -> pd.DataFrame:
     """A folder's sales as DuckDB finds them, for brute-force checks."""
-    wanted = "date, month, customer_id, region_name, article_id, product_group_name, sales_channel_id"
-    columns, rows = query_star(folder, f"SELECT {wanted}, cents FROM sales")
+    keys = "date, customer_id, article_id, sales_channel_id"
+    statement = f"SELECT {keys}, month, region_name, product_group_name, cents FROM sales"
+    columns, rows = query_star(folder, statement)
     return pd.DataFrame(rows, columns=columns).astype({"date": "datetime64[ns]"})
 
 
@@ -133,7 +136,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
     """Exact but for the last digits of floating-point values."""
     assert len(actual) == len(expected)
     if not ordered:
-        inexact = {n for row in actual + expected for n, v in enumerate(row) if isinstance(v, float)}
+        cells = (cell for row in actual + expected for cell in enumerate(row))
+        inexact = {n for n, value in cells if isinstance(value, float)}
 
         def sort_key(row: tuple) -> tuple:
             exact = [(v is None, v) for n, v in enumerate(row) if n not in inexact]

@@ -20,7 +20,7 @@ def test_an_export_reads_back_exactly(spark, request, shop, tmp_path):
 
 @pytest.mark.parametrize("line_break", ["", "\r", "\n", "\r\n"])
 def test_awkward_texts_survive(spark, tmp_path, line_break):
-    texts = [None, "", " ", " x ", '"', '""', "\\", '\\"', "#", "a,", "NULL", "﻿", "a\0b"]
+    texts = [None, "", " ", " x ", '"', '""', "\\", '\\"', "#", "a,", "NULL", "\ufeff", "a\0b"]
     texts += [f"a{line_break}b", f"a{line_break}"]
     rows = [(text, None, None, text, None, None, text) for text in texts]
     path = str(tmp_path / "customers.csv")
@@ -40,7 +40,8 @@ def test_files_of_one_feed_may_differ_in_encoding_and_line_ends(spark, tmp_path)
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_bytes(content)
     expected = [record for content in contents for record in plain_csv.parse(content, "customers")]
-    assert_same_rows(rows_of(csv_exports.read_csv_feed(spark, str(tmp_path), STG_CUSTOMERS)), expected)
+    rows = csv_exports.read_csv_feed(spark, str(tmp_path), STG_CUSTOMERS)
+    assert_same_rows(rows_of(rows), expected)
 
 
 def test_a_large_file_without_header_is_split_over_tasks(spark, tmp_path):

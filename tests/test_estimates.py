@@ -30,7 +30,8 @@ def test_buyer_cube_comes_from_stored_sketches(spark, folder, tmp_path):
     cube = rows_of(estimates.approx_buyers_cube(spark, folder, str(tmp_path)))
     cell = ", ".join(estimates.BUYER_CELL)
     counts = "count(*), count(DISTINCT customer_id)"
-    _, exact = query_star(folder, f"SELECT grouping({cell}), {cell}, {counts} FROM sales GROUP BY CUBE ({cell})")
+    statement = f"SELECT grouping({cell}), {cell}, {counts} FROM sales GROUP BY CUBE ({cell})"
+    _, exact = query_star(folder, statement)
     assert_close_counts({row[:4]: row[4:] for row in cube}, {row[:4]: row[4:] for row in exact})
 
     stored = TableStore(spark, str(tmp_path)).read("buyer_sketches")
@@ -59,7 +60,8 @@ def test_basket_quantiles_are_real_baskets_near_their_rank(spark, folder):
         cents = values[row.month, row.sales_channel_id].to_numpy()
         assert row.baskets == len(cents) and row.p50 <= row.p90 <= row.p99
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            first, last = (cents < int(estimate * 100)).sum() + 1, (cents <= int(estimate * 100)).sum()
+            value = int(estimate * 100)
+            first, last = (cents < value).sum() + 1, (cents <= value).sum()
             assert first <= last
             assert first <= math.ceil((share + 0.005) * len(cents))
             assert last >= math.floor((share - 0.005) * len(cents))

@@ -30,7 +30,7 @@ def python_hex_bucket(text: str, modulus: int = 10) -> int | None:
 
 
 def test_hex_bucket_examples(spark):
-    valid = {"0": 0, "a": 0, "b": 1, "FF": 5, " 1f\t": 1, " 1f\n": 1, "f" * 64: 5}
+    valid = {"0": 0, "a": 0, "b": 1, "FF": 5, " 1f\t": 1, "\u00a01f\n": 1, "f" * 64: 5}
     decorated = {"0x1F": 1, "0X_1f": 1, "-1": 9, "-a": 0, "+b": 1, "1_0": 6}
     invalid = [None, "", " ", "NaN", "xyz", "0x", "1__0", "_1", "1_", "1 0", "--1", "g" * 64, "１"]
     check(spark, cleaning.hex_bucket, valid | decorated | dict.fromkeys(invalid))
@@ -59,7 +59,7 @@ def test_lenient_int_truncates_and_drops_junk(spark):
 
 def test_normalize_token(spark):
     missing = dict.fromkeys([None, "", " \t", "nan", " NaN "])
-    check(spark, cleaning.normalize_token, {"\t a b ": "a b", "nana": "nana"} | missing)
+    check(spark, cleaning.normalize_token, {"\t a b\u2003": "a b", "nana": "nana"} | missing)
 
 
 def test_age_range_boundaries(spark):
@@ -100,7 +100,12 @@ def test_percent_of_the_largest_amounts(spark):
 
 
 def test_day_sets_count_days_and_gaps_across_words(spark):
-    offsets = {"one": [5, 5], "adjacent": [63, 64], "ends": [0, 365], "mixed": [0, 63, 127, 128, 300]}
+    offsets = {
+        "one": [5, 5],
+        "adjacent": [63, 64],
+        "ends": [0, 365],
+        "mixed": [0, 63, 127, 128, 300],
+    }
     start = day("2020-01-01")
     rows = [(name, start + datetime.timedelta(days=n)) for name in offsets for n in offsets[name]]
     days = spark.createDataFrame(rows, "name string, date date")

@@ -1,7 +1,7 @@
 """Decoding, validating and staging loose files, against a plain Python reader."""
 
-import hashlib
 from decimal import Decimal
+from hashlib import sha256
 
 import pytest
 
@@ -58,7 +58,7 @@ def parsed_files(folder: str):
 def test_encodings_are_detected_and_texts_stored(spark, folder, tmp_path):
     texts = {f["file_id"]: plain_csv.decode(f["content"]) for f in read_input(folder, "feed_files")}
     expected = [
-        (n, name, len(text), sum(c > "\x7f" for c in text), hashlib.sha256(text.encode()).hexdigest())
+        (n, name, len(text), sum(c > "\x7f" for c in text), sha256(text.encode()).hexdigest())
         for n, (name, text) in texts.items()
     ]
     report = landed_files.detect_file_encodings(spark, folder, str(tmp_path))
@@ -71,7 +71,8 @@ def test_every_record_is_validated(spark, folder):
     expected = []
     for file, feed, records in parsed_files(folder):
         bad = [number for number, record in enumerate(records, 1) if record is None]
-        expected.append((file["file_id"], feed, len(records), len(bad), min(bad, default=None), not bad))
+        first_bad = min(bad, default=None)
+        expected.append((file["file_id"], feed, len(records), len(bad), first_bad, not bad))
     assert_same_rows(rows_of(landed_files.validate_feed_files(spark, folder)), expected)
 
 
@@ -103,7 +104,7 @@ def test_streamed_files_are_staged_once_per_content(spark, folder, tmp_path):
     for content, (ids, records) in deliveries.items():
         staged = [] if None in records else records
         outcome = (None not in records, len(staged), sum(record[3] or 0 for record in staged))
-        expected.append((hashlib.sha256(content).hexdigest(), len(ids), min(ids), *outcome))
+        expected.append((sha256(content).hexdigest(), len(ids), min(ids), *outcome))
     assert_same_rows(rows_of(intake.stream_file_intake(spark, folder, str(tmp_path))), expected)
 
     quarantined = TableStore(spark, str(tmp_path)).read(intake.REFUSED_FILES).collect()

@@ -57,7 +57,8 @@ def test_assortment_reach_is_the_greedy_choice(spark, folder):
         reached |= buyers[best]
     rows = assortment.assortment_reach(spark, folder).collect()
     assert [row[:3] for row in rows] == expected
-    assert [row.reached_buyers for row in rows] == list(itertools.accumulate(r[2] for r in expected))
+    running_total = itertools.accumulate(gain for _, _, gain in expected)
+    assert [row.reached_buyers for row in rows] == list(running_total)
     share = 100 * len(reached) / sales["customer_id"].nunique()
     assert float(rows[-1].reach_pct) == pytest.approx(share, abs=0.005)
 
@@ -86,8 +87,9 @@ def test_forecast_covers_every_series_and_beats_its_mean(spark, sample):
     actual = sales.groupby([*series, "date"]).size()
     forecast = demand.demand_forecast(spark, sample).fillna("?").collect()
     assert len(forecast) == 28 * len(earlier)
-    assert all(row.actual_units == actual.get((*row[:2], pd.Timestamp(row.date)), 0) for row in forecast)
-    assert all(0 <= row.forecast_units < 1e6 for row in forecast)
+    for row in forecast:
+        assert row.actual_units == actual.get((*row[:2], pd.Timestamp(row.date)), 0)
+        assert 0 <= row.forecast_units < 1e6
     error = sum(abs(row.forecast_units - row.actual_units) for row in forecast)
     assert error < 0.97 * sum(abs(earlier[row[:2]] / 337 - row.actual_units) for row in forecast)
 
@@ -122,7 +124,7 @@ def test_five_distinct_points_make_five_segments(spark, tmp_path):
     prices = ["1.00"] * 300 + ["1.01", "1.02", "500.00", "90000.00"]
     shop = shops.TINY | {
         "stg_customers": [(f"c{n}",) for n in range(len(prices))],
-        "stg_transactions": [("2019-05-05", f"c{n}", 1, price, 1) for n, price in enumerate(prices)],
+        "stg_transactions": [("2019-05-05", f"c{n}", 1, paid, 1) for n, paid in enumerate(prices)],
     }
     buyers = segmentation.customer_clusters(spark, write_inputs(tmp_path, **shop))
     segments = buyers.select("revenue", "segment").distinct().collect()
@@ -137,12 +139,14 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 def test_repurchase_odds_beat_recency_and_are_calibrated(spark, sample):
     sales = sales_frame(sample)
     later = sales["date"] >= "2019-10-01"
-    recency = (pd.Timestamp("2019-10-01") - sales[~later].groupby("customer_id")["date"].max()).dt.days
+    last_dates = sales[~later].groupby("customer_id")["date"].max()
+    recency = (pd.Timestamp("2019-10-01") - last_dates).dt.days
     buyers = segmentation.repurchase_propensity(spark, sample).toPandas().set_index("customer_id")
     outcome, probability = buyers["bought_again"], buyers["probability"]
     assert buyers["recency_days"].to_dict() == recency.to_dict()
     assert (outcome == buyers.index.isin(sales[later]["customer_id"])).all()
-    assert area_under_curve(probability, outcome) > area_under_curve(-buyers["recency_days"], outcome)
+    by_recency = area_under_curve(-buyers["recency_days"], outcome)
+    assert area_under_curve(probability, outcome) > by_recency
     assert abs(probability.mean() - outcome.mean()) < 0.07
 
 
@@ -229,6 +233,7 @@ def test_lifetime_value_predicts_a_held_out_quarter(spark, sample):
 def test_segment_worth_adds_up_lifetime_values(spark, messy_shop):
     buyers = lifetime_value.customer_lifetime_value(spark, messy_shop).collect()
     assert all(0 <= row.active_probability <= 1 and row.lifetime_value >= 0 for row in buyers)
-    worth = [row.future_worth for row in lifetime_value.segment_future_worth(spark, messy_shop).collect()]
+    segments = lifetime_value.segment_future_worth(spark, messy_shop).collect()
+    worth = [row.future_worth for row in segments]
     assert worth == sorted(worth, reverse=True)
     assert float(sum(worth)) == pytest.approx(float(sum(row.lifetime_value for row in buyers)))

@@ -54,7 +54,8 @@ def test_broadcast_needs_a_checked_size(spark):
 
 def test_smallest_per_key_takes_one_whole_row_with_nulls_last(spark):
     rows = [(1, None, "a", "a"), (1, 2, None, "b"), (1, 2, "z", None), (1, 2, "z", "c")]
-    frame = spark.createDataFrame([*rows, (2, None, None, None)], "k int, a int, b string, c string")
+    rows.append((2, None, None, None))
+    frame = spark.createDataFrame(rows, "k int, a int, b string, c string")
     expected = [(1, 2, "z", "c"), (2, None, None, None)]
     assert_same_rows(rows_of(keyed.smallest_per_key(frame, ["k"])), expected)
 
@@ -62,7 +63,7 @@ def test_smallest_per_key_takes_one_whole_row_with_nulls_last(spark):
 def test_absent_rows_keep_the_target_and_collapse_repeats(spark):
     target = spark.createDataFrame([(1, "old")], "k int, v string")
     incoming = spark.createDataFrame([(1, "new"), (2, "b"), (2, "a")], "k int, v string")
-    assert rows_of(keyed.absent_rows(target, incoming, ["k"])) == [(2, "a")]
+    assert rows_of(keyed.absent_rows(target, incoming, "k")) == [(2, "a")]
 
 
 def test_conform_fills_only_omitted_columns(spark):
@@ -97,7 +98,7 @@ def test_every_declared_rule_counts_its_breaches(spark):
     good_sale = ("2019-01-01", "c", 1, 1, "1.00", 1)
     contents = {
         "dim_region": [(0, "a"), (0, "b"), (10, None), (None, "c")],
-        "dim_date": [("2019-01-01", 8, 54, 13, "Monsoon"), ("2019-01-01",), (None, 1, 1, 1, "Winter")],
+        "dim_date": [("2019-01-01", 8, 54, 13, "Wet"), ("2019-01-01",), (None, 1, 1, 1, "Winter")],
         "dim_customer": [
             {"customer_id": "c", "age": 121, "region_id": 5},
             {"customer_id": "c", "age_range": "UNKNOWN"},
@@ -118,7 +119,8 @@ def test_components_of_a_long_chain_a_star_and_loops(spark):
     star = [(1000, n) for n in range(1001, 1200)]
     edges = [*chain, *star, *star, (5000, 5000), (6001, 6000)]
     components = {}
-    for node, component in rows_of(connected_components(spark.createDataFrame(edges, "a int, b int"))):
+    graph = spark.createDataFrame(edges, "a int, b int")
+    for node, component in rows_of(connected_components(graph)):
         components.setdefault(component, set()).add(node)
     expected = [set(range(301)), set(range(1000, 1200)), {6000, 6001}]
     assert sorted(components.values(), key=min) == expected

@@ -38,7 +38,11 @@ EXPECTED = {
         ("Summer", "Blue", 30),
         ("Winter", "Black", 20),
     ],
-    segments.revenue_share_by_age: [("UNKNOWN", 30, 37.5), ("18-24", 25, 31.25), ("25-34", 25, 31.25)],
+    segments.revenue_share_by_age: [
+        ("UNKNOWN", 30, 37.5),
+        ("18-24", 25, 31.25),
+        ("25-34", 25, 31.25),
+    ],
     segments.revenue_share_by_region: [("Skåne", 25, 50), ("Stockholm", 25, 50)],
     segments.top_groups_by_age: [
         ("18-24", "Lower", 20),
@@ -83,7 +87,7 @@ def test_standard_report_on_the_published_warehouse(spark, warehouse, report):
         (partial(sales.region_monthly_sales, region="Skåne"), [(None, 9, 5), ("Upper", 12, 20)]),
         (partial(sales.units_sold, year=2018), [(0,)]),
         (
-            partial(sales.region_type_pivot, axis="weather_code", headings={71: "snow", None: "none"}),
+            partial(sales.region_type_pivot, axis="weather_code", headings={71: "a", None: "b"}),
             [
                 ("Skåne", "Hat", 0, 5, 5),
                 ("Skåne", "Sweater", 0, 20, 20),
@@ -109,7 +113,8 @@ def test_report_pack_stores_every_report_even_an_empty_one(spark, tiny_shop, tmp
 
 def test_any_star_attributes_can_be_sliced_by(spark, warehouse):
     slices = cubes.revenue_by_every_attribute(spark, warehouse.star(), ["age", "quantity"])
-    expected = [("age", "24", 3, 25, 31.25), ("age", "25", 2, 25, 31.25), ("age", None, 1, 30, 37.5)]
+    ages = [("24", 3, 25, 31.25), ("25", 2, 25, 31.25), (None, 1, 30, 37.5)]
+    expected = [("age", *row) for row in ages]
     assert_same_rows(rows_of(slices), [*expected, ("quantity", "1", 6, 80, 100)])
     with pytest.raises(ValueError, match="shoe_size"):
         cubes.revenue_by_every_attribute(spark, warehouse.star(), ["shoe_size"])
@@ -119,7 +124,7 @@ def test_shares_of_no_revenue_are_null(spark, tmp_path):
     giveaway = shops.TINY | {"stg_transactions": [("2019-01-01", "c1", 1, "0.00", 1)]}
     folder = write_inputs(tmp_path, **giveaway)
     assert rows_of(segments.revenue_share_by_age(spark, folder)) == [("18-24", 0, None)]
-    assert rows_of(segments.age_group_affinity(spark, folder)) == [("18-24", "Lower", 0, None, None)]
+    assert segments.age_group_affinity(spark, folder).first() == ("18-24", "Lower", 0, None, None)
     assert rows_of(portfolio.article_abc_classes(spark, folder)) == [(1, 0, 1, 0, "C")]
 
 
@@ -146,3 +151,10 @@ def test_a_date_range_reads_only_its_months(warehouse):
     spring = warehouse.star().between(day("2019-02-28"), day("2019-06-01")).sales("date")
     assert re.search(r"PartitionFilters: \[sale_month#\d+ IN \(2,3,4,5\)\]", plan_of(spring))
     assert rows_of(spring) == [(day("2019-03-01"),)]
+
+
+def test_week_pivot_puts_the_last_days_of_december_in_week_one(spark, warehouse):
+    pivot = sales.week_pivot(spark, warehouse.star())
+    assert len(pivot.columns) == 2 + 52 + 1
+    filled = [{k: v for k, v in row.asDict().items() if "_w" in k and v} for row in pivot.collect()]
+    assert filled == [{"sales_w35": 5}, {"sales_w01": 20}, {"sales_w09": 5}, {"sales_w01": 20}]

@@ -3,7 +3,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.scratch import scratch_folder
+from starloom.concurrency import run_together
+from starloom.filesystem import SharedPath
+from starloom.scratch import scratch_folder, scratch_scope
 from starloom.sources.store import MAX_PENDING_UPSERTS, TableStore, new_store
 from tests.support import rows_of, settings
 
@@ -17,6 +19,8 @@ def test_a_change_is_seen_whole_or_not_at_all(spark, tmp_path):
         assert TableStore(spark, str(tmp_path)).read("a").count() == 1
         store.replace("b", spark.range(1 // 0))
     assert (store.release, store.read("a").count()) == (1, 1)
+    (abandoned,) = store.unused_folders()
+    assert spark.read.parquet(abandoned).count() == 5
 
 
 def test_a_running_reader_keeps_its_release(spark):
@@ -60,3 +64,11 @@ def test_scratch_space_is_in_the_configured_shared_folder(spark, tmp_path):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             folder = scratch_folder(spark, "test")
     assert Path(folder.removeprefix("file:")).parent == tmp_path
+
+
+def test_a_scope_frees_only_the_scratch_made_in_it(spark):
+    outside = scratch_folder(spark, "test")
+    with scratch_scope():
+        (inside,) = run_together(spark, [lambda: scratch_folder(spark, "test")])
+        assert SharedPath(spark, inside).exists()
+    assert SharedPath(spark, outside).exists() and not SharedPath(spark, inside).exists()

@@ -134,7 +134,7 @@ def test_a_lenient_load_keeps_refused_rows_with_reasons(spark, tmp_path):
     assert kept("transactions") == [(reason,) for reason in reasons.split()]
 
 
-def test_fact_and_quarantine_account_for_every_transaction(spark, messy_shop, no_broadcast, tmp_path):
+def test_every_transaction_is_a_sale_or_quarantined(spark, messy_shop, no_broadcast, tmp_path):
     fact = table_loads.load_fact_sales(spark, messy_shop, str(tmp_path))
     assert_matches_sql(fact.drop("fact_id"), messy_shop, crosscheck_sql()["stream_fact_load"])
     ids = sorted(row.fact_id for row in fact.collect())
@@ -193,3 +193,23 @@ def test_a_summary_refresh_rewrites_only_touched_months(spark, tiny_shop):
     assert [folder.split("/")[1] for folder in changed] == ["month=12"] * 2
     restated = summary.read_monthly_summary(store).where("restated")
     assert rows_of(restated) == [(12, 4, "Upper", 2, 21, 1, True)]
+
+
+def test_a_star_stays_on_its_release(warehouse):
+    star = warehouse.star()
+    warehouse.replace_all({"dim_customer": warehouse.read("dim_customer").where("age > 60")})
+    assert (star.customers.count(), warehouse.star().customers.count()) == (4, 1)
+
+
+def test_a_load_records_the_checks_it_passed(spark, messy_shop):
+    checks = full_load.warehouse_constraint_report(spark, messy_shop).collect()
+    assert {row.table_name for row in checks} == {table.name for table in STAR_TABLES}
+    assert [row.violations for row in checks] == [0] * 34
+
+
+def test_a_load_whose_tables_break_a_rule_is_not_published(spark, tiny_shop, warehouse):
+    regions = warehouse.read("dim_region")
+    warehouse.replace_all({"dim_region": regions.union(regions.where("region_id = 0"))})
+    with pytest.raises(ConstraintViolation, match="dim_region.region_id_repeated: 1"):
+        load_warehouse(Feeds.in_folder(spark, tiny_shop), warehouse)
+    assert warehouse.release == 2
