@@ -2,7 +2,7 @@ import pytest
 
 from starloom.session import build_session
 from tests import shops
-from tests.support import settings, write_inputs
+from tests.support import NO_BROADCAST, settings, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -12,8 +12,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # The tests are many short jobs, for which the JVM's quick compiler alone is faster.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.checkpoint.dir": str(home / "checkpoints"),
@@ -26,7 +25,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def no_broadcast(spark):
     """Treat every dimension as too large to broadcast, as it is on a large cluster."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCAST):
         yield
 
 

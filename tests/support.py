@@ -49,6 +49,8 @@ _FROM_TEXT = {
     "timestamp_ntz": datetime.datetime.fromisoformat,
 }
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 day = datetime.date.fromisoformat
 
 

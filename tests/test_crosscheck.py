@@ -1,20 +1,44 @@
 """Every job that SQL can state gives the rows that DuckDB computes from the same tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from starloom.crosscheck import crosscheck_sql
 from starloom.jobs import JOBS
-from tests.support import assert_matches_sql, sample_folder
+from tests.support import NO_BROADCAST, assert_matches_sql, sample_folder, settings
 
 STATEMENTS = crosscheck_sql()
 
 
+def compare_selected(spark, request, folder: str) -> dict[str, Future]:
+    """Run the comparisons of all selected tests side by side; small jobs leave most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name])
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_outcomes(spark, request):
+    return compare_selected(spark, request, sample_folder("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def messy_outcomes(spark, request, messy_shop):
+    with settings(spark, NO_BROADCAST):
+        return compare_selected(spark, request, messy_shop)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, name):
-    folder = sample_folder("sf0.001")
-    assert_matches_sql(JOBS[name](spark, folder), folder, STATEMENTS[name])
+def test_on_sample_data(sample_outcomes, name):
+    sample_outcomes[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_messy_data_without_broadcasts(spark, messy_shop, no_broadcast, name):
-    assert_matches_sql(JOBS[name](spark, messy_shop), messy_shop, STATEMENTS[name])
+def test_on_messy_data_without_broadcasts(messy_outcomes, name):
+    messy_outcomes[name].result()
