@@ -38,18 +38,19 @@ def _tastes(star: Star, placement: DataFrame) -> DataFrame:
     """Per buyer: their ``age``, and as ``features`` the share of their units under each label."""
     labels = [F.pmod(F.hash(F.lit(name), name), TASTE_FEATURES) for name in TASTE_ATTRIBUTES]
     hashed = placement.withColumns(dict(zip(TASTE_ATTRIBUTES, labels, strict=True)))
-    sales = star.sales("customer_id", "age", "article_id")
-    labelled = lookup(sales, hashed, "article_id", hot_keys=star.hot_keys).withColumn(
+    sales = star.with_orphans("customer_id", "article_id").sales("customer_id", "article_id")
+    labelled = lookup(sales, hashed, "article_id", key_source=star.key_source).withColumn(
         "feature", F.explode(F.array(*TASTE_ATTRIBUTES))
     )
-    counts = labelled.groupBy("customer_id", "age", "feature").count()
-    buyers = counts.groupBy("customer_id", "age").agg(
+    counts = labelled.groupBy("customer_id", "feature").count()
+    buyers = counts.groupBy("customer_id").agg(
         F.sort_array(F.collect_list(F.struct("feature", "count"))).alias("taste"),
         (F.sum("count") / len(labels) + SHRINKAGE_UNITS).alias("units"),
     )
     shares = F.transform("taste.count", lambda count: count / F.col("units"))
     features = _sparse_vector(F.col("taste.feature"), shares)
-    return buyers.select("customer_id", "age", features.alias("features"))
+    known = buyers.join(star.customers, "customer_id")
+    return known.select("customer_id", "age", features.alias("features"))
 
 
 def _predict_fold(buyers: DataFrame, fold: int) -> DataFrame:

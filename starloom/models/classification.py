@@ -4,10 +4,10 @@ The model is nothing but counts, so a product's own counts can be taken out of i
 article is thus judged by all other products, and a misfiled product cannot vouch for itself.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import HotKeys, lookup
+from starloom.operators.joins import KeySource, lookup
 from starloom.plans.dimensions import build_dim_article, product_key
 from starloom.scratch import materialize
 from starloom.sources.feeds import Feeds
@@ -19,7 +19,7 @@ _ANY_TEXT = ""
 _TEXT = ["product", "digest"]
 
 
-def _words():
+def _words() -> Column:
     text = F.lower(F.concat_ws(" ", "prod_name", "detail_desc"))
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}[\p{L}\p{M}]*+"), 0))
 
@@ -42,7 +42,7 @@ def _scores(texts: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("group", "tally"))).alias("own")
     )
     with_own = lookup(uses, materialize(own, "own-counts"), ["product", "word"], "left")
-    evidence = lookup(with_own, model, "word", hot_keys=HotKeys(uses, "word"))
+    evidence = lookup(with_own, model, "word", key_source=KeySource(uses, "word"))
     own_tally = F.try_element_at("own", F.col("group"))
     other_texts = F.col("texts") - F.zeroifnull(own_tally["texts"])
     other_words = F.col("words") - F.zeroifnull(own_tally["words"])

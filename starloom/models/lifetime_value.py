@@ -89,6 +89,7 @@ def customer_lifetime_value(
     typical_spend = buyers.agg(F.avg(spent / F.col("shopping_weeks"))).scalar()
     evidence = F.col("shopping_weeks") + SPEND_PRIOR_WEEKS
     spend = (spent + typical_spend * SPEND_PRIOR_WEEKS) / evidence
+    # The outlook has one row per history.
     return buyers.join(F.broadcast(outlook), _HISTORY).select(
         "customer_id",
         "age_range",

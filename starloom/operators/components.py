@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import HotKeys, lookup
+from starloom.operators.joins import KeySource, lookup
 from starloom.scratch import materialize
 
 
@@ -22,9 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = offers.groupBy("node").agg(F.min("to")["node"].alias("component"))
         merge = materialize(merge, "merges")
         merges.append(merge)
-        merged, hot_nodes = edges, HotKeys(edges, "a", "b")
+        merged, nodes = edges, KeySource(edges, "a", "b")
         for end in ("a", "b"):
-            renamed = lookup(merged, merge.withColumnRenamed("node", end), end, hot_keys=hot_nodes)
+            renamed = lookup(merged, merge.withColumnRenamed("node", end), end, key_source=nodes)
             merged = renamed.drop(end).withColumnRenamed("component", end)
         edges = _simplified(merged)
 

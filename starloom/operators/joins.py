@@ -22,14 +22,15 @@ MAX_HOT_KEYS = 100_000
 HOT_KEY_PROBE_RATE = 0.002
 
 
-class HotKeys:
-    """Finds the hot keys among some columns, with one scan for all the joins that ask.
+class KeySource:
+    """A frame that holds all keys of a join's many side, as often, but is cheap to scan.
 
-    Counts are estimated from a probe. They only steer rows to tasks and never change a result.
+    One probe of it serves every join that asks for hot keys. The estimated counts only steer rows
+    to tasks and never change a result.
     """
 
     def __init__(self, rows: DataFrame, *columns: str):
-        self._rows, self._columns = rows, columns
+        self.rows, self._columns = rows, columns
         self._probe: DataFrame | None = None
         self._lock = threading.Lock()
 
@@ -40,7 +41,7 @@ class HotKeys:
         """
         with self._lock:
             if self._probe is None:
-                probe = self._rows.select(*self._columns).sample(HOT_KEY_PROBE_RATE, seed=1)
+                probe = self.rows.select(*self._columns).sample(HOT_KEY_PROBE_RATE, seed=1)
                 self._probe = materialize(probe.groupBy(*self._columns).count(), "key-probe")
         shards = F.ceil(F.sum("count") / (HOT_KEY_PROBE_RATE * ROWS_PER_SHARD)).cast("int")
         sized = self._probe.groupBy(*keys).agg(shards.alias("_shards")).dropna()
@@ -53,21 +54,21 @@ def lookup(
     table: DataFrame,
     keys: str | Sequence[str],
     how: str = "inner",
-    hot_keys: HotKeys | None = None,
+    key_source: KeySource | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table``, by broadcast if it ``fits_broadcast``, else by salted shuffle.
 
     ``how`` is ``inner`` or ``left``, for a table with one row or a few per key, or ``left_semi`` or
-    ``left_anti`` for any table. ``hot_keys`` may come from a frame that has the same keys as
-    ``rows`` and is cheaper to scan.
+    ``left_anti`` for any table.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    key_source = key_source or KeySource(rows, *keys)
+    table = narrowed_to(table, key_source.rows, *keys)
     if how in ("left_semi", "left_anti"):
         table = table.select(*keys).distinct()
-    shards = (hot_keys or HotKeys(rows, *keys)).shards(keys)
-    return salted_join(rows, table, keys, how, shards)
+    return salted_join(rows, table, keys, how, key_source.shards(keys))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -116,13 +117,15 @@ def salted_join(
     return salted.drop("_shards").join(copied.drop("_shards"), [*keys, "_salt"], how).drop("_salt")
 
 
-def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def narrowed_to(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     """At least the stored rows whose key is in a batch, for a join or merge that follows.
 
-    A small batch filters the table in its scan, so the table is not shuffled for a few rows' sake.
+    A small batch filters a larger table in its scan, so that it is not shuffled for a few rows.
     """
-    wanted = batch.select(key)
-    return stored.join(F.broadcast(wanted), key, "left_semi") if fits_broadcast(wanted) else stored
+    wanted = batch.select(*keys).distinct()
+    if estimated_bytes(wanted) < estimated_bytes(stored) and fits_broadcast(wanted):
+        return stored.join(F.broadcast(wanted), list(keys), "left_semi")
+    return stored
 
 
 def not_yet_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

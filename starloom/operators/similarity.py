@@ -5,7 +5,7 @@ through those alone, and members that are in a great many sets never pair anythi
 rows of ``(set_id, member)`` throughout, however large they are.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
@@ -48,7 +48,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     ).where(F.col("similarity") >= threshold)
 
 
-def _jaccard(overlap):
+def _jaccard(overlap: Column) -> Column:
     return overlap / (F.col("small_size") + F.col("large_size") - overlap)
 
 

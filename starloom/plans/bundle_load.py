@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_together
 from starloom.functions.calendar import dates_of_year, in_year
 from starloom.operators.constraints import check_tables, enforce
-from starloom.operators.joins import HotKeys, lookup, union_all
+from starloom.operators.joins import KeySource, lookup, union_all
 from starloom.plans import dimensions
 from starloom.plans.fact import (
     SALE_MONTH,
@@ -111,7 +111,8 @@ def load_bundles(bundles: DataFrame, store: TableStore, year: int = DEFAULT_YEAR
                 DIM_ARTICLE.name: of_loaded(dimensions.build_dim_article(articles, BUNDLE)),
             }
         )
-        fact = of_loaded(build_fact_sales(sales, scope=BUNDLE), hot_keys=HotKeys(sales, *BUNDLE))
+        fact = build_fact_sales(sales, scope=BUNDLE)
+        fact = of_loaded(fact, key_source=KeySource(sales, *BUNDLE))
         store.replace(FACT_SALES.name, by_month(fact), SALE_MONTH)
         enforce(check_tables(STAR_TABLES, store.read, BUNDLE))
 

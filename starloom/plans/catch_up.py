@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import year_start
 from starloom.functions.money import money_sum
 from starloom.operators.joins import lookup
-from starloom.plans.fact import as_sales, hot_sale_keys, is_well_formed
+from starloom.plans.fact import as_sales, sale_keys, is_well_formed
 from starloom.plans.maintenance import append_late_sales, insert_absent_articles, upsert_customers
 from starloom.plans.summary import (
     read_monthly_summary,
@@ -132,9 +132,9 @@ def recover_orphan_sales(
     articles = _arrivals(feeds.articles, new_articles, "article_id", "late_article")
 
     candidates = feeds.transactions.where(is_well_formed(year))
-    hot_keys = hot_sale_keys(candidates)
-    matched = lookup(candidates, customers, "customer_id", hot_keys=hot_keys)
-    matched = lookup(matched, articles, "article_id", hot_keys=hot_keys)
+    key_source = sale_keys(candidates)
+    matched = lookup(candidates, customers, "customer_id", key_source=key_source)
+    matched = lookup(matched, articles, "article_id", key_source=key_source)
     waited_for = (
         F.when(~F.col("late_article"), "customer")
         .when(~F.col("late_customer"), "article")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import in_year, month_number
-from starloom.operators.joins import HotKeys, lookup
+from starloom.operators.joins import KeySource, lookup
 from starloom.operators.keyed import conform, with_serial_key
 from starloom.plans.dimensions import has_customer_id
 from starloom.schemas import FACT_SALES
@@ -44,8 +44,8 @@ def is_orphan() -> Column:
     return F.col("reason").isin(*ORPHAN_REASONS)
 
 
-def hot_sale_keys(lines: DataFrame, scope: Sequence[str] = ()) -> HotKeys:
-    return HotKeys(lines, *scope, "customer_id", "article_id")
+def sale_keys(lines: DataFrame, scope: Sequence[str] = ()) -> KeySource:
+    return KeySource(lines, *scope, "customer_id", "article_id")
 
 
 def screen_transactions(
@@ -59,11 +59,11 @@ def screen_transactions(
 
     Only the ids of ``customers`` and ``articles`` matter, so they may be dimensions or feeds.
     """
-    known, hot_keys = transactions, hot_sale_keys(transactions, scope)
+    known, key_source = transactions, sale_keys(transactions, scope)
     for subject, master in (("customer", customers), ("article", articles)):
         keys = [*scope, f"{subject}_id"]
         marks = master.select(*keys).distinct().withColumn(f"{subject}_known", F.lit(True))
-        known = lookup(known, marks, keys, "left", hot_keys)
+        known = lookup(known, marks, keys, "left", key_source)
     reason = (
         F.when(F.isnull("t_dat"), "date_missing")
         .when(~in_year(F.col("t_dat"), year), "date_outside")

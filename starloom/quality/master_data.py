@@ -1,6 +1,6 @@
 """Checks of the feeds themselves: column profiles, repeated keys and conflicting labels."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import union_all
@@ -41,7 +41,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         F.explode(F.lit(names)).alias("column_name"), F.lit(0).alias("times")
     )
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("times")).otherwise(0))
 
     is_text = F.col("column_name").isin(texts)

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.money import percent
-from starloom.operators.joins import lookup
+from starloom.functions.money import money_sum, percent
+from starloom.operators.joins import lookup, union_all
 from starloom.schemas import DIM_ARTICLE, DIM_CUSTOMER, DIM_DATE, DIM_REGION, FACT_SALES
 from starloom.scratch import materialize
-from starloom.star import Source, open_star, revenue, summed_totals, units
+from starloom.star import Source, open_star, summed_totals
 
 # The attributes that the star is designed to be sliced by.
 ANALYSIS_ATTRIBUTES = (
@@ -54,24 +54,17 @@ def revenue_by_every_attribute(
     for name in attributes:
         subjects.setdefault(_SUBJECT_OF[name], []).append(name)
 
-    labels = [
-        F.when(
-            F.grouping(name) == 0,
-            F.struct(
-                F.lit(name).alias("attribute"), F.col(name).cast("string").alias("attribute_value")
-            ),
-        )
-        for name in attributes
-    ]
-    sales = open_star(spark, source).sales(*dict.fromkeys([*attributes, "price"]))
-    by_subject = sales.groupingSets(list(subjects.values()), *attributes).agg(
-        F.array(*labels).alias("labels"), units(), revenue()
-    )
-    fanned_out = by_subject.select(F.inline(F.array_compact("labels")), "units", "revenue")
-    slices = fanned_out.groupBy("attribute", "attribute_value").agg(*summed_totals())
-    slices = materialize(slices, "slices")
-    all_revenue = slices.where(F.col("attribute") == attributes[0]).agg(F.sum("revenue"))
-    return slices.withColumn("revenue_pct", percent("revenue", all_revenue.scalar()))
+    star = open_star(spark, source).summarised(*subjects.values())
+
+    def fanned_out(summary: DataFrame) -> DataFrame:
+        labels = [name for name in summary.columns if name in attributes]
+        texts = summary.withColumns({name: F.col(name).cast("string") for name in labels})
+        return texts.unpivot(["units", "revenue"], labels, "attribute", "attribute_value")
+
+    labelled = union_all([fanned_out(summary) for summary in star.summaries])
+    slices = labelled.groupBy("attribute", "attribute_value").agg(*summed_totals())
+    all_revenue = star.summaries[0].agg(money_sum("revenue")).scalar()
+    return slices.withColumn("revenue_pct", percent("revenue", all_revenue))
 
 
 def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
@@ -117,7 +110,7 @@ def taxonomy_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
     nodes = materialize(nodes, "taxonomy", partition_by=("depth",))
 
-    def ancestor_at(depth):
+    def ancestor_at(depth: Column) -> Column:
         levels = [F.when(depth > n, F.col(name)).alias(name) for n, name in enumerate(TAXONOMY)]
         return F.struct(depth.alias("depth"), *levels).alias("parent")
 

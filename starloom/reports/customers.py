@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import MONTHS, year_start
 from starloom.functions.day_sets import collect_days, day_count, longest_gap, merge_days
 from starloom.functions.money import MONEY, money, money_sum, percent, rounded_quotient
-from starloom.operators.joins import HotKeys, lookup
+from starloom.operators.joins import KeySource, lookup
 from starloom.operators.olap import total_of
 from starloom.operators.ranking import best_first, top_n_per_group, with_totals_before
 from starloom.scratch import materialize
@@ -92,8 +92,8 @@ def customer_rfm_scores(spark: SparkSession, source: Source, levels: int = 5) ->
     for score, merit in merits.items():
         level = F.expr(f"1 + {levels} * {score}_before div {score}_total").cast("int")
         scale = ranked.where(F.col("score") == score).select("merit", level.alias(score))
-        hot_keys = HotKeys(buyers.select(merit.alias("merit")), "merit")
-        scored = lookup(scored.withColumn("merit", merit), scale, "merit", hot_keys=hot_keys)
+        key_source = KeySource(buyers.select(merit.alias("merit")), "merit")
+        scored = lookup(scored.withColumn("merit", merit), scale, "merit", key_source=key_source)
     return scored.select(*buyers.columns, *merits)
 
 

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import dates_of_year, month_number, year_start
@@ -20,11 +20,11 @@ TRACKED_ARTICLES = 10_000
 BUYER_CELL = ("region_id", "product_type_name", "month")
 
 
-def _buyer_sketch():
+def _buyer_sketch() -> Column:
     return F.hll_sketch_agg("customer_id", BUYER_SKETCH_BITS).alias("buyer_sketch")
 
 
-def _merged_buyers():
+def _merged_buyers() -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg("buyer_sketch"))
 
 

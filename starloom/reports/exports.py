@@ -31,6 +31,12 @@ REPORT_PACK = (
     portfolio.top_groups_by_region,
 )
 
+# The pack's revenue reports all add up from these, so the fact is joined once, not once for each.
+PACK_GRAINS = (
+    ("region_name", "age_range", "product_group_name", "product_type_name", "month", "season"),
+    ("graphical_appearance_name", "colour_group_name", "season"),
+)
+
 WIDE_COLUMNS = (
     "date",
     "customer_id",
@@ -60,7 +66,8 @@ def store_report_pack(
 
     Returns each stored report's row count and a control total to reconcile the reports by.
     """
-    star, store = Warehouse(spark, namespace, location).star(), TableStore(spark, target)
+    star = Warehouse(spark, namespace, location).star().summarised(*PACK_GRAINS)
+    store = TableStore(spark, target)
 
     def run(report) -> None:
         store.replace(report.__name__, report(spark, star))

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import CALENDAR_PARTS, MONTHS, in_month, in_range
 from starloom.functions.money import money_sum
-from starloom.operators.joins import HotKeys, lookup
+from starloom.operators.joins import KeySource, lookup
 from starloom.plans.dimensions import (
     build_dim_article,
     build_dim_customer,
     build_dim_date,
     build_dim_region,
 )
-from starloom.plans.fact import SALE_MONTH, as_sales, hot_sale_keys, is_well_formed
+from starloom.plans.fact import SALE_MONTH, as_sales, sale_keys, is_well_formed
 from starloom.schemas import (
     DEFAULT_YEAR,
     DIM_ARTICLE,
@@ -28,6 +28,7 @@ from starloom.schemas import (
     FACT_SALES,
     Table,
 )
+from starloom.scratch import materialize
 from starloom.sources.feeds import Feeds
 from starloom.sources.store import TableStore
 
@@ -84,13 +85,15 @@ class Star:
     """One year of sales and their dimensions. Only the dimensions that a request needs are joined.
 
     ``unchecked_keys`` are those in which ``lines`` may still hold orphans. For them, the one join
-    that fetches a dimension's attributes also drops the orphans.
+    that fetches a dimension's attributes also drops the orphans. ``summaries`` are stored totals
+    that coarser ones can be added up from.
     """
 
     lines: DataFrame
     dimensions: Dimensions
     year: int
     unchecked_keys: frozenset[str] = frozenset()
+    summaries: tuple[DataFrame, ...] = ()
 
     @classmethod
     def from_feeds(cls, feeds: Feeds, year: int = DEFAULT_YEAR) -> "Star":
@@ -105,8 +108,8 @@ class Star:
         return cls(release.read(FACT_SALES.name), Dimensions(release.read), release.notes["year"])
 
     @functools.cached_property
-    def hot_keys(self) -> HotKeys:
-        return hot_sale_keys(self.lines)
+    def key_source(self) -> KeySource:
+        return sale_keys(self.lines)
 
     @property
     def regions(self) -> DataFrame:
@@ -127,11 +130,11 @@ class Star:
     def with_transactions(self, transactions: DataFrame) -> "Star":
         """The same dimensions, with the sales among other staged transactions."""
         lines = _well_formed(transactions, self.year)
-        return replace(self, lines=lines, unchecked_keys=_GROWING_KEYS)
+        return Star(lines, self.dimensions, self.year, _GROWING_KEYS)
 
     def where(self, condition: Column) -> "Star":
         """Keep the sales that meet a condition on the fact's own columns."""
-        return replace(self, lines=self.lines.where(condition))
+        return replace(self, lines=self.lines.where(condition), summaries=())
 
     def between(self, start: datetime.date, stop: datetime.date) -> "Star":
         """Keep the sales from ``start`` up to but without ``stop``, reading only those months."""
@@ -154,18 +157,36 @@ class Star:
 
     def in_region(self, name: str) -> "Star":
         """Keep one region's customers, and so their sales."""
-        region = F.broadcast(self.regions.where(F.col("region_name") == name))
+        is_region = F.col("region_name") == name
+        region = F.broadcast(self.regions.where(is_region))
         residents = self.customers.join(region, "region_id", "left_semi")
 
         def table(wanted: str) -> DataFrame:
             return residents if wanted == DIM_CUSTOMER.name else self.dimensions.table(wanted)
 
+        summaries = tuple(s.where(is_region) for s in self.summaries if "region_name" in s.columns)
         unchecked_keys = self.unchecked_keys | {"customer_id"}
-        return replace(self, dimensions=Dimensions(table), unchecked_keys=unchecked_keys)
-
-    def with_orphans(self, key: str) -> "Star":
-        """Skip the check of one key, for a caller who joins the result to that dimension anyway."""
-        return replace(self, unchecked_keys=self.unchecked_keys - {key})
+        return Star(self.lines, Dimensions(table), self.year, unchecked_keys, summaries)
+
+    def summarised(self, *grains: Sequence[str]) -> "Star":
+        """Store the totals of several grains in one pass, for many reports to share."""
+        columns = list(dict.fromkeys(name for grain in grains for name in grain))
+        sales = self.sales(*dict.fromkeys([*columns, "price"]))
+        grouped_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in columns))
+        distinct_grains = {tuple(name for name in columns if name in grain) for grain in grains}
+        totals = sales.groupingSets(sorted(map(list, distinct_grains)), *columns).agg(
+            grouped_by.alias("grain"), units(), revenue()
+        )
+        totals = materialize(totals, "summaries")
+        summaries = tuple(
+            totals.where(F.col("grain") == ",".join(grain)).select(*grain, "units", "revenue")
+            for grain in sorted(distinct_grains, key=len)
+        )
+        return replace(self, summaries=summaries)
+
+    def with_orphans(self, *keys: str) -> "Star":
+        """Skip the check of keys, for a caller who joins the result to their dimensions anyway."""
+        return replace(self, unchecked_keys=self.unchecked_keys - set(keys))
 
     def sales(self, *columns: str) -> DataFrame:
         """One row per sale, with any columns of the five tables. No sale is dropped for a null."""
@@ -189,6 +210,9 @@ class Star:
 
     def totals(self, *by: str) -> DataFrame:
         """``units`` and ``revenue`` for each combination of the given columns that has sales."""
+        for summary in self.summaries:
+            if by and set(summary.columns).issuperset(by):
+                return summary.groupBy(*by).agg(*summed_totals())
         for table in _GROWING_DIMENSIONS:
             if by and _attributes(table).issuperset(by):
                 per_key = self.aggregate([table.key, *by], units(), revenue())
@@ -221,7 +245,7 @@ class Star:
         else:
             return rows
         if may_be_hot:
-            rows = lookup(rows, dimension, table.key, how, self.hot_keys)
+            rows = lookup(rows, dimension, table.key, how, self.key_source)
         else:
             rows = rows.join(dimension if wanted else dimension.distinct(), table.key, how)
         if "region_name" in wanted:

@@ -16,7 +16,7 @@ from starloom.operators.ranking import with_totals_before
 from starloom.operators.similarity import similar_sets
 from starloom.schemas import FACT_SALES, STAR_TABLES
 from starloom.scratch import materialize
-from tests.support import assert_same_rows, frame_of, rows_of, settings
+from tests.support import assert_same_rows, frame_of, plan_of, rows_of, settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -42,6 +42,16 @@ def test_lookup_spreads_a_hot_key_of_identical_rows(spark, no_broadcast, hot_key
     assert max(task[1] for task in tasks) < total / 6
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_small_batch_filters_a_large_table_before_the_shuffle(spark, how):
+    batch = spark.range(-2, 3).select(F.nullif("id", F.lit(0)).alias("id"))
+    table = spark.range(100_000).withColumn("value", F.col("id") * 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        joined = joins.lookup(batch, table, "id", how)
+        assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
+        assert_same_rows(rows_of(joined), rows_of(batch.join(table, "id", how)))
+
+
 def test_broadcast_needs_a_checked_size(spark):
     short = spark.range(200).select("id", F.lit("x").alias("text"))
     long = spark.range(200).select("id", F.lit("x" * 500).alias("text"))

@@ -108,7 +108,15 @@ def test_report_pack_stores_every_report_even_an_empty_one(spark, tiny_shop, tmp
     assert_same_rows(rows_of(controls), expected)
     stored = TableStore(spark, str(tmp_path))
     assert stored.read("high_volume_low_price").columns[-1] == "avg_price"
-    assert_same_rows(rows_of(stored.read("season_pivot")), EXPECTED[sales.season_pivot])
+    for report, rows in EXPECTED.items():
+        assert_same_rows(rows_of(stored.read(report.__name__)), rows)
+
+
+def test_summaries_spare_the_fact_until_the_sales_are_filtered(spark, warehouse):
+    star = warehouse.star().summarised(*exports.PACK_GRAINS)
+    reading_the_fact = [r for r in exports.REPORT_PACK if "fact_sales" in plan_of(r(spark, star))]
+    assert reading_the_fact == [sales.purchasing_customers, sales.units_sold]
+    assert rows_of(star.in_months([1, 12]).totals("season")) == [("Winter", 3, 40)]
 
 
 def test_any_star_attributes_can_be_sliced_by(spark, warehouse):
