@@ -88,10 +88,16 @@ def customer_rfm_scores(spark: SparkSession, source: Source, levels: int = 5) ->
     buyers_of = {score: F.when(F.col("score") == score, F.col("count")) for score in merits}
     ranked = with_totals_before(histogram, [F.col("score"), F.col("merit")], buyers_of)
 
+    level_by_score = [
+        F.when(F.col("score") == score, F.expr(f"1 + {levels} * {score}_before div {score}_total"))
+        for score in merits
+    ]
+    scales = ranked.select("score", "merit", F.coalesce(*level_by_score).cast("int").alias("level"))
+    scales = materialize(scales, "scales", partition_by=("score",))
+
     scored = buyers
     for score, merit in merits.items():
-        level = F.expr(f"1 + {levels} * {score}_before div {score}_total").cast("int")
-        scale = ranked.where(F.col("score") == score).select("merit", level.alias(score))
+        scale = scales.where(F.col("score") == score).select("merit", F.col("level").alias(score))
         key_source = KeySource(buyers.select(merit.alias("merit")), "merit")
         scored = lookup(scored.withColumn("merit", merit), scale, "merit", key_source=key_source)
     return scored.select(*buyers.columns, *merits)

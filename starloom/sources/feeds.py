@@ -4,6 +4,7 @@ import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.schemas import FEEDS, Table
 
@@ -13,6 +14,17 @@ def read_staged(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet")
 
 
+def read_arrivals(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The files at or below a path as rows of ``FEED_FILES`` or ``FEED_BUNDLES``, up to 2 GB each.
+
+    An arrival's id is a hash of its path and time, so it is the same whenever it is read.
+    """
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    arrival_id, name = F.xxhash64("path", "modificationTime"), F.substring_index("path", "/", -1)
+    received_at = F.col("modificationTime").cast("timestamp_ntz")
+    return files.select(arrival_id, name, received_at, "content").toDF(*table.columns)
+
+
 class Feeds:
     """The four inputs of a warehouse load. A feed is opened only when a job asks for it."""
 

@@ -8,6 +8,7 @@ import pytest
 from starloom.jobs import JOBS
 from starloom.schemas import FEEDS
 from starloom.sources import landed_files
+from starloom.sources.feeds import read_arrivals
 from starloom.sources.store import TableStore
 from starloom.streaming import intake
 from tests import plain_csv
@@ -95,6 +96,15 @@ def test_prices_round_half_away_from_zero(spark, tmp_path):
     assert [row.price for row in staged] == [Decimal("1.01"), Decimal("-1.01"), 0, 0]
 
 
+def test_files_are_staged_straight_from_a_landing_folder(spark, tmp_path):
+    for sender, code in (("north", "71"), ("south", "rain")):
+        (tmp_path / sender).mkdir()
+        (tmp_path / sender / "open-meteo.csv").write_text(f"h\n,{code}\n")
+    files = read_arrivals(spark, str(tmp_path), landed_files.FEED_FILES)
+    assert files.dtypes == list(landed_files.FEED_FILES.types.items())
+    assert rows_of(landed_files.stage_files(files, "weather").drop("file_id")) == [(None, 71)]
+
+
 def test_streamed_files_are_staged_once_per_content(spark, folder, tmp_path):
     deliveries = {}
     for file, feed, records in parsed_files(folder):
