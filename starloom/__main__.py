@@ -3,6 +3,7 @@
 import argparse
 import sys
 from collections.abc import Sequence
+from zipfile import BadZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,7 +83,8 @@ def _list_jobs() -> None:
     for group, jobs in JOB_GROUPS.items():
         print(group)
         for job in jobs:
-            print(f"  {job.__name__:<30}{job.__doc__.splitlines()[0]}")
+            purpose = job.__doc__.splitlines()[0].replace("``", "")
+            print(f"  {job.__name__:<30}{purpose}")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -92,7 +94,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.action(SparkSession.getActiveSession() or build_session(), args)
-    except (ConstraintViolation, FileNotFoundError) as refusal:
+    except (BadZipFile, ConstraintViolation, FileNotFoundError) as refusal:
         print(f"{type(refusal).__name__}: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -7,9 +7,6 @@ Spark's own CSV reader cannot number bad records, and guesses at values such as
 expressions are for the places where that matters.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -95,8 +92,3 @@ def typed(value: Column, kind: str) -> Column:
         vanishing = value.rlike(r"[eE]") & (F.abs(value.try_cast("double")) < 1e-40)
         converted = F.when(vanishing, F.lit(0).cast(kind)).otherwise(converted)
     return F.when(value.rlike(rf"\A(?:{_NOTATIONS[family]})\z"), converted)
-
-
-def any_lost(texts: list[Column], values: list[Column]) -> Column:
-    """Whether ``typed`` turned any of the texts into a null value."""
-    return reduce(or_, (t.isNotNull() & v.isNull() for t, v in zip(texts, values, strict=True)))

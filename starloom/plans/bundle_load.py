@@ -51,7 +51,7 @@ def _stage(members: DataFrame) -> Feeds:
     def parse(feed: str) -> DataFrame:
         pieces = members.where(F.col("feed") == feed)
         records = parse_records(pieces, [*BUNDLE, "piece_no"], FEEDS[feed], F.col("piece_no") == 0)
-        return materialize(records.drop("piece_no", "record_no"), feed)
+        return materialize(records.drop("piece_no"), feed)
 
     staged = run_together(members.sparkSession, [partial(parse, feed) for feed in FEEDS])
     return Feeds.of(**dict(zip(FEEDS, staged, strict=True)))

@@ -7,6 +7,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A shuffled dimension partition of up to this size is hashed, which spares sorting the fact.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Sketches for thousands of reporting cells fit in memory; by default Spark sorts beyond 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # Reports share their scans and joins, so their generated classes are worth keeping.

@@ -19,7 +19,6 @@ import pandas as pd
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.filesystem import SharedPath
 from starloom.schemas import FEED_FILE_NAMES, Table
@@ -201,21 +200,28 @@ def unpack_archive(spark: SparkSession, archive_path: str, landing: str) -> None
     source, target = SharedPath(spark, archive_path), str(SharedPath(spark, landing))
     if not source.exists():
         raise FileNotFoundError(archive_path)
-    source_uri = str(source)
+    source_uri, feeds = str(source), list(FEED_FILE_NAMES)
 
-    def unpack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def damage_in(feed: str) -> str | None:
         storage, path = _file_system(source_uri)
-        with storage.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
-            members = _feed_members(archive)
-            for batch in batches:
-                for member in filter(None, map(members.get, batch["feed"])):
+        try:
+            with storage.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
+                if member := _feed_members(archive)[feed]:
                     _land(_blocks(archive, member), *_file_system(target), member.filename)
-                yield batch
+        except OSError:
+            # Trouble with the storage is for Spark to retry.
+            raise
+        except _DAMAGE as damage:
+            return str(damage)
+        return None
+
+    def unpack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"damage": [damage_in(feeds[number]) for number in batch["id"]]})
 
-    feeds = list(FEED_FILE_NAMES)
     tasks = spark.range(0, len(feeds), numPartitions=len(feeds))
-    named = tasks.select(F.get(F.lit(feeds), F.col("id").cast("int")).alias("feed"))
-    named.mapInPandas(unpack, named.schema).collect()
+    if damaged := tasks.mapInPandas(unpack, "damage string").dropna().collect():
+        raise zipfile.BadZipFile(f"{archive_path} is not a readable archive: {damaged[0].damage}")
 
 
 def extract_bundles(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

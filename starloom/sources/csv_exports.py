@@ -67,6 +67,8 @@ def read_csv_feed(spark: SparkSession, path: str, table: Table, header: bool = T
     reader = spark.read.schema(", ".join(f"{name} string" for name in table.columns)).options(
         header=header,
         escape='"',
+        # Left at its default, this drops NUL characters from quoted fields.
+        charToEscapeQuoteEscaping='"',
         mode="FAILFAST",
         unescapedQuoteHandling="RAISE_ERROR",
         columnPruning=False,

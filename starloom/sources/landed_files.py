@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import csv_text
-from starloom.operators.joins import lookup, union_all
+from starloom.operators.joins import lookup
 from starloom.schemas import FEED_FILE_NAMES, FEEDS, Table
 from starloom.scratch import materialize
 from starloom.sources.feeds import read_staged
@@ -33,54 +33,64 @@ def is_file_of(feed: str) -> Column:
     return F.col("file_name").isin(*FEED_FILE_NAMES[feed])
 
 
-def parse_records(
-    texts: DataFrame, keys: Sequence[str], table: Table, has_header: Column | None = None
-) -> DataFrame:
-    """One row per data record of each ``text``, with its fields bound to ``table`` by position.
-
-    Rows keep the ``keys`` and gain ``record_no``, counted from the header's 0, and ``is_bad``. A
-    record is bad for a wrong field count, a stray or unclosed quote, or a value outside its type.
-    """
-    header = F.lit(True) if has_header is None else has_header
+def _split_records(texts: DataFrame, keys: Sequence[str], has_header: Column) -> DataFrame:
     numbered = F.posexplode(csv_text.records_of(F.col("text"))).alias("record_no", "record")
-    records = (
-        texts.select(*keys, header.alias("has_header"), numbered)
+    return (
+        texts.select(*keys, has_header.alias("has_header"), numbered)
         .where((F.col("record_no") > 0) | ~F.col("has_header"))
         .select(*keys, "record_no", csv_text.without_line_end(F.col("record")).alias("record"))
         .repartition(*keys, F.floor(F.col("record_no") / RECORDS_PER_RUN))
+        .withColumn("fields", csv_text.fields_of(F.col("record")))
     )
-    written = {f"{name}_text": F.get("fields", n) for n, name in enumerate(table.columns)}
-    fields = records.withColumn("fields", csv_text.fields_of(F.col("record"))).withColumns(
-        {name: csv_text.unquoted(field) for name, field in written.items()}
-    )
-    values = fields.withColumns(
-        {name: csv_text.typed(F.col(f"{name}_text"), kind) for name, kind in table.types.items()}
-    )
-    checked = [name for name, kind in table.types.items() if kind != "string"]
-    misshapen = ~F.array_size("fields").eqNullSafe(len(table.columns))
-    mistyped = csv_text.any_lost([F.col(f"{n}_text") for n in checked], [F.col(n) for n in checked])
-    return values.select(*keys, "record_no", (misshapen | mistyped).alias("is_bad"), *table.columns)
+
+
+def _bind(table: Table) -> tuple[list[Column], Column]:
+    """A record's ``fields`` as the table's columns, and whether the record is bad."""
+    is_bad = ~F.array_size("fields").eqNullSafe(len(table.columns))
+    values = []
+    for position, (name, kind) in enumerate(table.types.items()):
+        text = csv_text.unquoted(F.get("fields", position))
+        value = csv_text.typed(text, kind)
+        values.append(value.alias(name))
+        if kind != "string":
+            is_bad |= text.isNotNull() & value.isNull()
+    return values, is_bad
+
+
+def parse_records(
+    texts: DataFrame, keys: Sequence[str], table: Table, has_header: Column
+) -> DataFrame:
+    """One row per data record of each ``text``, with its fields bound to ``table`` by position.
+
+    Rows keep the ``keys`` and gain ``is_bad``. A record is bad for a wrong field count, a stray or
+    unclosed quote, or a value outside its type.
+    """
+    values, is_bad = _bind(table)
+    return _split_records(texts, keys, has_header).select(*keys, is_bad.alias("is_bad"), *values)
+
+
+def _with_text(files: DataFrame) -> DataFrame:
+    return files.withColumn("text", csv_text.decoded(F.col("content")))
 
 
 def parse_files(files: DataFrame, feed: str, key: str = "file_id") -> DataFrame:
     """``parse_records`` for the files that carry one of the feed's names."""
-    texts = files.where(is_file_of(feed)).withColumn("text", csv_text.decoded(F.col("content")))
-    return parse_records(texts, [key], FEEDS[feed])
+    return parse_records(_with_text(files.where(is_file_of(feed))), [key], FEEDS[feed], F.lit(True))
 
 
 def accepted_records(parsed: DataFrame, key: str = "file_id") -> DataFrame:
     """The records of the files that have no bad one. ``parsed`` is read twice: store it first."""
     refused = parsed.where("is_bad").select(key).distinct()
-    return lookup(parsed, refused, key, "left_anti").drop("record_no", "is_bad")
+    return lookup(parsed, refused, key, "left_anti").drop("is_bad")
 
 
 def validate_files(files: DataFrame) -> DataFrame:
     """Per file of a known feed: its records, its bad ones, the first of those, and the verdict."""
     feed_of_file = F.coalesce(*(F.when(is_file_of(feed), feed) for feed in FEEDS))
-    known = files.select("file_id", feed_of_file.alias("feed")).where(F.isnotnull("feed"))
-    records = union_all(
-        [parse_files(files, feed).select("file_id", "record_no", "is_bad") for feed in FEEDS]
-    )
+    known = files.withColumn("feed", feed_of_file).where(F.isnotnull("feed"))
+    verdicts = [F.when(F.col("feed") == feed, _bind(table)[1]) for feed, table in FEEDS.items()]
+    records = _split_records(_with_text(known), ["file_id", "feed"], F.lit(True))
+    records = records.withColumn("is_bad", F.coalesce(*verdicts))
     counts = records.groupBy("file_id").agg(
         F.count("*").alias("records"),
         F.count_if("is_bad").alias("bad"),

@@ -57,6 +57,14 @@ def test_a_missing_archive_is_reported(spark, tmp_path, capsys):
     assert "absent.zip" in capsys.readouterr().err
 
 
+# Both archives are deliberately corrupted for the test.
+@pytest.mark.parametrize("content", [b"nope", zipped(*MEMBERS.items())[:-30]], ids=["junk", "cut"])
+def test_a_damaged_archive_is_reported(spark, tmp_path, capsys, content):
+    (tmp_path / "damaged.zip").write_bytes(content)
+    assert main(["load", "--zip", str(tmp_path / "damaged.zip")]) == 1
+    assert "not a readable archive" in capsys.readouterr().err
+
+
 def test_every_job_is_listed(capsys):
     assert main(["list"]) == 0
     assert set(JOBS) <= set(capsys.readouterr().out.split())

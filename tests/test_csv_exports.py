@@ -21,7 +21,7 @@ def test_an_export_reads_back_exactly(spark, request, shop, tmp_path):
 @pytest.mark.parametrize("line_break", ["", "\r", "\n", "\r\n"])
 def test_awkward_texts_survive(spark, tmp_path, line_break):
     texts = [None, "", " ", " x ", '"', '""', "\\", '\\"', "#", "a,", "NULL", "\ufeff", "a\0b"]
-    texts += [f"a{line_break}b", f"a{line_break}"]
+    texts += ['"\0"', f"a{line_break}b", f"a{line_break}"]
     rows = [(text, None, None, text, None, None, text) for text in texts]
     path = str(tmp_path / "customers.csv")
     csv_exports.write_csv_feed(frame_of(spark, STG_CUSTOMERS, rows).coalesce(1), path)
