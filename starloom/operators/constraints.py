@@ -9,7 +9,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.day_sets import single_bit
 from starloom.operators.joins import union_all
 from starloom.schemas import Table
 
@@ -33,64 +32,72 @@ def count_breaches(rows: DataFrame, table_name: str, breaks: Mapping[str, Column
     return summary.select(F.lit(table_name).alias("table_name"), F.inline("counts"))
 
 
-def check_values(rows: DataFrame, table: Table) -> DataFrame:
-    """Required columns and value rules. As in SQL, a rule that gives null is not broken."""
-    missing = {f"{name}_null": F.isnull(name) for name in (table.key, *table.required)}
-    refused = {rule: ~F.expr(condition) for rule, condition in table.checks.items()}
-    return count_breaches(rows, table.name, missing | refused)
-
-
 def check_unique(rows: DataFrame, table_name: str, keys: Sequence[str], rule: str) -> DataFrame:
     """Count the non-null keys that occur more than once."""
     occurrences = rows.select(*keys).dropna().groupBy(*keys).count()
     return count_breaches(occurrences, table_name, {rule: F.col("count") > 1})
 
 
-def check_primary_key(rows: DataFrame, table: Table, scope: Sequence[str] = ()) -> DataFrame:
-    """Count the rows that repeat the key of another.
-
-    Whole-number keys are compared 64 at a time, as the bits of one word. That shrinks the shuffle
-    of a fact's consecutive ids as many times.
-    """
-    block, distinct = F.col(table.key), F.lit(1)
-    if table.types[table.key] == "bigint":
-        position = block.bitwiseAND(63).cast("int")
-        block, distinct = F.shiftright(block, 6), F.bit_count(F.bit_or(single_bit(position)))
-    blocks = rows.where(F.isnotnull(table.key)).groupBy(*scope, block)
-    repeats = blocks.agg((F.count("*") - distinct).alias("count"))
-    return _summed(repeats, table.name, f"{table.key}_repeated")
-
-
-def check_reference(
-    rows: DataFrame, table_name: str, parent: DataFrame, keys: Sequence[str], rule: str
-) -> DataFrame:
-    """Count the rows whose non-null key the parent lacks. A hot key is one row in the join."""
-    used = rows.select(*keys).dropna().groupBy(*keys).count()
-    return _summed(used.join(parent.select(*keys), list(keys), "left_anti"), table_name, rule)
-
-
-def _summed(offenders: DataFrame, table_name: str, rule: str) -> DataFrame:
-    return offenders.select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.zeroifnull(F.sum("count")).alias("violations"),
-    )
-
-
 def check_tables(
     tables: Sequence[Table], read: Callable[[str], DataFrame], scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Check everything the tables declare. Keys need only hold within the ``scope`` columns."""
+    """Count the rows that break each rule of the tables. Keys need only hold within ``scope``."""
     contents = {table.name: read(table.name) for table in tables}
-    checks = []
+    findings = []
     for table in tables:
         rows = contents[table.name]
-        checks += [check_values(rows, table), check_primary_key(rows, table, scope)]
-        checks += [
-            check_reference(rows, table.name, contents[parent], [*scope, key], f"{key}_unknown")
+        references = {
+            f"{key}_unknown": _unknown_keys(rows, contents[parent], [*scope, key])
             for key, parent in table.references.items()
+        }
+        # A zero for every rule keeps those without findings in the result.
+        every_rule = F.explode(F.lit([*_own_rules(table), *references])).alias("rule")
+        one_row = rows.sparkSession.range(0, 1, numPartitions=1)
+        found = [
+            one_row.select(every_rule, F.lit(0).alias("violations")),
+            _own_findings(rows, table, scope),
+            *(keys.withColumn("rule", F.lit(rule)) for rule, keys in references.items()),
         ]
-    return union_all(checks)
+        findings.append(union_all(found).withColumn("table_name", F.lit(table.name)))
+    by_rule = union_all(findings).groupBy("table_name", "rule")
+    return by_rule.agg(F.sum("violations").alias("violations"))
+
+
+def _key_blocks(table: Table) -> tuple[str, str]:
+    """SQL to group rows by key, and to count a group's distinct keys.
+
+    Whole-number keys are grouped 64 at a time, as the bits of one word. That shrinks the shuffle of
+    a fact's consecutive ids as many times.
+    """
+    key = table.key
+    if table.types[key] != "bigint":
+        return key, f"least(count({key}), 1)"
+    word = f"bit_or(shiftleft(1L, int({key} & 63)))"
+    return f"shiftright({key}, 6)", f"coalesce(bit_count({word}), 0)"
+
+
+def _own_rules(table: Table) -> dict[str, str]:
+    """Per rule, SQL that counts its breaches. As in a database, a check that gives null passes."""
+    required = (table.key, *table.required)
+    return {
+        f"{table.key}_repeated": f"count({table.key}) - {_key_blocks(table)[1]}",
+        **{f"{name}_null": f"count_if({name} IS NULL)" for name in required},
+        **{rule: f"count_if(NOT ({check}))" for rule, check in table.checks.items()},
+    }
+
+
+def _own_findings(rows: DataFrame, table: Table, scope: Sequence[str]) -> DataFrame:
+    """Breaches of the primary key, required columns and value rules, all from one scan."""
+    counts = ", ".join(f"'{rule}', {count}" for rule, count in _own_rules(table).items())
+    blocks = rows.groupBy(*scope, F.expr(_key_blocks(table)[0]))
+    counted = blocks.agg(F.expr(f"map({counts})").alias("counts"))
+    return counted.select(F.explode("counts").alias("rule", "violations")).where("violations > 0")
+
+
+def _unknown_keys(rows: DataFrame, parent: DataFrame, keys: list[str]) -> DataFrame:
+    """The number of rows of each non-null key that the parent lacks. A hot key joins as one row."""
+    used = rows.select(*keys).dropna().groupBy(*keys).agg(F.count("*").alias("violations"))
+    return used.join(parent, keys, "left_anti").select("violations")
 
 
 def enforce(checks: DataFrame) -> None:
