@@ -95,7 +95,7 @@ def article_families(spark: SparkSession, source: Source) -> DataFrame:
     # Each product is linked to the first one with its text, which connects all that share it.
     uses = articles.where(F.isnotnull("text")).select("text", F.col("node").alias("a"))
     firsts = uses.groupBy("text").agg(F.min("a").alias("b"), F.max("a").alias("last"))
-    shared = firsts.where(F.col("b") != F.col("last")).drop("last")
+    shared = materialize(firsts.where(F.col("b") != F.col("last")).drop("last"), "shared-texts")
     components = connected_components(lookup(uses, shared, "text"))
 
     family = F.coalesce("component", "node")

@@ -38,6 +38,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "_latest.*")
 
 
+def surplus_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows left once ``kept`` is taken out, each distinct one with its number of ``copies``.
+
+    ``exceptAll`` would have a single task write out all copies of a row, however many there are.
+    """
+    ledger = rows.withColumn("copies", F.lit(1)).union(kept.withColumn("copies", F.lit(-1)))
+    return ledger.groupBy(*rows.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
+
+
 def absent_rows(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """What an insert-if-absent adds: one incoming row for each key that the target lacks."""
     return not_yet_in(target, smallest_per_key(incoming.where(F.isnotnull(key)), [key]), key)

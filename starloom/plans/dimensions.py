@@ -19,7 +19,7 @@ from starloom.functions.cleaning import (
     lenient_int,
     plausible_age,
 )
-from starloom.operators.keyed import smallest_per_key
+from starloom.operators.keyed import smallest_per_key, surplus_rows
 from starloom.schemas import DIM_ARTICLE, DIM_CUSTOMER, DIM_DATE, REGIONS
 
 
@@ -97,8 +97,8 @@ def set_aside_customers(customers: DataFrame) -> DataFrame:
     as_sent = F.struct(*customers.columns).alias("as_sent")
     candidates = keyed.select("customer_id", *_cleaned_customer_values(), as_sent)
     winners = smallest_per_key(candidates, ["customer_id"]).select("as_sent.*")
-    surplus = keyed.exceptAll(winners).withColumn("reason", F.lit("id_repeated"))
-    return without_customer_id(customers).unionByName(surplus)
+    surplus = surplus_rows(keyed, winners).withColumn("reason", F.lit("id_repeated"))
+    return surplus.unionByName(without_customer_id(customers).withColumn("copies", F.lit(1)))
 
 
 def without_customer_id(customers: DataFrame) -> DataFrame:
@@ -133,6 +133,5 @@ def build_dim_date(weather: DataFrame, year: int) -> DataFrame:
 def set_aside_weather(weather: DataFrame, year: int) -> DataFrame:
     """The surplus rows of the days of the year that are reported more than once."""
     reported = weather.where(in_year(F.col("day"), year)).select("day", "weather_code")
-    return reported.exceptAll(daily_weather(weather, year)).withColumn(
-        "reason", F.lit("day_repeated")
-    )
+    surplus = surplus_rows(reported, daily_weather(weather, year))
+    return surplus.withColumn("reason", F.lit("day_repeated"))

@@ -80,7 +80,7 @@ def parse_files(files: DataFrame, feed: str, key: str = "file_id") -> DataFrame:
 
 def accepted_records(parsed: DataFrame, key: str = "file_id") -> DataFrame:
     """The records of the files that have no bad one. ``parsed`` is read twice: store it first."""
-    refused = parsed.where("is_bad").select(key).distinct()
+    refused = materialize(parsed.where("is_bad").select(key).distinct(), "refused")
     return lookup(parsed, refused, key, "left_anti").drop("is_bad")
 
 

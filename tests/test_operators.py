@@ -76,6 +76,12 @@ def test_absent_rows_keep_the_target_and_collapse_repeats(spark):
     assert rows_of(keyed.absent_rows(target, incoming, "k")) == [(2, "a")]
 
 
+def test_surplus_rows_count_their_copies(spark):
+    rows = spark.createDataFrame([(1, None)] * 4 + [(1, "b"), (2, "c")], "k int, v string")
+    surplus = keyed.surplus_rows(rows, spark.createDataFrame([(1, None), (2, "c")], rows.schema))
+    assert_same_rows(rows_of(surplus), [(1, None, 3), (1, "b", 1)])
+
+
 def test_conform_fills_only_omitted_columns(spark):
     given = frame_of(spark, FACT_SALES, [(1, "2019-01-01", "c", 1, 1, "1.00", 3)])
     assert keyed.conform(given, FACT_SALES).first().quantity == 3
