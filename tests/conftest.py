@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
+            # The recovery tests take shuffle output away far more often than a cluster would.
+            "spark.stage.maxConsecutiveAttempts": "30",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.checkpoint.dir": str(home / "checkpoints"),
         }
