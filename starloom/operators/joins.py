@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from starloom.scratch import materialize
+from starloom.scratch import materialize, was_freed
 
 # Spark's broadcast threshold is cautious because it judges estimates of compressed files. A side
 # whose real size has been measured may be this many times as large.
@@ -23,7 +23,7 @@ HOT_KEY_PROBE_RATE = 0.002
 
 
 class KeySource:
-    """A frame that holds all keys of a join's many side, as often, but is cheap to scan.
+    """The keys of a join's many side, taken from a frame that has them all and is cheap to scan.
 
     One probe of it serves every join that asks for hot keys. The estimated counts only steer rows
     to tasks and never change a result.
@@ -40,7 +40,7 @@ class KeySource:
         The list is stored, so that both sides of a join and every retried task see the same one.
         """
         with self._lock:
-            if self._probe is None:
+            if self._probe is None or was_freed(self._probe):
                 probe = self.rows.select(*self._columns).sample(HOT_KEY_PROBE_RATE, seed=1)
                 self._probe = materialize(probe.groupBy(*self._columns).count(), "key-probe")
         shards = F.ceil(F.sum("count") / (HOT_KEY_PROBE_RATE * ROWS_PER_SHARD)).cast("int")

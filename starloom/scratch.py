@@ -5,10 +5,11 @@ import functools
 import tempfile
 from collections.abc import Iterator
 from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.filesystem import TemporaryFolder
+from starloom.filesystem import SharedPath, TemporaryFolder
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch scope", default=None)
 
@@ -58,3 +59,9 @@ def materialize(rows: DataFrame, purpose: str, partition_by: tuple[str, ...] = (
     folder = scratch_folder(spark, purpose)
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def was_freed(materialized: DataFrame) -> bool:
+    """Whether the scope in which a scratch table was made has ended."""
+    files = materialized.inputFiles()
+    return not (files and SharedPath(materialized.sparkSession, unquote(files[0])).exists())

@@ -15,7 +15,7 @@ from starloom.operators.itemsets import frequent_itemsets
 from starloom.operators.ranking import with_totals_before
 from starloom.operators.similarity import similar_sets
 from starloom.schemas import FACT_SALES, STAR_TABLES
-from starloom.scratch import materialize
+from starloom.scratch import materialize, scratch_scope
 from tests.support import assert_same_rows, frame_of, plan_of, rows_of, settings
 
 
@@ -52,6 +52,14 @@ def test_a_small_batch_filters_a_large_table_before_the_shuffle(spark, how):
         assert_same_rows(rows_of(joined), rows_of(batch.join(table, "id", how)))
 
 
+def test_a_key_source_outlives_the_scratch_scope_of_its_probe(spark, no_broadcast):
+    rows = spark.range(10)
+    source = joins.KeySource(rows, "id")
+    for _ in range(2):
+        with scratch_scope():
+            assert joins.lookup(rows, spark.range(5), "id", key_source=source).count() == 5
+
+
 def test_broadcast_needs_a_checked_size(spark):
     short = spark.range(200).select("id", F.lit("x").alias("text"))
     long = spark.range(200).select("id", F.lit("x" * 500).alias("text"))
