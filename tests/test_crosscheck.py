@@ -6,7 +6,16 @@ import pytest
 
 from starloom.crosscheck import crosscheck_sql
 from starloom.jobs import JOBS
-from tests.support import NO_BROADCAST, assert_matches_sql, sample_folder, settings
+from starloom.sources.store import TableStore
+from tests.support import (
+    NO_BROADCAST,
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    sample_folder,
+    settings,
+)
 
 STATEMENTS = crosscheck_sql()
 
@@ -42,3 +51,14 @@ def test_on_sample_data(sample_outcomes, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_messy_data_without_broadcasts(messy_outcomes, name):
     messy_outcomes[name].result()
+
+
+def test_the_stored_report_pack_matches_each_reports_statement(spark, tmp_path):
+    folder = sample_folder("sf0.1")
+    controls = JOBS["publish_report_pack"](spark, folder, target=str(tmp_path)).collect()
+    stored = TableStore(spark, str(tmp_path))
+    assert len(controls) == 13
+    for control in controls:
+        _, expected = run_sql(folder, STATEMENTS[control.report])
+        assert control.row_count == len(expected) > 0
+        assert_same_rows(rows_of(stored.read(control.report)), expected)
