@@ -221,7 +221,9 @@ class Star:
 
     def regional_totals(self, *by: str) -> DataFrame:
         """``totals`` by ``region_name`` and more, leaving out the sales without a region."""
-        return self.totals("region_name", *by).where(F.isnotnull("region_name"))
+        # No group has 0 units. Naming an aggregate keeps Spark from pushing the filter into the
+        # customers, where it would drop few rows and derive every region a second time.
+        return self.totals("region_name", *by).where("region_name IS NOT NULL OR units = 0")
 
     def _described(self, columns: Sequence[str], dimensions: Sequence[Table]) -> DataFrame:
         rows = self.lines

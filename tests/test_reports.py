@@ -151,6 +151,10 @@ def test_only_the_needed_tables_and_columns_are_read(spark, warehouse, tiny_shop
     assert "GreaterThanOrEqual(t_dat,2019-01-01)" in staged
 
 
+def test_a_customers_region_is_derived_once(spark, tiny_shop):
+    assert plan_of(sales.season_pivot(spark, tiny_shop)).count("XDigit") == 1
+
+
 def test_the_fact_is_never_the_broadcast_side(spark, tiny_shop):
     assert "BuildLeft" not in plan_of(sales.season_pivot(spark, tiny_shop))
 
