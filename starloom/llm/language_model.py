@@ -140,7 +140,7 @@ def _sum_per_document(rows: pa.Table, answers: pa.Table, order: int, backoff: fl
         counts = counts_elsewhere(hashes) * (context > 0)
         np.divide(counts, context, out=frequency, where=counts > 0)
         known += counts > 0
-        context = counts
+        context = np.roll(counts, 1)
     possible = (occurrences[1:] != _NO_GRAM).sum(axis=0)
     scores = np.log10(frequency) + (possible - np.maximum(known, 1)) * math.log10(backoff)
 
