@@ -72,7 +72,7 @@ class Tokens:
         self.text = row_numbers(self.offsets)
         self.tokens_left = self.offsets[1:][self.text] - np.arange(len(self.text))
         self.wording, self.template = SpanHashes(self.words), SpanHashes(self.canonical)
-        self._slots_before = offsets_of(self.slots != Slot.NONE)
+        self._slots_before = offsets_of(self.canonical != self.words)
 
     def is_template(self, first: np.ndarray, length: int) -> np.ndarray:
         """Whether a window has slots, and enough fixed words to be told from other texts."""
