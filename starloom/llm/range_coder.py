@@ -129,8 +129,10 @@ class _Mixture:
     def __init__(self, alphabet: int, lanes: int):
         self._counts = np.zeros(alphabet, np.int64)
         self._first, self._second = _Successors(alphabet), _Successors(1 << _CONTEXT_BITS)
-        # Per situation, how often neither order was right, order 1, order 2, and both.
-        self._outcomes = np.zeros((2 * _CONFIDENCE_LEVELS**2, 4), np.int64)
+        # Per situation, how often neither order was right, order 1, order 2, and both. Until there
+        # is evidence, each order is believed as far as it is confident.
+        situations = np.ndindex(_CONFIDENCE_LEVELS, _CONFIDENCE_LEVELS, 2)
+        self._outcomes = np.array([(0, first, second, 0) for first, second, _ in situations])
         self._last = self._before_last = np.zeros(lanes, np.int64)
         self._new_symbols, self._new_outcomes, self._steps = [], [], 0
         self._refresh()
