@@ -1,8 +1,10 @@
 """A toxicity classifier: a linear model over character n-grams with naive Bayes scaling.
 
-As in Wang and Manning (2012), a text's feature for an n-gram is the n-gram's log-count ratio if the
-text has it, and 0 otherwise. The n-grams lie within one lower-cased word, with the space on either
-side, so they find a stem under any ending. A few insults weigh as much in a long text as in a short.
+A text's feature for an n-gram is ``log2(1 + count)``, scaled by the n-gram's log-count ratio between
+toxic and clean texts (Wang and Manning, 2012). The n-grams lie within one lower-cased word and the
+spaces around it, so they find a stem under any ending. A word's last letter only counts with the
+space after it, which tells the bare stem apart. Counts are not divided by the length: a few insults
+weigh as much in a long text as in a short one.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,7 +19,7 @@ from starloom.llm.characters import CharacterTables, Kind, code_points, look_up
 from starloom.llm.hashing import GOLDEN, mix
 from starloom.llm.linear import minimise, sigmoid
 from starloom.llm.ragged import distinct, first_of_runs, list_array, row_numbers, text_slices
-from starloom.llm.tasks import clean_text, map_texts, once_per_worker
+from starloom.llm.tasks import clean_text, map_texts, once_per_worker, struct_array
 from starloom.scratch import materialize
 
 GRAM_LENGTHS = range(3, 9)
@@ -32,7 +34,7 @@ _FILTER_BITS = 19
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted keys of the n-grams in use, what each adds to a text's margin, and the bias."""
+    """The sorted keys of the n-grams in use, their scaled weights, and the bias."""
 
     grams: np.ndarray
     effects: np.ndarray
@@ -48,8 +50,8 @@ class ToxicityModel:
             finder = _GramFinder(self.grams)
 
             def score(texts: pa.Array) -> pa.Array:
-                rows, features = finder(texts)
-                margins = np.bincount(rows, self.effects[features], len(texts))
+                rows, features, values = finder(texts)
+                margins = np.bincount(rows, values * self.effects[features], len(texts))
                 return pa.array(sigmoid(margins + self.bias))
 
             return score
@@ -62,8 +64,8 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_features: int = 2048,
-    l1: float = 1.0,
-    l2: float = 4.0,
+    l1: float = 0.05,
+    l2: float = 10.0,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the docs whose ``doc_id`` has a ``toxic`` label, 0 or 1.
 
@@ -81,24 +83,27 @@ def fit_toxicity(
         finder = _GramFinder(grams)
 
         def features_of(texts: pa.Array) -> pa.Array:
-            rows, features = finder(texts)
-            return list_array(features, np.searchsorted(rows, np.arange(len(texts) + 1)))
+            rows, features, values = finder(texts)
+            entries = struct_array(feature=features, value=values)
+            return list_array(entries, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
         return features_of
 
-    found = map_texts("text", make, "array<int>").alias("features")
+    found = map_texts("text", make, "array<struct<feature: int, value: float>>").alias("features")
     table = examples.select("digest", "toxic", found).toArrow().sort_by("digest")
     lists, target = table["features"].combine_chunks(), np.array(table["toxic"], float)
-    rows, features = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    rows, features, values = map(np.asarray, [lists.value_parent_indices(), *lists.flatten().flatten()])
     base_rate = np.log((toxic + 0.5) / (clean + 1))
+    # Toxic texts are rare. This weight takes the classes halfway to being balanced.
+    emphasis = np.exp(-base_rate * target / 2)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        margins = np.bincount(rows, (weights[:-1] * ratios)[features], len(target))
-        errors = sigmoid(margins + base_rate + weights[-1]) - target
-        slopes = ratios * np.bincount(features, errors[rows], len(grams)) + l2 * weights[:-1]
-        return np.append(slopes, errors.sum())
+        margins = np.bincount(rows, values * (weights[:-1] * ratios)[features], len(target))
+        errors = emphasis * (sigmoid(margins + base_rate + weights[-1]) - target)
+        slopes = ratios * np.bincount(features, values * errors[rows], len(grams))
+        return np.append(slopes + l2 * weights[:-1], errors.sum())
 
-    weights = minimise(gradient, len(grams) + 1, l1)
+    weights = minimise(gradient, len(grams) + 1, l1, steps=250)
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(grams[used], weights[used] * ratios[used], base_rate + weights[-1])
 
@@ -147,23 +152,23 @@ def _telling_grams(
 
 
 class _GramFinder:
-    """Finds which of some n-grams each text has."""
+    """Finds how often each text has each of some n-grams."""
 
     def __init__(self, grams: np.ndarray):
         self._symbols, self._grams = _symbol_table(), grams
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
         self._filter[grams >> _KEY_BITS - _FILTER_BITS] = True
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's number and an n-gram's, in ascending order."""
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each find, in ascending order: the text's number, the n-gram's, and its log count."""
         pairs = []
         for keys, rows in _grams(texts, self._symbols):
             likely = np.flatnonzero(self._filter.take(keys >> _KEY_BITS - _FILTER_BITS))
             features = np.searchsorted(self._grams, keys[likely])
             known = self._grams.take(features, mode="clip") == keys[likely]
             pairs.append((rows[likely] << 32 | features)[known])
-        rows, features = np.divmod(distinct(np.concatenate(pairs)), 1 << 32)
-        return rows, features.astype(np.int32)
+        pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+        return pairs >> 32, pairs.astype(np.int32), np.log2(1 + counts, dtype=np.float32)
 
 
 def _symbol_table() -> np.ndarray:
@@ -178,9 +183,10 @@ def _grams(texts: pa.Array, symbol_table: np.ndarray) -> Iterator[tuple[np.ndarr
     symbols = np.insert(look_up(symbol_table, points), offsets, 0)
     text_at = row_numbers(offsets + np.arange(len(offsets)))
     hashes, in_one_word = symbols[:-1] * GOLDEN + symbols[1:], np.ones(len(symbols) - 1, bool)
+    ends_word = (symbols != 0) & (np.roll(symbols, -1) == 0)
     for length in range(3, GRAM_LENGTHS.stop):
         hashes = hashes[:-1] * GOLDEN + symbols[length - 1 :]
         in_one_word = in_one_word[:-1] & (symbols[length - 2 : -1] != 0)
         if length in GRAM_LENGTHS:
-            starts = np.flatnonzero(in_one_word)
+            starts = np.flatnonzero(in_one_word & ~ends_word[length - 1 :])
             yield (hashes[starts] >> 64 - _KEY_BITS).view(np.int64), text_at[starts]
