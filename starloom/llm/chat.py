@@ -19,8 +19,9 @@ EXAMPLES_PER_TASK = 16
 class ChatTemplate:
     """Writes ``<s>``, then for each turn ``<|role|>``, a line break, the text and ``</s>``.
 
-    Inside roles and texts, the first character of a marker or of a ``reserved`` string is written as
-    a numeric reference, ``&#60;`` for ``<``. So is the ``&`` of ``&#``, which makes that reversible.
+    Inside roles and texts, the first character of a marker or of a ``reserved`` string is written
+    as a numeric reference, ``&#60;`` for ``<``. So is the ``&`` of ``&#``, which makes that
+    reversible.
     """
 
     begin: str = "<s>"
@@ -65,7 +66,8 @@ class ChatTemplate:
 
         def turn(written: Column) -> Column:
             unopened = F.substr(written, F.lit(len(self.role_open) + 1))
-            role, text = (F.split(unopened, re.escape(f"{self.role_close}\n"), 2)[i] for i in (0, 1))
+            halves = F.split(unopened, re.escape(f"{self.role_close}\n"), 2)
+            role, text = halves[0], halves[1]
             return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
 
         parts = F.split(F.substr(formatted, F.lit(len(self.begin) + 1)), re.escape(self.end))
@@ -80,9 +82,10 @@ def expand_prefixes(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
     without its end marker. ``is_last`` marks the example that shows the whole conversation. If that
     does not end with a reply it has an empty mask and is not ``trainable``, so no turn is lost.
 
-    A null role or text is empty. Null turns come last, and equal turns are ordered by role and text;
-    repeated rows stay. Rows with a null conv_id are one conversation. Other columns are ignored,
-    and an empty table has no examples. A conversation must fit one value, as its last example does.
+    A null role or text is empty. Null turns come last, and equal turns are ordered by role and
+    text; repeated rows stay. Rows with a null conv_id are one conversation. Other columns are
+    ignored, and an empty table has no examples. A conversation must fit one value, as its last
+    example does.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     order = F.struct(F.isnull("turn"), "turn", role, text)
@@ -103,7 +106,7 @@ def expand_prefixes(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
     )
     rendered = gathered.withColumn("ends", ends).withColumn("turns", F.transform("turns", written))
 
-    # The examples of a conversation grow with the square of its length, so they are dealt out first.
+    # A conversation's examples grow with the square of its length, so they are dealt out first.
     first = F.explode(F.sequence(F.lit(1), F.size("ends"), F.lit(EXAMPLES_PER_TASK)))
     shares = rendered.withColumn("first", first).hint("rebalance", "conv_id", "first")
     n_turns = F.explode(F.slice("ends", F.col("first"), EXAMPLES_PER_TASK))

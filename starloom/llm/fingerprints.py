@@ -5,8 +5,8 @@ entries, so two spans are compared in constant time, and the longest common exte
 positions is found by binary search. Three moduli give 93 bits: equal spans always compare equal,
 and unequal ones only by a chance that no corpus reaches. The hash is not cryptographic.
 
-These are column functions: they need no shuffle, see no other column, and treat every row by itself,
-repeated or not. A null text is empty. Positions count code points from 0.
+These are column functions: they need no shuffle, see no other column, and treat every row by
+itself, repeated or not. A null text is empty. Positions count code points from 0.
 """
 
 from collections.abc import Callable, Iterator
@@ -73,7 +73,8 @@ def common_extension(
 
     def extend(a: _PrefixHashes, b: _PrefixHashes, i: np.ndarray, j: np.ndarray) -> pa.Array:
         i, j = a.position(i), b.position(j)
-        return pa.array(_longest(np.minimum(a.stops - i, b.stops - j), lambda n: a.equal(i, b, j, n)))
+        limit = np.minimum(a.stops - i, b.stops - j)
+        return pa.array(_longest(limit, lambda n: a.equal(i, b, j, n)))
 
     return _map_pairs(extend, "long", left, right, left_start, right_start)
 
@@ -159,7 +160,7 @@ def _longest(limit: np.ndarray, agrees: Callable[[np.ndarray], np.ndarray]) -> n
 
 
 def _map_pairs(answer: Callable[..., pa.Array], returns: str, left, right, *numbers) -> Column:
-    """Call ``answer`` with the prefix hashes of two text columns and any further integer columns."""
+    """Call ``answer`` with the prefix hashes of two text columns, and any integer columns."""
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         powers = _Powers()

@@ -82,7 +82,9 @@ def fit_quality(
     return QualityModel(minimise_risk(design, trusted, unknown, prior, l2), prior)
 
 
-def estimate_prior(design: np.ndarray, trusted: np.ndarray, unknown: np.ndarray, l2: float) -> float:
+def estimate_prior(
+    design: np.ndarray, trusted: np.ndarray, unknown: np.ndarray, l2: float
+) -> float:
     """The share of positives among the unlabelled texts, from both counts per row of ``design``.
 
     Cells are ranked by a classifier of positive against unlabelled. The best of them hold no
@@ -96,7 +98,7 @@ def estimate_prior(design: np.ndarray, trusted: np.ndarray, unknown: np.ndarray,
         return (unlabelled * chance - positive * (1 - chance)) @ design + l2 * weights
 
     best_first = np.argsort(-(design @ minimise(gradient, design.shape[1])), kind="stable")
-    positive_share, unlabelled_share = positive[best_first].cumsum(), unlabelled[best_first].cumsum()
+    positive_share, unlabelled_share = (s[best_first].cumsum() for s in (positive, unlabelled))
     doubt = trusted.sum() ** -0.5 + unknown.sum() ** -0.5
     cut = np.argmax(positive_share / (unlabelled_share + doubt))
     return min(1.0, float(unlabelled_share[cut] / positive_share[cut]))

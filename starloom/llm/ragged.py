@@ -36,7 +36,8 @@ def row_ranges(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Cut the rows into ranges of at most ``size`` values. A longer row is a range by itself."""
     first = 0
     while first < len(offsets) - 1:
-        stop = max(first + 1, int(np.searchsorted(offsets, int(offsets[first]) + size, "right")) - 1)
+        fitting = int(np.searchsorted(offsets, int(offsets[first]) + size, "right")) - 1
+        stop = max(first + 1, fitting)
         yield first, stop
         first = stop
 

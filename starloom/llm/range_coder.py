@@ -181,7 +181,8 @@ class _Mixture:
     def _refresh(self) -> None:
         for tally, seen in (self._counts, self._new_symbols), (self._outcomes, self._new_outcomes):
             if seen:
-                tally += np.bincount(np.concatenate(seen), minlength=tally.size).reshape(tally.shape)
+                new = np.bincount(np.concatenate(seen), minlength=tally.size)
+                tally += new.reshape(tally.shape)
                 seen.clear()
 
         self._frequency = _shares(16 * self._counts + 1, 1 << _FREQUENCY_BITS)

@@ -102,7 +102,8 @@ class Canonicaliser:
         self._placeholders = mix(np.array(list(Slot), np.uint64))
 
         slots = dict.fromkeys([*lexicon.common, *lexicon.gendered], Slot.NONE)
-        slots |= dict.fromkeys(lexicon.units, Slot.UNIT) | dict.fromkeys(lexicon.numbers, Slot.NUMBER)
+        slots |= dict.fromkeys(lexicon.units, Slot.UNIT)
+        slots |= dict.fromkeys(lexicon.numbers, Slot.NUMBER)
         points, offsets = code_points(pa.array(list(slots), pa.string()))
         words = self._hash(points, offsets[:-1], np.diff(offsets))
         self._listed = pa.array(words)
@@ -133,7 +134,7 @@ class Canonicaliser:
         return mix(SpanHashes(look_up(self._symbols, points))(starts, lengths))
 
     def _cut(self, points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The kind, start and length of each token. ``1,250.5`` is one number and ``5kg`` two tokens."""
+        """Each token's kind, start and length. ``1,250.5`` is one token, and ``5kg`` is two."""
         kinds = look_up(self._kinds, points)
         between = np.flatnonzero((kinds[:-2] == Kind.DIGIT) & (kinds[2:] == Kind.DIGIT)) + 1
         between = between[~np.isin(between, [offsets, offsets - 1])]

@@ -53,7 +53,8 @@ class TokenCounter:
 
         tokens = list(self._ranks)
         reproduced = self._counter()(pa.array(tokens)).to_pylist()
-        if not any(map(model.is_byte, numbers)) or reproduced != list(map(len, model.encode(tokens))):
+        expected = list(map(len, model.encode(tokens)))
+        if reproduced != expected or not any(map(model.is_byte, numbers)):
             raise ValueError(f"{path} is not a plain BPE model with byte fallback")
 
     def count(self, text: Column | str) -> Column:
@@ -74,7 +75,7 @@ class TokenCounter:
             coded = pre_tokens.dictionary_encode()
             rest = pc.invert(pc.is_in(coded.dictionary, self.whole_tokens))
             counts = np.ones(len(coded.dictionary), np.int64)
-            counts[rest.to_numpy(zero_copy_only=False)] = merged_counts(coded.dictionary.filter(rest))
+            counts[np.asarray(rest)] = merged_counts(coded.dictionary.filter(rest))
             return pa.array(row_sums(counts[coded.indices.to_numpy()], offsets))
 
         return count

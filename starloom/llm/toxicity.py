@@ -1,10 +1,10 @@
 """A toxicity classifier: a linear model over character n-grams with naive Bayes scaling.
 
-A text's feature for an n-gram is ``log2(1 + count)``, scaled by the n-gram's log-count ratio between
-toxic and clean texts (Wang and Manning, 2012). The n-grams lie within one lower-cased word and the
-spaces around it, so they find a stem under any ending. A word's last letter only counts with the
-space after it, which tells the bare stem apart. Counts are not divided by the length: a few insults
-weigh as much in a long text as in a short one.
+A text's feature for an n-gram is ``log2(1 + count)``, scaled by the n-gram's log-count ratio
+between toxic and clean texts (Wang and Manning, 2012). The n-grams lie within one lower-cased word
+and the spaces around it, so they find a stem under any ending. A word's last letter only counts
+with the space after it, which tells the bare stem apart. Counts are not divided by the length: a
+few insults weigh as much in a long text as in a short one.
 """
 
 from collections.abc import Iterable, Iterator
@@ -92,7 +92,8 @@ def fit_toxicity(
     found = map_texts("text", make, "array<struct<feature: int, value: float>>").alias("features")
     table = examples.select("digest", "toxic", found).toArrow().sort_by("digest")
     lists, target = table["features"].combine_chunks(), np.array(table["toxic"], float)
-    rows, features, values = map(np.asarray, [lists.value_parent_indices(), *lists.flatten().flatten()])
+    rows = lists.value_parent_indices().to_numpy()
+    features, values = map(np.asarray, lists.flatten().flatten())
     base_rate = np.log((toxic + 0.5) / (clean + 1))
     # Toxic texts are rare. This weight takes the classes halfway to being balanced.
     emphasis = np.exp(-base_rate * target / 2)
