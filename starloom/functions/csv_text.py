@@ -19,6 +19,7 @@ _VALID_RECORD = rf"\A{_VALID_FIELD}(?:,{_VALID_FIELD})*+\z"
 # A quote only opens a field at its start, so a stray one spoils no record but its own.
 _ANY_FIELD = rf'(?:{_OPEN_QUOTED}"?+)?+[^,\n]*+'
 _ANY_RECORD = rf"(?!\z){_ANY_FIELD}(?:,{_ANY_FIELD})*+(?:\n|\z)"
+_ENDS_IN_QUOTES = rf"\A(?:{_ANY_FIELD},)*+{_OPEN_QUOTED}\z"
 
 _INTEGER = r"[+-]?\d++"
 _NUMERAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
@@ -58,6 +59,12 @@ def records_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_ANY_RECORD), 0)
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a line ends inside a quoted field, so that its record goes on in the next line."""
+    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return F.when(line.contains('"'), text.rlike(_ENDS_IN_QUOTES)).otherwise(starts_in_quotes)
+
+
 def without_line_end(record: Column) -> Column:
     ending = F.when(record.endswith("\r\n"), 2).when(record.endswith("\n"), 1).otherwise(0)
     return F.left(record, F.length(record) - ending)

@@ -7,13 +7,15 @@ import codecs
 import hashlib
 import io
 import lzma
+import re
 import struct
 import sys
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
-from urllib.parse import quote
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+from urllib.parse import quote, urlsplit
 
 import pandas as pd
 from pyarrow import fs
@@ -40,6 +42,13 @@ FEED_BUNDLES = Table(
 
 BLOCK_BYTES = 2**20
 
+# A quote at the start of a field, what it encloses, and its closing quote if there is one.
+_QUOTED_FIELD = re.compile(rb'"(?<![^,\n]")[^"]*(?:""[^"]*)*("?)')
+
+# Executors write landed files through PyArrow. It knows these schemes, but none of these settings.
+_LANDING_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs")
+_SPARK_ONLY_SETTINGS = ("access.key", "endpoint", "assumed.role.arn")
+
 # What the standard library raises for a damaged, encrypted or unsupported archive.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -60,16 +69,18 @@ def _blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes
             yield block
 
 
-def _open_intact(content: bytes) -> zipfile.ZipFile | None:
-    """The archive, if every one of its members can be read to the end."""
+def _drain(blocks: Iterable[bytes]) -> None:
+    for _ in blocks:
+        pass
+
+
+def _open_intact(content: bytes, inspect: Callable = _drain) -> tuple[zipfile.ZipFile | None, dict]:
+    """The archive, if every member can be read to the end, and what ``inspect`` made of each."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        for member in archive.infolist():
-            for _ in _blocks(archive, member):
-                pass
+        return archive, {member: inspect(_blocks(archive, member)) for member in archive.infolist()}
     except _DAMAGE:
-        return None
-    return archive
+        return None, {}
 
 
 def _feed_members(archive: zipfile.ZipFile | None) -> dict[str, zipfile.ZipInfo | None]:
@@ -81,10 +92,22 @@ def _feed_members(archive: zipfile.ZipFile | None) -> dict[str, zipfile.ZipInfo
     }
 
 
-def _deliveries(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[int, zipfile.ZipFile | None]]:
+def _deliveries(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[int, bytes]]:
     for batch in batches:
-        for bundle_id, content in zip(batch["bundle_id"], batch["content"], strict=True):
-            yield bundle_id, _open_intact(content)
+        yield from zip(batch["bundle_id"], batch["content"], strict=True)
+
+
+def _reachable_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme. Raises ``ValueError`` if only Spark's own readers can reach it."""
+    uri = str(SharedPath(spark, path))
+    scheme, bucket = urlsplit(uri)[:2]
+    prefixes = f"fs.{scheme}", f"fs.{scheme}.bucket.{bucket}"
+    names = [f"{prefix}.{setting}" for prefix in prefixes for setting in _SPARK_ONLY_SETTINGS]
+    obstacles = list(filter(spark._jsc.hadoopConfiguration().get, names))
+    if obstacles or scheme not in _LANDING_SCHEMES:
+        unknown = ", ".join(obstacles) or f"the scheme {scheme}"
+        raise ValueError(f"PyArrow unpacks archives, and cannot reach {uri} through {unknown}")
+    return uri
 
 
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -103,29 +126,54 @@ def _land(blocks: Iterable[bytes], storage: fs.FileSystem, folder: str, name: st
     return digest.hexdigest()
 
 
-def _encoding(blocks: Iterable[bytes]) -> str:
-    try:
-        for _ in codecs.iterdecode(blocks, "utf-8"):
-            pass
-    except UnicodeDecodeError:
-        return "latin-1"
-    return "utf-8-sig"
-
-
-def _whole_records(texts: Iterable[str]) -> Iterator[str]:
-    """Recut CSV text so that every piece but the last ends at a line end outside quotes."""
-    rest = ""
-    for text in texts:
-        end, quotes = len(rest), rest.count('"')
-        while (line_end := rest.rfind("\n", 0, end)) >= 0:
-            quotes -= rest.count('"', line_end, end)
-            end = line_end
-            if quotes % 2 == 0:
-                yield rest[: end + 1]
-                rest = rest[end + 1 :]
-                break
-        rest += text
-    yield rest
+class _Layout:
+    """A CSV file's encoding and one record end per block, from a single pass that keeps no text."""
+
+    def __init__(self, blocks: Iterable[bytes]):
+        self.encoding, self.cuts = "utf-8", [0]
+        decoder = codecs.getincrementaldecoder("utf-8")()
+        # The shortest text that leaves a parser in the state that the blocks so far do.
+        state, size = b"", 0
+        for block in blocks:
+            self._check_utf8(decoder, block)
+            size += len(block)
+            if size == len(block) and block.startswith(codecs.BOM_UTF8):
+                self.cuts, block = [len(codecs.BOM_UTF8)], block.removeprefix(codecs.BOM_UTF8)
+            state = self._scan(state + block, size)
+        self._check_utf8(decoder, b"")
+        self.unclosed = state == b'"'
+        if not self.unclosed:
+            self.cuts.append(size)
+
+    def pieces(self, stream: io.BufferedIOBase) -> Iterator[str]:
+        """The file's text in pieces of whole records.
+
+        A record whose quote is never closed would hold all the rest. It is given as a lone quote,
+        which is just as malformed.
+        """
+        stream.read(self.cuts[0])
+        for start, stop in pairwise(self.cuts):
+            yield stream.read(stop - start).decode(self.encoding)
+        if self.unclosed:
+            yield '"'
+
+    def _check_utf8(self, decoder: codecs.IncrementalDecoder, block: bytes) -> None:
+        try:
+            decoder.decode(block, final=not block)
+        except UnicodeDecodeError:
+            self.encoding = "latin-1"
+
+    def _scan(self, text: bytes, end_in_file: int) -> bytes:
+        """Note the text's last line end outside quotes, and return the state in which it ends."""
+        line_end, outside, field = -1, 0, None
+        for field in _QUOTED_FIELD.finditer(text):
+            line_end = max(line_end, text.rfind(b"\n", outside, field.start()))
+            outside = field.end()
+        if (line_end := max(line_end, text.rfind(b"\n", outside))) >= 0:
+            self.cuts.append(end_in_file - len(text) + line_end + 1)
+        if field and outside == len(text):
+            return b'"' + field[1]
+        return b"" if text[-1:] in (b"", b",", b"\n") else b"x"
 
 
 def _spread(bundles: DataFrame) -> DataFrame:
@@ -138,13 +186,14 @@ def land_members(bundles: DataFrame, landing: str) -> DataFrame:
 
     The files are written when the returned rows are computed.
     """
-    uri = str(SharedPath(bundles.sparkSession, landing))
+    uri = _reachable_uri(bundles.sparkSession, landing)
 
     def unpack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         storage, root = _file_system(uri)
         for batch in batches:
             rows = []
-            for bundle_id, archive in _deliveries([batch]):
+            for bundle_id, content in _deliveries([batch]):
+                archive, _ = _open_intact(content)
                 members = _feed_members(archive)
                 for feed, member in members.items():
                     outcome = ("missing" if archive else "unreadable", None, None, None)
@@ -170,15 +219,15 @@ def read_members(bundles: DataFrame) -> DataFrame:
     """
 
     def pieces(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
-        for bundle_id, archive in _deliveries(batches):
+        for bundle_id, content in _deliveries(batches):
+            archive, layouts = _open_intact(content, _Layout)
             for feed, member in _feed_members(archive).items():
                 if member is None:
                     yield bundle_id, feed, "missing" if archive else "unreadable", 0, None
                     continue
-                encoding = _encoding(_blocks(archive, member))
-                texts = codecs.iterdecode(_blocks(archive, member), encoding)
-                for piece_no, text in enumerate(_whole_records(texts)):
-                    yield bundle_id, feed, "found", piece_no, text
+                with archive.open(member) as stream:
+                    for piece_no, text in enumerate(layouts[member].pieces(stream)):
+                        yield bundle_id, feed, "found", piece_no, text
 
     def unpack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, size = [], 0
@@ -197,16 +246,21 @@ def read_members(bundles: DataFrame) -> DataFrame:
 
 def unpack_archive(spark: SparkSession, archive_path: str, landing: str) -> None:
     """Copy the feeds of one archive file of any size to a folder, each in a task of its own."""
-    source, target = SharedPath(spark, archive_path), str(SharedPath(spark, landing))
-    if not source.exists():
+    if not SharedPath(spark, archive_path).exists():
         raise FileNotFoundError(archive_path)
-    source_uri, feeds = str(source), list(FEED_FILE_NAMES)
+    source_uri, target = _reachable_uri(spark, archive_path), _reachable_uri(spark, landing)
+    # The last task checks the members that are no feed.
+    feeds = [*FEED_FILE_NAMES, None]
 
-    def damage_in(feed: str) -> str | None:
+    def damage_in(feed: str | None) -> str | None:
         storage, path = _file_system(source_uri)
         try:
             with storage.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
-                if member := _feed_members(archive)[feed]:
+                members = _feed_members(archive)
+                if feed is None:
+                    for other in set(archive.infolist()) - set(members.values()):
+                        _drain(_blocks(archive, other))
+                elif member := members[feed]:
                     _land(_blocks(archive, member), *_file_system(target), member.filename)
         except OSError:
             # Trouble with the storage is for Spark to retry.

@@ -1,27 +1,34 @@
-"""Full-size CSV exports on shared storage, read and written with Spark's CSV source.
+"""Full-size CSV exports on shared storage, checked in full before any row is used.
 
-A feed is a file, or a folder of files, under one of the feed's names.
+A feed is a file, or a folder of files, under one of the feed's names. If its lines are plain
+records, Spark's CSV source reads it in place. Otherwise the records are first put together.
 """
 
 import uuid
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.filesystem import SharedPath
 from starloom.functions import csv_text
-from starloom.operators.joins import union_all
 from starloom.schemas import FEED_FILE_NAMES, FEEDS, Table
+from starloom.scratch import materialize
+from starloom.sources.csv_lines import assemble_records, ends_with_lf, line_size, read_lines
 from starloom.sources.feeds import Feeds
+from starloom.sources.landed_files import bind_fields
 
 
 class MissingFeed(FileNotFoundError):
     """An export lacks one of the four feeds."""
 
 
+class BadRecord(ValueError):
+    """A record has a wrong field count, a stray or unclosed quote, or a value outside its type."""
+
+
 def locate_feed(spark: SparkSession, folder: str, feed: str) -> str:
     for name in FEED_FILE_NAMES[feed]:
         if (path := SharedPath(spark, folder) / name).exists():
@@ -30,62 +37,60 @@ def locate_feed(spark: SparkSession, folder: str, feed: str) -> str:
     raise MissingFeed(f"the {feed} feed is missing: no {names} in {folder}")
 
 
-def _dialects(spark: SparkSession, path: str) -> list[Row]:
-    """Group the files by how they have to be read, judging each by all of its lines."""
-    line = F.col("value")
-    quotes = F.when(line.contains('"'), F.regexp_count(line, F.lit('"'))).otherwise(0)
-    opens_or_closes_field = quotes % 2 == 1
-    position = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        position.alias("position"),
-        F.is_valid_utf8(line).alias("utf8"),
-        (opens_or_closes_field | line.rlike(r"\r(?!\z)")).alias("multi_line"),
-        line.endswith("\r").alias("crlf"),
-    )
-    files = lines.groupBy("file").agg(
-        F.bool_and("utf8").alias("utf8"),
-        F.bool_or("multi_line").alias("multi_line"),
-        F.min_by("crlf", "position").alias("crlf"),
-    )
-    return files.groupBy("utf8", "multi_line", "crlf").agg(F.collect_list("file")).collect()
-
-
-def _typed_or_error(name: str, table: Table) -> Column:
-    text = F.col(name)
-    complaint = F.concat(F.lit(f"{table.name}.{name} cannot hold the value: "), text)
-    refusal = F.when(text.isNotNull(), F.raise_error(complaint))
-    return F.coalesce(csv_text.typed(text, table.types[name]), refusal).alias(name)
-
-
 def read_csv_feed(spark: SparkSession, path: str, table: Table, header: bool = True) -> DataFrame:
-    """Read CSV files by position under a declared schema. A bad record fails the job that reads it.
+    """Read CSV files by position under a declared schema, in the dialect of ``csv_text``.
 
-    Each file is read as UTF-8 if all of it is valid, else as Latin-1. Files are split over tasks,
-    except those with line breaks inside fields, which only a reader from the start can tell apart.
+    Every record is checked at once, and a bad one raises ``BadRecord``. A file is UTF-8 if all of
+    it is valid, else Latin-1. Files of any shape are split over tasks.
     """
-    reader = spark.read.schema(", ".join(f"{name} string" for name in table.columns)).options(
+    lines = read_lines(spark, path)
+    if encoding := _plain_encoding(lines, table, header):
+        return _read_plain(spark, path, table, header, encoding)
+
+    values, is_bad = bind_fields(table)
+    records = assemble_records(lines).where(F.col("record_no") >= int(header))
+    parsed = records.withColumn("fields", csv_text.fields_of(F.col("record")))
+    fault = F.when(is_bad, F.struct("file", "record_no")).alias("fault")
+    parsed = materialize(parsed.select(fault, *values), "records")
+    if first := parsed.agg(F.min("fault")).first()[0]:
+        number = first.record_no + (not header)
+        raise BadRecord(f"record {number} of {unquote(first.file)} does not fit {table.name}")
+    return parsed.drop("fault")
+
+
+def _plain_encoding(lines: DataFrame, table: Table, header: bool) -> str | None:
+    """The files' encoding, if they share one and each of their lines is one sound record."""
+    line, position = F.col("line"), F.struct("split", "place")
+    lines = lines.withColumn("record", csv_text.without_line_end(F.concat(line, F.lit("\n"))))
+    lines = lines.withColumn("fields", csv_text.fields_of(F.col("record")))
+    is_odd = F.isnull("fields") | F.col("record").contains("\r") | ~line.contains(",")
+    last_bad = F.max(F.when(bind_fields(table)[1], position))
+    has_sound_records = last_bad.isNull() | ((last_bad == F.min(position)) & F.lit(header))
+    ends_in_cr = F.max_by(line.endswith("\r"), position) & ~ends_with_lf(F.sum(line_size()))
+    files = lines.groupBy("file", "file_size").agg(
+        (~F.bool_or(is_odd) & ~ends_in_cr & has_sound_records).alias("plain"),
+        F.bool_and(F.is_valid_utf8(line)).alias("utf8"),
+    )
+    encoding = F.when(F.col("plain"), F.when(F.col("utf8"), "UTF-8").otherwise("ISO-8859-1"))
+    kinds = [row[0] for row in files.select(encoding).distinct().collect()] or ["UTF-8"]
+    return kinds[0] if len(kinds) == 1 else None
+
+
+def _read_plain(
+    spark: SparkSession, path: str, table: Table, header: bool, encoding: str
+) -> DataFrame:
+    texts = spark.read.schema(", ".join(f"{name} string" for name in table.columns)).csv(
+        path,
         header=header,
+        encoding=encoding,
         escape='"',
         # Left at its default, this drops NUL characters from quoted fields.
         charToEscapeQuoteEscaping='"',
         mode="FAILFAST",
-        unescapedQuoteHandling="RAISE_ERROR",
-        columnPruning=False,
         # With a null marker that no file contains, a quoted empty field stays empty text.
         nullValue=uuid.uuid4().hex,
     )
-    groups = [
-        reader.csv(
-            [unquote(file) for file in files],
-            encoding="UTF-8" if utf8 else "ISO-8859-1",
-            multiLine=multi_line,
-            lineSep="\r\n" if crlf else "\n",
-        )
-        for utf8, multi_line, crlf, files in _dialects(spark, path)
-    ]
-    texts = union_all(groups or [reader.csv([])])
-    return texts.select(*(_typed_or_error(name, table) for name in table.columns))
+    return texts.withColumns({n: csv_text.typed(F.col(n), kind) for n, kind in table.types.items()})
 
 
 def read_csv_export(spark: SparkSession, folder: str) -> Feeds:

@@ -44,7 +44,7 @@ def _split_records(texts: DataFrame, keys: Sequence[str], has_header: Column) ->
     )
 
 
-def _bind(table: Table) -> tuple[list[Column], Column]:
+def bind_fields(table: Table) -> tuple[list[Column], Column]:
     """A record's ``fields`` as the table's columns, and whether the record is bad."""
     is_bad = ~F.array_size("fields").eqNullSafe(len(table.columns))
     values = []
@@ -65,12 +65,15 @@ def parse_records(
     Rows keep the ``keys`` and gain ``is_bad``. A record is bad for a wrong field count, a stray or
     unclosed quote, or a value outside its type.
     """
-    values, is_bad = _bind(table)
+    values, is_bad = bind_fields(table)
     return _split_records(texts, keys, has_header).select(*keys, is_bad.alias("is_bad"), *values)
 
 
 def _with_text(files: DataFrame) -> DataFrame:
-    return files.withColumn("text", csv_text.decoded(F.col("content")))
+    """A byte order mark is no part of the first field, even if the file is not UTF-8 after all."""
+    mark = csv_text.BYTE_ORDER_MARK.encode()
+    start = F.when(F.startswith("content", F.lit(mark)), len(mark) + 1).otherwise(1)
+    return files.withColumn("text", csv_text.decoded(F.substr("content", start)))
 
 
 def parse_files(files: DataFrame, feed: str, key: str = "file_id") -> DataFrame:
@@ -88,7 +91,7 @@ def validate_files(files: DataFrame) -> DataFrame:
     """Per file of a known feed: its records, its bad ones, the first of those, and the verdict."""
     feed_of_file = F.coalesce(*(F.when(is_file_of(feed), feed) for feed in FEEDS))
     known = files.withColumn("feed", feed_of_file).where(F.isnotnull("feed"))
-    verdicts = [F.when(F.col("feed") == feed, _bind(table)[1]) for feed, table in FEEDS.items()]
+    verdicts = [F.when(F.col("feed") == feed, bind_fields(FEEDS[feed])[1]) for feed in FEEDS]
     records = _split_records(_with_text(known), ["file_id", "feed"], F.lit(True))
     records = records.withColumn("is_bad", F.coalesce(*verdicts))
     counts = records.groupBy("file_id").agg(

@@ -159,3 +159,24 @@ def test_a_large_member_comes_in_pieces_of_whole_records(spark):
     pieces = [row.text for row in members.where("feed = 'articles'").orderBy("piece_no").collect()]
     assert len(pieces) >= 3 and "".join(pieces) == text
     assert all(len(piece) % len(record) == 0 for piece in pieces)
+
+
+# Both faults are put in deliberately for the test.
+@pytest.mark.parametrize(("header", "intact"), [(b'day,co"de\n', True), (b'day,code\n"', False)])
+def test_one_odd_quote_does_not_make_a_large_member_pile_up(spark, header, intact):
+    content = header + b"2019-01-01,1234\n" * 2**22
+    bundle = (1, "feeds.zip", "2020-01-01", zipped(("open-meteo.csv", content)))
+    members = archives.read_members(frame_of(spark, archives.FEED_BUNDLES, [bundle]))
+    longest, total = members.selectExpr("max(length(text))", "sum(length(text))").first()
+    assert longest < archives.BLOCK_BYTES + 20
+    assert total == len(content if intact else header)
+
+
+def test_landing_is_refused_where_only_spark_has_the_settings(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.file.endpoint", "elsewhere")
+    try:
+        with pytest.raises(ValueError, match="fs.file.endpoint"):
+            archives.land_members(frame_of(spark, archives.FEED_BUNDLES, []), str(tmp_path))
+    finally:
+        hadoop.unset("fs.file.endpoint")

@@ -1,10 +1,15 @@
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
+from starloom.functions import csv_text
 from starloom.schemas import FEEDS, STG_CUSTOMERS, STG_TRANSACTIONS
-from starloom.sources import csv_exports
+from starloom.sources import archives, csv_exports, csv_lines, landed_files
 from starloom.sources.feeds import Feeds
 from tests import plain_csv
-from tests.support import assert_same_rows, frame_of, rows_of, sample_folder, settings
+from tests.shops import zipped
+from tests.support import assert_same_rows, frame_of, plan_of, rows_of, sample_folder, settings
 
 
 @pytest.mark.parametrize("shop", ["messy_shop", "empty_shop", "sample"])
@@ -48,19 +53,83 @@ def test_a_large_file_without_header_is_split_over_tasks(spark, tmp_path):
     (tmp_path / "lines.csv").write_text('2019-01-01,"c",1,1.005,1\n' * 5_000)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
         rows = csv_exports.read_csv_feed(spark, str(tmp_path), STG_TRANSACTIONS, header=False)
-        assert rows.rdd.getNumPartitions() > 4
+        assert rows.rdd.getNumPartitions() > 4 and "Scan csv" in plan_of(rows)
         assert rows_of(rows.groupBy().sum("price")) == [(5_050,)]
 
 
-# These records are deliberately malformed for the test.
+def test_a_large_file_with_quoted_line_breaks_is_split_over_tasks(spark, tmp_path):
+    rows = [(f"c{n}", *[None] * 5, 'a,"\n' * (5_000 if n == 9 else n % 4)) for n in range(4_000)]
+    path = str(tmp_path / "customers.csv")
+    csv_exports.write_csv_feed(frame_of(spark, STG_CUSTOMERS, rows).coalesce(1), path)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        assert csv_lines.read_lines(spark, path).rdd.getNumPartitions() > 8
+        assert_same_rows(rows_of(csv_exports.read_csv_feed(spark, path, STG_CUSTOMERS)), rows)
+
+
 @pytest.mark.parametrize(
-    "record",
-    [",c,A1,1,1", ',c,1,"12,50",1', ",c,1,1", ",c,1,1,1,1", "2019-02-29,c,1,1,1", ',"c"x,1,1,1'],
+    "text",
+    ["h,h\nc,,,,,,x\r\n,,,,,,\r\n", 'h,h\r\n,,,,,,"x"\n,,,,,,', "h,h\n,,,,,,x\r", "\nc,,,,,,\n"],
 )
-def test_a_bad_record_fails_the_read(spark, tmp_path, record):
-    (tmp_path / "transactions.csv").write_text(f"a,b,c,d,e\n{record}\n")
-    with pytest.raises(Exception, match="cannot hold the value|FAILED_READ_FILE"):
-        csv_exports.read_csv_feed(spark, str(tmp_path), STG_TRANSACTIONS).collect()
+def test_each_record_has_its_own_line_end(spark, tmp_path, text):
+    (tmp_path / "customers.csv").write_bytes(text.encode())
+    rows = csv_exports.read_csv_feed(spark, str(tmp_path), STG_CUSTOMERS)
+    assert_same_rows(rows_of(rows), plain_csv.parse(text.encode(), "customers"))
+
+
+# These records are deliberately malformed for the test.
+BAD_VALUES = [",c,A1,1,1", ',c,1,"12,50",1', "2019-02-29,c,1,1,1"]
+BAD_SHAPES = [",c,1,1", ",c,1,1,1,1", "", ',"c"x,1,1,1', ',x"y,1,1,1', ',c,1,1,"1', ",,,,\r,,,,"]
+
+
+@pytest.mark.parametrize("record", BAD_VALUES + BAD_SHAPES)
+def test_a_bad_record_fails_the_read_by_file_and_number(spark, tmp_path, record):
+    (tmp_path / "transactions.csv").write_text(f"a,b,c,d,e\n,,,,\n{record}\n,,,,\n")
+    with pytest.raises(csv_exports.BadRecord, match="record 2 of .*/transactions.csv"):
+        csv_exports.read_csv_feed(spark, str(tmp_path), STG_TRANSACTIONS)
+
+
+def random_file(rng: random.Random) -> bytes:
+    """A made-up file of seven-field records, some deliberately malformed."""
+    sound = ["", "å", '""', '"a,b"', '"\n"', '"x""\r\n,""\n\n"', "\r", '"\r"']
+    fields = sound * 5 + ['"', 'x"', '"a"b', '"""', ",", "\n"]
+    records = [",,,".join(rng.choice(fields) for _ in range(3)) for _ in range(8)]
+    text = "".join(record + rng.choice(["\n", "\r\n"]) for record in records[: rng.randrange(9)])
+    mark = rng.choice([b"", b"\xef\xbb\xbf"])
+    return mark + text[: rng.choice([None, -1])].encode(rng.choice(["utf-8", "latin-1"]))
+
+
+@pytest.mark.parametrize("block_bytes", [5, 64])
+def test_all_three_readers_agree_wherever_a_file_is_cut(spark, tmp_path, monkeypatch, block_bytes):
+    rng = random.Random(block_bytes)
+    contents = dict(enumerate(random_file(rng) for _ in range(5 * block_bytes)))
+    expected = [
+        (n, record is None, *(record or [None] * 7))
+        for n, content in contents.items()
+        for record in plain_csv.parse(content.removeprefix(b"\xef\xbb\xbf"), "customers")
+    ]
+
+    def check(parsed) -> None:
+        values = (F.when(~F.col("is_bad"), F.col(name)) for name in STG_CUSTOMERS.columns)
+        assert_same_rows(rows_of(parsed.select(parsed.columns[0], "is_bad", *values)), expected)
+
+    files = [(n, "customers.csv", "2020-01-01", content) for n, content in contents.items()]
+    check(landed_files.parse_files(frame_of(spark, landed_files.FEED_FILES, files), "customers"))
+
+    monkeypatch.setattr(archives, "BLOCK_BYTES", block_bytes)
+    bundles = [(n, "feeds.zip", time, zipped((name, content))) for n, name, time, content in files]
+    pieces = archives.read_members(frame_of(spark, archives.FEED_BUNDLES, bundles))
+    keys, has_header = ["bundle_id", "piece_no"], F.col("piece_no") == 0
+    check(landed_files.parse_records(pieces, keys, STG_CUSTOMERS, has_header))
+
+    for n, content in contents.items():
+        (tmp_path / str(n)).write_bytes(content)
+    cuts = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.maxPartitionNum": 8}
+    with settings(spark, cuts):
+        records = csv_lines.assemble_records(csv_lines.read_lines(spark, str(tmp_path)))
+    values, is_bad = landed_files.bind_fields(STG_CUSTOMERS)
+    records = records.withColumn("fields", csv_text.fields_of(F.col("record")))
+    number = F.substring_index("file", "/", -1).cast("int").alias("n")
+    check(records.where("record_no > 0").select(number, is_bad.alias("is_bad"), *values))
 
 
 def test_a_missing_feed_is_named_and_weather_has_two_names(spark, tmp_path):
