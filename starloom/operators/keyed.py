@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import not_yet_in
+from starloom.operators.ranking import with_totals_before
 from starloom.schemas import Table
 
+# The offsets of up to this many files, some 10 MB, are broadcast.
+MAX_BROADCAST_FILES = 100_000
+
 
 def nulls_last_struct(columns: Sequence[str]) -> Column:
     """A struct of the columns that compares them in turn, with a null after every value."""
@@ -80,12 +84,15 @@ def with_serial_key(
     part = [*scope, "_file"]
     so_far = F.sum("count").over(Window.partitionBy(*scope).orderBy("_file"))
     offset = (so_far - F.col("count")).alias("_offset")
-    offsets = placed.groupBy(*part).count().select(*part, offset)
+    sizes = placed.groupBy(*part).count()
+    offsets = sizes.select(*part, offset)
     if scope:
         position = F.row_number().over(Window.partitionBy(*part).orderBy("_position"))
         numbered = placed.withColumn("_position", position).join(offsets, part)
-    else:
-        # One row per file, which is less than the listing that Spark already holds of them.
+    elif len(stored._jdf.inputFiles()) <= MAX_BROADCAST_FILES:
         numbered = placed.join(F.broadcast(offsets), part)
+    else:
+        before = with_totals_before(sizes, [F.col("_file")], {"rows": F.col("count")})
+        numbered = placed.join(before.selectExpr("_file", "rows_before AS _offset"), part)
     number = F.col("_offset") + F.col("_position") + after
     return numbered.select(number.alias(name), *stored.columns)

@@ -14,6 +14,10 @@ from starloom.scratch import materialize
 # The share of what a set could leave out that it does leave out. The margin makes a pair share
 # several rare members, not just one, before it is worth verifying.
 _TRIM = 0.85
+# A member of more sets than this is a hub, and would pair up all of them. Hubs are left out without
+# the margin, one by one even if they are equally common, and those that stay are joined in blocks.
+HUB_SPREAD = 256
+_TIE_BITS = 20
 _NO_CUT = 2**63 - 1
 
 
@@ -25,14 +29,14 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
-    members = _with_spread(materialize(members, "members"))
+    members = _with_rank(materialize(members, "members"))
     sets = materialize(_cuts(members, threshold).where(F.col("size") >= min_size), "sets")
-    candidates = _candidates(lookup(members, sets, "set_id"), threshold)
+    meetings = _meetings(materialize(lookup(members, sets, "set_id"), "cut-sets"))
+    candidates = materialize(_candidates(meetings, threshold), "candidates")
 
     memberships = members.select("set_id", "member")
-    shared = candidates.join(memberships.toDF("small", "member"), "small").join(
-        memberships.toDF("large", "member"), ["large", "member"], "left_semi"
-    )
+    offered = _join_in_blocks(candidates, memberships.toDF("small", "member"), "small", "large")
+    shared = offered.join(memberships.toDF("large", "member"), ["large", "member"], "left_semi")
     overlaps = shared.groupBy(*candidates.columns).count()
     small, large = (
         F.struct(F.col(side).alias("id"), F.col(f"{side}_size").alias("size"))
@@ -52,42 +56,59 @@ def _jaccard(overlap: Column) -> Column:
     return overlap / (F.col("small_size") + F.col("large_size") - overlap)
 
 
-def _with_spread(members: DataFrame) -> DataFrame:
-    """Swap each member for a compact number, and add its ``spread``: how many sets it is in."""
+def _join_in_blocks(left: DataFrame, right: DataFrame, key: str, deal_by: str) -> DataFrame:
+    """A many-to-many join in which no task gets more than a block of one key's ``left`` rows."""
+    blocks = left.groupBy(key).agg(F.ceil(F.count("*") / HUB_SPREAD).alias("blocks"))
+    blocks = materialize(blocks.where("blocks > 1"), "blocks")
+    count = F.coalesce("blocks", F.lit(1))
+    dealt, copied = (
+        lookup(side, blocks, key, "left").withColumn("block", block).drop("blocks")
+        for side, block in (
+            (left, F.pmod(F.xxhash64(deal_by), count)),
+            (right, F.explode(F.sequence(F.lit(0), count - 1))),
+        )
+    )
+    return dealt.join(copied, [key, "block"]).drop("block")
+
+
+def _with_rank(members: DataFrame) -> DataFrame:
+    """Swap each member for a compact number, and ``rank`` it by how many sets it is in."""
     spreads = members.groupBy("member").agg(F.count("*").alias("spread"))
     spreads = materialize(spreads.withColumn("number", F.monotonically_increasing_id()), "spreads")
+    tie_break = F.when(F.col("spread") > HUB_SPREAD, F.pmod(F.xxhash64("number"), 1 << _TIE_BITS))
+    rank = (F.shiftleft("spread", _TIE_BITS) + F.zeroifnull(tie_break)).alias("rank")
     numbered = lookup(members, spreads, "member")
-    return materialize(numbered.select("set_id", F.col("number").alias("member"), "spread"), "sets")
+    return materialize(numbered.select("set_id", F.col("number").alias("member"), rank), "sets")
 
 
 def _cuts(members: DataFrame, threshold: float) -> DataFrame:
-    """Per set and role in a pair: the spread from which members are left out, and their number.
+    """Per set and role in a pair: the rank from which members are left out, and their number.
 
     A pair at the threshold t shares 2t / (1 + t) of its smaller set and t of its larger one at the
     least, so leaving out less than that cannot hide all shared members.
     """
     must_share = {"small": 2 * threshold / (1 + threshold), "large": threshold}
     own_set = Window.partitionBy("set_id")
-    histogram = members.groupBy("set_id", "spread").count().withColumns(
+    histogram = members.groupBy("set_id", "rank").count().withColumns(
         {
             "size": F.sum("count").over(own_set),
-            "as_common": F.sum("count").over(own_set.orderBy(F.desc("spread"))),
+            "as_common": F.sum("count").over(own_set.orderBy(F.desc("rank"))),
         }
     )
-    cuts = []
+    cuts, trim = [], F.when(F.shiftright("rank", _TIE_BITS) > HUB_SPREAD, 1 - 1e-9).otherwise(_TRIM)
     for side, share in must_share.items():
-        spared = F.col("as_common") < F.col("size") * (share * _TRIM)
+        spared = F.col("as_common") < F.col("size") * share * trim
         cuts += [
-            F.min(F.when(spared, F.col("spread")).otherwise(_NO_CUT)).alias(f"{side}_cut"),
+            F.min(F.when(spared, F.col("rank")).otherwise(_NO_CUT)).alias(f"{side}_cut"),
             F.max(F.when(spared, F.col("as_common")).otherwise(0)).alias(f"{side}_left_out"),
         ]
     return histogram.groupBy("set_id", "size").agg(*cuts)
 
 
-def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that would reach the threshold if they also shared every member that was left out."""
+def _meetings(members: DataFrame) -> DataFrame:
+    """One row for each member that two sets share and neither leaves out."""
     small, large = (
-        members.where(F.col("spread") < F.col(f"{side}_cut")).select(
+        members.where(F.col("rank") < F.col(f"{side}_cut")).select(
             "member",
             F.col("set_id").alias(side),
             F.col("size").alias(f"{side}_size"),
@@ -96,11 +117,16 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
         )
         for side in ("small", "large")
     )
+    return _join_in_blocks(small, large, "member", "small")
+
+
+def _candidates(meetings: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that would reach the threshold if they also shared every member that was left out."""
     small_size, large_size = F.col("small_size"), F.col("large_size")
     in_order = (small_size < large_size) | (
         (small_size == large_size) & (F.col("small") < F.col("large"))
     )
-    meetings = small.join(large, "member").where(in_order & (small_size / large_size >= threshold))
+    meetings = meetings.where(in_order & (small_size / large_size >= threshold))
     pairs = meetings.groupBy(*meetings.drop("member").columns).count()
     # Every shared member that was not counted lies beyond the lower of the two cuts.
     small_cuts_first = F.col("small_cut") <= F.col("large_cut")

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators import joins, keyed
+from starloom.operators import joins, keyed, similarity
 from starloom.operators.components import connected_components
 from starloom.operators.constraints import ConstraintViolation, check_tables, enforce
 from starloom.operators.coverage import greedy_cover
@@ -166,8 +166,11 @@ def memberships(spark, sets):
     return materialize(spark.createDataFrame(rows, "set_id bigint, member string"), "test")
 
 
-@pytest.mark.parametrize(("threshold", "min_size"), [(0.3, 10), (0.5, 1), (1.0, 1)])
-def test_similar_sets_finds_exactly_the_similar_pairs(spark, threshold, min_size):
+@pytest.mark.parametrize(
+    ("threshold", "min_size", "hub"), [(0.3, 10, 256), (0.5, 1, 256), (1.0, 1, 256), (0.3, 1, 4)]
+)
+def test_similar_sets_finds_exactly_the_similar_pairs(spark, monkeypatch, threshold, min_size, hub):
+    monkeypatch.setattr(similarity, "HUB_SPREAD", hub)
     sets = random_sets(seed=3)
     large_enough = [number for number in sets if len(sets[number]) >= min_size]
     pairs = [
@@ -179,6 +182,28 @@ def test_similar_sets_finds_exactly_the_similar_pairs(spark, threshold, min_size
     assert_same_rows(rows_of(similar_sets(memberships(spark, sets), threshold, min_size)), expected)
 
 
+def test_four_hubs_in_every_set_pair_nothing_up(spark, monkeypatch):
+    counted, candidates = [], similarity._candidates
+
+    def counting(meetings, threshold):
+        counted.append(meetings.count())
+        return candidates(meetings, threshold)
+
+    monkeypatch.setattr(similarity, "_candidates", counting)
+    # Of 20,000 sets of ten, only the first two have a fifth member in common.
+    member = "CASE WHEN id % 10 < 4 THEN id % 10 WHEN id = 14 THEN 4 ELSE id END AS member"
+    members = spark.range(200_000).selectExpr("id div 10 AS set_id", member)
+    assert rows_of(similar_sets(members, 0.3, 10)) == [(0, 1, 10, 10, 5 / 15)]
+    assert counted == [6 * 20_000 + 2]
+
+
+def test_serial_keys_are_the_same_for_too_many_files_to_broadcast(spark, monkeypatch):
+    stored = materialize(spark.range(0, 1000, numPartitions=7), "test")
+    expected = rows_of(keyed.with_serial_key(stored, "key"))
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_FILES", 2)
+    assert_same_rows(rows_of(keyed.with_serial_key(stored, "key")), expected)
+
+
 @pytest.mark.parametrize("shortlist_size", [2, 500])
 def test_greedy_cover_is_exact_for_any_shortlist(spark, shortlist_size):
     sets, covered, expected = random_sets(seed=4), set(), []
