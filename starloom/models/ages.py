@@ -26,17 +26,17 @@ FOLDS = 4
 FALLBACK_AGE = 35.0
 
 
-def _sparse_vector(indices: Column, values: Column) -> Column:
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """An MLlib sparse vector. Its JSON form is the one way to make it without leaving the JVM."""
-    parts = {"type": F.lit(0), "size": F.lit(TASTE_FEATURES), "indices": indices, "values": values}
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
     vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
     schema = StructType().add("vector", VectorUDT())
     return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]
 
 
-def _tastes(star: Star, placement: DataFrame) -> DataFrame:
+def _tastes(star: Star, placement: DataFrame, size: int) -> DataFrame:
     """Per buyer: their ``age``, and as ``features`` the share of their units under each label."""
-    labels = [F.pmod(F.hash(F.lit(name), name), TASTE_FEATURES) for name in TASTE_ATTRIBUTES]
+    labels = [F.pmod(F.hash(F.lit(name), name), size) for name in TASTE_ATTRIBUTES]
     hashed = placement.withColumns(dict(zip(TASTE_ATTRIBUTES, labels, strict=True)))
     sales = star.with_orphans("customer_id", "article_id").sales("customer_id", "article_id")
     labelled = lookup(sales, hashed, "article_id", key_source=star.key_source).withColumn(
@@ -48,7 +48,7 @@ def _tastes(star: Star, placement: DataFrame) -> DataFrame:
         (F.sum("count") / len(labels) + SHRINKAGE_UNITS).alias("units"),
     )
     shares = F.transform("taste.count", lambda count: count / F.col("units"))
-    features = _sparse_vector(F.col("taste.feature"), shares)
+    features = _sparse_vector(size, F.col("taste.feature"), shares)
     known = buyers.join(star.customers, "customer_id")
     return known.select("customer_id", "age", features.alias("features"))
 
@@ -62,14 +62,17 @@ def _predict_fold(buyers: DataFrame, fold: int) -> DataFrame:
     return ridge.fit(examples).transform(held_out)
 
 
-def age_imputation(spark: SparkSession, feeds_folder: str) -> DataFrame:
+def age_imputation(
+    spark: SparkSession, feeds_folder: str, taste_features: int = TASTE_FEATURES
+) -> DataFrame:
     """An estimated age and age range for every buyer, so that revenue of unknown age can be placed.
 
     Buyers are split into folds, and each fold is predicted by a ridge regression on the others. No
     one's own age influences their estimate, so the known ages show how good the estimates are.
     """
     feeds = Feeds.in_folder(spark, feeds_folder)
-    tastes = _tastes(Star.from_feeds(feeds), article_attributes(feeds.articles, TASTE_ATTRIBUTES))
+    placement = article_attributes(feeds.articles, TASTE_ATTRIBUTES)
+    tastes = _tastes(Star.from_feeds(feeds), placement, taste_features)
     buyers = tastes.withColumn("fold", F.pmod(F.xxhash64("customer_id"), FOLDS))
     buyers = materialize(buyers, "tastes")
     folds = run_together(spark, [partial(_predict_fold, buyers, fold) for fold in range(FOLDS)])

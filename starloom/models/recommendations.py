@@ -51,7 +51,7 @@ def _shelves(owned: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
-def _visits(owned: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
+def _visits(owned: DataFrame, shelves: DataFrame, n: int, min_preference: float) -> DataFrame:
     """Per customer and preferred shelf: its ``weight``, and a ``depth`` that has n new articles."""
     held = lookup(owned, shelves.drop("share"), "article_id").groupBy("customer_id", "shelf")
     counts = held.agg(
@@ -60,7 +60,7 @@ def _visits(owned: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
     interest = F.when(F.col("shelf") == _ALL_ARTICLES, GENERAL_INTEREST).otherwise(F.col("bought"))
     front_suffices = F.col("in_front") + n <= _SHELF_FRONT
     in_the_way = F.when(front_suffices, F.col("in_front")).otherwise(F.col("bought"))
-    return counts.where(F.col("bought") >= F.col("all_bought") * MIN_PREFERENCE).select(
+    return counts.where(F.col("bought") >= F.col("all_bought") * min_preference).select(
         "customer_id",
         "shelf",
         (interest / (F.col("all_bought") + GENERAL_INTEREST)).alias("weight"),
@@ -68,7 +68,13 @@ def _visits(owned: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
     )
 
 
-def recommend(star: Star, ranges: DataFrame, as_of: datetime.date, n: int) -> DataFrame:
+def recommend(
+    star: Star,
+    ranges: DataFrame,
+    as_of: datetime.date,
+    n: int,
+    min_preference: float = MIN_PREFERENCE,
+) -> DataFrame:
     """The ``n`` best articles that each buyer has not bought, from the sales before ``as_of``."""
     days_ago = F.datediff(F.lit(as_of), F.max("date")).alias("days_ago")
     owned = star.before(as_of).aggregate(["customer_id", "article_id"], days_ago)
@@ -78,7 +84,7 @@ def recommend(star: Star, ranges: DataFrame, as_of: datetime.date, n: int) -> Da
     # An account that has bought nearly everything needs a whole shelf. So shelves are cut into runs
     # of ranks, which are spread over tasks.
     firsts = F.sequence(F.lit(0), F.col("depth") - 1, F.lit(_RANKS_PER_ROW))
-    runs = _visits(owned, shelves, n).withColumn("first", F.explode(firsts))
+    runs = _visits(owned, shelves, n, min_preference).withColumn("first", F.explode(firsts))
     runs = materialize(runs.repartition("customer_id", "first"), "runs")
     ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW, "depth") - 1)
     looks = runs.withColumn("rank", F.explode(ranks))
@@ -91,10 +97,14 @@ def recommend(star: Star, ranges: DataFrame, as_of: datetime.date, n: int) -> Da
 
 
 def article_recommendations(
-    spark: SparkSession, feeds_folder: str, as_of: datetime.date | None = None, n: int = 12
+    spark: SparkSession,
+    feeds_folder: str,
+    as_of: datetime.date | None = None,
+    n: int = 12,
+    min_preference: float = MIN_PREFERENCE,
 ) -> DataFrame:
     """New articles for each buyer, by default as of 1 December, so December can judge them."""
     feeds = Feeds.in_folder(spark, feeds_folder)
     star = Star.from_feeds(feeds)
     ranges = article_attributes(feeds.articles, ["index_name"])
-    return recommend(star, ranges, as_of or datetime.date(star.year, 12, 1), n)
+    return recommend(star, ranges, as_of or datetime.date(star.year, 12, 1), n, min_preference)

@@ -34,13 +34,17 @@ def customer_clusters(spark: SparkSession, source: Source, segments: int = 5) ->
 
 
 def _fit_segments(points: DataFrame, segments: int) -> KMeansModel:
-    """Seeding can miss rare points when most buyers are alike, and is then tried for longer."""
+    """Seeding can miss rare points when most buyers are alike, and is then tried for longer.
+
+    Segments may only stay empty for want of distinct points. Otherwise this raises.
+    """
     for steps in (2, 10, 50):
         kmeans = KMeans(k=segments, initSteps=steps, seed=steps, maxIter=200, tol=2e-3)
         model = kmeans.setPredictionCol("segment").fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
-    return model
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        if used == segments or used == points.distinct().limit(segments).count():
+            return model
+    raise RuntimeError(f"k-means found only {used} of {segments} segments")
 
 
 def _behaviour(cutoff: datetime.date, year: int) -> Column:
