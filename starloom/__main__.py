@@ -1,8 +1,10 @@
-"""Command line: load a warehouse, store its report pack, or run any single job."""
+"""Command line: load a warehouse, query it in SQL, store its report pack, or run any single job."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Sequence
+from pathlib import Path
 from zipfile import BadZipFile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.jobs import JOB_GROUPS, JOBS
 from starloom.operators.constraints import ConstraintViolation
 from starloom.plans.full_load import load_archive, load_csv_export, load_report, load_warehouse
+from starloom.plans.scripts import run_script
 from starloom.plans.warehouse import Warehouse
 from starloom.reports.exports import store_report_pack
 from starloom.schemas import DEFAULT_YEAR
 from starloom.session import build_session
+from starloom.sources.csv_exports import BadRecord
 from starloom.sources.feeds import Feeds
 
 PREVIEW_ROWS = 50
@@ -37,6 +41,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="refuse feeds that break any rule")
     load.set_defaults(action=_load)
 
+    sql = commands.add_parser("sql", parents=[warehouse], help="run a SQL script on a warehouse")
+    sql.add_argument("script", type=Path, help="file of statements that use the tables by name")
+    sql.set_defaults(action=_sql)
+
     pack = commands.add_parser("pack", parents=[warehouse], help="store the standard reports")
     pack.add_argument("target", help="folder for the stored reports")
     pack.set_defaults(action=_pack)
@@ -44,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that `list` shows")
     run.add_argument("source", help="a warehouse's location, or a folder of staged tables")
+    run.add_argument("--target", help="lasting folder for the tables that the job stores")
     run.add_argument("--output", help="new Parquet folder for the result, instead of a preview")
     run.set_defaults(action=_run)
 
@@ -67,12 +76,20 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     _preview(load_report(warehouse.star()))
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    session = spark.newSession()
+    Warehouse.attach(session, args.namespace, args.location)
+    for result in run_script(session, args.script.read_text(encoding="utf-8")):
+        _preview(result)
+
+
 def _pack(spark: SparkSession, args: argparse.Namespace) -> None:
     _preview(store_report_pack(spark, args.namespace, args.target, args.location))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = JOBS[args.job](spark, args.source)
+    options = {"target": args.target} if args.target else {}
+    result = JOBS[args.job](spark, args.source, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -88,13 +105,17 @@ def _list_jobs() -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "run" and args.target:
+        if "target" not in inspect.signature(JOBS[args.job]).parameters:
+            parser.error(f"{args.job} takes no --target")
     if args.command == "list":
         _list_jobs()
         return 0
     try:
         args.action(SparkSession.getActiveSession() or build_session(), args)
-    except (BadZipFile, ConstraintViolation, FileNotFoundError) as refusal:
+    except (BadRecord, BadZipFile, ConstraintViolation, FileNotFoundError) as refusal:
         print(f"{type(refusal).__name__}: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -9,8 +9,8 @@ from starloom.models import (
     recommendations,
     segmentation,
 )
-from starloom.plans import bundle_load, catch_up, full_load, table_loads
-from starloom.quality import coverage, master_data
+from starloom.plans import bundle_load, catch_up, full_load, lifecycle, table_loads
+from starloom.quality import audit, coverage, master_data
 from starloom.reports import (
     cubes,
     customers,
@@ -39,7 +39,8 @@ JOB_GROUPS = {
     "Loads": (
         full_load.warehouse_full_load,
         full_load.warehouse_publish_gate,
-        full_load.warehouse_constraint_report,
+        lifecycle.warehouse_step_by_step,
+        lifecycle.warehouse_sql_by_name,
         bundle_load.bundle_etl_run,
         table_loads.load_dim_region,
         table_loads.load_dim_article,
@@ -50,9 +51,12 @@ JOB_GROUPS = {
         catch_up.customer_upsert,
         catch_up.fact_append_late_sales,
         catch_up.recover_orphan_sales,
+        catch_up.readmit_orphans,
         catch_up.monthly_summary_refresh,
+        catch_up.warehouse_add_year,
     ),
     "Data quality": (
+        audit.warehouse_constraint_report,
         master_data.repeated_key_report,
         master_data.feed_profile,
         master_data.taxonomy_conflicts,

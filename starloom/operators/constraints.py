@@ -46,18 +46,15 @@ def check_tables(
     findings = []
     for table in tables:
         rows = contents[table.name]
-        references = {
-            f"{key}_unknown": _unknown_keys(rows, contents[parent], [*scope, key])
-            for key, parent in table.references.items()
-        }
         # A zero for every rule keeps those without findings in the result.
-        every_rule = F.explode(F.lit([*_own_rules(table), *references])).alias("rule")
+        rules = [*_own_rules(table), *(f"{key}_unknown" for key in table.references)]
         one_row = rows.sparkSession.range(0, 1, numPartitions=1)
         found = [
-            one_row.select(every_rule, F.lit(0).alias("violations")),
+            one_row.select(F.explode(F.lit(rules)).alias("rule"), F.lit(0).alias("violations")),
             _own_findings(rows, table, scope),
-            *(keys.withColumn("rule", F.lit(rule)) for rule, keys in references.items()),
         ]
+        if parents := {key: contents[parent] for key, parent in table.references.items()}:
+            found.append(_unknown_keys(rows, parents, scope))
         findings.append(union_all(found).withColumn("table_name", F.lit(table.name)))
     by_rule = union_all(findings).groupBy("table_name", "rule")
     return by_rule.agg(F.sum("violations").alias("violations"))
@@ -94,10 +91,19 @@ def _own_findings(rows: DataFrame, table: Table, scope: Sequence[str]) -> DataFr
     return counted.select(F.explode("counts").alias("rule", "violations")).where("violations > 0")
 
 
-def _unknown_keys(rows: DataFrame, parent: DataFrame, keys: list[str]) -> DataFrame:
-    """The number of rows of each non-null key that the parent lacks. A hot key joins as one row."""
-    used = rows.select(*keys).dropna().groupBy(*keys).agg(F.count("*").alias("violations"))
-    return used.join(parent, keys, "left_anti").select("violations")
+def _unknown_keys(
+    rows: DataFrame, parents: dict[str, DataFrame], scope: Sequence[str]
+) -> DataFrame:
+    """The number of rows of each non-null key that its parent lacks, all from one scan.
+
+    A hot key is shuffled as one row per task. Each key column is counted with the others null.
+    """
+    used = rows.groupingSets([[*scope, key] for key in parents], *scope, *parents).count()
+    known = [parents[key].select(*scope, key, F.lit(True).alias("known")) for key in parents]
+    keys = union_all([used, *known], allow_missing_columns=True).groupBy(*scope, *parents)
+    keys = keys.agg(F.sum("count").alias("violations"), F.max("known").alias("known"))
+    rule = F.coalesce(*(F.when(F.isnotnull(key), f"{key}_unknown") for key in parents))
+    return keys.where(F.isnull("known")).select(rule.alias("rule"), "violations").dropna()
 
 
 def enforce(checks: DataFrame) -> None:

@@ -25,12 +25,12 @@ HOT_KEY_PROBE_RATE = 0.002
 class KeySource:
     """The keys of a join's many side, taken from a frame that has them all and is cheap to scan.
 
-    One probe of it serves every join that asks for hot keys. The estimated counts only steer rows
-    to tasks and never change a result.
+    One probe of it serves every join that asks for hot keys, and none is needed if an earlier
+    ``hot_keys()`` is ``known``. The estimated counts only steer rows to tasks, never a result.
     """
 
-    def __init__(self, rows: DataFrame, *columns: str):
-        self.rows, self._columns = rows, columns
+    def __init__(self, rows: DataFrame, *columns: str, known: DataFrame | None = None):
+        self.rows, self._columns, self._known = rows, columns, known
         self._probe: DataFrame | None = None
         self._lock = threading.Lock()
 
@@ -39,15 +39,28 @@ class KeySource:
 
         The list is stored, so that both sides of a join and every retried task see the same one.
         """
-        with self._lock:
-            if self._probe is None or was_freed(self._probe):
-                probe = self.rows.select(*self._columns).sample(HOT_KEY_PROBE_RATE, seed=1)
-                self._probe = materialize(probe.groupBy(*self._columns).count(), "key-probe")
         shards = F.ceil(F.sum("count") / (HOT_KEY_PROBE_RATE * ROWS_PER_SHARD)).cast("int")
-        sized = self._probe.groupBy(*keys).agg(shards.alias("_shards")).dropna()
+        sized = self._counts().groupBy(*keys).agg(shards.alias("_shards")).dropna()
         hot = sized.where(F.col("_shards") > 1).orderBy(F.desc("_shards"))
         return materialize(hot.limit(MAX_HOT_KEYS), "hot-keys")
 
+    def hot_keys(self) -> DataFrame:
+        """The hot values of each column, with the others null, to store beside a table."""
+        counts = self._sample().groupingSets([[c] for c in self._columns], *self._columns).count()
+        return counts.where(F.col("count") > HOT_KEY_PROBE_RATE * ROWS_PER_SHARD)
+
+    def _sample(self) -> DataFrame:
+        return self.rows.select(*self._columns).sample(HOT_KEY_PROBE_RATE, seed=1)
+
+    def _counts(self) -> DataFrame:
+        if self._known is not None:
+            return self._known
+        with self._lock:
+            if self._probe is None or was_freed(self._probe):
+                counts = self._sample().groupBy(*self._columns).count()
+                self._probe = materialize(counts, "key-probe")
+            return self._probe
+
 
 def lookup(
     rows: DataFrame,
@@ -68,7 +81,11 @@ def lookup(
     table = narrowed_to(table, key_source.rows, *keys)
     if how in ("left_semi", "left_anti"):
         table = table.select(*keys).distinct()
-    return salted_join(rows, table, keys, how, key_source.shards(keys))
+    shards = key_source.shards(keys)
+    # The other kinds of join keep rows without a key, and need the salt to spread those.
+    if how in ("inner", "left_semi") and shards.isEmpty():
+        return rows.join(table, keys, how)
+    return salted_join(rows, table, keys, how, shards)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -1,7 +1,8 @@
-"""Building a table from the main export and then catching up with what was sent after it.
+"""Catching up with what was sent after the main export.
 
-Each job reads a folder that holds both, stores the result at ``target`` and reports what the later
-data changed. The last delivery is applied twice, as after a retry, which must leave no mark.
+Each job reads a folder that holds both, changes the tables at ``target`` and reports what the later
+data did. A target that lacks a table first gets it from the main export; a published warehouse is
+changed in place. Running a job again changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,25 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import year_start
 from starloom.functions.money import money_sum
-from starloom.operators.joins import lookup
-from starloom.plans.fact import as_sales, sale_keys, is_well_formed
-from starloom.plans.maintenance import append_late_sales, insert_absent_articles, upsert_customers
+from starloom.operators.joins import lookup, union_all
+from starloom.plans.fact import as_sales, is_well_formed, sale_keys
+from starloom.plans.full_load import load_warehouse
+from starloom.plans.maintenance import (
+    add_year,
+    append_late_sales,
+    insert_absent_articles,
+    readmit_quarantined,
+    upsert_customers,
+)
 from starloom.plans.summary import (
+    MONTHLY_SUMMARY,
     read_monthly_summary,
     refresh_monthly_summary,
     store_monthly_summary,
 )
-from starloom.plans.table_loads import article_tables, customer_tables, write_fact
+from starloom.plans.table_loads import REJECTED_TRANSACTIONS, store_missing_masters, write_fact
+from starloom.plans.warehouse import Warehouse
+from starloom.reports.trends import year_over_year
 from starloom.schemas import (
     ARTICLE_UPDATES,
     CUSTOMER_UPDATES,
@@ -27,9 +38,10 @@ from starloom.schemas import (
     FACT_SALES,
     LATE_TRANSACTIONS,
     STG_TRANSACTIONS,
+    transactions_of,
 )
 from starloom.sources.feeds import Feeds, read_staged
-from starloom.sources.store import new_store, publish_table
+from starloom.sources.store import TableStore, publish_table
 from starloom.star import Star
 
 
@@ -37,24 +49,20 @@ def article_insert_if_absent(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
     """The article dimension after merging in a later export, with the ``inserted`` rows marked."""
-    store = new_store(spark, target)
-    store.replace_all(article_tables(Feeds.in_folder(spark, folder)))
+    store = TableStore(spark, target)
+    store_missing_masters(store, Feeds.in_folder(spark, folder), DIM_ARTICLE)
     before = store.read(DIM_ARTICLE.name).select("article_id", F.lit(False).alias("inserted"))
-    export = read_staged(spark, folder, ARTICLE_UPDATES)
-    for delivery in (export, export):
-        insert_absent_articles(store, delivery)
+    insert_absent_articles(store, read_staged(spark, folder, ARTICLE_UPDATES))
     return store.read(DIM_ARTICLE.name).join(before, "article_id", "left").fillna(True, "inserted")
 
 
 def customer_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The customer dimension after its updates, with each row's ``outcome``."""
-    store = new_store(spark, target)
-    store.replace_all(customer_tables(Feeds.in_folder(spark, folder)))
+    store = TableStore(spark, target)
+    store_missing_masters(store, Feeds.in_folder(spark, folder), DIM_CUSTOMER)
     whole_row = F.struct(*DIM_CUSTOMER.columns)
     before = store.read(DIM_CUSTOMER.name).select("customer_id", whole_row.alias("before"))
-    updates = read_staged(spark, folder, CUSTOMER_UPDATES)
-    for delivery in (updates, updates):
-        upsert_customers(store, delivery)
+    upsert_customers(store, read_staged(spark, folder, CUSTOMER_UPDATES))
     outcome = (
         F.when(F.isnull("before"), "inserted")
         .when(F.col("before") != whole_row, "updated")
@@ -64,7 +72,7 @@ def customer_upsert(spark: SparkSession, folder: str, target: str | None = None)
     return compared.select(*DIM_CUSTOMER.columns, outcome.alias("outcome"))
 
 
-def _late_deliveries(spark: SparkSession, folder: str, year: int) -> tuple[DataFrame, DataFrame]:
+def late_deliveries(spark: SparkSession, folder: str, year: int) -> tuple[DataFrame, DataFrame]:
     """The lines that were posted before the year was closed, and those posted after."""
     lines = read_staged(spark, folder, LATE_TRANSACTIONS)
     in_time = F.col("sent_at") < F.lit(year_start(year + 1)).cast("timestamp_ntz")
@@ -72,18 +80,25 @@ def _late_deliveries(spark: SparkSession, folder: str, year: int) -> tuple[DataF
 
 
 def fact_append_late_sales(
-    spark: SparkSession, folder: str, target: str | None = None, year: int = DEFAULT_YEAR
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    year: int = DEFAULT_YEAR,
+    deliveries: list[DataFrame] | None = None,
 ) -> DataFrame:
-    """Per day, the fact's original units and those appended from late-posted lines."""
-    feeds, store = Feeds.in_folder(spark, folder), new_store(spark, target)
+    """Per day, the fact's earlier units and those appended from late-posted lines.
+
+    The lines come in ``deliveries``, by default the folder's as a single one.
+    """
+    feeds, store = Feeds.in_folder(spark, folder), TableStore(spark, target)
     with store.change():
-        store.replace_all(customer_tables(feeds) | article_tables(feeds))
-        customers, articles = store.read(DIM_CUSTOMER.name), store.read(DIM_ARTICLE.name)
-        write_fact(store, feeds.transactions, customers, articles, year)
+        store_missing_masters(store, feeds, DIM_CUSTOMER, DIM_ARTICLE)
+        if "last_fact_id" not in store.notes:
+            customers, articles = store.read(DIM_CUSTOMER.name), store.read(DIM_ARTICLE.name)
+            write_fact(store, feeds.transactions, customers, articles, year)
     appended = F.col("fact_id") > store.notes["last_fact_id"]
-    in_time, after_close = _late_deliveries(spark, folder, year)
-    for delivery in (in_time, after_close, after_close):
-        append_late_sales(store, delivery)
+    for delivery in deliveries or [read_staged(spark, folder, LATE_TRANSACTIONS)]:
+        append_late_sales(store, delivery, year)
     days = store.read(FACT_SALES.name).groupBy("date")
     return days.agg(
         F.count_if(~appended).alias("base_units"),
@@ -97,20 +112,70 @@ def monthly_summary_refresh(
     spark: SparkSession, folder: str, target: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """The monthly summary as stored at the close of the year and refreshed with later lines."""
-    feeds, store = Feeds.in_folder(spark, folder), new_store(spark, target)
+    feeds, store = Feeds.in_folder(spark, folder), TableStore(spark, target)
     star_of = Star.from_feeds(feeds, year).with_transactions
     in_time, after_close = (
         lines.dropDuplicates(["line_id"]).select(*STG_TRANSACTIONS.columns)
-        for lines in _late_deliveries(spark, folder, year)
+        for lines in late_deliveries(spark, folder, year)
     )
     at_close = feeds.transactions.unionByName(in_time)
-    store_monthly_summary(store, star_of(at_close))
-    everything = star_of(at_close.unionByName(after_close))
-    for delivery in (after_close, after_close):
-        refresh_monthly_summary(store, everything, star_of(delivery))
+    if MONTHLY_SUMMARY not in store.tables:
+        store_monthly_summary(store, star_of(at_close))
+    refresh_monthly_summary(store, star_of(at_close.unionByName(after_close)), star_of(after_close))
     return read_monthly_summary(store)
 
 
+def _loaded_warehouse(spark: SparkSession, folder: str, target: str | None) -> Warehouse:
+    warehouse = Warehouse(spark, location=target)
+    if "last_fact_id" not in warehouse.notes:
+        load_warehouse(Feeds.in_folder(spark, folder), warehouse)
+    return warehouse
+
+
+def readmit_orphans(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Post the late lines, then readmit the orphans that each later master export makes whole.
+
+    Reports the fact and its quarantine once ``loaded``, after ``customers`` and after ``articles``.
+    """
+    warehouse = _loaded_warehouse(spark, folder, target)
+
+    def report(phase: str, last_id_before: int) -> DataFrame:
+        moved = F.col("fact_id") > last_id_before
+        fact = warehouse.read(FACT_SALES.name).select(
+            F.lit(phase).alias("phase"),
+            F.count("*").alias("fact_rows"),
+            F.count_distinct("fact_id").alias("distinct_fact_ids"),
+            money_sum("price").alias("revenue"),
+            F.count_if(moved).alias("readmitted_rows"),
+            money_sum(F.when(moved, F.col("price"))).alias("readmitted_revenue"),
+        )
+        held = warehouse.read(REJECTED_TRANSACTIONS).agg(F.count("*")).scalar()
+        return fact.select(*fact.columns[:4], held.alias("quarantined_rows"), *fact.columns[4:])
+
+    append_late_sales(warehouse, read_staged(spark, folder, LATE_TRANSACTIONS))
+    phases = [report("loaded", warehouse.notes["last_fact_id"])]
+    for phase, merge, export in (
+        ("customers", upsert_customers, CUSTOMER_UPDATES),
+        ("articles", insert_absent_articles, ARTICLE_UPDATES),
+    ):
+        last_id = warehouse.notes["last_fact_id"]
+        with warehouse.change():
+            merge(warehouse, read_staged(spark, folder, export))
+            readmit_quarantined(warehouse)
+        phases.append(report(phase, last_id))
+    return union_all(phases)
+
+
+def warehouse_add_year(
+    spark: SparkSession, folder: str, target: str | None = None, year: int = DEFAULT_YEAR + 1
+) -> DataFrame:
+    """Add a year's export to the warehouse, and compare it with the first by month and group."""
+    warehouse = _loaded_warehouse(spark, folder, target)
+    export = read_staged(spark, folder, transactions_of(year))
+    add_year(warehouse, Feeds.in_folder(spark, folder).replacing(transactions=export), year)
+    return year_over_year(warehouse.star(), warehouse.star(year))
+
+
 def _arrivals(master: DataFrame, later: DataFrame, key: str, flag: str) -> DataFrame:
     """Every key of either table, flagged if only the later one has it."""
     keys = master.select(key, F.lit(False).alias(flag)).union(later.select(key, F.lit(True)))

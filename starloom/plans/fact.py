@@ -14,6 +14,8 @@ from starloom.schemas import FACT_SALES
 from starloom.scratch import materialize
 
 SALE_MONTH = "sale_month"
+# The customers and articles with very many sales, found once by the load for all later joins.
+HOT_KEYS = "fact_hot_keys"
 SALE_COLUMNS = ["date", "customer_id", "article_id", "sales_channel_id", "price"]
 
 # An orphan refers to something the dimensions lack. Any other rejected row has a bad value.
@@ -44,8 +46,10 @@ def is_orphan() -> Column:
     return F.col("reason").isin(*ORPHAN_REASONS)
 
 
-def sale_keys(lines: DataFrame, scope: Sequence[str] = ()) -> KeySource:
-    return KeySource(lines, *scope, "customer_id", "article_id")
+def sale_keys(
+    lines: DataFrame, scope: Sequence[str] = (), known: DataFrame | None = None
+) -> KeySource:
+    return KeySource(lines, *scope, "customer_id", "article_id", known=known)
 
 
 def screen_transactions(

@@ -15,8 +15,14 @@ from starloom.functions.cleaning import UNKNOWN_AGE
 from starloom.operators.constraints import check_tables, enforce
 from starloom.operators.joins import union_all
 from starloom.plans.gate import feed_breaches
-from starloom.plans.table_loads import article_tables, customer_tables, date_tables, write_fact
-from starloom.plans.warehouse import Warehouse
+from starloom.plans.table_loads import (
+    CUSTOMER_VERSIONS,
+    article_tables,
+    customer_tables,
+    date_tables,
+    write_fact,
+)
+from starloom.plans.warehouse import NAMED_TABLES, Warehouse
 from starloom.schemas import DEFAULT_YEAR, DIM_REGION, FEEDS, STAR_TABLES
 from starloom.scratch import materialize, scratch_folder, scratch_scope
 from starloom.sources.archives import unpack_archive
@@ -48,14 +54,14 @@ def load_warehouse(
 ) -> None:
     """Replace the content of a warehouse, which is created if missing.
 
-    Existing regions are kept unless ``reset`` drops every table first. Rows that a key or rule
-    would refuse are set aside with their reasons, or with ``strict`` raise ``ConstraintViolation``.
-    ``stage`` first copies the feeds into staging tables, for sources that are costly to reread.
+    Existing regions are kept unless ``reset`` drops them too. Tables of other jobs, such as
+    summaries and streams, always stay. Rows that a key or rule would refuse are set aside with
+    their reasons, or with ``strict`` raise ``ConstraintViolation``. ``stage`` first copies the
+    feeds into staging tables, which then open by name.
     """
     with warehouse.change():
-        for name in list(warehouse.tables):
-            if reset or name != DIM_REGION.name:
-                del warehouse.tables[name]
+        outdated = [table.name for table in NAMED_TABLES if reset or table is not DIM_REGION]
+        warehouse.drop(*outdated, CUSTOMER_VERSIONS)
         warehouse.notes["year"] = year
         if stage:
             feeds = _staged(feeds, warehouse)
@@ -78,6 +84,7 @@ def _staged(feeds: Feeds, warehouse: Warehouse) -> Feeds:
     return Feeds(lambda feed: warehouse.read(FEEDS[feed].name))
 
 
+@scratch_scope()
 def load_csv_export(folder: str, warehouse: Warehouse, **options) -> None:
     """``load_warehouse`` from the four CSV feeds in a folder, through typed staging tables."""
     load_warehouse(read_csv_export(warehouse.spark, folder), warehouse, stage=True, **options)
@@ -126,15 +133,6 @@ def warehouse_full_load(
     return load_report(warehouse.star())
 
 
-def warehouse_constraint_report(
-    spark: SparkSession, feeds_folder: str, namespace: str | None = None, year: int = DEFAULT_YEAR
-) -> DataFrame:
-    """Publish the star, and list every key, rule and reference it was checked for, for auditors."""
-    warehouse = Warehouse(spark, namespace)
-    load_warehouse(Feeds.in_folder(spark, feeds_folder), warehouse, year=year)
-    return warehouse.read(LOAD_CHECKS)
-
-
 def warehouse_publish_gate(
     spark: SparkSession, feeds_folder: str, namespace: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:

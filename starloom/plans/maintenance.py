@@ -9,18 +9,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
+from starloom.operators.constraints import check_tables, enforce
 from starloom.operators.joins import narrowed_to, not_yet_in
 from starloom.operators.keyed import absent_rows, latest_per_key
 from starloom.plans.dimensions import build_dim_customer, has_customer_id, without_customer_id
 from starloom.plans.fact import build_fact_sales, by_month, screen_transactions, split_screened
-from starloom.plans.table_loads import REJECTED_TRANSACTIONS
-from starloom.schemas import CUSTOMER_UPDATES, DIM_ARTICLE, DIM_CUSTOMER, FACT_SALES
+from starloom.plans.table_loads import (
+    CUSTOMER_VERSIONS,
+    POSTED_LINE_IDS,
+    date_tables,
+    quarantine_of,
+)
+from starloom.schemas import (
+    CUSTOMER_UPDATES,
+    DIM_ARTICLE,
+    DIM_CUSTOMER,
+    FACT_SALES,
+    STAR_TABLES,
+    STG_TRANSACTIONS,
+)
 from starloom.scratch import materialize, scratch_scope
+from starloom.sources.feeds import Feeds
 from starloom.sources.store import TableStore
+from starloom.star import stored_years
 
-CUSTOMER_VERSIONS = "customer_versions"
 REJECTED_UPDATES = "rejected_customer_updates"
-APPENDED_LINES = "appended_lines"
 
 # Of a customer's updates, the one that is greatest in these columns is current.
 _VERSION = ("sent_at", "update_id")
@@ -82,30 +95,60 @@ def _append_sales(store: TableStore, sales: DataFrame) -> int:
     return count
 
 
-def _screen(store: TableStore, transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _screen(store: TableStore, transactions: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
+    if year not in stored_years(store):
+        raise ValueError(f"{store.location} does not hold the year {year}")
     customers, articles = store.read(DIM_CUSTOMER.name), store.read(DIM_ARTICLE.name)
-    screened = screen_transactions(transactions, customers, articles, store.notes["year"])
-    return split_screened(screened)
+    return split_screened(screen_transactions(transactions, customers, articles, year))
 
 
 @scratch_scope()
-def append_late_sales(store: TableStore, lines: DataFrame) -> None:
-    """Append each posted line that is a sale to the fact, once per ``line_id``.
+def append_late_sales(store: TableStore, lines: DataFrame, year: int | None = None) -> None:
+    """Post each ``line_id`` once: to the fact if it is a sale of the year, else to the quarantine.
 
-    The fact is neither read nor rewritten: ``appended_lines`` lists the lines it already holds.
+    The fact is neither read nor rewritten, because the ids of posted lines are stored beside it.
+    The year is by default the one that the warehouse was first loaded with.
     """
     with store.change():
-        store.create_if_missing(APPENDED_LINES, "line_id bigint")
-        new = not_yet_in(store.read(APPENDED_LINES), lines.dropDuplicates(["line_id"]), "line_id")
-        sales, _ = _screen(store, new)
-        if _append_sales(store, sales):
-            store.append(APPENDED_LINES, sales.select("line_id"))
+        year = year or store.notes["year"]
+        store.create_if_missing(POSTED_LINE_IDS, "line_id bigint")
+        new = not_yet_in(store.read(POSTED_LINE_IDS), lines.dropDuplicates(["line_id"]), "line_id")
+        sales, refused = _screen(store, new, year)
+        posted = sales.select("line_id").union(refused.select("line_id"))
+        if not posted.isEmpty():
+            refused = refused.select(*STG_TRANSACTIONS.columns, "reason")
+            writes = [
+                partial(_append_sales, store, sales),
+                partial(store.append, quarantine_of(store, year), refused),
+                partial(store.append, POSTED_LINE_IDS, posted),
+            ]
+            run_together(store.spark, writes)
 
 
 @scratch_scope()
-def readmit_orphans(store: TableStore) -> None:
+def readmit_quarantined(store: TableStore) -> None:
     """Move quarantined transactions to the fact once their customer and article have arrived."""
     with store.change():
-        sales, still_rejected = _screen(store, store.read(REJECTED_TRANSACTIONS).drop("reason"))
-        if _append_sales(store, sales):
-            store.replace(REJECTED_TRANSACTIONS, still_rejected)
+        for year in stored_years(store):
+            quarantine = quarantine_of(store, year)
+            sales, still_refused = _screen(store, store.read(quarantine).drop("reason"), year)
+            if _append_sales(store, sales):
+                store.replace(quarantine, still_refused)
+
+
+@scratch_scope()
+def add_year(store: TableStore, feeds: Feeds, year: int) -> None:
+    """Extend the calendar by a year and append that year's sales, unless the store has the year.
+
+    Only the transactions and the weather of ``feeds`` are read. Keys and references are checked
+    before anything is published.
+    """
+    with store.change():
+        if year in stored_years(store):
+            return
+        store.notes.setdefault("added_years", []).append(year)
+        sales, refused = _screen(store, feeds.transactions, year)
+        additions = date_tables(feeds, year) | {quarantine_of(store, year): refused}
+        writes = [partial(store.append, *addition) for addition in additions.items()]
+        run_together(store.spark, [partial(_append_sales, store, sales), *writes])
+        enforce(check_tables(STAR_TABLES, store.read))

@@ -4,21 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
+from starloom.operators.joins import ROWS_PER_SHARD
 from starloom.plans import dimensions
 from starloom.plans.fact import (
+    HOT_KEYS,
     SALE_MONTH,
     build_fact_sales,
     by_month,
+    sale_keys,
     screen_transactions,
     split_screened,
 )
 from starloom.plans.warehouse import Warehouse
-from starloom.schemas import DEFAULT_YEAR, DIM_ARTICLE, DIM_CUSTOMER, DIM_DATE, FACT_SALES
+from starloom.schemas import DEFAULT_YEAR, DIM_ARTICLE, DIM_CUSTOMER, DIM_DATE, FACT_SALES, Table
 from starloom.scratch import scratch_scope
 from starloom.sources.feeds import Feeds
 from starloom.sources.store import TableStore
 
 REJECTED_TRANSACTIONS = "rejected_transactions"
+# What later deliveries have been applied to a table. Loading that table anew forgets it.
+POSTED_LINE_IDS = "appended_lines"
+CUSTOMER_VERSIONS = "customer_versions"
 
 
 def article_tables(feeds: Feeds) -> dict[str, DataFrame]:
@@ -48,24 +54,44 @@ def write_fact(
 ) -> None:
     """Replace the fact, with ids from 1, and the quarantine of the transactions left out of it."""
     sales, rejected = split_screened(screen_transactions(transactions, customers, articles, year))
+    hot_keys = sale_keys(sales).hot_keys()
+
+    def describe() -> None:
+        count = sales.count()
+        store.notes.update(year=year, added_years=[], last_fact_id=count)
+        store.create_if_missing(HOT_KEYS, hot_keys.schema.toDDL())
+        if count > ROWS_PER_SHARD:
+            store.replace(HOT_KEYS, hot_keys)
+
     steps = [
         lambda: store.replace(FACT_SALES.name, by_month(build_fact_sales(sales)), SALE_MONTH),
         lambda: store.replace(REJECTED_TRANSACTIONS, rejected),
-        lambda: store.notes.update(year=year, last_fact_id=sales.count()),
+        describe,
     ]
     with store.change():
+        added = (quarantine_of(store, added) for added in store.notes.get("added_years", []))
+        store.drop(HOT_KEYS, POSTED_LINE_IDS, *added)
         run_together(store.spark, steps)
 
 
-def load_dim_region(
-    spark: SparkSession, feeds_folder: str, namespace: str | None = None
-) -> DataFrame:
+def quarantine_of(store: TableStore, year: int) -> str:
+    """The table of a year's refused transactions. An added year has one of its own."""
+    return REJECTED_TRANSACTIONS + ("" if year == store.notes["year"] else f"_{year}")
+
+
+def store_missing_masters(store: TableStore, feeds: Feeds, *wanted: Table) -> None:
+    """Load those of the customer and article dimensions that the store does not have yet."""
+    builders = {DIM_CUSTOMER.name: customer_tables, DIM_ARTICLE.name: article_tables}
+    missing = [builders[table.name](feeds) for table in wanted if not store.is_loaded(table.name)]
+    store.replace_all({name: rows for tables in missing for name, rows in tables.items()})
+
+
+def load_dim_region(spark: SparkSession, feeds_folder: str, target: str | None = None) -> DataFrame:
     """Set up a warehouse and list its regions, with the staged customers that each would have.
 
-    The set-up runs twice, as it will before every later load, and the second run changes nothing.
+    Tables and regions that exist are left alone, so a second run changes nothing.
     """
-    warehouse = Warehouse(spark, namespace)
-    warehouse.set_up()
+    warehouse = Warehouse(spark, location=target)
     warehouse.set_up()
     customers = dimensions.build_dim_customer(Feeds.in_folder(spark, feeds_folder).customers)
     # One row per region id.
@@ -88,7 +114,9 @@ def load_dim_customer(
 ) -> DataFrame:
     """Store the customer dimension: clean flags and ages, age ranges and regions."""
     store = TableStore(spark, target)
-    store.replace_all(customer_tables(Feeds.in_folder(spark, feeds_folder)))
+    with store.change():
+        store.drop(CUSTOMER_VERSIONS)
+        store.replace_all(customer_tables(Feeds.in_folder(spark, feeds_folder)))
     return store.read(DIM_CUSTOMER.name)
 
 
@@ -104,7 +132,14 @@ def load_dim_date(
 def load_fact_sales(
     spark: SparkSession, feeds_folder: str, target: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """Store the sales fact: the transactions whose date, customer and article exist."""
+    """Store the sales fact: the transactions whose date, customer and article exist.
+
+    They are checked against the target's dimensions, or against the feeds of those it lacks.
+    """
     feeds, store = Feeds.in_folder(spark, feeds_folder), TableStore(spark, target)
-    write_fact(store, feeds.transactions, feeds.customers, feeds.articles, year)
+    customers, articles = (
+        store.read(table.name) if store.is_loaded(table.name) else feeds.open(feed)
+        for table, feed in ((DIM_CUSTOMER, "customers"), (DIM_ARTICLE, "articles"))
+    )
+    write_fact(store, feeds.transactions, customers, articles, year)
     return store.read(FACT_SALES.name).select(*FACT_SALES.columns)

@@ -12,16 +12,20 @@ from starloom.filesystem import SharedPath
 from starloom.operators.keyed import absent_rows
 from starloom.plans.dimensions import build_dim_region
 from starloom.plans.fact import SALE_MONTH
-from starloom.schemas import DEFAULT_YEAR, DIM_REGION, FACT_SALES, STAR_TABLES, Table
+from starloom.schemas import DEFAULT_YEAR, DIM_REGION, FACT_SALES, FEEDS, STAR_TABLES, Table
+from starloom.scratch import is_single_machine
 from starloom.sources.store import TableStore
 from starloom.star import Star
 
+NAMED_TABLES = (*STAR_TABLES, *FEEDS.values())
+
 
 class Warehouse(TableStore):
-    """A store whose five star tables can also be opened as ``<namespace>.<table>``.
+    """A store whose star and staging tables can also be opened as ``<namespace>.<table>``.
 
-    The names are views that follow each release, one view after the other. ``star()`` always gives
-    all tables of a single release.
+    The names are views. They are moved one after the other once a release is published, so they
+    lag if a job stops just then, until the warehouse is next opened by its namespace. ``star()``
+    always gives all tables of a single release.
     """
 
     def __init__(
@@ -35,13 +39,27 @@ class Warehouse(TableStore):
         if namespace is not None:
             location = _locate(spark, namespace, location)
         self.namespace = namespace or f"starloom_{uuid.uuid4().hex[:12]}"
-        self._views: dict[str, str] = {}
+        self._views: dict[str, str | None] = {}
         super().__init__(spark, location)
+        if namespace is not None and self.release:
+            self._point_names()
 
-    def star(self) -> Star:
-        if FACT_SALES.name not in self.tables:
-            raise FileNotFoundError(f"no warehouse has been published as {self.namespace}")
-        return Star.from_store(self)
+    @classmethod
+    def attach(
+        cls, spark: SparkSession, namespace: str, location: str | None = None
+    ) -> "Warehouse":
+        """Name a published warehouse's tables in this session, and make its namespace current.
+
+        This needs nothing from the session that loaded it, and changes no stored row.
+        """
+        warehouse = cls(spark, namespace, location)
+        warehouse._require_fact()
+        spark.catalog.setCurrentDatabase(namespace)
+        return warehouse
+
+    def star(self, year: int | None = None) -> Star:
+        self._require_fact()
+        return Star.from_store(self, year)
 
     def set_up(self, year: int = DEFAULT_YEAR) -> None:
         """Create the namespace and the five typed tables if missing, and insert absent regions."""
@@ -58,14 +76,23 @@ class Warehouse(TableStore):
                     return
             self.append(DIM_REGION.name, regions)
 
+    def _require_fact(self) -> None:
+        if FACT_SALES.name not in self.tables:
+            raise FileNotFoundError(f"no warehouse has been published as {self.namespace}")
+
     def _after_change(self) -> None:
+        self._point_names()
+
+    def _point_names(self) -> None:
         location = self.location.replace("'", "\\'")
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION '{location}'")
-        views = {t.name: self._view_sql(t) for t in STAR_TABLES if t.name in self.tables}
+        views = {
+            f"{self.namespace}.{t.name}": self._view_sql(t) if t.name in self.tables else None
+            for t in NAMED_TABLES
+        }
         statements = [
-            f"CREATE OR REPLACE VIEW {self.namespace}.{name} AS {query}"
-            for name, query in views.items()
-            if query != self._views.get(name)
+            f"CREATE OR REPLACE VIEW {name} AS {query}" if query else f"DROP VIEW IF EXISTS {name}"
+            for name, query in views.items() - self._views.items()
         ]
         run_together(self.spark, [partial(self.spark.sql, sql) for sql in statements])
         self._views = views
@@ -91,8 +118,17 @@ def _locate(spark: SparkSession, namespace: str, location: str | None) -> str:
     if not re.fullmatch(r"[A-Za-z_]\w*", namespace, re.ASCII):
         raise ValueError(f"{namespace!r} is not a plain namespace name")
     if not spark.catalog.databaseExists(namespace):
-        return location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{namespace}.db"
+        return location or _default_location(spark, namespace)
     registered = str(SharedPath(spark, unquote(spark.catalog.getDatabase(namespace).locationUri)))
     if location and str(SharedPath(spark, location)) != registered:
         raise ValueError(f"namespace {namespace} already lives at {registered}")
     return registered
+
+
+def _default_location(spark: SparkSession, namespace: str) -> str:
+    """Spark's warehouse folder, unless it is still the default, which only one machine sees."""
+    folder = spark.conf.get("spark.sql.warehouse.dir")
+    is_default = folder.startswith("file:") and folder.rstrip("/").endswith("/spark-warehouse")
+    if is_default and not is_single_machine(spark):
+        raise RuntimeError("give a location, or set spark.sql.warehouse.dir to a shared folder")
+    return f"{folder}/{namespace}.db"

@@ -50,10 +50,10 @@ def purchasing_customers(spark: SparkSession, source: Source) -> DataFrame:
 
 def units_sold(spark: SparkSession, source: Source, year: int | None = None) -> DataFrame:
     """The number of units sold in a year, by default the star's own."""
-    star = open_star(spark, source)
+    star = open_star(spark, source, year)
     year = year or star.year
-    sales = star.between(year_start(year), year_start(year + 1)).sales()
-    return sales.agg(F.count("*").alias(f"articles_sold_units_{year}"))
+    sales = star.between(year_start(year), year_start(year + 1))
+    return sales.total_units().toDF(f"articles_sold_units_{year}")
 
 
 def sales_by_appearance(spark: SparkSession, source: Source) -> DataFrame:

@@ -76,3 +76,15 @@ def buyer_penetration(spark: SparkSession, source: Source) -> DataFrame:
         percent(F.count("multi_channel"), F.count("*")).alias("buyer_pct"),
         money_sum("revenue").alias("revenue"),
     )
+
+
+def customer_base(spark: SparkSession, source: Source) -> DataFrame:
+    """The customers of each region and age range, buyers or not, with their units and revenue."""
+    star = open_star(spark, source)
+    spending = star.with_orphans("customer_id").totals("customer_id")
+    customers = star.customers.join(spending, "customer_id", "left")
+    return customers.groupBy("region_id", "age_range").agg(
+        F.count("*").alias("customers"),
+        F.zeroifnull(F.sum("units")).alias("units"),
+        money_sum("revenue").alias("revenue"),
+    )

@@ -1,12 +1,12 @@
 """Sales over days, weekdays, months and weather."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import MONTHS, days_in_year
 from starloom.functions.money import MONEY, money, money_sum, ratio, rounded_quotient
 from starloom.operators.olap import share_of_total, total_of
-from starloom.star import Source, open_star, summed_totals
+from starloom.star import Source, Star, open_star, summed_totals
 
 
 def daily_sales(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,3 +72,18 @@ def weather_lift_by_group(spark: SparkSession, source: Source) -> DataFrame:
         "revenue",
         ratio(ratio("units", "day_count"), average_day).alias("lift"),
     )
+
+
+def year_over_year(earlier: Star, later: Star) -> DataFrame:
+    """Two years' units and revenue side by side, by month and product group, with the growth."""
+    cell, years = ("month", "product_group_name"), (earlier.year, later.year)
+    first, second = (s.totals(*cell).withColumn("year", F.lit(s.year)) for s in (earlier, later))
+
+    def of_year(year: int, measure: str) -> Column:
+        return F.when(F.col("year") == year, F.col(measure)).otherwise(0)
+
+    units = [F.sum(of_year(year, "units")).alias(f"units_{year}") for year in years]
+    revenues = [money_sum(of_year(year, "revenue")).alias(f"revenue_{year}") for year in years]
+    growth = ratio(f"revenue_{later.year}", f"revenue_{earlier.year}")
+    cells = first.unionByName(second).groupBy(*cell).agg(*units, *revenues)
+    return cells.withColumn("growth_ratio", growth)

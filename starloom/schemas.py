@@ -92,6 +92,12 @@ CUSTOMER_UPDATES = Table(
 )
 ARTICLE_UPDATES = Table("article_updates", STG_ARTICLES.types)
 
+
+def transactions_of(year: int) -> Table:
+    """The export of a year that is added to a warehouse."""
+    return Table(f"transactions_{year}", STG_TRANSACTIONS.types)
+
+
 FEEDS = {
     "transactions": STG_TRANSACTIONS,
     "customers": STG_CUSTOMERS,

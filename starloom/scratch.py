@@ -19,10 +19,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     It lasts until the end of the enclosing ``scratch_scope``, or else of the application.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = _single_machine_root()
     folder = TemporaryFolder(spark, root, f"starloom-{purpose}")
@@ -31,6 +30,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(folder)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @functools.cache
 def _single_machine_root() -> str:
     return tempfile.mkdtemp(prefix="starloom-")

@@ -92,6 +92,10 @@ class TableStore:
             self.refresh()
         self._after_change()
 
+    def is_loaded(self, name: str) -> bool:
+        """Whether a table has been written to, rather than only declared."""
+        return name in self.tables and bool(self.tables[name].folders or self.tables[name].upserts)
+
     def read(self, name: str) -> DataFrame:
         table = self.tables[name]
         rows = self._read_folders(name, table.folders)
@@ -107,6 +111,11 @@ class TableStore:
     def create_if_missing(self, name: str, ddl: str, partition_by: str | None = None) -> None:
         self.tables.setdefault(name, StoredTable(ddl, partition_by))
 
+    def drop(self, *names: str) -> None:
+        """Leave tables out of the next release, if they exist. Their files stay."""
+        for name in names:
+            self.tables.pop(name, None)
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         folders = self._write(name, rows, partition_by)
         self.tables[name] = StoredTable(rows.schema.toDDL(), partition_by, folders)
@@ -194,14 +203,6 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
-def new_store(spark: SparkSession, location: str | None) -> TableStore:
-    """A store for a job that builds from nothing, and would count rows twice on old tables."""
-    store = TableStore(spark, location)
-    if store.tables:
-        raise FileExistsError(f"{store.location} already holds tables")
-    return store
-
-
 def publish_table(
     rows: DataFrame, location: str | None, name: str, partition_by: str | None = None
 ) -> DataFrame:

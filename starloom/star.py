@@ -9,16 +9,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.calendar import CALENDAR_PARTS, MONTHS, in_month, in_range
+from starloom.functions.calendar import CALENDAR_PARTS, MONTHS, in_month, in_range, in_year
 from starloom.functions.money import money_sum
-from starloom.operators.joins import KeySource, lookup
+from starloom.operators.joins import KeySource, fits_broadcast, lookup
 from starloom.plans.dimensions import (
     build_dim_article,
     build_dim_customer,
     build_dim_date,
     build_dim_region,
 )
-from starloom.plans.fact import SALE_MONTH, as_sales, sale_keys, is_well_formed
+from starloom.plans.fact import HOT_KEYS, SALE_MONTH, as_sales, is_well_formed, sale_keys
 from starloom.schemas import (
     DEFAULT_YEAR,
     DIM_ARTICLE,
@@ -86,7 +86,7 @@ class Star:
 
     ``unchecked_keys`` are those in which ``lines`` may still hold orphans. For them, the one join
     that fetches a dimension's attributes also drops the orphans. ``summaries`` are stored totals
-    that coarser ones can be added up from.
+    that coarser ones can be added up from. ``hot_keys`` are those that the load found.
     """
 
     lines: DataFrame
@@ -94,6 +94,7 @@ class Star:
     year: int
     unchecked_keys: frozenset[str] = frozenset()
     summaries: tuple[DataFrame, ...] = ()
+    hot_keys: DataFrame | None = None
 
     @classmethod
     def from_feeds(cls, feeds: Feeds, year: int = DEFAULT_YEAR) -> "Star":
@@ -102,14 +103,22 @@ class Star:
         return cls(lines, StagedDimensions(feeds, year), year, _GROWING_KEYS)
 
     @classmethod
-    def from_store(cls, store: TableStore) -> "Star":
-        """The star of a store's present release, whatever is published later."""
+    def from_store(cls, store: TableStore, year: int | None = None) -> "Star":
+        """One year of a store's present release, by default the year it was first loaded with."""
         release = store.snapshot()
-        return cls(release.read(FACT_SALES.name), Dimensions(release.read), release.notes["year"])
+        year = year or release.notes["year"]
+
+        def read(name: str) -> DataFrame:
+            rows = release.read(name)
+            has_other_years = stored_years(release) != [year] and "date" in rows.columns
+            return rows.where(in_year(F.col("date"), year)) if has_other_years else rows
+
+        hot_keys = release.read(HOT_KEYS) if HOT_KEYS in release.tables else None
+        return cls(read(FACT_SALES.name), Dimensions(read), year, hot_keys=hot_keys)
 
     @functools.cached_property
     def key_source(self) -> KeySource:
-        return sale_keys(self.lines)
+        return sale_keys(self.lines, known=self.hot_keys)
 
     @property
     def regions(self) -> DataFrame:
@@ -165,8 +174,8 @@ class Star:
             return residents if wanted == DIM_CUSTOMER.name else self.dimensions.table(wanted)
 
         summaries = tuple(s.where(is_region) for s in self.summaries if "region_name" in s.columns)
-        unchecked_keys = self.unchecked_keys | {"customer_id"}
-        return Star(self.lines, Dimensions(table), self.year, unchecked_keys, summaries)
+        unchecked = self.unchecked_keys | {"customer_id"}
+        return Star(self.lines, Dimensions(table), self.year, unchecked, summaries, self.hot_keys)
 
     def summarised(self, *grains: Sequence[str]) -> "Star":
         """Store the totals of several grains in one pass, for many reports to share."""
@@ -219,6 +228,14 @@ class Star:
                 return per_key.groupBy(*by).agg(*summed_totals())
         return self.aggregate(by, units(), revenue())
 
+    def total_units(self) -> DataFrame:
+        """One row with the ``units`` of all sales. Before a shuffled join, they are counted."""
+        if "article_id" in self.unchecked_keys:
+            if not fits_broadcast(self.dimensions.keys(DIM_ARTICLE)):
+                per_article = self.aggregate(["article_id"], units())
+                return per_article.agg(F.zeroifnull(F.sum("units")).alias("units"))
+        return self.sales().agg(units())
+
     def regional_totals(self, *by: str) -> DataFrame:
         """``totals`` by ``region_name`` and more, leaving out the sales without a region."""
         # No group has 0 units. Naming an aggregate keeps Spark from pushing the filter into the
@@ -256,6 +273,11 @@ class Star:
         return rows
 
 
+def stored_years(store: TableStore) -> list[int]:
+    """The year that a store was loaded with, and those added since."""
+    return [store.notes["year"], *store.notes.get("added_years", [])]
+
+
 def _well_formed(transactions: DataFrame, year: int) -> DataFrame:
     return as_sales(transactions.where(is_well_formed(year)))
 
@@ -269,11 +291,11 @@ def _attributes(table: Table) -> set[str]:
 Source = Star | str
 
 
-def open_star(spark: SparkSession, source: Source) -> Star:
-    """Open a published warehouse or a folder of staged feeds. A star is returned as it is."""
+def open_star(spark: SparkSession, source: Source, year: int | None = None) -> Star:
+    """Open a year of a published warehouse, or a folder of staged feeds. A star stays as it is."""
     if isinstance(source, Star):
         return source
     store = TableStore(spark, source)
     if FACT_SALES.name in store.tables:
-        return Star.from_store(store)
+        return Star.from_store(store, year)
     return Star.from_feeds(Feeds.in_folder(spark, source))

@@ -1,6 +1,7 @@
 """Taking in streams that repeat themselves: posted lines, customer updates and landed files.
 
-Each ``stream_`` function backfills a new store with its job from a folder of staged tables.
+Each ``stream_`` function brings the tables at ``target`` up to date with a stream of ``arrivals``,
+by default the folder's staged table. Called again, it goes on where it stopped.
 """
 
 from functools import partial
@@ -11,17 +12,18 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_together
 from starloom.functions.money import money, money_sum
 from starloom.operators.joins import not_yet_in
-from starloom.plans.maintenance import CUSTOMER_VERSIONS, upsert_customers
-from starloom.plans.table_loads import customer_tables
-from starloom.schemas import CUSTOMER_UPDATES, DIM_CUSTOMER, LATE_TRANSACTIONS, STG_TRANSACTIONS
+from starloom.plans.maintenance import upsert_customers
+from starloom.plans.table_loads import CUSTOMER_VERSIONS, store_missing_masters
+from starloom.schemas import CUSTOMER_UPDATES, DIM_CUSTOMER, LATE_TRANSACTIONS
 from starloom.scratch import materialize
 from starloom.sources.feeds import Feeds
 from starloom.sources.landed_files import FEED_FILES, accepted_records, is_file_of, parse_files
-from starloom.sources.store import TableStore, new_store
-from starloom.streaming.runner import replay
+from starloom.sources.store import TableStore
+from starloom.streaming.runner import catch_up, watch_staged
 
 POSTED_LINES = "posted_lines"
 FILE_ARRIVALS = "file_arrivals"
+STAGED_RECORDS = "stg_transactions_streamed"
 REFUSED_FILES = "refused_files"
 
 # A line is on time if it is sent within this many days of the purchase.
@@ -52,23 +54,25 @@ def timeliness() -> Column:
 
 
 def stream_late_sales_once(
-    spark: SparkSession, folder: str, target: str | None = None
+    spark: SparkSession, folder: str, target: str | None = None, arrivals: DataFrame | None = None
 ) -> DataFrame:
     """Store each posted line once, and report by day of sending how late the lines came."""
-    store = new_store(spark, target)
-    replay(folder, LATE_TRANSACTIONS, store_new_lines, store)
+    store = TableStore(spark, target)
+    stream = arrivals or watch_staged(spark, folder, LATE_TRANSACTIONS)
+    catch_up(stream, store_new_lines, store, POSTED_LINES)
     sent_date = F.col("sent_at").cast("date").alias("sent_date")
     days = store.read(POSTED_LINES).groupBy(sent_date, timeliness().alias("timeliness"))
     return days.agg(F.count("*").alias("line_count"), money_sum("price").alias("amount"))
 
 
 def stream_customer_upsert(
-    spark: SparkSession, folder: str, target: str | None = None
+    spark: SparkSession, folder: str, target: str | None = None, arrivals: DataFrame | None = None
 ) -> DataFrame:
     """The customer dimension after a stream of updates, with the update each row came from."""
-    store = new_store(spark, target)
-    store.replace_all(customer_tables(Feeds.in_folder(spark, folder)))
-    replay(folder, CUSTOMER_UPDATES, upsert_customers, store)
+    store = TableStore(spark, target)
+    store_missing_masters(store, Feeds.in_folder(spark, folder), DIM_CUSTOMER)
+    stream = arrivals or watch_staged(spark, folder, CUSTOMER_UPDATES)
+    catch_up(stream, upsert_customers, store, CUSTOMER_VERSIONS)
     versions = store.read(CUSTOMER_VERSIONS).select(
         "customer_id", F.col("update_id").alias("last_update_id")
     )
@@ -87,19 +91,22 @@ def stage_new_files(store: TableStore, batch: DataFrame) -> None:
     malformed = parsed.where("is_bad").select(digest).distinct()
     additions = {
         FILE_ARRIVALS: arrivals,
-        STG_TRANSACTIONS.name: accepted_records(parsed, digest),
+        STAGED_RECORDS: accepted_records(parsed, digest),
         REFUSED_FILES: new.join(malformed, digest, "left_semi"),
     }
     run_together(store.spark, [partial(store.append, *addition) for addition in additions.items()])
 
 
-def stream_file_intake(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_file_intake(
+    spark: SparkSession, folder: str, target: str | None = None, arrivals: DataFrame | None = None
+) -> DataFrame:
     """Stage transaction files as they land, and report on each distinct delivery."""
-    store = new_store(spark, target)
-    replay(folder, FEED_FILES, stage_new_files, store)
+    store = TableStore(spark, target)
+    stream = arrivals or watch_staged(spark, folder, FEED_FILES)
+    catch_up(stream, stage_new_files, store, FILE_ARRIVALS)
     digest = "content_sha256"
-    arrivals, records = store.read(FILE_ARRIVALS), store.read(STG_TRANSACTIONS.name)
-    deliveries = arrivals.groupBy(digest).agg(
+    logged, records = store.read(FILE_ARRIVALS), store.read(STAGED_RECORDS)
+    deliveries = logged.groupBy(digest).agg(
         F.count("*").alias("arrivals"), F.min("file_id").alias("min_file_id")
     )
     staged = records.groupBy(digest).agg(

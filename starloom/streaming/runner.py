@@ -8,28 +8,30 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.filesystem import SharedPath
 from starloom.schemas import Table
-from starloom.scratch import scratch_folder, scratch_scope
-from starloom.sources.feeds import read_staged
+from starloom.scratch import scratch_scope
 from starloom.sources.store import TableStore
 
 BatchJob = Callable[[TableStore, DataFrame], None]
 
-REPLAY_DELIVERIES = 3
+# Bounds what a failure has to repeat, and the scratch space that a batch needs.
+BYTES_PER_BATCH = 64 * 2**30
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, table: Table, bytes_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land anywhere below a folder, as a stream with a declared schema."""
     reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(folder)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
+
+
+def watch_staged(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """A folder's staged table as a stream. As a pattern, its path may also name a single file."""
+    return watch_folder(spark, f"{folder}/{{{table.name}.parquet}}", table)
 
 
 def start(
@@ -54,28 +56,13 @@ def start(
     return writer.trigger(**trigger).start()
 
 
-def replay(
-    folder: str, table: Table, job: BatchJob, store: TableStore, deliveries: int = REPLAY_DELIVERIES
-) -> None:
-    """Backfill a store by sending a whole staged table through a streaming job.
+def catch_up(stream: DataFrame, job: BatchJob, store: TableStore, name: str) -> None:
+    """Apply ``job`` to all that has arrived since it last kept the table ``name`` current.
 
-    The rows land in several deliveries, in no particular order. The stream stops after each one and
-    resumes from its checkpoint for the next, as a scheduled job does.
+    The checkpoint lies beside the tables, so a run that was stopped is resumed by the next one.
     """
-    spark = store.spark
-    rows = read_staged(spark, folder, table)
-    work = SharedPath(spark, scratch_folder(spark, "replay"))
-    waiting, landing, checkpoint = work / "waiting", work / "landing", work / "checkpoint"
-    delivery = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), deliveries)
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
-
-    landing.make_folder()
-    stream = watch_folder(spark, str(landing), table)
-    names = waiting.children()
-    for name in names:
-        (waiting / name).move_to(landing / name)
-        start(stream, job, store, str(checkpoint)).awaitTermination()
-    if not names:
-        # An empty stream has no batch that would create the job's tables.
-        with store.change():
-            job(store, rows)
+    start(stream, job, store, f"{store.location}/_checkpoints/{name}").awaitTermination()
+    if name not in store.tables:
+        # A stream on which nothing has arrived yet has had no batch to create the job's tables.
+        with scratch_scope(), store.change():
+            job(store, store.spark.read.schema(stream.schema).parquet())

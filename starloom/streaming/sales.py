@@ -1,7 +1,8 @@
 """Tables that follow a stream of transactions.
 
 Each batch job takes the ``masters``, a star whose dimensions the transactions are checked against.
-Each ``stream_`` function backfills a new store with its job from a folder of staged feeds.
+Each ``stream_`` function brings the tables at ``target`` up to date with a stream of ``arrivals``,
+by default the folder's staged transactions. Called again, it goes on where it stopped.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,15 +15,18 @@ from starloom.concurrency import run_together
 from starloom.functions.day_sets import day_count
 from starloom.operators.joins import narrowed_to
 from starloom.operators.ranking import best_first, top_n_per_group
-from starloom.plans.fact import SALE_MONTH, as_sales, by_month, screen_transactions
-from starloom.plans.table_loads import REJECTED_TRANSACTIONS
+from starloom.plans.dimensions import build_dim_region
+from starloom.plans.fact import SALE_MONTH, as_sales, by_month, screen_transactions, split_screened
+from starloom.plans.table_loads import store_missing_masters
 from starloom.reports.customers import history, merged_history
-from starloom.schemas import STG_TRANSACTIONS
-from starloom.sources.store import TableStore, new_store
-from starloom.star import Star, open_star, summed_totals
-from starloom.streaming.runner import replay
+from starloom.schemas import DEFAULT_YEAR, DIM_ARTICLE, DIM_CUSTOMER, DIM_REGION, STG_TRANSACTIONS
+from starloom.sources.feeds import Feeds
+from starloom.sources.store import TableStore
+from starloom.star import Dimensions, Star, summed_totals
+from starloom.streaming.runner import catch_up, watch_staged
 
 STREAMED_SALES = "fact_sales_streamed"
+STREAMED_REJECTS = "rejected_transactions_streamed"
 DAILY_REVENUE = "daily_revenue"
 GROUP_TOTALS = "regional_group_totals"
 TOP_GROUPS = "regional_top_groups"
@@ -32,10 +36,10 @@ CUSTOMER_TOTALS = "customer_totals"
 def append_sales(masters: Star, store: TableStore, batch: DataFrame) -> None:
     """Append a batch's sales to the streamed fact, and its other rows to the quarantine."""
     screened = screen_transactions(batch, masters.customers, masters.articles, masters.year)
-    sales = by_month(as_sales(screened.where(F.isnull("reason"))))
+    sales, rejected = split_screened(screened)
     writes = [
-        partial(store.append, STREAMED_SALES, sales, SALE_MONTH),
-        partial(store.append, REJECTED_TRANSACTIONS, screened.where(F.isnotnull("reason"))),
+        partial(store.append, STREAMED_SALES, by_month(as_sales(sales)), SALE_MONTH),
+        partial(store.append, STREAMED_REJECTS, rejected),
     ]
     run_together(store.spark, writes)
 
@@ -78,31 +82,57 @@ def read_customer_totals(store: TableStore) -> DataFrame:
     return totals.select("customer_id", "units", "revenue", days, "first_date", "last_date")
 
 
-def _backfill(spark: SparkSession, folder: str, target: str | None, job: Callable) -> TableStore:
-    store = new_store(spark, target)
-    replay(folder, STG_TRANSACTIONS, partial(job, open_star(spark, folder)), store)
+def stored_masters(store: TableStore, folder: str) -> Star:
+    """A star of the store's dimensions, without sales. Missing ones are stored from the folder."""
+    with store.change():
+        feeds = Feeds.in_folder(store.spark, folder)
+        store_missing_masters(store, feeds, DIM_CUSTOMER, DIM_ARTICLE)
+        if not store.is_loaded(DIM_REGION.name):
+            store.replace(DIM_REGION.name, build_dim_region(store.spark))
+    no_sales = as_sales(store.spark.read.schema(STG_TRANSACTIONS.ddl).parquet())
+    return Star(no_sales, Dimensions(store.snapshot().read), store.notes.get("year", DEFAULT_YEAR))
+
+
+def _follow(
+    spark: SparkSession,
+    folder: str,
+    target: str | None,
+    arrivals: DataFrame | None,
+    job: Callable,
+    table: str,
+) -> TableStore:
+    store = TableStore(spark, target)
+    stream = arrivals or watch_staged(spark, folder, STG_TRANSACTIONS)
+    catch_up(stream, partial(job, stored_masters(store, folder)), store, table)
     return store
 
 
-def stream_fact_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_fact_load(
+    spark: SparkSession, folder: str, target: str | None = None, arrivals: DataFrame | None = None
+) -> DataFrame:
     """The sales fact, without surrogate keys, loaded batch by batch."""
-    return _backfill(spark, folder, target, append_sales).read(STREAMED_SALES).drop(SALE_MONTH)
+    store = _follow(spark, folder, target, arrivals, append_sales, STREAMED_SALES)
+    return store.read(STREAMED_SALES).drop(SALE_MONTH)
 
 
-def stream_daily_revenue(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, folder: str, target: str | None = None, arrivals: DataFrame | None = None
+) -> DataFrame:
     """Daily units and revenue per region and channel, late transactions included."""
-    return _backfill(spark, folder, target, update_daily_revenue).read(DAILY_REVENUE)
+    store = _follow(spark, folder, target, arrivals, update_daily_revenue, DAILY_REVENUE)
+    return store.read(DAILY_REVENUE)
 
 
 def stream_top_groups_by_region(
-    spark: SparkSession, folder: str, target: str | None = None
+    spark: SparkSession, folder: str, target: str | None = None, arrivals: DataFrame | None = None
 ) -> DataFrame:
     """Each region's monthly top five product groups."""
-    return _backfill(spark, folder, target, update_top_groups).read(TOP_GROUPS)
+    return _follow(spark, folder, target, arrivals, update_top_groups, TOP_GROUPS).read(TOP_GROUPS)
 
 
 def stream_customer_totals(
-    spark: SparkSession, folder: str, target: str | None = None
+    spark: SparkSession, folder: str, target: str | None = None, arrivals: DataFrame | None = None
 ) -> DataFrame:
     """Every buyer's running units, spend, shopping days, and first and last purchase."""
-    return read_customer_totals(_backfill(spark, folder, target, update_customer_totals))
+    store = _follow(spark, folder, target, arrivals, update_customer_totals, CUSTOMER_TOTALS)
+    return read_customer_totals(store)

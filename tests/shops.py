@@ -131,4 +131,8 @@ def messy(seed: int = 7) -> dict[str, list]:
             [(n, some_time(), *some_customer([*customer_ids[30:], "new1"])) for n in range(40)]
         ),
         "article_updates": [some_article([*article_ids[25:], 77, 77]) for _ in range(20)],
+        "transactions_2020": [
+            (pick([None, "2019-12-31", "2020-02-29", "2020-12-31", "2021-01-01"]), *sale[1:])
+            for sale in (some_transaction() for _ in range(150))
+        ],
     }

@@ -27,6 +27,7 @@ INPUT_TABLES = {
         schemas.LATE_TRANSACTIONS,
         schemas.CUSTOMER_UPDATES,
         schemas.ARTICLE_UPDATES,
+        schemas.transactions_of(2020),
         FEED_FILES,
         FEED_BUNDLES,
     )

@@ -1,12 +1,15 @@
+import subprocess
+import sys
 import uuid
+from pathlib import Path
 
 import pytest
 
 from starloom.__main__ import main
 from starloom.jobs import JOBS
 from starloom.plans.warehouse import Warehouse
-from tests.shops import zipped
-from tests.support import rows_of
+from tests.shops import article, customer, tiny_with, zipped
+from tests.support import rows_of, write_inputs
 
 # A delivery made up for the tests.
 MEMBERS = {
@@ -44,6 +47,7 @@ def test_from_an_archive_to_a_stored_report(spark, load, tmp_path, capsys):
     [
         (dict(list(MEMBERS.items())[:3]), "the weather feed is missing"),
         (MEMBERS | {"open-meteo.csv": b"a,b\n2019-03-01,1\n2019-03-01,2"}, "day_repeated: 1"),
+        (MEMBERS | {"articles.csv": MEMBERS["articles.csv"][:-2]}, "articles.csv does not fit"),
     ],
 )
 def test_a_refused_archive_publishes_nothing(load, capsys, members, complaint):
@@ -68,3 +72,31 @@ def test_a_damaged_archive_is_reported(spark, tmp_path, capsys, content):
 def test_every_job_is_listed(capsys):
     assert main(["list"]) == 0
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+
+
+def test_updates_of_a_loaded_warehouse_are_there_in_a_new_process(spark, tmp_path):
+    later = {
+        "article_updates": [article(9, "Sock")],
+        "customer_updates": [customer("c7", 70.0) | {"update_id": 1, "sent_at": "2020-01-02"}],
+        "late_transactions": [(1, "2020-01-05", "2019-02-02", "c7", 9, "7.25", 1)],
+    }
+    folder, target = write_inputs(tmp_path / "feeds", **tiny_with(**later)), str(tmp_path / "shop")
+    place = ["--namespace", f"shop_{uuid.uuid4().hex}", "--location", target]
+    assert main(["load", "--staged", folder, *place]) == 0
+    for job in ("article_insert_if_absent", "customer_upsert", "fact_append_late_sales"):
+        assert main(["run", job, folder, "--target", target]) == 0
+
+    script = tmp_path / "late.sql"
+    script.write_text(
+        "SELECT concat_ws('/', fact_id, age_range, product_type_name, price) FROM fact_sales"
+        " JOIN dim_customer USING (customer_id) JOIN dim_article USING (article_id);"
+    )
+    command = [sys.executable, "-m", "starloom", "sql", str(script), *place]
+    shown = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, timeout=300)
+    assert b"7/65+/Sock/7.25" in shown.stdout
+
+
+def test_a_job_that_stores_nothing_takes_no_target(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "season_pivot", "anywhere", "--target", "elsewhere"])
+    assert "takes no --target" in capsys.readouterr().err

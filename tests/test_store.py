@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_together
 from starloom.filesystem import SharedPath
 from starloom.scratch import scratch_folder, scratch_scope
-from starloom.sources.store import MAX_PENDING_UPSERTS, TableStore, new_store
+from starloom.sources.store import MAX_PENDING_UPSERTS, TableStore
 from tests.support import rows_of, settings
 
 
@@ -39,13 +39,12 @@ def test_the_second_of_two_writers_is_refused(spark):
     assert store.read("a").count() == 5
 
 
-def test_writes_need_a_change_and_new_stores_an_empty_place(spark):
+def test_writes_need_a_change(spark):
     store = TableStore(spark)
     with pytest.raises(RuntimeError, match="change"):
         store.replace("a", spark.range(1))
     store.replace_all({"a": spark.range(1)})
-    with pytest.raises(FileExistsError):
-        new_store(spark, store.location)
+    assert store.is_loaded("a")
 
 
 def test_upserts_apply_in_order_and_are_folded_in(spark):

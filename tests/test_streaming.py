@@ -5,11 +5,23 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starloom.schemas import STG_TRANSACTIONS
+from starloom.crosscheck import crosscheck_sql
+from starloom.jobs import JOBS
+from starloom.schemas import CUSTOMER_UPDATES, LATE_TRANSACTIONS, STG_TRANSACTIONS
+from starloom.sources.landed_files import FEED_FILES
 from starloom.sources.store import TableStore
 from starloom.star import open_star
 from starloom.streaming import runner, sales
-from tests.support import day, rows_of, write_table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    read_input,
+    rows_of,
+    sample_folder,
+    write_inputs,
+    write_table,
+)
 
 
 class Stream:
@@ -100,3 +112,38 @@ def test_a_group_can_fall_out_of_the_ranking_and_return(stream, masters):
         stream.land(("2019-06-01", "c1", article_id, price, 1))
         stream.catch_up(job)
         assert rows_of(stream.store.read(sales.TOP_GROUPS)) == [("Stockholm", 6, 1, *leader)]
+
+
+STREAM_INPUTS = {
+    "stream_fact_load": STG_TRANSACTIONS,
+    "stream_daily_revenue": STG_TRANSACTIONS,
+    "stream_top_groups_by_region": STG_TRANSACTIONS,
+    "stream_customer_totals": STG_TRANSACTIONS,
+    "stream_late_sales_once": LATE_TRANSACTIONS,
+    "stream_customer_upsert": CUSTOMER_UPDATES,
+    "stream_file_intake": FEED_FILES,
+}
+
+
+@pytest.mark.parametrize("name", STREAM_INPUTS)
+def test_a_stream_that_stopped_goes_on_when_it_is_called_again(spark, tmp_path, monkeypatch, name):
+    folder, table, target = sample_folder("sf0.001"), STREAM_INPUTS[name], str(tmp_path / "target")
+    rows = read_input(folder, table.name)
+    for half in (0, 1):
+        write_table(tmp_path / "landing" / f"{half}.parquet", table, rows[half::2])
+    arrivals = runner.watch_folder(spark, str(tmp_path / "landing"), table, bytes_per_batch=1)
+
+    # A crash made up for the test: after the first batch is published, before Spark records that.
+    def crash_after_first_batch(store):
+        if 0 in store.notes.values():
+            raise RuntimeError("lost")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(TableStore, "_after_change", crash_after_first_batch)
+        JOBS[name](spark, folder, target, arrivals)
+    # The masters are stored by now, so the second call does without their feeds.
+    resumed = JOBS[name](spark, write_inputs(tmp_path / "no feeds"), target, arrivals)
+    if name in crosscheck_sql():
+        assert_matches_sql(resumed, folder, crosscheck_sql()[name])
+    else:
+        assert_same_rows(rows_of(resumed), rows_of(JOBS[name](spark, folder)))

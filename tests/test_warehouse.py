@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from starloom.crosscheck import crosscheck_sql
 from starloom.operators.constraints import ConstraintViolation
 from starloom.plans import full_load, maintenance, summary, table_loads
+from starloom.plans import warehouse as warehouse_module
 from starloom.plans.full_load import load_warehouse
+from starloom.plans.scripts import run_script
 from starloom.plans.warehouse import Warehouse
+from starloom.quality.audit import warehouse_constraint_report
+from starloom.reports.sales import units_sold
 from starloom.schemas import (
     CUSTOMER_UPDATES,
     LATE_TRANSACTIONS,
@@ -166,7 +170,7 @@ def test_later_master_data_is_merged_and_readmits_orphans(spark, warehouse):
     for delivery in (updates, [*updates, stale]):
         maintenance.insert_absent_articles(warehouse, export)
         maintenance.upsert_customers(warehouse, frame_of(spark, CUSTOMER_UPDATES, delivery))
-        maintenance.readmit_orphans(warehouse)
+        maintenance.readmit_quarantined(warehouse)
         assert warehouse.release == 4
 
     assert [row[4] for row in by_name(warehouse, "dim_article")[3:]] == ["Hat", "Sock"]
@@ -201,10 +205,116 @@ def test_a_star_stays_on_its_release(warehouse):
     assert (star.customers.count(), warehouse.star().customers.count()) == (4, 1)
 
 
-def test_a_load_records_the_checks_it_passed(spark, messy_shop):
-    checks = full_load.warehouse_constraint_report(spark, messy_shop).collect()
-    assert {row.table_name for row in checks} == {table.name for table in STAR_TABLES}
-    assert [row.violations for row in checks] == [0] * 34
+def breaches(spark, source: str) -> dict[str, int]:
+    rows = warehouse_constraint_report(spark, source).collect()
+    assert len(rows) == 34
+    return {f"{row.table_name}.{row.rule}": row.violations for row in rows if row.violations}
+
+
+def test_the_audit_counts_the_breaches_of_a_stored_star(spark, warehouse):
+    assert breaches(spark, warehouse.location) == {}
+    sales = warehouse.read("fact_sales").where("customer_id = 'c2'")
+    spoiled = {"price": -F.col("price"), "date": F.add_months("date", 12), "quantity": F.lit(0)}
+    with warehouse.change():
+        warehouse.append("fact_sales", sales.withColumns(spoiled))
+        warehouse.replace("dim_customer", warehouse.star().customers.where("customer_id > 'c1'"))
+        warehouse.replace("dim_region", warehouse.read("dim_region").where("region_id > 0"))
+    assert breaches(spark, warehouse.location) == {
+        "fact_sales.fact_id_repeated": 2,
+        "fact_sales.price_not_negative": 2,
+        "fact_sales.quantity_positive": 2,
+        "fact_sales.date_unknown": 2,
+        "fact_sales.customer_id_unknown": 3,
+        "dim_customer.region_id_unknown": 1,
+    }
+
+
+def test_the_audit_of_feeds_counts_what_a_load_would_set_aside(spark, tmp_path):
+    assert breaches(spark, write_inputs(tmp_path, **FAULTY)) == {
+        "dim_article.article_id_null": 1,
+        "dim_article.article_id_repeated": 1,
+        "dim_customer.customer_id_repeated": 1,
+        "dim_customer.age_plausible": 1,
+        "dim_date.date_repeated": 1,
+        "fact_sales.price_null": 1,
+        "fact_sales.price_not_negative": 2,
+        "fact_sales.sales_channel_id_null": 1,
+        "fact_sales.date_unknown": 1,
+        "fact_sales.customer_id_unknown": 1,
+        "fact_sales.article_id_unknown": 1,
+    }
+
+
+def test_a_reload_keeps_the_tables_of_other_jobs(spark, tiny_shop, warehouse):
+    summary.store_monthly_summary(warehouse, warehouse.star())
+    before = rows_of(summary.read_monthly_summary(warehouse))
+    load_warehouse(Feeds.in_folder(spark, tiny_shop), warehouse, reset=True)
+    assert_same_rows(rows_of(summary.read_monthly_summary(warehouse)), before)
+
+
+def test_a_later_session_attaches_star_and_staging_tables_by_name(spark, tiny_shop, namespace):
+    loaded = Warehouse(spark)
+    load_warehouse(Feeds.in_folder(spark, tiny_shop), loaded, stage=True)
+    later = spark.newSession()
+    assert Warehouse.attach(later, namespace, loaded.location).release == 1
+    script = f"""
+        -- It's all; of them.
+        SELECT count(*), 'a;\\'' AS `b;` FROM stg_transactions;;
+        CREATE TEMPORARY VIEW dear AS SELECT * FROM {namespace}.fact_sales /* ; */ WHERE price > 10;
+        SELECT sum(price) FROM dear -- no last semicolon"""
+    assert list(map(rows_of, run_script(later, script))) == [[(9, "a;'")], [(50,)]]
+
+
+def test_names_left_behind_by_a_stop_are_repaired_on_opening(spark, warehouse):
+    # A plain store publishes without moving the names, like a load that stops between the two.
+    store = TableStore(spark, warehouse.location)
+    store.replace_all({"dim_article": store.read("dim_article").where("article_id = 1")})
+    assert len(by_name(warehouse, "dim_article")) == 4
+    assert len(by_name(Warehouse(spark, warehouse.namespace), "dim_article")) == 1
+
+
+def test_a_late_orphan_is_quarantined_once_and_later_readmitted(spark, warehouse):
+    line = (1, "2020-01-05", "2019-02-02", "c1", 8, "7.00", 1)
+    lines = frame_of(spark, LATE_TRANSACTIONS, [line, line])
+
+    def held_and_sold() -> list[int]:
+        tables = map(warehouse.read, (table_loads.REJECTED_TRANSACTIONS, "fact_sales"))
+        return [table.where("article_id = 8").count() for table in tables]
+
+    for _ in range(2):
+        maintenance.append_late_sales(warehouse, lines)
+        assert held_and_sold() == [1, 0]
+    maintenance.insert_absent_articles(warehouse, frame_of(spark, STG_ARTICLES, [article(8)]))
+    maintenance.readmit_quarantined(warehouse)
+    maintenance.append_late_sales(warehouse, lines)
+    assert held_and_sold() == [0, 1]
+
+
+def test_a_year_is_added_once_and_leaves_the_first_as_it_was(spark, tiny_shop, warehouse):
+    before = by_name(warehouse, "fact_sales")
+    rows = [("2020-02-29", "c1", 1, "3.00", 1), ("2019-02-28", "c1", 1, "4.00", 1)]
+    export = frame_of(spark, STG_TRANSACTIONS, rows)
+    feeds = Feeds.in_folder(spark, tiny_shop).replacing(transactions=export)
+    for _ in range(2):
+        maintenance.add_year(warehouse, feeds, 2020)
+        maintenance.readmit_quarantined(warehouse)
+        assert warehouse.release == 2
+    leap_sale = (7, day("2020-02-29"), "c1", 1, 1, 3, 1, 2)
+    assert by_name(warehouse, "fact_sales") == [*before, leap_sale]
+    assert by_name(warehouse, "dim_date")[365] == (day("2020-01-01"), 3, 1, 1, "Winter", 3)
+    assert [row.reason for row in warehouse.read("rejected_transactions_2020").collect()] == [
+        "date_outside"
+    ]
+    stars = warehouse.star(), warehouse.star(2020)
+    assert [(star.dates.count(), star.lines.count()) for star in stars] == [(365, 6), (366, 1)]
+    assert rows_of(units_sold(spark, warehouse.location, 2020)) == [(1,)]
+
+
+def test_a_cluster_may_not_use_the_default_warehouse_folder(spark, namespace, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "is_single_machine", lambda session: False)
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: "file:/home/someone/spark-warehouse")
+    with pytest.raises(RuntimeError, match="shared folder"):
+        Warehouse(spark, namespace)
 
 
 def test_a_load_whose_tables_break_a_rule_is_not_published(spark, tiny_shop, warehouse):
