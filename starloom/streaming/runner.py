@@ -22,11 +22,13 @@ BYTES_PER_BATCH = 64 * 2**30
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession, folder: str, table: Table, bytes_per_batch: int | None = BYTES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land anywhere below a folder, as a stream with a declared schema."""
     reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(folder)
 
 
 def watch_staged(spark: SparkSession, folder: str, table: Table) -> DataFrame:
