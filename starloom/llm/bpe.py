@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from starloom.llm.merging import merge_word
 from starloom.llm.pieces import PIECE_SLICE_BYTES, PiecewiseEncoder
 from starloom.llm.ragged import SLICE_BYTES, list_array, offsets_of, row_ranges
-from starloom.llm.tasks import map_texts
+from starloom.llm.tasks import map_texts, struct_array
 
 _UNSUPPORTED_OPTIONS = (
     "dropout",
@@ -42,7 +42,7 @@ class Bpe:
         config = json.loads(self._source)
         if unsupported := _unsupported(config):
             raise ValueError(f"{path} needs what is not implemented: {', '.join(unsupported)}")
-        self._spellings, self._separator = _spellings(config)
+        self._speller = _Speller(config)
 
     def encode(self, text: Column | str) -> Column:
         """The text's ids. A null or empty text has none; a special token's string gives its id."""
@@ -54,19 +54,25 @@ class Bpe:
 
         Without a decoder in the vocabulary, that is the tokens with a space between them.
         """
-        spellings, separator = self._spellings, self._separator
+        speller = self._speller
 
         def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for rows in batches:
                 offsets = offsets_of(rows.value_lengths().fill_null(0).to_numpy())
                 for first, stop in row_ranges(offsets, SLICE_BYTES):
-                    flat = rows[first:stop].flatten().fill_null(-1).to_numpy()
-                    tokens = spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(spellings))))
-                    known = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))
-                    bounds = known[offsets[first : stop + 1] - offsets[first]]
-                    yield pc.binary_join(list_array(tokens.drop_null(), bounds), separator)
+                    yield speller(rows[first:stop])
 
-        return F.make_valid_utf8(F.arrow_udf(spell, "binary")(ids).cast("string"))
+        return F.arrow_udf(spell, "string")(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """The text's ``ids`` and what they are ``decoded`` to, in one Python worker instead of two."""
+        source, speller = self._source, self._speller
+
+        def make():
+            encode = _Encoder(source)
+            return lambda texts: struct_array(ids=(ids := encode(texts)), decoded=speller(ids))
+
+        return map_texts(text, make, "struct<ids: array<int>, decoded: string>", PIECE_SLICE_BYTES)
 
 
 class _Encoder:
@@ -101,6 +107,29 @@ class _Encoder:
         return ids.tobytes()
 
 
+class _Speller:
+    def __init__(self, config: dict):
+        tokens = {number: token for token, number in config["model"]["vocab"].items()}
+        tokens |= {token["id"]: token["content"] for token in config["added_tokens"]}
+        byte_of = _byte_level_alphabet() if config["decoder"] else {}
+
+        def spelled(token: str) -> bytes:
+            is_bytes = byte_of.keys() >= set(token)
+            return bytes(map(byte_of.get, token)) if is_bytes else token.encode()
+
+        table = [spelled(tokens[n]) if n in tokens else None for n in range(max(tokens) + 1)]
+        self._table = pa.array(table, pa.binary())
+        self._separator = b"" if config["decoder"] else b" "
+
+    def __call__(self, rows: pa.Array) -> pa.Array:
+        ids = rows.flatten().fill_null(-1).to_numpy()
+        tokens = self._table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._table))))
+        known = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))
+        offsets = known[offsets_of(rows.value_lengths().fill_null(0).to_numpy())]
+        joined = pc.binary_join(list_array(tokens.drop_null(), offsets), self._separator)
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+
 def _unsupported(config: dict) -> list[str]:
     model, added, decoder = config["model"], config["added_tokens"], config["decoder"]
     needs = {
@@ -113,19 +142,6 @@ def _unsupported(config: dict) -> list[str]:
     return [feature for feature, needed in needs.items() if needed]
 
 
-def _spellings(config: dict) -> tuple[pa.Array, bytes]:
-    """The bytes that each id decodes to, and those that stand between two tokens."""
-    tokens = {number: token for token, number in config["model"]["vocab"].items()}
-    tokens |= {token["id"]: token["content"] for token in config["added_tokens"]}
-    byte_of = _byte_level_alphabet() if config["decoder"] else {}
-
-    def spelled(token: str) -> bytes:
-        return bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
-
-    table = [spelled(tokens[n]) if n in tokens else None for n in range(max(tokens) + 1)]
-    return pa.array(table, pa.binary()), b"" if config["decoder"] else b" "
-
-
 def _byte_level_alphabet() -> dict[str, int]:
     """Visible Latin-1 characters stand for their byte; the other bytes are numbered from U+0100."""
     visible = {chr(byte): byte for byte in range(33, 256) if chr(byte).isprintable()}

@@ -108,8 +108,8 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 def encode_and_decode(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """For each row: ``doc_id``, its token ``ids``, ``n_tokens`` and the ``decoded`` text."""
     bpe = Bpe(tokenizer_file(BPE_VOCABULARY, tokenizers))
-    encoded = docs.select("doc_id", bpe.encode("text").alias("ids"))
-    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "decoded": bpe.decode("ids")})
+    coded = docs.select("doc_id", bpe.round_trip("text").alias("coded")).select("doc_id", "coded.*")
+    return coded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def _verdicts(docs: DataFrame, score: Column, held_out: Column) -> DataFrame:
