@@ -12,6 +12,7 @@ import pytest
 from starloom.plans.bundle_load import STATUSES, bundle_etl_run
 from starloom.schemas import FEED_FILE_NAMES, STAR_TABLES
 from starloom.sources import archives
+from starloom.sources.csv_exports import BadRecord, MissingFeed, read_csv_export
 from starloom.sources.store import TableStore
 from tests import plain_csv
 from tests.shops import zipped
@@ -75,18 +76,20 @@ def folder(request, tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("bundles"), feed_bundles=bundles)
 
 
+def feeds_in(content: bytes) -> dict | None:
+    """The names and bytes of an archive's feeds; ``None`` if it cannot be read."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        members = {member.filename: archive.read(member) for member in archive.infolist()}
+    except (zipfile.BadZipFile, zlib.error):
+        return None
+    preferred_last = reversed(plain_csv.FEED_OF_FILE.items())
+    return {feed: (name, members[name]) for name, feed in preferred_last if name in members}
+
+
 def unpacked(folder: str):
-    """Each bundle's id and its found feeds' names and bytes; ``None`` if it cannot be read."""
     for bundle in read_input(folder, "feed_bundles"):
-        try:
-            archive = zipfile.ZipFile(io.BytesIO(bundle["content"]))
-            members = {member.filename: archive.read(member) for member in archive.infolist()}
-        except (zipfile.BadZipFile, zlib.error):
-            yield bundle["bundle_id"], None
-            continue
-        preferred_last = reversed(plain_csv.FEED_OF_FILE.items())
-        found = {feed: (name, members[name]) for name, feed in preferred_last if name in members}
-        yield bundle["bundle_id"], found
+        yield bundle["bundle_id"], feeds_in(bundle["content"])
 
 
 def has_region(postal_code: str | None) -> bool:
@@ -180,3 +183,26 @@ def test_landing_is_refused_where_only_spark_has_the_settings(spark, tmp_path):
             archives.land_members(frame_of(spark, archives.FEED_BUNDLES, []), str(tmp_path))
     finally:
         hadoop.unset("fs.file.endpoint")
+
+
+def test_whole_year_archives_are_read_or_refused_as_in_python(spark, tmp_path):
+    pieces = read_input(sample_folder("sf0.01"), "archive_pieces")
+    pieces.sort(key=lambda piece: piece["piece_no"])
+
+    def read(path) -> dict[str, list]:
+        archives.unpack_archive(spark, str(path), f"{path}.landed")
+        feeds = read_csv_export(spark, f"{path}.landed")
+        return {feed: rows_of(feeds.open(feed)) for feed in FEED_FILE_NAMES}
+
+    for archive_id in {piece["archive_id"] for piece in pieces}:
+        path = tmp_path / f"{archive_id}.zip"
+        path.write_bytes(b"".join(p["content"] for p in pieces if p["archive_id"] == archive_id))
+        found = feeds_in(path.read_bytes())
+        parsed = {feed: plain_csv.parse(data, feed) for feed, (_, data) in (found or {}).items()}
+        if len(parsed) == 4 and not any(None in records for records in parsed.values()):
+            for feed, rows in read(path).items():
+                assert_same_rows(rows, parsed[feed])
+        else:
+            refusal = BadRecord if len(parsed) == 4 else MissingFeed
+            with pytest.raises(zipfile.BadZipFile if found is None else refusal):
+                read(path)
