@@ -33,7 +33,7 @@ REPORT_PACK = (
 
 # The pack's revenue reports all add up from these, so the fact is joined once, not once for each.
 PACK_GRAINS = (
-    ("region_name", "age_range", "product_group_name", "product_type_name", "month", "season"),
+    ("region_id", "age_range", "product_group_name", "product_type_name", "month", "season"),
     ("graphical_appearance_name", "colour_group_name", "season"),
 )
 

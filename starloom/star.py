@@ -166,16 +166,17 @@ class Star:
 
     def in_region(self, name: str) -> "Star":
         """Keep one region's customers, and so their sales."""
-        is_region = F.col("region_name") == name
-        region = F.broadcast(self.regions.where(is_region))
-        residents = self.customers.join(region, "region_id", "left_semi")
+        region = F.broadcast(self.regions.where(F.col("region_name") == name))
+        regional = [self.customers, *(s for s in self.summaries if "region_id" in s.columns)]
+        residents, *summaries = (rows.join(region, "region_id", "left_semi") for rows in regional)
 
         def table(wanted: str) -> DataFrame:
             return residents if wanted == DIM_CUSTOMER.name else self.dimensions.table(wanted)
 
-        summaries = tuple(s.where(is_region) for s in self.summaries if "region_name" in s.columns)
         unchecked = self.unchecked_keys | {"customer_id"}
-        return Star(self.lines, Dimensions(table), self.year, unchecked, summaries, self.hot_keys)
+        return replace(
+            self, dimensions=Dimensions(table), unchecked_keys=unchecked, summaries=tuple(summaries)
+        )
 
     def summarised(self, *grains: Sequence[str]) -> "Star":
         """Store the totals of several grains in one pass, for many reports to share."""
@@ -237,10 +238,12 @@ class Star:
         return self.sales().agg(units())
 
     def regional_totals(self, *by: str) -> DataFrame:
-        """``totals`` by ``region_name`` and more, leaving out the sales without a region."""
-        # No group has 0 units. Naming an aggregate keeps Spark from pushing the filter into the
-        # customers, where it would drop few rows and derive every region a second time.
-        return self.totals("region_name", *by).where("region_name IS NOT NULL OR units = 0")
+        """``totals`` by region and more, with ``region_name``. Sales without one are left out."""
+        totals, regions = self.totals("region_id", *by), self.regions.toDF("id", "region_name")
+        # From a plain equality Spark would infer a filter on the customers, which drops few rows
+        # and derives every region a second time. There are ten regions.
+        named = totals.join(F.broadcast(regions), F.col("region_id").eqNullSafe(F.col("id")))
+        return named.select("region_name", *by, "units", "revenue")
 
     def _described(self, columns: Sequence[str], dimensions: Sequence[Table]) -> DataFrame:
         rows = self.lines
