@@ -105,7 +105,7 @@ def join_linked(
     """Merge the ``groups`` of rows that share a band and whose full sets are similar enough.
 
     The first ``guests`` rows are compared with all later ones; with 0, every row is. Rows that are
-    in one group already are not compared, and a merged group takes the earlier row's number.
+    in one group already are not compared, and a merged group takes its first row's number.
     """
     sets = shingle_sets(texts, similarity.shingle_words)
     sizes = np.array(list(map(len, sets)))
@@ -121,5 +121,6 @@ def join_linked(
             shared = held_by[shingles[spans(offsets[others], sizes[others])]] == row
             overlap = row_sums(shared, offsets_of(sizes[others]))
             linked = others[similarity.reached(overlap, sizes[row] + sizes[others] - overlap)]
-            groups[np.isin(groups, groups[linked])] = groups[row]
+            merged = (groups[:, None] == groups[[row, *linked]]).any(axis=1)
+            groups[merged] = groups[merged.argmax()]
     return groups

@@ -8,15 +8,16 @@ bucket may hold a third of the corpus. Instead:
    followers are dealt into bounded blocks, each verified in one task together with the anchor.
    That settles a group of near copies of any size in linear work.
 3. Where a bucket still has several groups, the documents outside its largest group visit its other
-   blocks. In a crowded bucket, those with too many shingles of their own to link stay at home.
+   blocks. In a crowded bucket they visit only the blocks that their rarest shingles point to.
 4. The few links between groups are closed transitively.
 
 So every candidate pair is verified, already connected, or proved too different. Nothing is capped.
+The work stays quadratic only for a crowd whose documents nearly all just miss each other.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import one_row_per_id, without_ids
@@ -84,20 +85,20 @@ def _link(
     members = _shared_buckets(sketches)
     homes = _home_blocks(members, block_documents)
     texts = lookup(docs, homes.select("doc_id"), "doc_id", "left_semi")
-    candidates = homes.join(sketches, "doc_id").join(texts, "doc_id")
-    candidates = materialize(candidates.withColumn("text", clean_text("text")), "candidates")
+    texts = materialize(texts.withColumn("text", clean_text("text")), "candidate-texts")
 
-    anchors = homes.select(F.col("block.anchor").alias("doc_id"), "block").distinct()
-    seated = candidates.unionByName(anchors.subtract(homes).join(candidates.drop("block"), "doc_id"))
-    seated = seated.withColumns({"group": F.col("doc_id"), "guest": F.lit(False)})
-    at_home = materialize(_verify(seated, ["block"], similarity), "home-groups")
+    def verified(seats: DataFrame) -> DataFrame:
+        return _verify(seats.join(sketches, "doc_id").join(texts, "doc_id"), similarity)
+
+    anchors = homes.select(F.col("block.anchor").alias("doc_id"), "block")
+    alone = {"party": F.lit(0), "group": F.col("doc_id"), "guest": F.lit(False)}
+    at_home = verified(homes.union(anchors).distinct().withColumns(alone))
     groups = materialize(at_home.join(homes, ["doc_id", "block"]).drop("old_group"), "groups")
 
-    placed = candidates.join(groups.drop("block"), "doc_id")
-    visits = materialize(_visits(members, groups, candidates, similarity), "visits")
-    guests = visits.join(placed.drop("block"), "doc_id").withColumn("guest", F.lit(True))
-    hosts = visits.drop("doc_id").distinct().join(placed, "block").withColumn("guest", F.lit(False))
-    abroad = _verify(guests.unionByName(hosts), ["block", "party"], similarity)
+    visits = _visits(members, groups, texts, similarity)
+    hosts = visits.select("block", "party").distinct().join(groups, "block")
+    guests = visits.withColumn("guest", F.lit(True))
+    abroad = verified(guests.unionByName(hosts.withColumn("guest", F.lit(False))))
 
     # An anchor names a group in its followers' blocks, and may be in another group in its own.
     anchored = groups.join(anchors.select("doc_id"), "doc_id", "left_semi").select("doc_id", "group")
@@ -113,16 +114,16 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``bucket`` and its ``count``, for buckets of two or more."""
     members = sketches.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = materialize(members.groupBy("bucket").count().where("count > 1"), "buckets")
-    return materialize(lookup(members, shared, "bucket"), "bucket-members")
+    return materialize(members.join(shared, "bucket"), "bucket-members")
 
 
 def _home_blocks(members: DataFrame, block_documents: int) -> DataFrame:
     """Each candidate's ``doc_id`` and ``block``: its anchor and a part of the anchor's followers."""
     degrees = materialize(members.groupBy("doc_id").agg(F.sum("count").alias("degree")), "degrees")
-    rank = F.max(F.struct("degree", "doc_id")).alias("leader")
+    rank = F.min(F.struct(-F.col("degree"), "doc_id")).alias("leader")
     leaders = materialize(members.join(degrees, "doc_id").groupBy("bucket").agg(rank), "leaders")
     followers = members.join(leaders, "bucket").groupBy("doc_id", "n_shingles")
-    followers = materialize(followers.agg(F.max("leader")["doc_id"].alias("anchor")), "followers")
+    followers = materialize(followers.agg(F.min("leader")["doc_id"].alias("anchor")), "followers")
 
     load = F.sum(F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // block_documents)))
     parts = followers.groupBy("anchor").agg(F.ceil(load / BLOCK_SHINGLES).alias("parts"))
@@ -132,53 +133,67 @@ def _home_blocks(members: DataFrame, block_documents: int) -> DataFrame:
 
 
 def _visits(
-    members: DataFrame, groups: DataFrame, candidates: DataFrame, similarity: Similarity
+    members: DataFrame, groups: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Which ``doc_id`` must visit which ``block``, in a ``party`` from its own block."""
-    members = members.join(groups, "doc_id")
-    seats = materialize(members.groupBy("bucket", "block", "group").count(), "seats")
-    blocks = seats.select("bucket", F.col("block").alias("host")).distinct()
+    """Which ``doc_id``, of which ``group``, must visit which ``block``, in which ``party``."""
+    members = materialize(members.select("doc_id", "bucket").join(groups, "doc_id"), "seats")
+    blocks = members.select("bucket", F.col("block").alias("host")).distinct()
     spread = blocks.groupBy("bucket").agg(F.count("*").alias("blocks")).where("blocks > 1")
-    sizes = seats.groupBy("bucket", "group").agg(F.sum("count").alias("size"))
-    largest = F.max(F.struct("size", "group"))["group"].alias("largest")
+    sizes = members.groupBy("bucket", "group").count()
+    largest = F.max(F.struct("count", "group"))["group"].alias("largest")
     mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups")).where("groups > 1")
     unsettled = members.join(materialize(spread.join(mixed, "bucket"), "open-buckets"), "bucket")
-    unsettled = materialize(unsettled, "unsettled")
-
-    is_crowded = F.col("blocks") > CROWDED_BLOCKS
-    able = _able_to_link(unsettled.where(is_crowded), candidates, similarity)
-    outsiders = unsettled.where(~is_crowded).unionByName(able).where("group != largest")
-    visits = materialize(outsiders, "outsiders").join(materialize(blocks, "hosts"), "bucket")
-    visits = visits.where("host != block")
-    return visits.selectExpr("doc_id", "host AS block", "block AS party").distinct()
-
-
-def _able_to_link(crowd: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The bucket members of ``crowd`` that have enough shingles in common with the rest of it.
-
-    At best, a partner has all of a document's common shingles and is no larger than it must be to
-    hold them and to be in the bucket. This stops pages that share only boilerplate.
+    unsettled = materialize(unsettled.withColumn("outsider", F.expr("group != largest")), "unsettled")
+
+    few, crowd = (unsettled.where(f"blocks {side} {CROWDED_BLOCKS}") for side in ("<=", ">"))
+    hosts = few.select("bucket", F.col("block").alias("host")).distinct()
+    visits = few.where("outsider").join(hosts, "bucket").select("doc_id", "group", "block", "host")
+    if not crowd.isEmpty():
+        visits = visits.unionByName(_visits_in_crowd(crowd, texts, similarity))
+    visits = visits.where("host != block").selectExpr("doc_id", "group", "host AS block").distinct()
+    visits = materialize(visits, "visits")
+    parties = visits.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("parties"))
+    party = F.pmod(F.xxhash64("doc_id"), "parties").alias("party")
+    return visits.join(parties, "block").select(*visits.columns, party)
+
+
+def _visits_in_crowd(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``host`` blocks in which each outsider can have a partner, by an exact positional filter.
+
+    With every set ordered rarest first, two sets overlap at most in what is ``left`` of either from
+    their first common shingle on (Xiao et al., 2008). So what a whole crowd shares, boilerplate or
+    the text that all are copied from, leads nowhere. The bound is tested once per kind of holder,
+    and the number of kinds does not grow with the crowd.
     """
-    if crowd.isEmpty():
-        return crowd
 
     def as_lists(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, similarity.shingle_words)
         return list_array(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
 
+    docs = crowd.groupBy("doc_id", "group", "block").agg(F.max("outsider").alias("outsider"))
     shingle = F.explode(map_texts("text", lambda: as_lists, "array<long>")).alias("shingle")
-    shingles = candidates.join(crowd, "doc_id", "left_semi").select("doc_id", shingle)
-    holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-    private = holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
-    smallest = crowd.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
-    known = crowd.join(private, "doc_id", "left").join(materialize(smallest, "smallest"), "bucket")
-    common = F.col("n_shingles") - F.zeroifnull("private")
-    least_union = F.zeroifnull("private") + F.greatest("smallest", common)
-    return known.where(similarity.reached(common, least_union)).select(*crowd.columns)
-
-
-def _verify(rows: DataFrame, tile: list[str], similarity: Similarity) -> DataFrame:
-    """Join the linked groups in each tile. Gives ``doc_id``, ``block``, ``old_group``, ``group``."""
+    shingles = materialize(texts.join(docs, "doc_id").select("doc_id", shingle), "shingles")
+    counted = shingles.join(materialize(shingles.groupBy("shingle").count(), "rarity"), "shingle")
+    own_set = Window.partitionBy("doc_id")
+    left = F.row_number().over(own_set.orderBy(F.desc("count"), "shingle"))
+    ranked = counted.withColumns({"size": F.count("*").over(own_set), "left": left.cast("long")})
+    rarest = ranked.where((F.col("count") > 1) & similarity.reached(F.col("left"), F.col("size")))
+    rarest = materialize(rarest.join(docs, "doc_id"), "rarest-shingles")
+
+    kind = ["shingle", "host_size", "host_left"]
+    holders = rarest.selectExpr("*", "size AS host_size", "left AS host_left", "block AS host")
+    only_group = F.when(F.min("group") == F.max("group"), F.min("group")).alias("only_group")
+    kinds = materialize(holders.groupBy(kind).agg(only_group), "holder-kinds")
+    overlap = F.least("left", "host_left")
+    may_link = similarity.reached(overlap, F.col("size") + F.col("host_size") - overlap)
+    wanted = rarest.where("outsider").join(kinds, "shingle")
+    wanted = wanted.where(may_link).where("group IS DISTINCT FROM only_group")
+    hosts = holders.select(*kind, "host").distinct()
+    return wanted.join(hosts, kind).select("doc_id", "group", "block", "host")
+
+
+def _verify(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Join the linked groups of each block and party. Each row's ``old_group`` gets a ``group``."""
 
     def verify(table: pa.Table) -> pa.Table:
         order = ("guest", "descending"), ("leads", "descending"), ("doc_id", "ascending")
@@ -190,6 +205,7 @@ def _verify(rows: DataFrame, tile: list[str], similarity: Similarity) -> DataFra
 
     leads = (F.col("doc_id") == F.col("block.anchor")).alias("leads")
     old_group = F.col("group").alias("old_group")
-    tiles = rows.select(*tile, "doc_id", old_group, "guest", leads, "bands", "text").groupBy(*tile)
+    tiles = rows.select("block", "party", "doc_id", old_group, "guest", leads, "bands", "text")
+    tiles = tiles.groupBy("block", "party")
     block = "block struct<anchor: long, part: long>"
     return tiles.applyInArrow(verify, f"doc_id long, {block}, old_group long, group long")
