@@ -3,8 +3,8 @@
 Merging is done here, on a contiguous rank array per word. Only normalising and splitting into words
 are left to the library, so that its Unicode tables decide what a letter is.
 
-These are column functions: they need no shuffle, see no other column, and treat every row by itself,
-repeated or not. Nothing is truncated, padded or added.
+These are column functions: they need no shuffle, see no other column, and treat every row by
+itself, repeated or not. Nothing is truncated, padded or added.
 """
 
 import json
@@ -65,7 +65,7 @@ class Bpe:
         return F.arrow_udf(spell, "string")(ids)
 
     def round_trip(self, text: Column | str) -> Column:
-        """The text's ``ids`` and what they are ``decoded`` to, in one Python worker instead of two."""
+        """The text's ``ids`` and what they are ``decoded`` to, from a single Python worker."""
         source, speller = self._source, self._speller
 
         def make():

@@ -92,10 +92,11 @@ class CirculantMinHash:
         sets = shingle_sets(texts, self._similarity.shingle_words)
         signatures = np.array(list(map(self.signature, sets))) + 1
         bands = (signatures * self._multipliers).reshape(-1, self._similarity.band_rows).sum(axis=1)
+        offsets = np.arange(len(sets) + 1) * self._similarity.bands
         return struct_array(
             n_shingles=pa.array(map(len, sets), pa.int64()),
             set_digest=pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-            bands=list_array(bands.view(np.int64), np.arange(len(sets) + 1) * self._similarity.bands),
+            bands=list_array(bands.view(np.int64), offsets),
         )
 
 

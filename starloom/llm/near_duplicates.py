@@ -69,9 +69,9 @@ def _classes(docs: DataFrame, similarity: Similarity, block_documents: int) -> D
     linked_copies = copies.join(linked.withColumnRenamed("doc_id", "original"), "original", "left")
     members = linked.union(linked_copies.select("doc_id", F.coalesce("component_id", "original")))
     classes = sketches.join(materialize(members, "members"), "doc_id", "left")
-    component = F.coalesce("component_id", "doc_id")
-    kept = component == F.col("doc_id")
-    return classes.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    classes = classes.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    kept = (F.col("component_id") == F.col("doc_id")).alias("kept")
+    return classes.select("doc_id", "n_shingles", "component_id", kept)
 
 
 def _link(
@@ -101,8 +101,9 @@ def _link(
     abroad = verified(guests.unionByName(hosts.withColumn("guest", F.lit(False))))
 
     # An anchor names a group in its followers' blocks, and may be in another group in its own.
-    anchored = groups.join(anchors.select("doc_id"), "doc_id", "left_semi").select("doc_id", "group")
-    merges = connected_components(abroad.select("old_group", "group").union(anchored).toDF("a", "b"))
+    anchored = groups.select("doc_id", "group").join(anchors, "doc_id", "left_semi")
+    links = abroad.select("old_group", "group").union(anchored)
+    merges = connected_components(links.toDF("a", "b"))
     merged = lookup(groups, merges.toDF("group", "merged"), "group", "left")
     merged = merged.select("doc_id", F.coalesce("merged", "group").alias("group"))
     merged = materialize(merged, "merged-groups")
@@ -118,7 +119,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 
 
 def _home_blocks(members: DataFrame, block_documents: int) -> DataFrame:
-    """Each candidate's ``doc_id`` and ``block``: its anchor and a part of the anchor's followers."""
+    """Each candidate's ``doc_id`` and ``block``: an anchor and one part of its followers."""
     degrees = materialize(members.groupBy("doc_id").agg(F.sum("count").alias("degree")), "degrees")
     rank = F.min(F.struct(-F.col("degree"), "doc_id")).alias("leader")
     leaders = materialize(members.join(degrees, "doc_id").groupBy("bucket").agg(rank), "leaders")
@@ -143,7 +144,7 @@ def _visits(
     largest = F.max(F.struct("count", "group"))["group"].alias("largest")
     mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("groups")).where("groups > 1")
     unsettled = members.join(materialize(spread.join(mixed, "bucket"), "open-buckets"), "bucket")
-    unsettled = materialize(unsettled.withColumn("outsider", F.expr("group != largest")), "unsettled")
+    unsettled = materialize(unsettled.selectExpr("*", "group != largest AS outsider"), "unsettled")
 
     few, crowd = (unsettled.where(f"blocks {side} {CROWDED_BLOCKS}") for side in ("<=", ">"))
     hosts = few.select("bucket", F.col("block").alias("host")).distinct()
@@ -154,7 +155,7 @@ def _visits(
     visits = materialize(visits, "visits")
     parties = visits.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("parties"))
     party = F.pmod(F.xxhash64("doc_id"), "parties").alias("party")
-    return visits.join(parties, "block").select(*visits.columns, party)
+    return visits.join(materialize(parties, "parties"), "block").select(*visits.columns, party)
 
 
 def _visits_in_crowd(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
