@@ -13,12 +13,13 @@ a Spark row for each would be five times their size.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starloom.llm.hashing import GOLDEN, WORD_BYTES, Words, extend, hash_words
@@ -73,23 +74,28 @@ def backoff_scores(
     chunks = math.ceil(size / chunk_bytes)
     # About as many partitions as chunks, so that a count table is no larger than a chunk's n-grams.
     partition_bits = max(1, round(math.log2(chunks)))
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks))
-    by_chunk = texts.withColumn("chunk", chunk).groupBy("chunk")
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int")
+    by_chunk = _task_per_group(texts.withColumn("chunk", chunk), "chunk", chunks)
 
     exploded = by_chunk.applyInArrow(
         lambda rows: _explode(rows, order, partition_bits),
-        "chunk long, partition long, grams binary, counts binary",
+        "chunk int, partition int, gram_gaps binary, counts binary",
     )
-    joined = exploded.groupBy("partition").applyInArrow(
-        _count_and_join, "chunk long, partition long, counts binary"
+    joined = _task_per_group(exploded, "partition", 1 << partition_bits).applyInArrow(
+        _count_and_join, "chunk int, partition int, counts binary"
     )
-    scores = by_chunk.cogroup(joined.groupBy("chunk")).applyInArrow(
+    scores = by_chunk.cogroup(_task_per_group(joined, "chunk", chunks)).applyInArrow(
         lambda rows, counts: _sum_per_document(rows, counts, order, backoff), _SCORES
     )
     mean = F.try_divide("log10_score", "n_words")
     return scores.withColumn("perplexity", F.pow(10, -mean))
 
 
+def _task_per_group(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """The groups are few and even, so hashing them to tasks would only make the tasks uneven."""
+    return rows.repartitionById(groups, number).groupBy(number)
+
+
 def _explode(rows: pa.Table, order: int, partition_bits: int) -> pa.Table:
     """A chunk's distinct n-grams and how often its counted texts have them, a row per partition."""
     words = _words(rows)
@@ -98,12 +104,14 @@ def _explode(rows: pa.Table, order: int, partition_bits: int) -> pa.Table:
     grams = distinct(occurrences.ravel())
     counts = np.diff(np.searchsorted(counted, grams), append=len(counted))
 
-    partitions = (grams >> 64 - partition_bits).view(np.int64)
+    partitions = (grams >> 64 - partition_bits).astype(np.int32)
     offsets = np.append(np.flatnonzero(first_of_runs(partitions)), len(grams))
+    keys = (grams << partition_bits >> 64 - 8 * _KEY_BYTES).view(np.int64)
+    gaps = np.where(first_of_runs(partitions), keys, np.diff(keys, prepend=0))
     columns = {
         "chunk": pa.repeat(rows["chunk"][0], len(offsets) - 1),
         "partition": partitions[offsets[:-1]],
-        "grams": _pack(grams << partition_bits >> 64 - 8 * _KEY_BYTES, offsets, _KEY_BYTES),
+        "gram_gaps": _pack(gaps, offsets, _KEY_BYTES),
         "counts": _pack(counts, offsets, _CHUNK_COUNT_BYTES),
     }
     return pa.table(columns)
@@ -111,7 +119,9 @@ def _explode(rows: pa.Table, order: int, partition_bits: int) -> pa.Table:
 
 def _count_and_join(rows: pa.Table) -> pa.Table:
     """Sum one partition's count table, and answer each row's n-grams from it, in their order."""
-    grams, offsets = _unpack(rows["grams"], _KEY_BYTES)
+    gaps, offsets = _unpack(rows["gram_gaps"], _KEY_BYTES)
+    running = offsets_of(gaps)
+    grams = running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets))
     exploded = pa.table({"gram": grams, "count": _unpack(rows["counts"], _CHUNK_COUNT_BYTES)[0]})
     count_table = exploded.group_by("gram", use_threads=False).aggregate([("count", "sum")])
     joined = count_table["count_sum"].take(pc.index_in(exploded["gram"], count_table["gram"]))
@@ -171,24 +181,28 @@ def _grams(words: Words, order: int) -> np.ndarray:
 
 
 def _pack(values: np.ndarray, offsets: np.ndarray, width: int) -> pa.Array:
-    """Each row's integers in ``width`` bytes: all lowest bytes first, then the next, and so on.
+    """Compress each row's integers of ``width`` bytes: all lowest bytes first, then the next.
 
-    The high bytes of small or sorted numbers then form runs, which the shuffle's codec removes.
+    In that order the high bytes of small numbers form runs.
     """
     packed = np.empty(len(values) * width, np.uint8)
     for byte, places in enumerate(_byte_places(offsets, width)):
         packed[places] = (values >> 8 * byte).astype(np.uint8)
-    return binary_array(packed, offsets * width)
+    return _per_row(zstandard.ZstdCompressor(1).compress, binary_array(packed, offsets * width))
 
 
 def _unpack(rows: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    packed, byte_offsets = bytes_of(rows.combine_chunks())
+    packed, byte_offsets = bytes_of(_per_row(zstandard.ZstdDecompressor().decompress, rows))
     values = np.zeros((len(packed) // width, 8), np.uint8)
     for byte, places in enumerate(_byte_places(byte_offsets // width, width)):
         values[:, byte] = packed[places]
     return values.view("<i8").ravel(), byte_offsets // width
 
 
+def _per_row(convert: Callable[[bytes], bytes], rows: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return pa.array(map(convert, rows.to_pylist()), pa.binary())
+
+
 def _byte_places(offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
     lengths = np.diff(offsets)
     lowest, stride = spans(offsets[:-1] * width, lengths), np.repeat(lengths, lengths)
