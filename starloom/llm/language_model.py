@@ -62,14 +62,15 @@ def backoff_scores(
     an unknown word counts as one. Words are runs of letters and digits, with A-Z in lower case.
 
     Each row gives ``doc_id``, ``n_words``, ``log10_score``, ``perplexity``, and ``words_by_order``:
-    how many words were unknown, known alone, in a pair and so on. A null or empty text has no words,
-    score 0 and a null perplexity. Every row is a document, whether its id is null or repeated.
-    Other columns are ignored, and an empty table gives an empty result.
+    how many words were unknown, known alone, in a pair and so on. A null or empty text has no
+    words, score 0 and a null perplexity. Every row is a document, whether its id is null or
+    repeated. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), clean_text("text").alias("text"))
     texts = texts.withColumns({"scored": F.lit(True), "counted": F.lit(training is None)})
     if training is not None:
-        texts = texts.union(training.select(F.lit(None), clean_text("text"), F.lit(False), F.lit(True)))
+        counted_only = training.select(F.lit(None), clean_text("text"), F.lit(False), F.lit(True))
+        texts = texts.union(counted_only)
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     chunks = math.ceil(size / chunk_bytes)
     # About as many partitions as chunks, so that a count table is no larger than a chunk's n-grams.
@@ -165,13 +166,14 @@ def _sum_per_document(rows: pa.Table, answers: pa.Table, order: int, backoff: fl
 
 
 def _words(rows: pa.Table) -> Words:
-    parts = [hash_words(texts, WORD_BYTES) for _, texts in text_slices(rows["text"].combine_chunks())]
+    slices = text_slices(rows["text"].combine_chunks())
+    parts = [hash_words(texts, WORD_BYTES) for _, texts in slices]
     lengths = np.concatenate([np.diff(part.offsets) for part in parts])
     return Words(np.concatenate([part.hashes for part in parts]), offsets_of(lengths))
 
 
 def _grams(words: Words, order: int) -> np.ndarray:
-    """Row ``n`` holds the hash of the n-gram that ends in each word. The 0-gram counts all words."""
+    """Row ``n`` hashes the n-gram that ends in each word. The 0-gram counts all words."""
     position = spans(np.zeros_like(words.offsets[1:]), np.diff(words.offsets))
     grams = np.full((order + 1, len(position)), GOLDEN)
     for n in range(1, order + 1):
