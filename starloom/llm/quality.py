@@ -64,15 +64,33 @@ def fit_quality(
     repeated rows count each time. If either frame is empty, there is no evidence against any text:
     all score 0.5 and the prior is 1.
     """
+    cells = positives.select(_cell("text"), F.lit(True).alias("trusted"))
+    cells = cells.union(unlabelled.select(_cell("text"), F.lit(False)))
+    counts = cells.groupBy("cell").agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
+    return _fit(counts, prior, l2)
+
+
+def fit_quality_by_id(
+    docs: DataFrame, trusted: DataFrame, prior: float | None = None, l2: float = 1e-4
+) -> QualityModel:
+    """``fit_quality`` with all ``docs`` unlabelled, and those of a trusted ``doc_id`` positive.
+
+    The texts are read once, and only their cells are joined with the ids.
+    """
+    marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
+    cells = docs.select("doc_id", _cell("text")).join(marks, "doc_id", "left")
+    return _fit(cells.groupBy("cell").agg(F.count("trusted"), F.count("*")), prior, l2)
+
 
+def _cell(text: Column | str) -> Column:
     def make():
         tables = CharacterTables()
         return lambda texts: pa.array(_cells(texts, tables))
 
-    cell = map_texts("text", make, "long").alias("cell")
-    cells = positives.select(cell, F.lit(True).alias("trusted"))
-    cells = cells.union(unlabelled.select(cell, F.lit(False)))
-    counts = cells.groupBy("cell").agg(F.count_if("trusted"), F.count_if(~F.col("trusted")))
+    return map_texts(text, make, "long").alias("cell")
+
+
+def _fit(counts: DataFrame, prior: float | None, l2: float) -> QualityModel:
     numbers, trusted, unknown = (np.array(column) for column in counts.toArrow().sort_by("cell"))
     design = _design(numbers)
     if not (trusted.any() and unknown.any()):

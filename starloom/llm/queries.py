@@ -14,11 +14,10 @@ from starloom.llm.language_model import backoff_scores
 from starloom.llm.minhash import Similarity
 from starloom.llm.near_duplicates import near_duplicate_classes
 from starloom.llm.pieces import tokenizer_file
-from starloom.llm.quality import QualityModel, fit_quality
+from starloom.llm.quality import QualityModel, fit_quality_by_id
 from starloom.llm.token_counts import TokenCounter
 from starloom.llm.token_files import read_token_files, write_token_files
 from starloom.llm.toxicity import ToxicityModel, fit_toxicity
-from starloom.operators.joins import lookup
 from starloom.scratch import scratch_folder
 
 BPE_VOCABULARY = "word_bpe_49k.json"
@@ -95,9 +94,7 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """Trust the documents labelled good, and take the whole corpus as unlabelled."""
     labels = read_table(spark, folder, "labels").where(~in_fold(*QUALITY_HOLD_OUT))
-    trusted = labels.where("quality = 1").select("doc_id")
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return fit_quality(lookup(docs, trusted, "doc_id", "left_semi"), docs)
+    return fit_quality_by_id(read_table(spark, folder, "documents"), labels.where("quality = 1"))
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
