@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRAINED_ROLE = "assistant"
-# The examples of a longer conversation are written by several tasks, this many by each.
-EXAMPLES_PER_TASK = 16
+# A conversation with more replies than this has its examples written by several tasks.
+REPLIES_PER_TASK = 512
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,11 @@ class ChatTemplate:
         return F.transform(F.slice(parts, 1, F.size(parts) - 1), turn)
 
 
-def expand_prefixes(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def expand_prefixes(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    replies_per_task: int = REPLIES_PER_TASK,
+) -> DataFrame:
     """Make training examples from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     An example has its ``conv_id``, the ``n_turns`` it shows, the ``formatted`` text, and the loss
@@ -106,11 +110,10 @@ def expand_prefixes(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
     )
     rendered = gathered.withColumn("ends", ends).withColumn("turns", F.transform("turns", written))
 
-    # A conversation's examples grow with the square of its length, so they are dealt out first.
-    first = F.explode(F.sequence(F.lit(1), F.size("ends"), F.lit(EXAMPLES_PER_TASK)))
-    shares = rendered.withColumn("first", first).hint("rebalance", "conv_id", "first")
-    n_turns = F.explode(F.slice("ends", F.col("first"), EXAMPLES_PER_TASK))
-    examples = shares.select("conv_id", "turns", n_turns.alias("n_turns"))
+    replies = turns.where(F.col("role") == TRAINED_ROLE).groupBy("conv_id").count()
+    if not replies.where(F.col("count") > replies_per_task).isEmpty():
+        rendered = _dealt_out(rendered, replies_per_task)
+    examples = rendered.select("conv_id", "turns", F.explode("ends").alias("n_turns"))
 
     shown = F.array_join(F.slice("turns.text", 1, F.col("n_turns")), "")
     examples = examples.select(
@@ -133,6 +136,13 @@ def expand_prefixes(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -
     )
 
 
+def _dealt_out(conversations: DataFrame, per_task: int) -> DataFrame:
+    """Share each conversation's ``ends`` among tasks, as its examples grow with its square."""
+    first = F.explode(F.sequence(F.lit(1), F.size("ends"), F.lit(per_task)))
+    shares = conversations.withColumn("first", first).hint("rebalance", "conv_id", "first")
+    return shares.withColumn("ends", F.slice("ends", F.col("first"), per_task))
+
+
 def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Recover each conversation from its examples alone, to audit them.
 

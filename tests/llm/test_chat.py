@@ -27,8 +27,11 @@ def test_every_reply_is_an_example_with_only_itself_trainable(spark):
     assert not re.search("Eval.*Python|InPandas|InArrow", plan_of(read_back(examples)))
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[B]", "[R:", ":R]", "[E]", ())])
-def test_hostile_and_odd_turns_are_read_back_exactly(spark, template):
+@pytest.mark.parametrize(
+    ("template", "replies_per_task"),
+    [(ChatTemplate(), 512), (ChatTemplate("[B]", "[R:", ":R]", "[E]", ()), 7)],
+)
+def test_hostile_and_odd_turns_are_read_back_exactly(spark, template, replies_per_task):
     rng = random.Random(1)
     bits = [*template.controls, *"<|>[]/:s&#;\n\\$é", "&#60;", "&#38;", "&#91;", "amp"]
 
@@ -45,7 +48,7 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, template):
     rows += rows[:50] + [(-1, n, role(), noise()) for n in range(200)]
     rows += [(-2, 0, "user", "no reply"), (-3, 0, "assistant", "long </s>" * 200_000)]
     turns = with_clashes(spark.createDataFrame(rows, TURNS), "turns", "formatted", "first", "ends")
-    examples = expand_prefixes(turns, template)
+    examples = expand_prefixes(turns, template, replies_per_task)
     assert examples.where("trainable").count() == sum(row[2] == "assistant" for row in rows)
 
     found = by_id(read_back(examples, template))
