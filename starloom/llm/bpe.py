@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm.merging import merge_word
-from starloom.llm.pieces import PIECE_SLICE_BYTES, PiecewiseEncoder
+from starloom.llm.pieces import CACHED_PIECES, PiecewiseEncoder
 from starloom.llm.ragged import SLICE_BYTES, list_array, offsets_of, row_ranges
 from starloom.llm.tasks import map_texts, struct_array
 
@@ -47,7 +47,7 @@ class Bpe:
     def encode(self, text: Column | str) -> Column:
         """The text's ids. A null or empty text has none; a special token's string gives its id."""
         source = self._source
-        return map_texts(text, lambda: _Encoder(source), "array<int>", PIECE_SLICE_BYTES)
+        return map_texts(text, lambda: _Encoder(source), "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of ids, special tokens included. Null is empty; unknown ids are skipped.
@@ -72,13 +72,15 @@ class Bpe:
             encode = _Encoder(source)
             return lambda texts: struct_array(ids=(ids := encode(texts)), decoded=speller(ids))
 
-        return map_texts(text, make, "struct<ids: array<int>, decoded: string>", PIECE_SLICE_BYTES)
+        return map_texts(text, make, "struct<ids: array<int>, decoded: string>")
 
 
 class _Encoder:
     def __init__(self, source: str):
-        config, steps = json.loads(source), Tokenizer.from_str(source)
+        config = json.loads(source)
         model = config["model"]
+        no_vocabulary = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        steps = Tokenizer.from_str(json.dumps(config | no_vocabulary))
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
         self._word_end = model["end_of_word_suffix"] or ""
@@ -88,7 +90,9 @@ class _Encoder:
         self._added = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._encode = PiecewiseEncoder(config, lambda pieces: list(map(self._piece_ids, pieces)))
+        self._encode = PiecewiseEncoder(
+            config, lambda pieces: list(map(self._piece_ids, pieces)), CACHED_PIECES // 2
+        )
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         return list_array(*self._encode(texts))

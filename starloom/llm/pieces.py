@@ -69,9 +69,11 @@ class PiecewiseEncoder:
     and whole texts otherwise. ``encode`` returns each piece's ids as packed 32-bit integers.
     """
 
-    def __init__(self, config: dict, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(
+        self, config: dict, encode: Callable[[list[str]], list[bytes]], cached: int = CACHED_PIECES
+    ):
         self._cut = _words if _encodes_word_by_word(config) else _whole_texts
-        self._cache = PieceCache(encode)
+        self._cache = PieceCache(encode, cached)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets that assign them to texts."""
