@@ -12,6 +12,10 @@ from starloom.llm.ragged import SLICE_BYTES, text_slices
 T = TypeVar("T")
 SliceFunction = Callable[[pa.Array], pa.Array]
 
+# On its way to Python a batch is held three times outside the heap, and Spark's default is 64 MB.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 
 def clean_text(text: Column | str) -> Column:
     """The text as all operators read it: null is empty, and a byte that is not UTF-8 is U+FFFD."""
@@ -39,7 +43,13 @@ def map_texts(
     returns: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """Apply the function that ``make`` builds to whole texts, a bounded slice of them at a time."""
+    """Apply the function that ``make`` builds to whole texts, a bounded slice of them at a time.
+
+    This also limits the session's Arrow batches to ``BATCH_BYTES``, unless it has set a limit.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
     function = once_per_worker(make)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -7,7 +7,7 @@ import pytest
 from starloom.llm import queries
 from starloom.llm.language_model import backoff_scores
 from tests.llm.texts import AWKWARD, by_id, documents, edited, prose, with_clashes
-from tests.support import assert_same_rows, read_input, rows_of, sample_folder
+from tests.support import assert_same_rows, read_input, rows_of, sample_folder, settings
 
 
 def words_of(text: str | None) -> tuple:
@@ -53,7 +53,8 @@ def test_odd_rows_in_many_chunks_match_brute_force(spark, order):
     rows = [*enumerate(texts), (None, "no id"), *[(3, texts[20])] * 2, (-1, prose(1, 50_000))]
     docs = with_clashes(documents(spark, rows), "chunk", "partition", "counted", "perplexity")
     found = backoff_scores(docs, order=order, chunk_bytes=20_000)
-    assert_same_rows(rows_of(found), brute_force(rows, order))
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 2000}):
+        assert_same_rows(rows_of(found), brute_force(rows, order))
 
 
 def test_a_separate_training_corpus_prefers_text_like_itself(spark):
