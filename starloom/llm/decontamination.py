@@ -22,7 +22,11 @@ from starloom.scratch import materialize
 # The filter has 2**26 bits (8 MB), and lets one stray window in 67 through per million keys.
 FILTER_BITS = 26
 
-_WINDOWS = "id long, key long, length int, verbatim boolean, pattern long, start long, stop long"
+_WINDOWS = (
+    "id long, key long, length int, verbatim boolean, pattern long, names array<long>,"
+    " start long, stop long"
+)
+_PAIR = ["doc_id", "item_id"]
 
 
 def find_leaks(
@@ -37,7 +41,9 @@ def find_leaks(
 
     A pair leaks if a window agrees word for word (``verbatim``), or else if templates agree and
     every agreeing window fills its slots consistently: equal values for equal ones, and different
-    for different. ``start`` and ``stop`` enclose the matches, in code points of the document.
+    for different. Names must also keep their replacements from window to window. Numbers and units
+    need not, as far apart they are often equal by chance. ``start`` and ``stop`` enclose the
+    matches, in code points of the document.
 
     An item shorter than the window must match whole, and one under ``min_item_tokens`` matches
     nothing. Nor do null and empty texts, rows without an id, or an empty table. Rows that repeat an
@@ -62,16 +68,23 @@ def find_leaks(
             first = np.flatnonzero(tokens.tokens_left >= length)
             yield from _keyed(tokens, first, length, key_filter.value)
 
-    wanted = items.select("key", "verbatim", "item_id", F.col("pattern").alias("item_pattern"))
+    wanted = items.selectExpr(
+        "key", "verbatim", "item_id", "pattern AS item_pattern", "names AS item_names"
+    )
     matches = lookup(_windows(docs, "doc_id", document_windows), wanted, ["key", "verbatim"])
     span = F.min("start").alias("start"), F.max("stop").alias("stop")
-    per_window = matches.groupBy("doc_id", "item_id", "key", "verbatim", "item_pattern").agg(
+    per_window = matches.groupBy(*_PAIR, "key", "verbatim", "item_pattern").agg(
         F.bool_or(F.col("pattern") == F.col("item_pattern")).alias("consistent"), *span
     )
-    per_item = per_window.groupBy("doc_id", "item_id").agg(
+    per_item = per_window.groupBy(_PAIR).agg(
         F.bool_or("verbatim").alias("verbatim"), F.bool_and("consistent").alias("consistent"), *span
     )
-    return per_item.where("verbatim OR consistent").drop("consistent")
+    suspects = materialize(per_item.where("verbatim OR consistent").drop("consistent"), "suspects")
+    by_template = suspects.where("NOT verbatim")
+    if by_template.isEmpty():
+        return suspects
+    confused = _with_confused_names(matches.join(by_template, _PAIR, "left_semi"))
+    return suspects.join(confused, _PAIR, "left_anti")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -98,6 +111,26 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return without_ids(docs, leaking)
 
 
+def _with_confused_names(matches: DataFrame) -> DataFrame:
+    """The pairs in which the item's names do not each have a stand-in of their own.
+
+    A stand-in takes a name's place in every matched window of the item that holds the name. A
+    document with several rewritten copies of an item has several stand-ins for each name.
+    """
+    window = F.xxhash64("key", "item_names").alias("window")
+    filled = F.inline(F.arrays_zip("item_names", "names")).alias("name", "stand_in")
+    slots = matches.select(*_PAIR, window, filled).distinct()
+    windows = F.count_distinct("window").alias("windows")
+    needed = slots.groupBy(*_PAIR, "name").agg(windows)
+    offered = slots.groupBy(*_PAIR, "name", "stand_in").agg(windows)
+    cast = needed.join(offered, [*_PAIR, "name", "windows"], "left").groupBy(_PAIR)
+    cast = cast.agg(
+        F.bool_or(F.isnull("stand_in")).alias("unsteady"),
+        (F.count_distinct("stand_in") < F.count_distinct("name")).alias("merged"),
+    )
+    return cast.where("unsteady OR merged").select(_PAIR)
+
+
 def _windows(rows: DataFrame, id_column: str, windows_of) -> DataFrame:
     """Each text's distinct windows. Those that a text repeats are merged before the shuffle."""
 
@@ -110,7 +143,8 @@ def _windows(rows: DataFrame, id_column: str, windows_of) -> DataFrame:
 
     texts = rows.select(F.col(id_column).cast("long").alias("id"), clean_text("text").alias("text"))
     windows = texts.where(F.isnotnull("id")).mapInArrow(explode, _WINDOWS)
-    merged = windows.groupBy(F.col("id").alias(id_column), "key", "length", "verbatim", "pattern")
+    content = "key", "length", "verbatim", "pattern", "names"
+    merged = windows.groupBy(F.col("id").alias(id_column), *content)
     merged = merged.agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
     return materialize(merged, "windows")
 
@@ -134,6 +168,7 @@ def _keyed(
                 "length": np.full(len(at), length, np.int32),
                 "verbatim": np.full(len(at), verbatim),
                 "pattern": pattern.view(np.int64),
+                "names": tokens.names(at, 0 if verbatim else length),
                 "start": tokens.starts[at],
                 "stop": tokens.stops[at + length - 1],
             }

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 from starloom.llm.characters import CharacterTables, Kind, code_points, look_up
 from starloom.llm.hashing import GOLDEN, SpanHashes, mix, runs
-from starloom.llm.ragged import offsets_of, row_numbers
+from starloom.llm.ragged import list_array, offsets_of, row_numbers
 
 # English numbers that are written out.
 NUMBER_WORDS = """
@@ -90,6 +90,13 @@ class Tokens:
         first_use = (values[:, :, None] == values[:, None, :]).argmax(axis=2)
         return first_use.astype(np.uint64) @ mix(np.arange(length, dtype=np.uint64) + GOLDEN)
 
+    def names(self, first: np.ndarray, length: int) -> pa.Array:
+        """For each window, the hashes of the names that fill its name slots, in order."""
+        places = first[:, None] + np.arange(length)
+        is_name = self.slots[places] == Slot.NAME
+        hashes = self.words[places[is_name]].view(np.int64)
+        return list_array(hashes, offsets_of(is_name.sum(axis=1)))
+
 
 class Canonicaliser:
     def __init__(self, lexicon: Lexicon):

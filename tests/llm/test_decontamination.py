@@ -57,6 +57,31 @@ def test_rewritten_questions_are_caught_and_other_text_is_not(spark, no_broadcas
     }
 
 
+def test_names_must_keep_their_replacements_beyond_one_window(spark, no_broadcast):
+    story = (
+        "{0} picks {3} ripe plums in the old orchard behind the mill and carries them home, "
+        "where {1} waits by the stove with an empty pot and a long wooden spoon. "
+        "If {2} then eats {4} of them on the sly, how many go into the jam?"
+    ).format
+    caught = {
+        1: story("Li", "Max", "Li", 9, 9),
+        2: story("Ann", "Tom", "Ann", 30, 4),
+        3: f"{story('Li', 'Max', 'Li', 8, 2)} {story('Ida', 'Li', 'Ida', 7, 1)}",
+        4: story("Li", "Max", "Li", 8, 2).replace("spoon.", f"spoon. {prose(1, 30)}."),
+        5: story("Tom", "Ann", "Oscar", 6, 6),
+    }
+    clean = {
+        6: story("Li", "Max", "Oscar", 9, 9),
+        7: story("Li", "Li", "Li", 9, 9),
+        8: story("Li", "Max", "Max", 9, 9),
+    }
+    docs = with_clashes(documents(spark, [*caught.items(), *clean.items()]), "names", "window")
+    items = benchmark(spark, [(1, story("Tom", "Ann", "Tom", 6, 6))])
+    # Every window of this length holds a slot, and none holds two names.
+    leaks = find_leaks(docs, items, window=15)
+    assert by_id(leaks.select("doc_id", "verbatim")) == {n: n == 5 for n in caught}
+
+
 def test_flagging_and_dropping_keep_all_other_rows_and_columns(spark):
     rewritten = QUESTION.format("Li", "Max", 9, 2, "grams", "she")
     rows = [(1, ORIGINAL), (2, rewritten), (3, None), (3, None), (None, "fine")]
