@@ -19,7 +19,8 @@ from starloom.star import Source, Star, open_star, revenue
 
 
 def _buyer_sets(star: Star) -> DataFrame:
-    return star.sales("article_id", "customer_id").toDF("set_id", "member").distinct()
+    sales = star.numbered_sales(star.customer_numbers(), "article_id")
+    return sales.select("article_id", "customer_no").toDF("set_id", "member").distinct()
 
 
 def similar_articles(

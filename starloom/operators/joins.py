@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from starloom.functions.packed_ids import text_columns, with_packed, with_unpacked
 from starloom.scratch import materialize, was_freed
 
 # Spark's broadcast threshold is cautious because it judges estimates of compressed files. A side
@@ -82,10 +83,12 @@ def lookup(
     if how in ("left_semi", "left_anti"):
         table = table.select(*keys).distinct()
     shards = key_source.shards(keys)
+    texts = text_columns(rows, keys)
+    rows, table = with_packed(rows, *texts), with_packed(table, *texts)
     # The other kinds of join keep rows without a key, and need the salt to spread those.
     if how in ("inner", "left_semi") and shards.isEmpty():
-        return rows.join(table, keys, how)
-    return salted_join(rows, table, keys, how, shards)
+        return with_unpacked(rows.join(table, keys, how), *texts)
+    return with_unpacked(salted_join(rows, table, keys, how, with_packed(shards, *texts)), *texts)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

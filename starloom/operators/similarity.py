@@ -8,7 +8,7 @@ rows of ``(set_id, member)`` throughout, however large they are.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import KeySource, lookup, narrowed_to
 from starloom.scratch import materialize
 
 # The share of what a set could leave out that it does leave out. The margin makes a pair share
@@ -17,6 +17,8 @@ _TRIM = 0.85
 # A member of more sets than this is a hub, and would pair up all of them. Hubs are left out without
 # the margin, one by one even if they are equally common, and those that stay are joined in blocks.
 HUB_SPREAD = 256
+# A task counts about this many meetings at the most. Unequal sizes rule most of them out early.
+MEETINGS_PER_TASK = 8_000_000
 _TIE_BITS = 20
 _NO_CUT = 2**63 - 1
 
@@ -31,12 +33,15 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
         raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
     members = _with_rank(materialize(members, "members"))
     sets = materialize(_cuts(members, threshold).where(F.col("size") >= min_size), "sets")
-    meetings = _meetings(materialize(lookup(members, sets, "set_id"), "cut-sets"))
+    meetings = _meetings(materialize(lookup(members, sets, "set_id"), "cut-sets"), threshold)
     candidates = materialize(_candidates(meetings, threshold), "candidates")
+    candidates = materialize(_promising(candidates, sets, threshold), "candidates")
 
-    memberships = members.select("set_id", "member")
-    offered = _join_in_blocks(candidates, memberships.toDF("small", "member"), "small", "large")
-    shared = offered.join(memberships.toDF("large", "member"), ["large", "member"], "left_semi")
+    def memberships(side: str) -> DataFrame:
+        return narrowed_to(members.select(F.col("set_id").alias(side), "member"), candidates, side)
+
+    offered = _join_in_blocks(candidates, memberships("small"), "small", "large")
+    shared = offered.join(memberships("large"), ["large", "member"], "left_semi")
     overlaps = shared.groupBy(*candidates.columns).count()
     small, large = (
         F.struct(F.col(side).alias("id"), F.col(f"{side}_size").alias("size"))
@@ -105,8 +110,12 @@ def _cuts(members: DataFrame, threshold: float) -> DataFrame:
     return histogram.groupBy("set_id", "size").agg(*cuts)
 
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """One row for each member that two sets share and neither leaves out."""
+def _meetings(members: DataFrame, threshold: float) -> DataFrame:
+    """One row for each member that two sets share and neither leaves out, dealt to tasks by pair.
+
+    A pair that meets fewer times than ``needed`` cannot reach the threshold. Nearly all pairs meet
+    once, so counting them before the shuffle would fill memory and save nothing.
+    """
     small, large = (
         members.where(F.col("rank") < F.col(f"{side}_cut")).select(
             "member",
@@ -117,20 +126,48 @@ def _meetings(members: DataFrame) -> DataFrame:
         )
         for side in ("small", "large")
     )
-    return _join_in_blocks(small, large, "member", "small")
+    share_of_both = threshold / (1 + threshold) * (1 - 1e-9)
+    for_this_pair = F.ceil((F.col("small_size") + F.col("large_size")) * share_of_both)
+    for_equal_sizes = F.ceil(2 * F.col("small_size") * share_of_both)
+    # The second is mostly the lower. It is the same in all rows of a set, and so costs no bytes.
+    needed = F.least(for_this_pair - _uncounted(), for_equal_sizes - F.col("small_left_out"))
+    meetings = _join_in_blocks(small, large, "member", "small").select(
+        "small", "small_size", needed.alias("needed"), "large", "large_size"
+    )
+
+    partners = F.least(F.shiftright("rank", _TIE_BITS), F.lit(HUB_SPREAD))
+    expected = members.where(F.col("rank") < F.col("small_cut")).agg(F.sum(partners)).first()[0]
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, (expected or 0) // MEETINGS_PER_TASK + 1)
+    # The meetings of a small set stay together and so compress well. A big set's are spread.
+    part = F.pmod(F.xxhash64("large"), F.ceil(F.col("small_size") / HUB_SPREAD))
+    return meetings.select(part.alias("part"), "*").repartition(tasks, "part", "small")
 
 
 def _candidates(meetings: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that would reach the threshold if they also shared every member that was left out."""
+    """Pairs of fitting sizes that meet as often as needed, with their ``count`` of meetings."""
     small_size, large_size = F.col("small_size"), F.col("large_size")
     in_order = (small_size < large_size) | (
         (small_size == large_size) & (F.col("small") < F.col("large"))
     )
     meetings = meetings.where(in_order & (small_size / large_size >= threshold))
-    pairs = meetings.groupBy(*meetings.drop("member").columns).count()
-    # Every shared member that was not counted lies beyond the lower of the two cuts.
+    pairs = meetings.groupBy("part", "small", "small_size", "needed", "large").count()
+    return pairs.where(F.col("count") >= F.col("needed")).select("small", "large", "count")
+
+
+def _uncounted() -> Column:
+    """Every shared member that makes no meeting lies beyond the lower of the two cuts."""
     small_cuts_first = F.col("small_cut") <= F.col("large_cut")
-    uncounted = F.when(small_cuts_first, F.col("small_left_out")).otherwise(F.col("large_left_out"))
-    most_shared = F.least(F.col("count") + uncounted, small_size)
+    return F.when(small_cuts_first, F.col("small_left_out")).otherwise(F.col("large_left_out"))
+
+
+def _promising(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that would reach the threshold if they also shared every member that was left out."""
+    pairs, key_source = candidates, KeySource(candidates, "small", "large")
+    for side in ("small", "large"):
+        described = sets.withColumnsRenamed({"set_id": side, "size": f"{side}_size"})
+        described = described.select(side, f"{side}_size", f"{side}_cut", f"{side}_left_out")
+        pairs = lookup(pairs, described, side, key_source=key_source)
+    most_shared = F.least(F.col("count") + _uncounted(), "small_size")
     promising = pairs.where(_jaccard(most_shared) >= threshold)
     return promising.select("small", "large", "small_size", "large_size")

@@ -202,6 +202,20 @@ class Star:
         """One row per sale, with any columns of the five tables. No sale is dropped for a null."""
         return self._described(columns, _GROWING_DIMENSIONS).select(*columns)
 
+    def customer_numbers(self) -> DataFrame:
+        """A stored table that gives each ``customer_id`` a ``customer_no``, anew on every call."""
+        ids = self.lines.select("customer_id")
+        if "customer_id" in self.unchecked_keys:
+            ids = self.dimensions.keys(DIM_CUSTOMER)
+        numbers = ids.distinct().withColumn("customer_no", F.monotonically_increasing_id())
+        return materialize(numbers, "customer-numbers")
+
+    def numbered_sales(self, numbers: DataFrame, *columns: str) -> DataFrame:
+        """Columns of sales and articles, with ``customer_numbers`` in place of the long ids."""
+        rows = lookup(self.lines, numbers, "customer_id", key_source=self.key_source)
+        rows = self._join(rows, DIM_ARTICLE, columns, may_be_hot=True)
+        return rows.select("customer_no", *columns)
+
     def aggregate(self, by: Sequence[str], *measures: Column) -> DataFrame:
         """Group the sales by any columns, with measures over the fact's own columns.
 

@@ -4,6 +4,7 @@ import contextlib
 import datetime
 import functools
 import io
+import json
 import math
 import os
 import re
@@ -106,6 +107,21 @@ def plan_of(frame) -> str:
     return text.getvalue()
 
 
+def shuffles_of(frame) -> list[dict[str, object]]:
+    """The names and types of the columns of each shuffle in a frame's plan."""
+
+    def walk(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        if node.nodeName() == "Exchange":
+            yield {f["name"]: f["type"] for f in json.loads(node.schema().json())["fields"]}
+        children = node.children()
+        for position in range(children.size()):
+            yield from walk(children.apply(position))
+
+    return list(walk(frame._jdf.queryExecution().executedPlan()))
+
+
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a statement, run in process by DuckDB over a folder's tables."""
     with duckdb.connect() as engine:
