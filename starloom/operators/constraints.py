@@ -63,14 +63,15 @@ def check_tables(
 def _key_blocks(table: Table) -> tuple[str, str]:
     """SQL to group rows by key, and to count a group's distinct keys.
 
-    Whole-number keys are grouped 64 at a time, as the bits of one word. That shrinks the shuffle of
-    a fact's consecutive ids as many times.
+    Whole numbers and dates are grouped 64 at a time, as the bits of one word. That shrinks the
+    shuffle of a fact's consecutive ids, or of a calendar's days, as many times.
     """
     key = table.key
-    if table.types[key] != "bigint":
+    number = {"bigint": key, "date": f"unix_date({key})"}.get(table.types[key])
+    if number is None:
         return key, f"least(count({key}), 1)"
-    word = f"bit_or(shiftleft(1L, int({key} & 63)))"
-    return f"shiftright({key}, 6)", f"coalesce(bit_count({word}), 0)"
+    word = f"bit_or(shiftleft(1L, int({number} & 63)))"
+    return f"shiftright({number}, 6)", f"coalesce(bit_count({word}), 0)"
 
 
 def _own_rules(table: Table) -> dict[str, str]:

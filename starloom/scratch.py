@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.filesystem import SharedPath, TemporaryFolder
+from starloom.parquet import write_parquet
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch scope", default=None)
 
@@ -60,7 +61,7 @@ def materialize(rows: DataFrame, purpose: str, partition_by: tuple[str, ...] = (
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
+    write_parquet(rows, folder, partition_by, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -25,6 +25,7 @@ from starloom.concurrency import run_together
 from starloom.filesystem import SharedPath
 from starloom.operators.joins import union_all
 from starloom.operators.keyed import latest_per_key, upsert
+from starloom.parquet import write_parquet
 from starloom.scratch import scratch_folder
 
 # Readers apply this many upserts on the fly. The next one rewrites the table.
@@ -193,9 +194,9 @@ class TableStore:
         folder = f"write=w{uuid.uuid4().hex}"
         path = self._root / f"{name}/{folder}"
         if partition_by is None:
-            rows.write.parquet(str(path))
+            write_parquet(rows, str(path))
             return [folder]
-        rows.write.partitionBy(partition_by).parquet(str(path))
+        write_parquet(rows, str(path), [partition_by])
         return [f"{folder}/{partition}" for partition in path.children()]
 
 

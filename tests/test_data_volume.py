@@ -2,13 +2,17 @@
 
 import hashlib
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from starloom.functions.packed_ids import with_packed, with_unpacked
 from starloom.jobs import JOBS
+from starloom.operators.constraints import check_tables
 from starloom.operators.joins import lookup
-from tests.support import rows_of, shuffles_of
+from starloom.schemas import Table
+from starloom.sources.store import publish_table
+from tests.support import frame_of, rows_of, shuffles_of
 
 
 def hex_id(number: int) -> str:
@@ -47,3 +51,19 @@ def test_similar_articles_shuffle_numbered_buyers_and_narrow_pairs(spark, tiny_s
     assert {s["member"] for s in shuffles if "member" in s} == {"long"}
     (pairs,) = (s for s in shuffles if {"small", "large"} <= s.keys())
     assert list(pairs) == ["part", "small", "small_size", "needed", "large"]
+
+
+def test_a_table_of_few_bytes_and_many_rows_is_read_by_several_tasks(spark, tmp_path):
+    days = spark.range(0, 2_500_000, numPartitions=1).selectExpr("id % 365 AS day")
+    stored = publish_table(days, str(tmp_path), "days")
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert sorted(sizes) == [500_000, 1_000_000, 1_000_000]
+    assert stored.rdd.getNumPartitions() > 1
+
+
+def test_repeated_dates_are_counted_exactly(spark):
+    calendar = Table("calendar", {"date": "date"}, key="date")
+    dates = ["1969-12-31", "1969-12-31", "2019-01-01", "2019-03-06", "2019-03-06", None]
+    rows = frame_of(spark, calendar, [(date,) for date in dates])
+    found = check_tables([calendar], lambda _: rows).select("rule", "violations")
+    assert dict(rows_of(found)) == {"date_repeated": 2, "date_null": 1}
