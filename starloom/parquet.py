@@ -7,9 +7,19 @@ from pyspark.sql import DataFrame
 # Spark splits a scan by bytes, so a table that compresses very well would be read by a single task.
 ROWS_PER_FILE = 1_000_000
 
+# Long ids overflow Parquet's usual dictionary of 1 MB, and Snappy cannot shorten their digits.
+_TEXT_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.dictionary.page.size": 16 << 20,
+}
+
 
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error"
 ) -> None:
     options = {"maxRecordsPerFile": ROWS_PER_FILE}
+    kinds = {kind for name, kind in rows.dtypes if name not in partition_by}
+    if "string" in kinds and "binary" not in kinds:
+        options |= _TEXT_OPTIONS
     rows.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import in_year, month_number
+from starloom.functions.packed_ids import with_packed, with_unpacked
 from starloom.operators.joins import KeySource, lookup
 from starloom.operators.keyed import conform, with_serial_key
 from starloom.plans.dimensions import has_customer_id
@@ -108,5 +109,6 @@ def by_month(sales: DataFrame) -> DataFrame:
     A reader of a date range then skips other months by folder, and other days by Parquet's
     statistics. Adaptive execution splits a large month over as many tasks as its size needs.
     """
-    months = sales.withColumn(SALE_MONTH, month_number(F.col("date")))
-    return months.hint("rebalance", SALE_MONTH).sortWithinPartitions(SALE_MONTH, "date")
+    months = with_packed(sales, "customer_id").withColumn(SALE_MONTH, month_number(F.col("date")))
+    laid_out = months.hint("rebalance", SALE_MONTH).sortWithinPartitions(SALE_MONTH, "date")
+    return with_unpacked(laid_out, "customer_id")

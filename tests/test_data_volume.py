@@ -67,3 +67,15 @@ def test_repeated_dates_are_counted_exactly(spark):
     rows = frame_of(spark, calendar, [(date,) for date in dates])
     found = check_tables([calendar], lambda _: rows).select("rule", "violations")
     assert dict(rows_of(found)) == {"date_repeated": 2, "date_null": 1}
+
+
+def test_recurring_long_ids_take_few_bytes_a_row(spark, tmp_path):
+    ids = spark.range(0, 200_000, numPartitions=1)
+    ids = ids.selectExpr("sha2(string(id div 2 % 25000), 256) AS customer_id")
+    publish_table(ids, str(tmp_path), "ids")
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 200_000 * 8
+
+
+def test_the_fact_is_laid_out_with_packed_ids(spark, tiny_shop, shuffles):
+    JOBS["load_fact_sales"](spark, tiny_shop)
+    assert customer_id_types(shuffles, beside="fact_id") == {"binary"}
