@@ -91,6 +91,26 @@ def lookup(
     return with_unpacked(salted_join(rows, table, keys, how, with_packed(shards, *texts)), *texts)
 
 
+def with_known_flag(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str, key_source: KeySource
+) -> DataFrame:
+    """Add a ``flag`` that tells whether ``table`` has a row's key. A null key is never known.
+
+    A table that is too large to broadcast is compared with the distinct keys in use. Those that it
+    lacks are mostly few enough to broadcast, and then the rows themselves are not shuffled.
+    """
+    keys, known = list(keys), table.select(*keys)
+    if fits_broadcast(known):
+        marks = F.broadcast(known.distinct().withColumn(flag, F.lit(True)))
+        return rows.join(marks, keys, "left").withColumn(flag, F.isnotnull(flag))
+    used, texts = key_source.rows.select(*keys).dropna(), text_columns(rows, keys)
+    known = with_packed(narrowed_to(known, used, *keys), *texts).distinct()
+    unknown = with_packed(used, *texts).distinct().join(known, keys, "left_anti")
+    unknown = materialize(with_unpacked(unknown, *texts), "unknown-keys")
+    marked = lookup(rows, unknown.withColumn(flag, F.lit(False)), keys, "left", key_source)
+    return marked.withColumn(flag, F.isnull(flag) & ~reduce(or_, map(F.isnull, keys)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Check a table's size against ``spark.sql.autoBroadcastJoinThreshold``.
 

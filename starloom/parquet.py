@@ -14,10 +14,18 @@ _TEXT_OPTIONS = {
     "parquet.dictionary.page.size": 16 << 20,
 }
 
+# With a file open for each month or verdict, a task need not sort all its rows before writing them.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 16
+
 
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error"
 ) -> None:
+    """Write a folder. Partitions set ``OPEN_FILES`` on the session, unless it has set a number."""
+    settings = rows.sparkSession.conf
+    if partition_by and settings.get(_OPEN_FILES_SETTING, None) is None:
+        settings.set(_OPEN_FILES_SETTING, OPEN_FILES)
     options = {"maxRecordsPerFile": ROWS_PER_FILE}
     kinds = {kind for name, kind in rows.dtypes if name not in partition_by}
     if "string" in kinds and "binary" not in kinds:

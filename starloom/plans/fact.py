@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import in_year, month_number
 from starloom.functions.packed_ids import with_packed, with_unpacked
-from starloom.operators.joins import KeySource, lookup
+from starloom.operators.joins import KeySource, with_known_flag
 from starloom.operators.keyed import conform, with_serial_key
 from starloom.plans.dimensions import has_customer_id
 from starloom.schemas import FACT_SALES
@@ -63,19 +63,19 @@ def screen_transactions(
     """Add the first ``reason`` that keeps a transaction out of the fact; null for a sale.
 
     Only the ids of ``customers`` and ``articles`` matter, so they may be dimensions or feeds.
+    ``transactions`` may be read several times, and must give the same rows each time.
     """
     known, key_source = transactions, sale_keys(transactions, scope)
     for subject, master in (("customer", customers), ("article", articles)):
         keys = [*scope, f"{subject}_id"]
-        marks = master.select(*keys).distinct().withColumn(f"{subject}_known", F.lit(True))
-        known = lookup(known, marks, keys, "left", key_source)
+        known = with_known_flag(known, master, keys, f"{subject}_known", key_source)
     reason = (
         F.when(F.isnull("t_dat"), "date_missing")
         .when(~in_year(F.col("t_dat"), year), "date_outside")
         .when(~has_customer_id(), "customer_missing")
-        .when(F.isnull("customer_known"), "customer_unknown")
+        .when(~F.col("customer_known"), "customer_unknown")
         .when(F.isnull("article_id"), "article_missing")
-        .when(F.isnull("article_known"), "article_unknown")
+        .when(~F.col("article_known"), "article_unknown")
         .when(F.isnull("price"), "price_missing")
         .when(F.col("price") < 0, "price_negative")
         .when(F.isnull("sales_channel_id"), "channel_missing")

@@ -113,7 +113,7 @@ def append_late_sales(store: TableStore, lines: DataFrame, year: int | None = No
         year = year or store.notes["year"]
         store.create_if_missing(POSTED_LINE_IDS, "line_id bigint")
         new = not_yet_in(store.read(POSTED_LINE_IDS), lines.dropDuplicates(["line_id"]), "line_id")
-        sales, refused = _screen(store, new, year)
+        sales, refused = _screen(store, materialize(new, "new-lines"), year)
         posted = sales.select("line_id").union(refused.select("line_id"))
         if not posted.isEmpty():
             refused = refused.select(*STG_TRANSACTIONS.columns, "reason")

@@ -10,9 +10,12 @@ from starloom.functions.packed_ids import with_packed, with_unpacked
 from starloom.jobs import JOBS
 from starloom.operators.constraints import check_tables
 from starloom.operators.joins import lookup
+from starloom.plans.fact import screen_transactions
 from starloom.schemas import Table
+from starloom.scratch import materialize
+from starloom.sources.feeds import Feeds
 from starloom.sources.store import publish_table
-from tests.support import frame_of, rows_of, shuffles_of
+from tests.support import frame_of, rows_of, settings, shuffles_of, write_inputs
 
 
 def hex_id(number: int) -> str:
@@ -79,3 +82,36 @@ def test_recurring_long_ids_take_few_bytes_a_row(spark, tmp_path):
 def test_the_fact_is_laid_out_with_packed_ids(spark, tiny_shop, shuffles):
     JOBS["load_fact_sales"](spark, tiny_shop)
     assert customer_id_types(shuffles, beside="fact_id") == {"binary"}
+
+
+def test_screening_by_large_masters_leaves_transactions_where_they_are(spark, tmp_path):
+    reasons = {
+        (hex_id(1), 1): None,
+        (hex_id(1).upper(), 1): "customer_unknown",
+        (hex_id(-1), 1): "customer_unknown",
+        (None, 1): "customer_missing",
+        (hex_id(2), -1): "article_unknown",
+        (hex_id(2), None): "article_missing",
+    }
+    folder = write_inputs(
+        tmp_path,
+        stg_transactions=[("2019-07-01", *keys, "1.00", 1) for keys in reasons] * 2,
+        stg_customers=[(hex_id(number % 9_000),) for number in range(10_000)],
+        stg_articles=[(number % 29_000,) for number in range(30_000)],
+    )
+    feeds = Feeds.in_folder(spark, folder)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        screened = screen_transactions(feeds.transactions, feeds.customers, feeds.articles, 2019)
+        assert shuffles_of(screened) == []
+        found = [((row.customer_id, row.article_id), row.reason) for row in screened.collect()]
+    assert found == list(reasons.items()) * 2
+
+
+def test_partitions_are_written_side_by_side_unless_the_session_says_otherwise(spark):
+    setting, rows = "spark.sql.maxConcurrentOutputFileWriters", spark.sql("SELECT 1 AS a, 2 AS b")
+    with settings(spark, {setting: "0"}):
+        materialize(rows, "test", partition_by=("b",))
+        assert spark.conf.get(setting) == "0"
+        spark.conf.unset(setting)
+        materialize(rows, "test", partition_by=("b",))
+        assert int(spark.conf.get(setting)) > 12
