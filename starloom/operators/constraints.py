@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.packed_ids import text_columns, with_packed
 from starloom.operators.joins import union_all
 from starloom.schemas import Table
 
@@ -99,8 +100,13 @@ def _unknown_keys(
 
     A hot key is shuffled as one row per task. Each key column is counted with the others null.
     """
-    used = rows.groupingSets([[*scope, key] for key in parents], *scope, *parents).count()
-    known = [parents[key].select(*scope, key, F.lit(True).alias("known")) for key in parents]
+
+    def packed(frame: DataFrame, *keys: str) -> DataFrame:
+        return with_packed(frame.select(*scope, *keys), *text_columns(frame, keys))
+
+    grains = [[*scope, key] for key in parents]
+    used = packed(rows, *parents).groupingSets(grains, *scope, *parents).count()
+    known = [packed(parents[key], key).withColumn("known", F.lit(True)) for key in parents]
     keys = union_all([used, *known], allow_missing_columns=True).groupBy(*scope, *parents)
     keys = keys.agg(F.sum("count").alias("violations"), F.max("known").alias("known"))
     rule = F.coalesce(*(F.when(F.isnotnull(key), f"{key}_unknown") for key in parents))

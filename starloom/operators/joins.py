@@ -116,11 +116,20 @@ def fits_broadcast(table: DataFrame) -> bool:
 
     It fits if it passes Spark's own estimate, or else a measurement with ``MEASURED_HEADROOM``.
     """
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = _broadcast_threshold(table)
     estimate, limit = estimated_bytes(table), threshold * MEASURED_HEADROOM
     return estimate <= threshold or (estimate <= limit and measured_bytes(table) <= limit)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark would broadcast a table by its own estimate, which costs no job."""
+    return estimated_bytes(table) <= _broadcast_threshold(table)
+
+
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The planner's estimate of a frame's size, which costs no job."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import not_yet_in
+from starloom.operators.joins import is_small, lookup, not_yet_in
 from starloom.operators.ranking import with_totals_before
 from starloom.schemas import Table
+from starloom.scratch import materialize
 
 # The offsets of up to this many files, some 10 MB, are broadcast.
 MAX_BROADCAST_FILES = 100_000
@@ -42,6 +43,18 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "_latest.*")
 
 
+def possibly_repeated(rows: DataFrame, key: str) -> DataFrame:
+    """All rows of each key that comes more than once, and perhaps some of keys that do not.
+
+    Only hashes of the keys are shuffled to find them. A small table is not worth that job.
+    """
+    if is_small(rows):
+        return rows
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    return lookup(hashed, materialize(repeated, "repeated"), "_hash", "left_semi").drop("_hash")
+
+
 def surplus_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows left once ``kept`` is taken out, each distinct one with its number of ``copies``.
 

@@ -19,7 +19,7 @@ from starloom.functions.cleaning import (
     lenient_int,
     plausible_age,
 )
-from starloom.operators.keyed import smallest_per_key, surplus_rows
+from starloom.operators.keyed import possibly_repeated, smallest_per_key, surplus_rows
 from starloom.schemas import DIM_ARTICLE, DIM_CUSTOMER, DIM_DATE, REGIONS
 
 
@@ -93,7 +93,7 @@ def build_dim_customer(customers: DataFrame, scope: Sequence[str] = ()) -> DataF
 
 def set_aside_customers(customers: DataFrame) -> DataFrame:
     """The feed rows, as they came, that have no id or lose to another row of their id."""
-    keyed = customers.where(has_customer_id())
+    keyed = possibly_repeated(customers.where(has_customer_id()), "customer_id")
     as_sent = F.struct(*customers.columns).alias("as_sent")
     candidates = keyed.select("customer_id", *_cleaned_customer_values(), as_sent)
     winners = smallest_per_key(candidates, ["customer_id"]).select("as_sent.*")

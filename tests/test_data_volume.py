@@ -10,8 +10,10 @@ from starloom.functions.packed_ids import with_packed, with_unpacked
 from starloom.jobs import JOBS
 from starloom.operators.constraints import check_tables
 from starloom.operators.joins import lookup
+from starloom.operators.keyed import possibly_repeated
+from starloom.plans.dimensions import set_aside_customers
 from starloom.plans.fact import screen_transactions
-from starloom.schemas import Table
+from starloom.schemas import STG_CUSTOMERS, Table
 from starloom.scratch import materialize
 from starloom.sources.feeds import Feeds
 from starloom.sources.store import publish_table
@@ -115,3 +117,12 @@ def test_partitions_are_written_side_by_side_unless_the_session_says_otherwise(s
         spark.conf.unset(setting)
         materialize(rows, "test", partition_by=("b",))
         assert int(spark.conf.get(setting)) > 12
+
+
+def test_only_repeated_customers_are_compared_in_full(spark, no_broadcast):
+    repeats = [("a", 1.0), ("a", 1.0), ("a", 1.0), ("b", 1.0), ("b", 0.0)]
+    customers = frame_of(spark, STG_CUSTOMERS, repeats + [(hex_id(n),) for n in range(100)])
+    compared = possibly_repeated(customers, "customer_id").select("customer_id", "fn")
+    assert sorted(rows_of(compared)) == sorted(repeats)
+    surplus = set_aside_customers(customers).select("customer_id", "fn", "copies")
+    assert sorted(rows_of(surplus)) == [("a", 1.0, 2), ("b", 1.0, 1)]
