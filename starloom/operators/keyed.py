@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.day_sets import single_bit
 from starloom.operators.joins import is_small, lookup, not_yet_in
 from starloom.operators.ranking import with_totals_before
 from starloom.schemas import Table
@@ -64,6 +65,17 @@ def surplus_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
     return ledger.groupBy(*rows.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
 
 
+def in_id_blocks(rows: DataFrame, key: str, *measures: Column, by: Sequence[str] = ()) -> DataFrame:
+    """``measures`` and the exact count of ``distinct_ids`` per 64 successive values of ``key``.
+
+    A block's ids are the bits of one word. So the counts add up to ``count_distinct``, but serial
+    keys are held and shuffled as a 64th of the rows.
+    """
+    word = F.bit_or(single_bit(F.col(key).bitwiseAND(63).cast("int")))
+    blocks = rows.groupBy(*by, F.shiftright(key, 6).alias("id_block"))
+    return blocks.agg(F.zeroifnull(F.bit_count(word)).alias("distinct_ids"), *measures)
+
+
 def absent_rows(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """What an insert-if-absent adds: one incoming row for each key that the target lacks."""
     return not_yet_in(target, smallest_per_key(incoming.where(F.isnotnull(key)), [key]), key)

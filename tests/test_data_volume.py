@@ -10,7 +10,7 @@ from starloom.functions.packed_ids import with_packed, with_unpacked
 from starloom.jobs import JOBS
 from starloom.operators.constraints import check_tables
 from starloom.operators.joins import lookup
-from starloom.operators.keyed import possibly_repeated
+from starloom.operators.keyed import in_id_blocks, possibly_repeated
 from starloom.plans.dimensions import set_aside_customers
 from starloom.plans.fact import screen_transactions
 from starloom.schemas import STG_CUSTOMERS, Table
@@ -132,3 +132,10 @@ def test_only_repeated_customers_are_compared_in_full(spark, no_broadcast):
 def test_streamed_sales_are_shuffled_with_packed_ids(spark, tiny_shop, shuffles):
     sales.stream_fact_load(spark, tiny_shop)
     assert customer_id_types(shuffles, beside="price") == {"binary"}
+
+
+def test_id_blocks_count_distinct_ids_exactly_in_few_rows(spark):
+    ids = [*range(-64, 640), 5, 63, 63, None, 2**63 - 1]
+    blocks = in_id_blocks(spark.createDataFrame([(n,) for n in ids], "id bigint"), "id").collect()
+    assert sum(block.distinct_ids for block in blocks) == 705
+    assert len(blocks) == 13
