@@ -139,3 +139,8 @@ def test_id_blocks_count_distinct_ids_exactly_in_few_rows(spark):
     blocks = in_id_blocks(spark.createDataFrame([(n,) for n in ids], "id bigint"), "id").collect()
     assert sum(block.distinct_ids for block in blocks) == 705
     assert len(blocks) == 13
+
+
+def test_streamed_rankings_join_customers_by_packed_ids(spark, tiny_shop, no_broadcast, shuffles):
+    sales.stream_top_groups_by_region(spark, tiny_shop)
+    assert customer_id_types(shuffles, beside="price") == {"binary"}
