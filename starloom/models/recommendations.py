@@ -53,15 +53,15 @@ def _shelves(owned: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def _visits(owned: DataFrame, shelves: DataFrame, n: int, min_preference: float) -> DataFrame:
     """Per customer and preferred shelf: its ``weight``, and a ``depth`` that has n new articles."""
-    held = lookup(owned, shelves.drop("share"), "article_id").groupBy("customer_id", "shelf")
+    held = lookup(owned, shelves.drop("share"), "article_id").groupBy("customer_no", "shelf")
     counts = held.agg(
         F.count("*").alias("bought"), F.count_if(F.col("rank") < _SHELF_FRONT).alias("in_front")
-    ).withColumn("all_bought", F.max("bought").over(Window.partitionBy("customer_id")))
+    ).withColumn("all_bought", F.max("bought").over(Window.partitionBy("customer_no")))
     interest = F.when(F.col("shelf") == _ALL_ARTICLES, GENERAL_INTEREST).otherwise(F.col("bought"))
     front_suffices = F.col("in_front") + n <= _SHELF_FRONT
     in_the_way = F.when(front_suffices, F.col("in_front")).otherwise(F.col("bought"))
     return counts.where(F.col("bought") >= F.col("all_bought") * min_preference).select(
-        "customer_id",
+        "customer_no",
         "shelf",
         (interest / (F.col("all_bought") + GENERAL_INTEREST)).alias("weight"),
         (in_the_way + n).alias("depth"),
@@ -77,23 +77,24 @@ def recommend(
 ) -> DataFrame:
     """The ``n`` best articles that each buyer has not bought, from the sales before ``as_of``."""
     days_ago = F.datediff(F.lit(as_of), F.max("date")).alias("days_ago")
-    owned = star.before(as_of).aggregate(["customer_id", "article_id"], days_ago)
-    owned = materialize(owned, "owned")
+    training, pair = star.before(as_of), ["customer_no", "article_id"]
+    numbers = training.customer_numbers()
+    sales = training.numbered_sales(numbers, "article_id", "date")
+    owned = materialize(sales.groupBy(*pair).agg(days_ago), "owned")
     shelves = materialize(_shelves(owned, ranges), "shelves")
 
     # An account that has bought nearly everything needs a whole shelf. So shelves are cut into runs
     # of ranks, which are spread over tasks.
     firsts = F.sequence(F.lit(0), F.col("depth") - 1, F.lit(_RANKS_PER_ROW))
     runs = _visits(owned, shelves, n, min_preference).withColumn("first", F.explode(firsts))
-    runs = materialize(runs.repartition("customer_id", "first"), "runs")
+    runs = materialize(runs.repartition("customer_no", "first"), "runs")
     ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW, "depth") - 1)
     looks = runs.withColumn("rank", F.explode(ranks))
-    pair = ["customer_id", "article_id"]
     seen = lookup(looks, shelves, ["shelf", "rank"]).groupBy(*pair)
     scored = seen.agg(F.max(F.col("weight") * F.col("share")).alias("score"))
     new = scored.join(owned, pair, "left_anti")
-    best = top_n_per_group(new, ["customer_id"], best_first("score", "article_id"), n)
-    return best.select("customer_id", "place", "article_id", "score")
+    best = top_n_per_group(new, ["customer_no"], best_first("score", "article_id"), n)
+    return best.join(numbers, "customer_no").select("customer_id", "place", "article_id", "score")
 
 
 def article_recommendations(

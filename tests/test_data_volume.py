@@ -144,3 +144,8 @@ def test_id_blocks_count_distinct_ids_exactly_in_few_rows(spark):
 def test_streamed_rankings_join_customers_by_packed_ids(spark, tiny_shop, no_broadcast, shuffles):
     sales.stream_top_groups_by_region(spark, tiny_shop)
     assert customer_id_types(shuffles, beside="price") == {"binary"}
+
+
+def test_recommendations_name_their_customers_only_at_the_end(spark, tiny_shop, shuffles):
+    shuffles += shuffles_of(JOBS["article_recommendations"](spark, tiny_shop))
+    assert [list(s) for s in shuffles if "customer_id" in s] == [["customer_id"]]
