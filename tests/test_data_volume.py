@@ -149,3 +149,8 @@ def test_streamed_rankings_join_customers_by_packed_ids(spark, tiny_shop, no_bro
 def test_recommendations_name_their_customers_only_at_the_end(spark, tiny_shop, shuffles):
     shuffles += shuffles_of(JOBS["article_recommendations"](spark, tiny_shop))
     assert [list(s) for s in shuffles if "customer_id" in s] == [["customer_id"]]
+
+
+def test_streamed_revenue_joins_customers_by_packed_ids(spark, tiny_shop, no_broadcast, shuffles):
+    sales.stream_daily_revenue(spark, tiny_shop)
+    assert customer_id_types(shuffles, beside="price") == {"binary"}
