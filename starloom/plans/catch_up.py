@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import year_start
 from starloom.functions.money import money_sum
 from starloom.operators.joins import lookup, union_all
+from starloom.operators.keyed import in_id_blocks
 from starloom.plans.fact import as_sales, is_well_formed, sale_keys
 from starloom.plans.full_load import load_warehouse
 from starloom.plans.maintenance import (
@@ -42,7 +43,7 @@ from starloom.schemas import (
 )
 from starloom.sources.feeds import Feeds, read_staged
 from starloom.sources.store import TableStore, publish_table
-from starloom.star import Star
+from starloom.star import Star, revenue, units
 
 
 def article_insert_if_absent(
@@ -140,14 +141,15 @@ def readmit_orphans(spark: SparkSession, folder: str, target: str | None = None)
     warehouse = _loaded_warehouse(spark, folder, target)
 
     def report(phase: str, last_id_before: int) -> DataFrame:
-        moved = F.col("fact_id") > last_id_before
-        fact = warehouse.read(FACT_SALES.name).select(
+        moved, sales = F.col("moved"), warehouse.read(FACT_SALES.name)
+        sales = sales.withColumn("moved", F.col("fact_id") > last_id_before)
+        fact = in_id_blocks(sales, "fact_id", units(), revenue(), by=["moved"]).select(
             F.lit(phase).alias("phase"),
-            F.count("*").alias("fact_rows"),
-            F.count_distinct("fact_id").alias("distinct_fact_ids"),
-            money_sum("price").alias("revenue"),
-            F.count_if(moved).alias("readmitted_rows"),
-            money_sum(F.when(moved, F.col("price"))).alias("readmitted_revenue"),
+            F.zeroifnull(F.sum("units")).alias("fact_rows"),
+            F.zeroifnull(F.sum("distinct_ids")).alias("distinct_fact_ids"),
+            money_sum("revenue").alias("revenue"),
+            F.zeroifnull(F.sum(F.when(moved, F.col("units")))).alias("readmitted_rows"),
+            money_sum(F.when(moved, F.col("revenue"))).alias("readmitted_revenue"),
         )
         held = warehouse.read(REJECTED_TRANSACTIONS).agg(F.count("*")).scalar()
         return fact.select(*fact.columns[:4], held.alias("quarantined_rows"), *fact.columns[4:])

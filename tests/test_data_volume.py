@@ -154,3 +154,7 @@ def test_recommendations_name_their_customers_only_at_the_end(spark, tiny_shop,
 def test_streamed_revenue_joins_customers_by_packed_ids(spark, tiny_shop, no_broadcast, shuffles):
     sales.stream_daily_revenue(spark, tiny_shop)
     assert customer_id_types(shuffles, beside="price") == {"binary"}
+
+
+def test_readmitting_reports_without_shuffling_every_fact_id(spark, tiny_shop):
+    assert not any("fact_id" in s for s in shuffles_of(JOBS["readmit_orphans"](spark, tiny_shop)))
