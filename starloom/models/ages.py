@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from starloom.concurrency import run_together
 from starloom.functions.cleaning import MAX_AGE, age_range
+from starloom.operators.folding import fold_per_key
 from starloom.operators.joins import lookup, union_all
 from starloom.plans.dimensions import article_attributes
 from starloom.scratch import materialize
@@ -38,15 +39,20 @@ def _tastes(star: Star, placement: DataFrame, size: int) -> DataFrame:
     """Per buyer: their ``age``, and as ``features`` the share of their units under each label."""
     labels = [F.pmod(F.hash(F.lit(name), name), size) for name in TASTE_ATTRIBUTES]
     hashed = placement.withColumns(dict(zip(TASTE_ATTRIBUTES, labels, strict=True)))
-    sales = star.with_orphans("customer_id", "article_id").sales("customer_id", "article_id")
-    labelled = lookup(sales, hashed, "article_id", key_source=star.key_source).withColumn(
-        "feature", F.explode(F.array(*TASTE_ATTRIBUTES))
-    )
-    counts = labelled.groupBy("customer_id", "feature").count()
-    buyers = counts.groupBy("customer_id").agg(
-        F.sort_array(F.collect_list(F.struct("feature", "count"))).alias("taste"),
-        (F.sum("count") / len(labels) + SHRINKAGE_UNITS).alias("units"),
-    )
+
+    def labelled(sales: DataFrame) -> DataFrame:
+        placed = lookup(sales, hashed, "article_id", key_source=star.key_source)
+        return placed.select("customer_id", *TASTE_ATTRIBUTES)
+
+    def per_buyer(sales: DataFrame) -> DataFrame:
+        uses = sales.withColumn("feature", F.explode(F.array(*TASTE_ATTRIBUTES)))
+        counts = uses.groupBy("customer_id", "feature").count()
+        return counts.groupBy("customer_id").agg(
+            F.sort_array(F.collect_list(F.struct("feature", "count"))).alias("taste"),
+            (F.sum("count") / len(labels) + SHRINKAGE_UNITS).alias("units"),
+        )
+
+    buyers = fold_per_key(star.lines, "customer_id", labelled, per_buyer)
     shares = F.transform("taste.count", lambda count: count / F.col("units"))
     features = _sparse_vector(size, F.col("taste.feature"), shares)
     known = buyers.join(star.customers, "customer_id")

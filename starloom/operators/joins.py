@@ -50,6 +50,10 @@ class KeySource:
         counts = self._sample().groupingSets([[c] for c in self._columns], *self._columns).count()
         return counts.where(F.col("count") > HOT_KEY_PROBE_RATE * ROWS_PER_SHARD)
 
+    def estimated_rows(self) -> int:
+        """About how many rows there are. With ``known`` hot keys, only theirs count."""
+        return int((self._counts().agg(F.sum("count")).first()[0] or 0) / HOT_KEY_PROBE_RATE)
+
     def _sample(self) -> DataFrame:
         return self.rows.select(*self._columns).sample(HOT_KEY_PROBE_RATE, seed=1)
 

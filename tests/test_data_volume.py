@@ -9,7 +9,8 @@ from pyspark.sql import DataFrameWriter
 from starloom.functions.packed_ids import with_packed, with_unpacked
 from starloom.jobs import JOBS
 from starloom.operators.constraints import check_tables
-from starloom.operators.joins import lookup
+from starloom.operators.folding import fold_per_key
+from starloom.operators.joins import ROWS_PER_SHARD, lookup
 from starloom.operators.keyed import in_id_blocks, possibly_repeated
 from starloom.plans.dimensions import set_aside_customers
 from starloom.plans.fact import screen_transactions
@@ -158,3 +159,16 @@ def test_streamed_revenue_joins_customers_by_packed_ids(spark, tiny_shop, no_bro
 
 def test_readmitting_reports_without_shuffling_every_fact_id(spark, tiny_shop):
     assert not any("fact_id" in s for s in shuffles_of(JOBS["readmit_orphans"](spark, tiny_shop)))
+
+
+def test_tastes_are_counted_after_sales_are_dealt_by_buyer(spark, tiny_shop, shuffles):
+    JOBS["age_imputation"](spark, tiny_shop)
+    assert shuffles and not any("feature" in s for s in shuffles)
+
+
+def test_a_fold_shrinks_hot_keys_before_the_shuffle_and_loses_no_row(spark):
+    key = "CASE WHEN id < 10 THEN 'x' WHEN id >= 14 THEN 'ab' END AS key"
+    rows = spark.range(3 * ROWS_PER_SHARD + 14).selectExpr(key)
+    folded = fold_per_key(rows, "key", lambda part: part, lambda part: part.groupBy("key").count())
+    assert [list(s) for s in shuffles_of(folded)] == [["key"], ["key", "count"]]
+    assert set(rows_of(folded)) == {("x", 10), (None, 4), ("ab", 3 * ROWS_PER_SHARD)}
