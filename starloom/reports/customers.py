@@ -45,16 +45,22 @@ def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
     largest account reaches the last step as a handful of rows.
     """
     star = open_star(spark, source)
-    grain = ["customer_id", "product_group_name", "article_id"]
-    per_article = star.with_orphans("customer_id").aggregate(grain, *history(star.year))
-    per_group = per_article.groupBy("customer_id", "product_group_name").agg(
-        *merged_history(), F.count("*").alias("articles")
-    )
     preference = F.struct(-F.col("revenue"), "product_group_name")
     favourite = F.min(F.when(F.isnotnull("product_group_name"), preference))["product_group_name"]
-    buyers = per_group.groupBy("customer_id").agg(
-        *merged_history(), F.sum("articles").alias("articles"), favourite.alias("favourite_group")
-    )
+
+    def per_buyer(sales: DataFrame) -> DataFrame:
+        grain = ["customer_id", "product_group_name"]
+        per_article = sales.groupBy(*grain, "article_id").agg(*history(star.year))
+        per_group = per_article.groupBy(*grain).agg(
+            *merged_history(), F.count("*").alias("articles")
+        )
+        return per_group.groupBy("customer_id").agg(
+            *merged_history(),
+            F.sum("articles").alias("articles"),
+            favourite.alias("favourite_group"),
+        )
+
+    buyers = star.per_customer(["date", "product_group_name", "article_id", "price"], per_buyer)
     return star.customers.join(buyers, "customer_id", "left").select(
         "customer_id",
         "age_range",

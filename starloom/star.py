@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import CALENDAR_PARTS, MONTHS, in_month, in_range, in_year
 from starloom.functions.money import money_sum
+from starloom.operators.folding import Step, fold_per_key
 from starloom.operators.joins import KeySource, fits_broadcast, lookup
 from starloom.plans.dimensions import (
     build_dim_article,
@@ -232,6 +233,17 @@ class Star:
             groups = self._join(groups, late, by, may_be_hot)
         return groups.select(*by, *measured)
 
+    def per_customer(self, columns: Sequence[str], fold: Step) -> DataFrame:
+        """``fold_per_key`` over each customer's sales, with any columns but the customer's own.
+
+        Unknown customers stay in, for a caller who joins the customers anyway.
+        """
+
+        def describe(lines: DataFrame) -> DataFrame:
+            return self._described(columns, [DIM_ARTICLE], lines).select("customer_id", *columns)
+
+        return fold_per_key(self.lines, "customer_id", describe, fold)
+
     def totals(self, *by: str) -> DataFrame:
         """``units`` and ``revenue`` for each combination of the given columns that has sales."""
         for summary in self.summaries:
@@ -259,8 +271,10 @@ class Star:
         named = totals.join(F.broadcast(regions), F.col("region_id").eqNullSafe(F.col("id")))
         return named.select("region_name", *by, "units", "revenue")
 
-    def _described(self, columns: Sequence[str], dimensions: Sequence[Table]) -> DataFrame:
-        rows = self.lines
+    def _described(
+        self, columns: Sequence[str], dimensions: Sequence[Table], lines: DataFrame | None = None
+    ) -> DataFrame:
+        rows = self.lines if lines is None else lines
         for table in dimensions:
             rows = self._join(rows, table, columns, may_be_hot=True)
         if "weather_code" in columns:

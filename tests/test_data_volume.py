@@ -172,3 +172,9 @@ def test_a_fold_shrinks_hot_keys_before_the_shuffle_and_loses_no_row(spark):
     folded = fold_per_key(rows, "key", lambda part: part, lambda part: part.groupBy("key").count())
     assert [list(s) for s in shuffles_of(folded)] == [["key"], ["key", "count"]]
     assert set(rows_of(folded)) == {("x", 10), (None, 4), ("ab", 3 * ROWS_PER_SHARD)}
+
+
+def test_a_customer_summary_shuffles_the_sales_once(spark, tiny_shop):
+    shuffled = shuffles_of(JOBS["customer_summary"](spark, tiny_shop))
+    (sold,) = (s for s in shuffled if {"customer_id", "product_group_name"} <= s.keys())
+    assert sold["customer_id"] == "binary"
