@@ -14,10 +14,12 @@ from starloom.operators.joins import ROWS_PER_SHARD, lookup
 from starloom.operators.keyed import in_id_blocks, possibly_repeated
 from starloom.plans.dimensions import set_aside_customers
 from starloom.plans.fact import screen_transactions
+from starloom.reports.exports import PACK_GRAINS
 from starloom.schemas import STG_CUSTOMERS, Table
 from starloom.scratch import materialize
 from starloom.sources.feeds import Feeds
 from starloom.sources.store import publish_table
+from starloom.star import open_star
 from starloom.streaming import sales
 from tests.support import frame_of, rows_of, settings, shuffles_of, write_inputs
 
@@ -178,3 +180,8 @@ def test_a_customer_summary_shuffles_the_sales_once(spark, tiny_shop):
     shuffled = shuffles_of(JOBS["customer_summary"](spark, tiny_shop))
     (sold,) = (s for s in shuffled if {"customer_id", "product_group_name"} <= s.keys())
     assert sold["customer_id"] == "binary"
+
+
+def test_shared_summaries_join_customers_by_packed_ids(spark, tiny_shop, no_broadcast, shuffles):
+    open_star(spark, tiny_shop).summarised(*PACK_GRAINS)
+    assert customer_id_types(shuffles, beside="price") == {"binary"}
