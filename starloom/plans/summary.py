@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.packed_ids import with_packed
 from starloom.sources.store import TableStore
-from starloom.star import Star, summed_totals
+from starloom.star import Star, revenue, summed_totals, units
 
 MONTHLY_SUMMARY = "monthly_summary"
 _CELL = ("month", "region_id", "product_group_name")
 
 
 def _summarise(star: Star, restated: bool) -> DataFrame:
-    per_buyer = star.totals("customer_id", *_CELL)
+    regions = with_packed(star.customers.select("customer_id", "region_id"), "customer_id")
+
+    def totals(sales: DataFrame) -> DataFrame:
+        bought = sales.groupBy("customer_id", "month", "product_group_name").agg(units(), revenue())
+        return bought.join(regions, "customer_id")
+
+    per_buyer = star.per_customer(["month", "product_group_name", "price"], totals)
     cells = per_buyer.groupBy(*_CELL).agg(*summed_totals(), F.count("*").alias("buyers"))
     return cells.withColumn("restated", F.lit(restated))
 

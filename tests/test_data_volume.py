@@ -185,3 +185,8 @@ def test_a_customer_summary_shuffles_the_sales_once(spark, tiny_shop):
 def test_shared_summaries_join_customers_by_packed_ids(spark, tiny_shop, no_broadcast, shuffles):
     open_star(spark, tiny_shop).summarised(*PACK_GRAINS)
     assert customer_id_types(shuffles, beside="price") == {"binary"}
+
+
+def test_monthly_buyers_are_counted_by_packed_ids(spark, tiny_shop, shuffles):
+    JOBS["monthly_summary_refresh"](spark, tiny_shop)
+    assert customer_id_types(shuffles, beside="month") == {"binary"}
