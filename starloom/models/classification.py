@@ -7,7 +7,7 @@ article is thus judged by all other products, and a misfiled product cannot vouc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import KeySource, lookup
+from starloom.operators.joins import KeySource, fits_broadcast, lookup
 from starloom.plans.dimensions import build_dim_article, product_key
 from starloom.scratch import materialize
 from starloom.sources.feeds import Feeds
@@ -24,6 +24,18 @@ def _words() -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}[\p{L}\p{M}]*+"), 0))
 
 
+def _evidence(uses: DataFrame, model: DataFrame, words: KeySource) -> DataFrame:
+    """Each use of a word with the word's counts in each group, and each text within one task.
+
+    Uses are multiplied by the groups only after their last shuffle.
+    """
+    if fits_broadcast(model):
+        return uses.repartition(*_TEXT).join(F.broadcast(model), "word")
+    counts = F.collect_list(F.struct("group", "texts", "words")).alias("counts")
+    counted = lookup(uses, model.groupBy("word").agg(counts), "word", key_source=words)
+    return counted.repartition(*_TEXT).select(*uses.columns, F.inline("counts"))
+
+
 def _scores(texts: DataFrame) -> DataFrame:
     """The log score of each text under every group that some other product belongs to."""
     uses = texts.select(
@@ -42,7 +54,7 @@ def _scores(texts: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("group", "tally"))).alias("own")
     )
     with_own = lookup(uses, materialize(own, "own-counts"), ["product", "word"], "left")
-    evidence = lookup(with_own, model, "word", key_source=KeySource(uses, "word"))
+    evidence = _evidence(with_own, model, KeySource(uses, "word"))
     own_tally = F.try_element_at("own", F.col("group"))
     other_texts = F.col("texts") - F.zeroifnull(own_tally["texts"])
     other_words = F.col("words") - F.zeroifnull(own_tally["words"])

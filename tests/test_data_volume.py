@@ -21,7 +21,15 @@ from starloom.sources.feeds import Feeds
 from starloom.sources.store import publish_table
 from starloom.star import open_star
 from starloom.streaming import sales
-from tests.support import frame_of, rows_of, settings, shuffles_of, write_inputs
+from tests.support import (
+    NO_BROADCAST,
+    assert_same_rows,
+    frame_of,
+    rows_of,
+    settings,
+    shuffles_of,
+    write_inputs,
+)
 
 
 def hex_id(number: int) -> str:
@@ -190,3 +198,10 @@ def test_shared_summaries_join_customers_by_packed_ids(spark, tiny_shop, no_broa
 def test_monthly_buyers_are_counted_by_packed_ids(spark, tiny_shop, shuffles):
     JOBS["monthly_summary_refresh"](spark, tiny_shop)
     assert customer_id_types(shuffles, beside="month") == {"binary"}
+
+
+def test_texts_are_scored_without_shuffling_a_row_per_group(spark, messy_shop, shuffles):
+    expected = rows_of(JOBS["product_group_suggestion"](spark, messy_shop))
+    with settings(spark, NO_BROADCAST):
+        assert_same_rows(rows_of(JOBS["product_group_suggestion"](spark, messy_shop)), expected)
+    assert not any({"digest", "group"} <= s.keys() for s in shuffles)
