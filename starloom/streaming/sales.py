@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.functions.day_sets import day_count
+from starloom.functions.packed_ids import with_packed, with_unpacked
 from starloom.operators.joins import narrowed_to
 from starloom.operators.ranking import best_first, top_n_per_group
 from starloom.plans.dimensions import build_dim_region
@@ -68,12 +69,16 @@ def update_top_groups(masters: Star, store: TableStore, batch: DataFrame, n: int
 
 def update_customer_totals(masters: Star, store: TableStore, batch: DataFrame) -> None:
     """Merge a batch into the running totals of its buyers, and write only their rows."""
-    arrived = masters.with_transactions(batch).aggregate(["customer_id"], *history(masters.year))
-    store.create_if_missing(CUSTOMER_TOTALS, arrived.schema.toDDL())
-    earlier = narrowed_to(store.read(CUSTOMER_TOTALS), batch, "customer_id")
+    key = "customer_id"
+    sales = masters.with_transactions(batch).with_orphans(key).sales(key, "date", "price")
+    known = with_packed(masters.dimensions.keys(DIM_CUSTOMER), key).distinct()
+    arrived = with_packed(sales, key).groupBy(key).agg(*history(masters.year))
+    arrived = arrived.join(known, key, "left_semi")
+    store.create_if_missing(CUSTOMER_TOTALS, with_unpacked(arrived, key).schema.toDDL())
+    earlier = with_packed(narrowed_to(store.read(CUSTOMER_TOTALS), batch, key), key)
     both = earlier.unionByName(arrived.withColumn("changed", F.lit(True)), allowMissingColumns=True)
-    merged = both.groupBy("customer_id").agg(*merged_history(), F.max("changed").alias("changed"))
-    store.upsert(CUSTOMER_TOTALS, merged.where("changed").drop("changed"), "customer_id")
+    merged = both.groupBy(key).agg(*merged_history(), F.max("changed").alias("changed"))
+    store.upsert(CUSTOMER_TOTALS, with_unpacked(merged.where("changed").drop("changed"), key), key)
 
 
 def read_customer_totals(store: TableStore) -> DataFrame:

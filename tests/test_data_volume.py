@@ -205,3 +205,8 @@ def test_texts_are_scored_without_shuffling_a_row_per_group(spark, messy_shop, s
     with settings(spark, NO_BROADCAST):
         assert_same_rows(rows_of(JOBS["product_group_suggestion"](spark, messy_shop)), expected)
     assert not any({"digest", "group"} <= s.keys() for s in shuffles)
+
+
+def test_running_totals_are_summed_by_packed_ids(spark, tiny_shop, shuffles):
+    sales.stream_customer_totals(spark, tiny_shop)
+    assert customer_id_types(shuffles, beside="bit_or") == {"binary"}
