@@ -210,3 +210,8 @@ def test_texts_are_scored_without_shuffling_a_row_per_group(spark, messy_shop, s
 def test_running_totals_are_summed_by_packed_ids(spark, tiny_shop, shuffles):
     sales.stream_customer_totals(spark, tiny_shop)
     assert customer_id_types(shuffles, beside="bit_or") == {"binary"}
+
+
+def test_reach_is_counted_over_numbered_buyers(spark, tiny_shop, shuffles):
+    JOBS["assortment_reach"](spark, tiny_shop)
+    assert {s["member"] for s in shuffles if "member" in s} == {"long"}
