@@ -100,12 +100,13 @@ def fact_append_late_sales(
     appended = F.col("fact_id") > store.notes["last_fact_id"]
     for delivery in deliveries or [read_staged(spark, folder, LATE_TRANSACTIONS)]:
         append_late_sales(store, delivery, year)
-    days = store.read(FACT_SALES.name).groupBy("date")
-    return days.agg(
-        F.count_if(~appended).alias("base_units"),
-        F.count_if(appended).alias("appended_units"),
-        money_sum("price").alias("revenue"),
-        F.count_distinct("fact_id").alias("distinct_fact_ids"),
+    counts = F.count_if(~appended).alias("base"), F.count_if(appended).alias("appended")
+    blocks = in_id_blocks(store.read(FACT_SALES.name), "fact_id", *counts, revenue(), by=["date"])
+    return blocks.groupBy("date").agg(
+        F.sum("base").alias("base_units"),
+        F.sum("appended").alias("appended_units"),
+        money_sum("revenue").alias("revenue"),
+        F.sum("distinct_ids").alias("distinct_fact_ids"),
     )
 
 

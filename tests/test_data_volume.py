@@ -215,3 +215,8 @@ def test_running_totals_are_summed_by_packed_ids(spark, tiny_shop, shuffles):
 def test_reach_is_counted_over_numbered_buyers(spark, tiny_shop, shuffles):
     JOBS["assortment_reach"](spark, tiny_shop)
     assert {s["member"] for s in shuffles if "member" in s} == {"long"}
+
+
+def test_late_sales_are_reported_without_shuffling_every_fact_id(spark, tiny_shop):
+    report = JOBS["fact_append_late_sales"](spark, tiny_shop)
+    assert not any("fact_id" in s for s in shuffles_of(report))
