@@ -14,6 +14,8 @@ from starloom.operators.joins import ROWS_PER_SHARD, lookup
 from starloom.operators.keyed import in_id_blocks, possibly_repeated
 from starloom.plans.dimensions import set_aside_customers
 from starloom.plans.fact import screen_transactions
+from starloom.plans.full_load import load_warehouse
+from starloom.plans.warehouse import Warehouse
 from starloom.reports.exports import PACK_GRAINS
 from starloom.schemas import STG_CUSTOMERS, Table
 from starloom.scratch import materialize
@@ -220,3 +222,11 @@ def test_reach_is_counted_over_numbered_buyers(spark, tiny_shop, shuffles):
 def test_late_sales_are_reported_without_shuffling_every_fact_id(spark, tiny_shop):
     report = JOBS["fact_append_late_sales"](spark, tiny_shop)
     assert not any("fact_id" in s for s in shuffles_of(report))
+
+
+def test_staged_transactions_and_the_fact_are_stored_compactly(spark, tiny_shop, tmp_path):
+    warehouse = Warehouse(spark, location=str(tmp_path))
+    load_warehouse(Feeds.in_folder(spark, tiny_shop), warehouse, stage=True)
+    for table in ("stg_transactions", "fact_sales"):
+        files = map(pq.read_metadata, (tmp_path / table).rglob("*.parquet"))
+        assert {file.row_group(0).column(1).compression for file in files} == {"ZSTD"}
