@@ -1,6 +1,8 @@
 """Cutting texts into pieces that a tokenizer encodes independently, and encoding each only once."""
 
 import os
+import re
+import unicodedata
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -32,6 +34,9 @@ _WORDWISE_NORMALIZERS = (
 
 _LETTER = byte_class(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _CLOSING_MARK = byte_class(b".,;:!?")
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# The characters that byte-level vocabularies write for unprintable bytes.
+_STAND_INS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -86,14 +91,38 @@ class PiecewiseEncoder:
         return ids, offsets_of(lengths)[piece_offsets]
 
 
-def _encodes_word_by_word(config: dict) -> bool:
-    def steps(stage: dict | None, key: str) -> list[dict]:
-        return stage.get(key, [stage]) if stage else []
+def plain_word_form(config: dict) -> Callable[[str], str | None]:
+    """A function that gives a word of Latin-1 letters as the tokenizer's model would receive it.
+
+    It gives None for other pieces, and for all unless ``config`` shows that words stay whole.
+    """
+    after_split = _steps(config["pre_tokenizer"], "pretokenizers")[1:]
+    added = (unicodedata.normalize("NFC", token["content"]) for token in config["added_tokens"])
+    stays_whole = (
+        _encodes_word_by_word(config)
+        and [step.get("add_prefix_space") for step in after_split] == [False]
+        and not any(map(str.isalpha, added))
+    )
+    lowers = {"type": "Lowercase"} in _steps(config["normalizer"], "normalizers")
+
+    def form(piece: str) -> str | None:
+        if not (stays_whole and _PLAIN_WORD.fullmatch(piece)):
+            return None
+        word = piece.lower() if lowers else piece
+        return word if word.isascii() else word.encode().decode("latin-1").translate(_STAND_INS)
 
-    splitters = steps(config["pre_tokenizer"], "pretokenizers")
+    return form
+
+
+def _steps(stage: dict | None, key: str) -> list[dict]:
+    return stage.get(key, [stage]) if stage else []
+
+
+def _encodes_word_by_word(config: dict) -> bool:
+    splitters = _steps(config["pre_tokenizer"], "pretokenizers")
     added = pa.array([token["content"] for token in config["added_tokens"]], pa.string())
     return (
-        all(step in _WORDWISE_NORMALIZERS for step in steps(config["normalizer"], "normalizers"))
+        all(step in _WORDWISE_NORMALIZERS for step in _steps(config["normalizer"], "normalizers"))
         and splitters[:1] == [_WORD_SPLIT]
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
         and _words(added)[0] == added.cast(pa.binary())

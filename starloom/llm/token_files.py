@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm import range_coder
-from starloom.llm.pieces import PIECE_SLICE_BYTES, PiecewiseEncoder
+from starloom.llm.pieces import PIECE_SLICE_BYTES, PiecewiseEncoder, plain_word_form
 from starloom.llm.ragged import binary_array, list_array, offsets_of, row_ranges, text_slices
 from starloom.llm.tasks import clean_text, once_per_worker
 from starloom.operators.joins import lookup
@@ -145,12 +145,19 @@ def _library_encoder(source: str) -> PiecewiseEncoder:
     tokenizer = Tokenizer.from_str(source)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    config = json.loads(source)
+    # Normalizing and splitting take most of the library's time, and plain words need neither.
+    word_form, tokenize = plain_word_form(config), tokenizer.model.tokenize
+
+    def ids_of(piece: str) -> list[int]:
+        if word := word_form(piece):
+            return [token.id for token in tokenize(word)]
+        return tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
 
     def encode(pieces: list[str]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+        return [array("i", ids_of(piece)).tobytes() for piece in pieces]
 
-    return PiecewiseEncoder(json.loads(source), encode)
+    return PiecewiseEncoder(config, encode)
 
 
 def _in_blocks(tables: Iterable[pa.Table], block_ids: int) -> Iterator[list[pa.Array]]:
