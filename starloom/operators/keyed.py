@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.day_sets import single_bit
-from starloom.operators.joins import is_small, lookup, not_yet_in
+from starloom.operators.joins import fits_broadcast, is_small, lookup, not_yet_in
 from starloom.operators.ranking import with_totals_before
 from starloom.schemas import Table
 from starloom.scratch import materialize
@@ -37,6 +37,24 @@ def smallest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return chosen.select(*keys, *(f"_leading.{name}" for name in leading), last)
 
 
+def smallest_of_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``smallest_per_key``, shuffling only a hash for each key that comes once.
+
+    A small table, or one with too many repeated keys to broadcast, is shuffled whole.
+    """
+    if is_small(rows):
+        return smallest_per_key(rows, keys)
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = _repeated_hashes(hashed)
+    if not fits_broadcast(repeated):
+        return smallest_per_key(rows, keys)
+    rivals, single = (
+        hashed.join(F.broadcast(repeated), "_hash", how).drop("_hash")
+        for how in ("left_semi", "left_anti")
+    )
+    return smallest_per_key(rivals, keys).unionByName(single)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest values in the ``order`` columns."""
     values = F.struct(*(name for name in rows.columns if name not in keys))
@@ -52,8 +70,12 @@ def possibly_repeated(rows: DataFrame, key: str) -> DataFrame:
     if is_small(rows):
         return rows
     hashed = rows.withColumn("_hash", F.xxhash64(key))
+    return lookup(hashed, _repeated_hashes(hashed), "_hash", "left_semi").drop("_hash")
+
+
+def _repeated_hashes(hashed: DataFrame) -> DataFrame:
     repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
-    return lookup(hashed, materialize(repeated, "repeated"), "_hash", "left_semi").drop("_hash")
+    return materialize(repeated, "repeated")
 
 
 def surplus_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ every job plans these dimensions, so their longer column expressions are built o
 
 import datetime
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from starloom.functions.cleaning import (
 from starloom.operators.keyed import possibly_repeated, smallest_per_key, surplus_rows
 from starloom.schemas import DIM_ARTICLE, DIM_CUSTOMER, DIM_DATE, REGIONS
 
+Chooser = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 @functools.cache
 def region_rows() -> Column:
@@ -37,10 +39,12 @@ def build_dim_region(spark: SparkSession) -> DataFrame:
     return spark.range(0, 1, numPartitions=1).select(region_rows())
 
 
-def build_dim_article(articles: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def build_dim_article(
+    articles: DataFrame, scope: Sequence[str] = (), smallest: Chooser = smallest_per_key
+) -> DataFrame:
     """One row per article, with the feed's values unchanged. The smallest of repeated rows wins."""
     keyed = articles.where(F.isnotnull("article_id")).select(*scope, *DIM_ARTICLE.columns)
-    return smallest_per_key(keyed, [*scope, "article_id"])
+    return smallest(keyed, [*scope, "article_id"])
 
 
 def article_attributes(articles: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,11 +88,13 @@ def _dim_customer_columns() -> tuple[Column, ...]:
     return tuple(derived.get(name, F.col(name)).alias(name) for name in DIM_CUSTOMER.columns)
 
 
-def build_dim_customer(customers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def build_dim_customer(
+    customers: DataFrame, scope: Sequence[str] = (), smallest: Chooser = smallest_per_key
+) -> DataFrame:
     """One cleaned row per customer, with age range and region. The smallest cleaned row wins."""
     keys = [*scope, "customer_id"]
     cleaned = customers.where(has_customer_id()).select(*keys, *_cleaned_customer_values())
-    return smallest_per_key(cleaned, keys).select(*scope, *_dim_customer_columns())
+    return smallest(cleaned, keys).select(*scope, *_dim_customer_columns())
 
 
 def set_aside_customers(customers: DataFrame) -> DataFrame:

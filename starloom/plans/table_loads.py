@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.operators.joins import ROWS_PER_SHARD
+from starloom.operators.keyed import smallest_of_repeated
 from starloom.plans import dimensions
 from starloom.plans.fact import (
     HOT_KEYS,
@@ -28,15 +29,17 @@ CUSTOMER_VERSIONS = "customer_versions"
 
 
 def article_tables(feeds: Feeds) -> dict[str, DataFrame]:
+    articles = dimensions.build_dim_article(feeds.articles, smallest=smallest_of_repeated)
     return {
-        DIM_ARTICLE.name: dimensions.build_dim_article(feeds.articles),
+        DIM_ARTICLE.name: articles,
         "rejected_articles": dimensions.set_aside_articles(feeds.articles),
     }
 
 
 def customer_tables(feeds: Feeds) -> dict[str, DataFrame]:
+    customers = dimensions.build_dim_customer(feeds.customers, smallest=smallest_of_repeated)
     return {
-        DIM_CUSTOMER.name: dimensions.build_dim_customer(feeds.customers),
+        DIM_CUSTOMER.name: customers,
         "rejected_customers": dimensions.set_aside_customers(feeds.customers),
     }
 

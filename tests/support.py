@@ -122,6 +122,22 @@ def shuffles_of(frame) -> list[dict[str, object]]:
     return list(walk(frame._jdf.queryExecution().executedPlan()))
 
 
+def shuffled_rows(frame, column: str) -> int:
+    """How many rows with this column a frame shuffled when it was collected."""
+
+    def walk(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return walk(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return walk(node.plan())
+        rows, children = 0, node.children()
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+        return rows + sum(walk(children.apply(n)) for n in range(children.size()))
+
+    return walk(frame._jdf.queryExecution().executedPlan())
+
+
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a statement, run in process by DuckDB over a folder's tables."""
     with duckdb.connect() as engine:

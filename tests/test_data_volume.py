@@ -12,9 +12,10 @@ from starloom.operators.constraints import check_tables
 from starloom.operators.folding import fold_per_key
 from starloom.operators.joins import ROWS_PER_SHARD, lookup
 from starloom.operators.keyed import in_id_blocks, possibly_repeated
-from starloom.plans.dimensions import set_aside_customers
+from starloom.plans.dimensions import build_dim_article, build_dim_customer, set_aside_customers
 from starloom.plans.fact import screen_transactions
 from starloom.plans.full_load import load_warehouse
+from starloom.plans.table_loads import article_tables, customer_tables
 from starloom.plans.warehouse import Warehouse
 from starloom.reports.exports import PACK_GRAINS
 from starloom.schemas import STG_CUSTOMERS, Table
@@ -29,6 +30,7 @@ from tests.support import (
     frame_of,
     rows_of,
     settings,
+    shuffled_rows,
     shuffles_of,
     write_inputs,
 )
@@ -243,3 +245,22 @@ def test_a_streamed_batch_is_written_only_to_the_fact_and_quarantine(spark, tiny
     monkeypatch.setattr(DataFrameWriter, "parquet", counting)
     sales.stream_fact_load(spark, tiny_shop)
     assert sum(written) == Feeds.in_folder(spark, tiny_shop).transactions.count()
+
+
+def test_stored_masters_shuffle_only_the_rows_of_repeated_keys(spark, tmp_path):
+    customers = [(hex_id(n), 1.0) for n in range(3_000)]
+    articles = [(n, 7) for n in range(30_000)]
+    folder = write_inputs(
+        tmp_path,
+        stg_customers=[*customers, (hex_id(1), 0.0), (hex_id(2), None), (None,), (None,), ("",)],
+        stg_articles=[*articles, (1, 6), (2, None), (None,), (None,)],
+    )
+    feeds = Feeds.in_folder(spark, folder)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        tables = customer_tables(feeds) | article_tables(feeds)
+    for name, key, expected in (
+        ("dim_customer", "customer_id", build_dim_customer(feeds.customers)),
+        ("dim_article", "article_id", build_dim_article(feeds.articles)),
+    ):
+        assert_same_rows(rows_of(tables[name]), rows_of(expected))
+        assert shuffled_rows(tables[name], key) == 2
