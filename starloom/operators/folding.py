@@ -1,7 +1,8 @@
-"""Chains of fine groupings within each value of a text key, at the cost of a single shuffle."""
+"""Fine groupings, nearly as many as the rows, at the cost of a single shuffle or none."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +33,22 @@ def fold_per_key(rows: DataFrame, key: str, describe: Step, fold: Step) -> DataF
     if not hot.isEmpty():
         folded = folded.unionByName(fold(described("left_semi")))
     return with_unpacked(folded, key)
+
+
+def partial_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up the other columns per key within each Arrow batch, ahead of a shuffled join.
+
+    Nothing is shuffled and a task holds one batch, so a key may still have many rows. The sums keep
+    their columns' types, which must be wide enough for a batch.
+    """
+    keys, columns = list(keys), rows.columns
+    sums = [(name, "sum") for name in columns if name not in keys]
+    results = [name if name in keys else f"{name}_sum" for name in columns]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
+            summed = groups.aggregate(sums).select(results).rename_columns(columns)
+            yield from summed.cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(add_up, rows.schema)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import CALENDAR_PARTS, MONTHS, in_month, in_range, in_year
 from starloom.functions.money import money_sum
-from starloom.operators.folding import Step, fold_per_key
+from starloom.operators.folding import Step, fold_per_key, partial_sums
 from starloom.operators.joins import KeySource, fits_broadcast, lookup
 from starloom.plans.dimensions import (
     build_dim_article,
@@ -255,6 +255,20 @@ class Star:
                 return per_key.groupBy(*by).agg(*summed_totals())
         return self.aggregate(by, units(), revenue())
 
+    def basket_totals(self, *by: str) -> DataFrame:
+        """``totals`` by the channel and any columns of the customer and the calendar.
+
+        Where only the customers need a shuffled join, the sales of a basket are added up before it.
+        """
+        customers, articles = map(self.dimensions.keys, _GROWING_DIMENSIONS)
+        if fits_broadcast(customers) or not fits_broadcast(articles):
+            return self.totals(*by)
+        basket = ["customer_id", "date", "sales_channel_id"]
+        amounts = F.lit(1).alias("units"), F.col("price").cast("decimal(18,2)").alias("revenue")
+        sales = self._described([], [DIM_ARTICLE]).select(*basket, *amounts)
+        baskets = self._described(by, [DIM_CUSTOMER], partial_sums(sales, basket))
+        return baskets.groupBy(*by).agg(*summed_totals())
+
     def total_units(self) -> DataFrame:
         """One row with the ``units`` of all sales. Before a shuffled join, they are counted."""
         if "article_id" in self.unchecked_keys:

@@ -54,7 +54,7 @@ def _add_totals(store: TableStore, name: str, totals: DataFrame, labels: Sequenc
 def update_daily_revenue(masters: Star, store: TableStore, batch: DataFrame) -> None:
     """Add a batch to the units and revenue per day, region and channel."""
     cell = ["date", "region_id", "sales_channel_id"]
-    _add_totals(store, DAILY_REVENUE, masters.with_transactions(batch).totals(*cell), cell)
+    _add_totals(store, DAILY_REVENUE, masters.with_transactions(batch).basket_totals(*cell), cell)
 
 
 def update_top_groups(masters: Star, store: TableStore, batch: DataFrame, n: int = 5) -> None:

@@ -264,3 +264,27 @@ def test_stored_masters_shuffle_only_the_rows_of_repeated_keys(spark, tmp_path):
     ):
         assert_same_rows(rows_of(tables[name]), rows_of(expected))
         assert shuffled_rows(tables[name], key) == 2
+
+
+def test_daily_revenue_joins_many_customers_to_baskets(spark, tmp_path):
+    basket = [(1, "99999999.99", 1), (1, "99999999.99", 1), (2, "0.01", 1), (2, "0.00", 2)]
+    refused = [(3, "1.00", 1), (None, "1.00", 1), (1, None, 1), (1, "-1.00", 1), (1, "1.00", None)]
+    buyers = [hex_id(1), hex_id(2), "homeless", hex_id(-1), None]
+    folder = write_inputs(
+        tmp_path,
+        stg_transactions=[("2019-07-01", b, *line) for b in buyers for line in basket + refused],
+        stg_customers=[{"customer_id": hex_id(n), "postal_code": "4"} for n in range(3_000)]
+        + [("homeless",)] * 2,
+        stg_articles=[(1,), (2,), (2,)],
+    )
+    star, cell = open_star(spark, folder), ["date", "region_id", "sales_channel_id"]
+    expected = rows_of(star.totals(*cell))
+    assert len(expected) == 4
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert_same_rows(rows_of(star.basket_totals(*cell)), expected)
+        assert_same_rows(rows_of(sales.stream_daily_revenue(spark, folder)), expected)
+        many = Feeds.in_folder(spark, folder).transactions.crossJoin(spark.range(0, 100, 1, 1))
+        totals = star.with_transactions(many).basket_totals(*cell)
+        assert sum(row.units for row in totals.collect()) == 1_200
+    assert shuffled_rows(totals, "revenue") == 8
+    assert shuffled_rows(totals, "price") == 0
