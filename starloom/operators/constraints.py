@@ -105,9 +105,10 @@ def _unknown_keys(
         return with_packed(frame.select(*scope, *keys), *text_columns(frame, keys))
 
     grains = [[*scope, key] for key in parents]
-    used = packed(rows, *parents).groupingSets(grains, *scope, *parents).count()
+    used = packed(rows, *parents).withColumn("count", F.lit(1))
     known = [packed(parents[key], key).withColumn("known", F.lit(True)) for key in parents]
-    keys = union_all([used, *known], allow_missing_columns=True).groupBy(*scope, *parents)
+    both = union_all([used, *known], allow_missing_columns=True)
+    keys = both.groupingSets(grains, *scope, *parents)
     keys = keys.agg(F.sum("count").alias("violations"), F.max("known").alias("known"))
     rule = F.coalesce(*(F.when(F.isnotnull(key), f"{key}_unknown") for key in parents))
     return keys.where(F.isnull("known")).select(rule.alias("rule"), "violations").dropna()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.calendar import MONTHS, SEASONS, iso_weeks_of, year_start
 from starloom.operators.olap import pivot_sum
 from starloom.operators.ranking import ascending, best_first, top_n_per_group
-from starloom.star import Source, open_star, units
+from starloom.star import Source, open_star
 
 
 def _as_total_sales(totals: DataFrame) -> DataFrame:
@@ -44,8 +44,7 @@ def week_pivot(spark: SparkSession, source: Source) -> DataFrame:
 
 def purchasing_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The exact number of customers with at least one purchase."""
-    buyers = open_star(spark, source).aggregate(["customer_id"], units())
-    return buyers.agg(F.count("*").alias("customers_with_purchase"))
+    return open_star(spark, source).total_buyers().toDF("customers_with_purchase")
 
 
 def units_sold(spark: SparkSession, source: Source, year: int | None = None) -> DataFrame:

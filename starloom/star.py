@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import CALENDAR_PARTS, MONTHS, in_month, in_range, in_year
 from starloom.functions.money import money_sum
+from starloom.functions.packed_ids import with_packed
 from starloom.operators.folding import Step, fold_per_key, partial_sums
 from starloom.operators.joins import KeySource, fits_broadcast, lookup
 from starloom.plans.dimensions import (
@@ -277,6 +278,15 @@ class Star:
                 return per_article.agg(F.zeroifnull(F.sum("units")).alias("units"))
         return self.sales().agg(units())
 
+    def total_buyers(self) -> DataFrame:
+        """One row with the exact number of ``buyers``, whose ids are shuffled in packed form."""
+        key = DIM_CUSTOMER.key
+        buyers = with_packed(self.with_orphans(key).sales(key), key).distinct()
+        if key in self.unchecked_keys:
+            known = with_packed(self.dimensions.keys(DIM_CUSTOMER), key).distinct()
+            buyers = buyers.join(known, key)
+        return buyers.agg(F.count("*").alias("buyers"))
+
     def regional_totals(self, *by: str) -> DataFrame:
         """``totals`` by region and more, with ``region_name``. Sales without one are left out."""
         totals, regions = self.totals("region_id", *by), self.regions.toDF("id", "region_name")

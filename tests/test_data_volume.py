@@ -18,7 +18,7 @@ from starloom.plans.full_load import load_warehouse
 from starloom.plans.table_loads import article_tables, customer_tables
 from starloom.plans.warehouse import Warehouse
 from starloom.reports.exports import PACK_GRAINS
-from starloom.schemas import STG_CUSTOMERS, Table
+from starloom.schemas import STAR_TABLES, STG_CUSTOMERS, Table
 from starloom.scratch import materialize
 from starloom.sources.feeds import Feeds
 from starloom.sources.store import publish_table
@@ -288,3 +288,14 @@ def test_daily_revenue_joins_many_customers_to_baskets(spark, tmp_path):
         assert sum(row.units for row in totals.collect()) == 1_200
     assert shuffled_rows(totals, "revenue") == 8
     assert shuffled_rows(totals, "price") == 0
+
+
+def test_a_published_fact_is_checked_and_its_buyers_counted_in_narrow_shuffles(spark, tiny_shop):
+    warehouse = Warehouse(spark)
+    load_warehouse(Feeds.in_folder(spark, tiny_shop), warehouse)
+    checks = shuffles_of(check_tables(STAR_TABLES, warehouse.read))
+    assert sum({"customer_id", "article_id"} <= s.keys() for s in checks) == 1
+    for source in (warehouse.location, tiny_shop):
+        buyers = JOBS["purchasing_customers"](spark, source)
+        assert customer_id_types(shuffles_of(buyers), beside="customer_id") == {"binary"}
+        assert rows_of(buyers) == [(3,)]
