@@ -11,6 +11,7 @@ from starloom.operators.components import connected_components
 from starloom.operators.coverage import greedy_cover
 from starloom.operators.itemsets import frequent_itemsets
 from starloom.operators.joins import lookup
+from starloom.operators.keyed import in_id_blocks
 from starloom.operators.similarity import similar_sets
 from starloom.plans.dimensions import product_key
 from starloom.reports.customers import BASKET
@@ -71,7 +72,7 @@ def assortment_reach(spark: SparkSession, source: Source, picks: int = 10) -> Da
     chosen = [(pick, *row) for pick, row in enumerate(greedy_cover(purchases, picks), start=1)]
     steps = spark.createDataFrame(chosen, "pick int, article_id bigint, new_buyers bigint")
     reached = steps.withColumn("reached_buyers", F.sum("new_buyers").over(Window.orderBy("pick")))
-    all_buyers = purchases.agg(F.count_distinct("member")).scalar()
+    all_buyers = in_id_blocks(purchases, "member").agg(F.sum("distinct_ids")).scalar()
     return reached.withColumn("reach_pct", percent("reached_buyers", all_buyers))
 
 

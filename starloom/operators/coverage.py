@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.keyed import without_ids
 from starloom.scratch import materialize
 
 SHORTLIST_SIZE = 256
@@ -35,8 +35,7 @@ def greedy_cover(members: DataFrame, picks: int, shortlist_size: int = SHORTLIST
             best = _by_gain(profiles.select(F.explode("sets").alias("set_id"))).first()
 
         picked = members.where(F.col("set_id").isin([row.set_id for row in chosen]))
-        uncovered = lookup(members, picked.select("member").distinct(), "member", "left_anti")
-        members = materialize(uncovered, "uncovered")
+        members = materialize(without_ids(members, picked, "member"), "uncovered")
     return chosen
 
 

@@ -93,9 +93,26 @@ def in_id_blocks(rows: DataFrame, key: str, *measures: Column, by: Sequence[str]
     A block's ids are the bits of one word. So the counts add up to ``count_distinct``, but serial
     keys are held and shuffled as a 64th of the rows.
     """
-    word = F.bit_or(single_bit(F.col(key).bitwiseAND(63).cast("int")))
-    blocks = rows.groupBy(*by, F.shiftright(key, 6).alias("id_block"))
-    return blocks.agg(F.zeroifnull(F.bit_count(word)).alias("distinct_ids"), *measures)
+    block, bit = _block_and_bit(key)
+    blocks = rows.groupBy(*by, block)
+    return blocks.agg(F.zeroifnull(F.bit_count(F.bit_or(bit))).alias("distinct_ids"), *measures)
+
+
+def without_ids(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not among ``unwanted``. Rows with a null key stay.
+
+    Whole numbers are looked up 64 at a time, so that millions of serial keys fit a broadcast.
+    """
+    if dict(rows.dtypes)[key] != "bigint":
+        return lookup(rows, unwanted.select(key).distinct(), key, "left_anti").select(*rows.columns)
+    block, bit = _block_and_bit(key)
+    words = materialize(unwanted.groupBy(block).agg(F.bit_or(bit).alias("_word")), "id-blocks")
+    marked = lookup(rows.select("*", block), words, "id_block", "left")
+    return marked.where(F.zeroifnull(F.col("_word").bitwiseAND(bit)) == 0).select(*rows.columns)
+
+
+def _block_and_bit(key: str) -> tuple[Column, Column]:
+    return F.shiftright(key, 6).alias("id_block"), single_bit(F.col(key).bitwiseAND(63).cast("int"))
 
 
 def absent_rows(target: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrameWriter
 from starloom.functions.packed_ids import with_packed, with_unpacked
 from starloom.jobs import JOBS
 from starloom.operators.constraints import check_tables
+from starloom.operators.coverage import greedy_cover
 from starloom.operators.folding import fold_per_key
 from starloom.operators.joins import ROWS_PER_SHARD, lookup
-from starloom.operators.keyed import in_id_blocks, possibly_repeated
+from starloom.operators.keyed import in_id_blocks, possibly_repeated, without_ids
 from starloom.plans.dimensions import build_dim_article, build_dim_customer, set_aside_customers
 from starloom.plans.fact import screen_transactions
 from starloom.plans.full_load import load_warehouse
@@ -299,3 +300,20 @@ def test_a_published_fact_is_checked_and_its_buyers_counted_in_narrow_shuffles(s
         buyers = JOBS["purchasing_customers"](spark, source)
         assert customer_id_types(shuffles_of(buyers), beside="customer_id") == {"binary"}
         assert rows_of(buyers) == [(3,)]
+
+
+def test_covered_members_are_dropped_without_shuffling_the_sets(spark, shuffles):
+    members = spark.range(200_000).selectExpr("greatest(id div 20000, 7) AS set_id", "id AS member")
+    members = materialize(members, "test")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert greedy_cover(members, 2, shortlist_size=1) == [(7, 160_000), (8, 20_000)]
+    assert not any("set_id" in s for s in shuffles)
+
+
+def test_ids_are_dropped_exactly_at_the_edges_of_blocks(spark):
+    kept, unwanted = [-65, -1, 1, 62, 64, 2**63 - 2, None], [-(2**63), -64, 0, 63, 63, 2**63 - 1]
+    rows, ids = (
+        spark.createDataFrame([(n,) for n in numbers], "id bigint")
+        for numbers in (kept + unwanted, [*unwanted, None])
+    )
+    assert_same_rows(rows_of(without_ids(rows, ids, "id")), [(n,) for n in kept])
