@@ -18,17 +18,19 @@ def text_columns(rows: DataFrame, names: Iterable[str]) -> list[str]:
 
 
 def with_packed(rows: DataFrame, *names: str) -> DataFrame:
-    return rows.withColumns({name: _packed(F.col(name)) for name in names})
+    return rows.withColumns({name: F.expr(packed_sql(name)) for name in names})
 
 
 def with_unpacked(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: _unpacked(F.col(name)) for name in names})
 
 
-def _packed(text: Column) -> Column:
-    is_hexadecimal = (F.octet_length(text) % 2 == 0) & text.rlike(r"\A[0123456789abcdef]*\z")
-    as_it_is = F.concat(F.lit(_TEXT), text.cast("binary"))
-    return F.when(is_hexadecimal, F.concat(F.lit(_DIGITS), F.unhex(text))).otherwise(as_it_is)
+def packed_sql(name: str) -> str:
+    """The SQL expression for a column's packed form."""
+    text = f"`{name}`"
+    is_hexadecimal = rf"octet_length({text}) % 2 = 0 AND {text} RLIKE r'\A[0123456789abcdef]*\z'"
+    as_it_is = f"concat(X'{_TEXT.hex()}', CAST({text} AS BINARY))"
+    return f"if({is_hexadecimal}, concat(X'{_DIGITS.hex()}', unhex({text})), {as_it_is})"
 
 
 def _unpacked(packed: Column) -> Column:

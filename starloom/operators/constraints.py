@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.packed_ids import text_columns, with_packed
+from starloom.functions.packed_ids import packed_sql, text_columns, with_packed
 from starloom.operators.joins import union_all
 from starloom.schemas import Table
 
@@ -70,7 +70,7 @@ def _key_blocks(table: Table) -> tuple[str, str]:
     key = table.key
     number = {"bigint": key, "date": f"unix_date({key})"}.get(table.types[key])
     if number is None:
-        return key, f"least(count({key}), 1)"
+        return packed_sql(key) if table.types[key] == "string" else key, f"least(count({key}), 1)"
     word = f"bit_or(shiftleft(1L, int({number} & 63)))"
     return f"shiftright({number}, 6)", f"coalesce(bit_count({word}), 0)"
 

@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.packed_ids import packed_sql
 from starloom.plans import catch_up, table_loads
 from starloom.plans.full_load import load_warehouse
 from starloom.plans.scripts import run_script
@@ -43,10 +44,10 @@ FROM (
 SELECT 'region' AS kind, region_name AS name, sum(units) AS row_count,
     CAST(sum(revenue) AS DECIMAL(20, 2)) AS amount
 FROM (
-    SELECT customer_id, count(*) AS units, sum(price) AS revenue
-    FROM {namespace}.fact_sales GROUP BY customer_id
+    SELECT {packed_id} AS buyer, count(*) AS units, sum(price) AS revenue
+    FROM {namespace}.fact_sales GROUP BY buyer
 )
-JOIN {namespace}.dim_customer USING (customer_id)
+JOIN (SELECT {packed_id} AS buyer, region_id FROM {namespace}.dim_customer) USING (buyer)
 JOIN {namespace}.dim_region USING (region_id)
 GROUP BY region_name;
 """
@@ -68,5 +69,6 @@ def warehouse_sql_by_name(spark: SparkSession, folder: str, target: str | None =
     load_warehouse(Feeds.in_folder(spark, folder), loaded, stage=True)
     later, namespace = spark.newSession(), f"attached_{uuid.uuid4().hex[:12]}"
     Warehouse.attach(later, namespace, loaded.location)
-    tables, regions = run_script(later, INVENTORY_SCRIPT.format(namespace=namespace))
+    script = INVENTORY_SCRIPT.format(namespace=namespace, packed_id=packed_sql("customer_id"))
+    tables, regions = run_script(later, script)
     return tables.unionByName(regions)

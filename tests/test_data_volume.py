@@ -317,3 +317,10 @@ def test_ids_are_dropped_exactly_at_the_edges_of_blocks(spark):
         for numbers in (kept + unwanted, [*unwanted, None])
     )
     assert_same_rows(rows_of(without_ids(rows, ids, "id")), [(n,) for n in kept])
+
+
+def test_the_inventory_and_the_key_checks_shuffle_no_id_as_text(spark, tiny_shop, tmp_path):
+    inventory = JOBS["warehouse_sql_by_name"](spark, tiny_shop, str(tmp_path))
+    checks = check_tables(STAR_TABLES, Warehouse(spark, location=str(tmp_path)).read)
+    for frame in (inventory, checks):
+        assert not any(s.get("customer_id") == "string" for s in shuffles_of(frame))
